@@ -18,6 +18,8 @@ from floorwave.runtime import materialize, named
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, POINT, Thresholds
 
 REACH = 3
+# Cells up to this many steps from a point, along each axis, are mapped; all of those are within reach.
+MAPPED_MARGIN = 2
 NEAREST_POINTS = 10
 MIN_PAIRS = 10
 CORRELATION_LENGTHS = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
@@ -83,7 +85,8 @@ def surface_uncertainty(
     floors = points.groupBy("site_id").agg(*named(x_min="min(x)", x_max="max(x)", y_min="min(y)", y_max="max(y)"))
     cells = points.join(floors, "site_id")
     for axis in "xy":
-        cells = cells.withColumn(axis, F.expr(f"explode(array(rint({axis}) - 1, rint({axis}), rint({axis}) + 1))"))
+        beside = F.array(*(F.rint(axis) + offset for offset in range(-MAPPED_MARGIN, MAPPED_MARGIN + 1)))
+        cells = cells.withColumn(axis, F.explode(beside))
         cells = cells.where(f"{axis} BETWEEN rint({axis}_min) AND rint({axis}_max)")
     usefulness = 1.96 * F.col("uncertainty") - F.abs(F.col("predicted") - thresholds.weak)
     kriged = krige(points, cells.select(*POINT).distinct(), variograms(points))

@@ -93,7 +93,9 @@ class PointStatus:
 
         A stream cannot count distinct values, so each access point is counted when first seen at a point.
         """
-        first_seen = samples.select(*SPOT).distinct().withColumn("is_new_ap", F.lit(True))
+        # State compares keys by their bytes, so adding zero is needed to make -0.0 the same place as 0.0.
+        spots = samples.selectExpr(*ACCESS_POINT, "x + 0 AS x", "y + 0 AS y")
+        first_seen = spots.distinct().withColumn("is_new_ap", F.lit(True))
         events = samples.select(*POINT, "signal_avg", "signal_std", "logged_at").unionByName(first_seen, True)
         return (
             point_signals(events, NETWORK, ap_count="count(is_new_ap)", last_at="max(logged_at)")

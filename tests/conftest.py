@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from floorwave.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import open_tables
 
 
@@ -50,3 +51,14 @@ def many_partitions(spark) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    """The sample tables, and then the deliberately odd ones."""
+    return request.getfixturevalue(request.param)

@@ -78,7 +78,7 @@ def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def query(tables: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
-    return tables.execute(expand(sql)).to_arrow_table()
+    return tables.sql(expand(sql)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
