@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from floorwave.runtime import spread
+from floorwave.runtime import HASH, join_hot, spread_by_hash
 from floorwave.settings import Keys
 
 # The most rows that one Python call is given.
@@ -24,7 +24,7 @@ def split_by_size(rows: DataFrame, group: Keys, limit: int) -> tuple[DataFrame,
     large = rows.groupBy(*group).count().where(F.col("count") > limit)
     if large.isEmpty():
         return rows, None
-    return rows.join(large, list(group), "left_anti"), rows.join(large, list(group), "left_semi")
+    return join_hot(rows, large, group, "left_anti"), join_hot(rows, large, group, "left_semi")
 
 
 def solve_groups(
@@ -48,7 +48,7 @@ def solve_groups(
         groups = zip(*map(_as_python, columns))
         return pa.array([list(solve(sorted(items), *others)) for items, *others in groups], arrow_result)
 
-    gathered = spread(rows, *group).groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("_items"))
+    gathered = spread_by_hash(rows, group).groupBy(HASH, *group).agg(F.collect_list(F.struct(*fields)).alias("_items"))
     return gathered.select(*group, F.inline(solve_batch("_items", *context)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import TASK_ROWS, solve_groups, split_by_size
-from floorwave.runtime import materialize, named, stage
+from floorwave.runtime import join_hot, materialize, named, stage
 from floorwave.settings import Keys
 
 
@@ -54,8 +54,8 @@ def _change_together(presence: DataFrame, group: Keys, colours: int) -> DataFram
     tally = F.array(*(F.expr(f"count_if(colour = {colour})") for colour in range(colours)))
     costs = F.array(*(F.expr(f"sum(tally[{colour}] - int(colour = {colour}))") for colour in range(colours)))
     while True:
-        coloured = presence.join(plan, member)
-        tallied = coloured.join(coloured.groupBy(*place).agg(tally.alias("tally")), place)
+        coloured = join_hot(presence, plan, member)
+        tallied = join_hot(coloured, coloured.groupBy(*place).agg(tally.alias("tally")), place)
         scored = stage(tallied.groupBy(*member, "colour").agg(*named(costs=costs, places="count(*)")))
         restless = scored.withColumn("change", F.expr("array_min(costs) - costs[colour]")).where("change < 0")
         if restless.isEmpty():

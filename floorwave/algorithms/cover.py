@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import TASK_ROWS, solve_groups, split_by_size
 from floorwave.algorithms.ordering import OrderedGroups
-from floorwave.runtime import materialize, named, stage
+from floorwave.runtime import join_hot, materialize, named, stage
 from floorwave.settings import Keys
 
 
@@ -55,7 +55,7 @@ def _pick_together(covers: DataFrame, group: Keys) -> DataFrame:
     passes = []
     while not covers.isEmpty():
         gains = covers.groupBy(*choice).agg(*named(gain="count(*)"))
-        favourites = covers.join(gains, choice).groupBy(*item).agg(*named(best="min(struct(-gain AS loss, choice))"))
+        favourites = join_hot(covers, gains, choice).groupBy(*item).agg(*named(best="min(struct(-gain AS loss, choice))"))
         votes = favourites.groupBy(*group, *named(choice="best.choice", gain="-best.loss")).count()
         passes.append(stage(votes.where("count = gain").drop("count")))
         covers = stage(covers.join(covers.join(passes[-1], choice).select(*item), item, "left_anti"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwave.runtime import named, stage
+from floorwave.runtime import join_hot, named, stage
 from floorwave.settings import Keys
 
 Step = Callable[[DataFrame], DataFrame]
@@ -24,7 +24,7 @@ def conjugate_gradient(
 
     def with_total(rows: DataFrame, **total: str) -> DataFrame:
         rows = stage(rows)
-        return rows.join(rows.groupBy(*system).agg(*named(**total)), list(system))
+        return join_hot(rows, rows.groupBy(*system).agg(*named(**total)), system)
 
     state = equations.selectExpr("*", "0d AS solution", "0d AS direction", "0d AS last_error", "0d AS first_error")
     result = [*(name for name in equations.columns if name != "residual"), "solution"]

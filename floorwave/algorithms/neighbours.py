@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.functions.geometry import distance, grid_cell
-from floorwave.runtime import named, spread
+from floorwave.runtime import HASH, join_hot, named, spread
 from floorwave.settings import Keys
 
 PAIR_BLOCK_ROWS = 256
@@ -15,17 +15,17 @@ def join_nearby(centres: DataFrame, others: DataFrame, by: Keys, reach: float, s
 
     The other row's position comes back as ``near_x``, ``near_y``. With ``square`` the reach applies to
     each axis instead of the straight distance. Rows meet by grid cell, so a floor of any size is spread
-    over the cluster and a centre sees only the nine cells around it.
+    over the cluster.
     """
-    # Cells are a little wider than the reach, so that rounding cannot put a match two cells away.
-    cells = {f"_cell_{axis}": grid_cell(F.col(axis), reach * 1.000001) for axis in "xy"}
-    around = others.withColumns(cells).withColumnsRenamed({"x": "near_x", "y": "near_y"})
-    for cell in cells:
-        around = around.withColumn(cell, F.expr(f"explode(array({cell} - 1, {cell}, {cell} + 1))"))
+    # A cell is a little over twice the reach wide, so all that a row reaches lies in two cells per axis.
+    side = reach * 2.000001
+    own_cells = {f"_cell_{axis}": grid_cell(F.col(axis), side) for axis in "xy"}
+    around = others.withColumnsRenamed({"x": "near_x", "y": "near_y"})
+    for cell, axis in zip(own_cells, "xy"):
+        first = grid_cell(F.col(f"near_{axis}") - side / 2, side)
+        around = around.withColumn(cell, F.explode(F.array(first, first + 1)))
     apart = F.expr("greatest(abs(x - near_x), abs(y - near_y))") if square else distance("x", "y", "near_x", "near_y")
-    meeting = [*by, *cells]
-    placed = spread(centres.withColumns(cells), *meeting).hint("shuffle_hash")
-    return placed.join(around, meeting).where(apart <= reach).drop(*cells)
+    return _join_spread(centres.withColumns(own_cells), around, [*by, *own_cells]).where(apart <= reach).drop(*own_cells)
 
 
 def pairs_sharing(rows: DataFrame, shared: Keys, member: str, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
@@ -38,12 +38,17 @@ def pairs_sharing(rows: DataFrame, shared: Keys, member: str, block_rows: int =
     own = [name for name in rows.columns if name not in shared]
     crowds = rows.groupBy(*shared).count().where("count > 1")
     blocked = (
-        rows.join(crowds.select(*shared, *named(_blocks=f"ceil(count / {block_rows})")), list(shared))
+        join_hot(rows, crowds.select(*shared, *named(_blocks=f"ceil(count / {block_rows})")), shared)
         .withColumn("_own", F.pmod(F.xxhash64(member), "_blocks"))
         .withColumn("_other", F.expr("explode(sequence(0, _blocks - 1))"))
     )
     first = blocked.select(*shared, *named(_row="_own", _column="_other", **{f"{name}_a": name for name in own}))
     second = blocked.select(*shared, *named(_row="_other", _column="_own", **{f"{name}_b": name for name in own}))
-    meeting = [*shared, "_row", "_column"]
-    pairs = spread(first, *meeting).hint("shuffle_hash").join(second, meeting)
+    pairs = _join_spread(first, second, [*shared, "_row", "_column"])
     return pairs.where(f"{member}_a < {member}_b").drop("_row", "_column")
+
+
+def _join_spread(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    """A join that multiplies rows, kept on all cores however small its sides look."""
+    left, right = (side.withColumn(HASH, F.xxhash64(*keys)) for side in (left, right))
+    return spread(left, HASH, *keys).hint("merge").join(right, [HASH, *keys]).drop(HASH)

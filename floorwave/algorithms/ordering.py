@@ -25,13 +25,14 @@ class OrderedGroups:
     sliced: DataFrame
     group: Keys
     order: Order
+    slice_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, group: Keys, order: Order) -> Self:
         """Slice ``rows``. ``order`` is ascending (negate a number to reverse it) and leaves no ties."""
-        sliced = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
         # Range bounds differ from one execution to the next, so they are fixed before being used twice.
-        return cls(materialize(sliced), group, order)
+        sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, group, order, sliced.rdd.getNumPartitions())
 
     def with_running_sums(self, **values: Column) -> Self:
         """Add, under each name, the sum of a non-null value from the group's first row to this one."""
@@ -71,6 +72,8 @@ class OrderedGroups:
             .select(*named(_part=part, _carry=F.struct(*named(**carry)), _nth=F.row_number().over(self._slices())))
             .where("_nth > 1")
         )
+        if self.slice_count <= 1:
+            return self.sliced.withColumn("_carry", F.lit(None).cast(carries.schema["_carry"].dataType))
         # Only a slice's first group can have begun earlier, so there is at most one carry per partition.
         return self.sliced.join(F.broadcast(carries), part == F.col("_part"), "left").drop("_part", "_nth")
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The aggregates that give the bounding box of some positions.
+EXTENT = {"x_min": "min(x)", "x_max": "max(x)", "y_min": "min(y)", "y_max": "max(y)"}
+
 # Cell numbers stop here, far enough inside a bigint for offsets to be added.
 _LAST_CELL = 1e18
 
@@ -17,6 +20,15 @@ def grid_cell(coordinate: Column, size: Column | float) -> Column:
     return F.floor(F.greatest(F.least(coordinate / size, F.lit(_LAST_CELL)), F.lit(-_LAST_CELL)))
 
 
+def zone_of_extent(zones_per_side: int) -> Column:
+    """The number of the zone that holds ``x``, ``y`` when the row's ``EXTENT`` is cut into equal zones."""
+    column, row = (
+        f"least(floor(try_divide({axis} - {axis}_min, {axis}_max - {axis}_min) * {zones_per_side}), {zones_per_side - 1})"
+        for axis in "xy"
+    )
+    return F.expr(f"{row} * {zones_per_side} + {column}")
+
+
 def route_position(step: Column, width: Column, height: Column) -> tuple[Column, Column, Column]:
     """x, y and lap of a route's step, counted from 0; all null if a side of the grid is below 1.
 

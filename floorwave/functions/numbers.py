@@ -19,8 +19,8 @@ def is_finite(value: Column | str) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
-    """The value, with NaN and the infinities turned into null."""
-    return F.nanvl(value + value * 0.0, F.lit(None))
+    """The value, with NaN and the infinities turned into null. It is evaluated only once."""
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -33,10 +33,9 @@ def parse_percent(text: Column) -> Column:
     return parse_decimal(F.replace(text, F.lit("%")))
 
 
-def parse_count(text: Column) -> Column:
-    """The whole number that the text holds (``5``, ``5.0`` or ``5e0``), else null."""
-    value = parse_decimal(text)
-    return F.when((value % 1 == 0) & (value < 2.0**63), value.try_cast("bigint"))
+def whole_or_null(name: str) -> Column:
+    """A floating-point column as a bigint where it is a whole number that fits one, else null."""
+    return F.expr(f"if({name} = rint({name}) AND {name} < pow(2, 63), try_cast({name} AS bigint), NULL)")
 
 
 def comparable(name: str) -> Column:

@@ -20,9 +20,14 @@ COMBINED_LAYER_TITLE = "Wi-Fi Signal Heatmap\nSSID: %s\nCombined mode: %s"
 _BETWEEN_QUOTES = '(?:[^"]++|"")*+'
 
 
-def trim_white_space(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def trim_white_space(name: str) -> Column:
+    """A text column without Unicode white space at either end.
+
+    Trimming by a set of characters is slow, so it is skipped for the usual text, which after its outer
+    spaces starts and ends with visible ASCII.
+    """
+    is_done = f"trim({name}) BETWEEN '!' AND '~' AND substr(binary(trim({name})), -1) BETWEEN X'21' AND X'7E'"
+    return F.when(F.expr(is_done), F.trim(name)).otherwise(F.btrim(name, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.ordering import top_rows
 from floorwave.operators.history import run_readings, run_starts
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import DEFAULT_THRESHOLDS, POINT, RUN, SITE, Thresholds
 
 # A reading further than this from the weak threshold says no more than one at this distance.
@@ -39,7 +39,7 @@ def _examples(samples: DataFrame, thresholds: Thresholds) -> DataFrame:
     margin = F.greatest(F.least((F.col("best_signal") - thresholds.weak) / MARGIN_LIMIT, F.lit(1)), F.lit(-1))
     before = "FILTER (WHERE recency > asked)"
     return (
-        readings.join(runs, list(RUN))
+        join_hot(readings, runs, RUN)
         .select("*", *named(margin=margin, asked="explode(array(1, 2))"))
         .groupBy(*POINT, "asked")
         .agg(

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.ordering import top_rows
-from floorwave.functions.geometry import distance
+from floorwave.functions.geometry import EXTENT, distance, zone_of_extent
 from floorwave.operators.history import latest_runs
-from floorwave.runtime import materialize, named, spread
-from floorwave.settings import ACCESS_POINT, RUN, VISIT, Keys
+from floorwave.runtime import HASH, join_hot, materialize, named, spread_by_hash
+from floorwave.settings import ACCESS_POINT, RUN, SITE, VISIT, Keys
 
 ZONES_PER_SIDE = 16
 NEAREST_ZONES = 3
@@ -16,43 +16,38 @@ NEAREST_ZONES = 3
 SILENCE = 20
 
 
-def radio_map(samples: DataFrame, zones_per_side: int = ZONES_PER_SIDE) -> DataFrame:
-    """The ``expected`` signal of each access point in each zone of its site, with the zone's position.
+def radio_map(samples: DataFrame, visits: DataFrame, zones_per_side: int = ZONES_PER_SIDE) -> DataFrame:
+    """Per access point, the ``zones`` of its site that hear it, each with its position and ``expected`` signal.
 
-    A site has a fixed number of zones, so the cost of locating a visit does not grow with the surveys.
+    ``visits`` are the places of the samples. A site has a fixed number of zones, so the cost of locating
+    a visit does not grow with the surveys.
     """
-    extents = samples.groupBy("site_id").agg(*named(x_min="min(x)", x_max="max(x)", y_min="min(y)", y_max="max(y)"))
-    column, row = (
-        f"least(floor(try_divide({axis} - {axis}_min, {axis}_max - {axis}_min) * {zones_per_side}), {zones_per_side - 1})"
-        for axis in "xy"
-    )
-    heard = materialize(
-        samples.join(extents, "site_id")
-        .groupBy(*ACCESS_POINT, *named(zone=f"{row} * {zones_per_side} + {column}"))
-        .agg(*named(expected="avg(signal_avg)", x_sum="sum(x)", y_sum="sum(y)", samples="count(*)"))
-    )
-    centres = heard.groupBy("site_id", "zone").agg(
-        *named(zone_x="sum(x_sum) / sum(samples)", zone_y="sum(y_sum) / sum(samples)")
-    )
-    return heard.join(centres, ["site_id", "zone"]).select(*ACCESS_POINT, "zone", "zone_x", "zone_y", "expected")
+    extents = visits.groupBy(*SITE).agg(*named(**EXTENT))
+    zone = zone_of_extent(zones_per_side).alias("zone")
+    centres = join_hot(visits, extents, SITE).groupBy(*SITE, zone).agg(*named(zone_x="avg(x)", zone_y="avg(y)"))
+    heard = join_hot(samples, extents, SITE).groupBy(*ACCESS_POINT, zone).agg(*named(expected="avg(signal_avg)"))
+    placed = join_hot(heard, centres, [*SITE, "zone"])
+    return placed.groupBy(*ACCESS_POINT).agg(*named(zones="collect_list(struct(zone_x, zone_y, expected))"))
 
 
-def locate_visits(samples: DataFrame, zones: DataFrame, visit: Keys) -> DataFrame:
-    """``est_x``, ``est_y`` of each visit that hears a mapped access point, by its best matching zones.
+def locate_visits(samples: DataFrame, mapped: DataFrame, visit: Keys) -> DataFrame:
+    """``est_x``, ``est_y`` of each visit that hears an access point of the radio map, by its best matching zones.
 
     A zone's mismatch is the summed squared difference over the access points that the visit hears. The
     ``visit`` columns only tell visits apart.
     """
-    readings = spread(samples.groupBy(*visit, "ssid", "bssid").agg(*named(signal="avg(signal_avg)")), *visit)
+    readings = samples.groupBy(*visit, "ssid", "bssid").agg(*named(signal="avg(signal_avg)"))
+    known = materialize(join_hot(readings, mapped, ACCESS_POINT))
     if_silent = f"pow(signal - {SILENCE}, 2)"
-    totals = readings.groupBy(*visit).agg(*named(if_all_silent=f"sum({if_silent})"))
+    totals = known.groupBy(*visit).agg(*named(if_all_silent=f"sum({if_silent})"))
     matches = (
-        readings.join(zones, list(ACCESS_POINT))
-        .groupBy(*visit, "zone", "zone_x", "zone_y")
+        spread_by_hash(known, visit)
+        .select("*", F.inline("zones"))
+        .groupBy(HASH, *visit, "zone_x", "zone_y")
         .agg(*named(saving=f"sum({if_silent} - pow(signal - expected, 2))"))
     )
     return (
-        top_rows(matches, visit, [F.expr("-rint(saving * 1e6)"), "zone"], NEAREST_ZONES)
+        top_rows(matches, [HASH, *visit], [F.expr("-rint(saving * 1e6)"), "zone_x", "zone_y"], NEAREST_ZONES)
         .join(totals, list(visit))
         .withColumn("weight", F.expr("1 / (1 + least(greatest(if_all_silent - saving, 0), 1e12))"))
         .groupBy(*visit)
@@ -65,14 +60,18 @@ def positioning_test(samples: DataFrame) -> DataFrame:
 
     The baseline, which is also the answer for a visit that hears nothing known, is the mean training position.
     """
-    latest = materialize(latest_runs(samples, 1))
-    training, test = (samples.join(latest, list(RUN), how) for how in ("left_anti", "left_semi"))
-    middles = training.select(*VISIT).distinct().groupBy("site_id").agg(*named(mid_x="avg(x)", mid_y="avg(y)"))
+    visits = materialize(samples.groupBy(*VISIT, "run_id").agg(*named(logged_at="min(logged_at)")))
+    latest = materialize(latest_runs(visits, 1))
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [join_hot(rows, latest, RUN, how) for how in ("left_anti", "left_semi")]
+
+    training, test = split(samples)
+    training_visits, test_visits = (part.select(*VISIT).distinct() for part in split(visits))
+    middles = training_visits.groupBy(*SITE).agg(*named(mid_x="avg(x)", mid_y="avg(y)"))
     return (
-        test.select(*VISIT)
-        .distinct()
-        .join(middles, "site_id")
-        .join(locate_visits(test, radio_map(training), VISIT), list(VISIT), "left")
+        join_hot(test_visits, middles, SITE)
+        .join(locate_visits(test, radio_map(training, training_visits), VISIT), list(VISIT), "left")
         .withColumns({f"est_{axis}": F.coalesce(f"est_{axis}", f"mid_{axis}") for axis in "xy"})
         .withColumn("miss_distance", distance("x", "y", "est_x", "est_y"))
         .withColumn("baseline_distance", distance("x", "y", "mid_x", "mid_y"))

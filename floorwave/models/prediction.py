@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.neighbours import join_nearby
 from floorwave.operators.points import point_mean
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, SPOT
 
 MIN_TRAINING_POINTS = 5
@@ -26,7 +26,7 @@ def predict_signals(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     baselines = known.groupBy(*ACCESS_POINT).agg(*named(baseline="avg(mean_signal)", points="count(*)"))
     spots = known.select(*SPOT, "mean_signal").unionByName(wanted.select(*SPOT), allowMissingColumns=True)
-    spots = spots.join(baselines.where(F.col("points") >= MIN_TRAINING_POINTS), list(ACCESS_POINT))
+    spots = join_hot(spots, baselines.where(F.col("points") >= MIN_TRAINING_POINTS), ACCESS_POINT)
     examples = materialize(_with_features(spots, known).withColumn("label", F.expr("mean_signal - baseline")))
     training, targets = examples.where("label IS NOT NULL"), examples.where("label IS NULL")
     if training.where("label != 0").isEmpty():

@@ -4,31 +4,35 @@ A least-squares line follows from a few moments, so each fit is an aggregation a
 points never have to meet in one task.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwave.algorithms.bounded import solve_groups
+from floorwave.functions.geometry import EXTENT, zone_of_extent
 from floorwave.functions.numbers import comparable
 from floorwave.operators.points import point_mean
-from floorwave.runtime import materialize, named, spread
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT
 
 MIN_POINTS = 8
 
 # An access point is sought up to this far outside the range of its points.
 SEARCH_MARGIN = 3
+# The search sees an access point's points averaged into at most this many zones per side.
+SEARCH_ZONES = 32
 # Trial positions per side in each step of the search. Each step covers the best trial's surroundings.
-SEARCH_GRIDS = (9, 5, 5, 5)
+SEARCH_GRIDS = (16, 8, 8, 8)
 
 
 def path_loss_fit(samples: DataFrame) -> DataFrame:
     """Each access point's model, with distances taken from its strongest point."""
     points = materialize(point_mean(samples, ACCESS_POINT))
-    peak = ["point_count", "peak_x", "peak_y"]
     line = {name: f"round({formula}, 6)" for name, formula in _line("regr_slope(mean_signal, reach)").items()}
     return (
-        points.join(_fittable(points), list(ACCESS_POINT))
+        join_hot(points, _fittable(points), ACCESS_POINT)
         .withColumn("reach", F.expr(_reach("peak_x", "peak_y")))
-        .groupBy(*ACCESS_POINT, *peak)
+        .groupBy(*ACCESS_POINT, "point_count", "peak_x", "peak_y")
         .agg(*named(**line))
     )
 
@@ -36,58 +40,62 @@ def path_loss_fit(samples: DataFrame) -> DataFrame:
 def locate_access_points(points: DataFrame) -> DataFrame:
     """The position ``est_x``, ``est_y`` at which a falling model fits each access point's mean signals best.
 
-    The search tries a coarse grid, then ever finer ones around the best position so far. It starts from
-    the strongest point and always tries its best position again, so it never does worse than that point.
+    The position that the search finds and the strongest point are both fitted to all points, and the
+    better one is kept.
     """
-    layers = materialize(_fittable(points).withColumn("layer", F.monotonically_increasing_id()))
-    readings = points.join(layers, list(ACCESS_POINT)).select("layer", "x", "y", "mean_signal")
-    readings = materialize(spread(readings, "layer", F.floor(F.col("x") / 64), F.floor(F.col("y") / 64)))
-    box = ["x_from", "x_to", "y_from", "y_to"]
-    best = layers.select("layer", *box, *named(est_x="peak_x", est_y="peak_y"))
-    centre, span = "({0}_from + {0}_to) / 2", 1.0
-    for side in SEARCH_GRIDS:
-        # Trial -1 stays put. The others are the centres of a grid over the given share of the search box.
-        trial = {
-            f"est_{axis}": f"if(trial < 0, est_{axis}, least(greatest({centre.format(axis)} + ({axis}_to - {axis}_from)"
-            f" * {span}d * (({index} + 0.5d) / {side} - 0.5), {axis}_from), {axis}_to))"
-            for axis, index in (("x", f"trial % {side}"), ("y", f"trial div {side}"))
-        }
-        line = _line("least(coalesce(regr_slope(mean_signal, reach), 0), 0)")
-        fits = (
-            readings.join(best, "layer")
-            .withColumn("trial", F.expr(f"explode(sequence(-1, {side * side - 1}))"))
-            .select("layer", "x", "y", "mean_signal", *named(**trial))
-            .withColumn("reach", F.expr(_reach("est_x", "est_y")))
-            .groupBy("layer", "est_x", "est_y")
-            .agg(*named(**line))
-        )
-        winners = fits.groupBy("layer").agg(*named(fit="min(struct(rmse, est_x, est_y, intercept, slope))"))
-        best = layers.join(winners, "layer").select(*layers.columns, "fit.*")
-        centre, span = "est_{0}", span * 2 / side
-    return best.select(*ACCESS_POINT, "point_count", "est_x", "est_y", "intercept", "slope", "rmse")
+    framed = join_hot(points, materialize(_fittable(points)), ACCESS_POINT)
+    layer = [*ACCESS_POINT, *EXTENT]
+    zones = framed.groupBy(*layer, zone_of_extent(SEARCH_ZONES)).agg(
+        *named(zone_x="avg(x)", zone_y="avg(y)", signal="avg(mean_signal)", weight="count(*)")
+    )
+    fields = ["zone_x", "zone_y", "signal", "weight"]
+    found = solve_groups(zones, layer, fields, _search, "found_x double, found_y double", F.struct(*EXTENT))
+    return (
+        join_hot(framed, found.drop(*EXTENT), ACCESS_POINT)
+        .selectExpr("*", "stack(2, peak_x, peak_y, found_x, found_y) AS (est_x, est_y)")
+        .withColumn("reach", F.expr(_reach("est_x", "est_y")))
+        .groupBy(*ACCESS_POINT, "point_count", "est_x", "est_y")
+        .agg(*named(**_line("least(regr_slope(mean_signal, reach), 0)")))
+        .groupBy(*ACCESS_POINT, "point_count")
+        .agg(*named(fit="min_by(struct(est_x, est_y, intercept, slope, rmse), struct(rmse, est_x, est_y))"))
+        .select(*ACCESS_POINT, "point_count", "fit.*")
+    )
 
 
 def with_residuals(points: DataFrame, located: DataFrame) -> DataFrame:
     """The points of located access points, with how far each ``residual`` lies above the model."""
     residual = F.expr(f"mean_signal - intercept - slope * {_reach('est_x', 'est_y')}")
-    return points.join(located, list(ACCESS_POINT)).select(*points.columns, "est_x", "est_y", residual.alias("residual"))
+    return join_hot(points, located, ACCESS_POINT).select(*points.columns, "est_x", "est_y", residual.alias("residual"))
 
 
 def _fittable(points: DataFrame) -> DataFrame:
-    """The access points with enough points that differ, each with its peak and its search box."""
+    """The access points with enough points that differ, each with its peak and extent."""
     value = comparable("mean_signal")
     peak = F.min(F.struct(-value, "x", "y"))
-    box = {}
-    for axis in "xy":
-        box |= {f"{axis}_from": f"min({axis}) - {SEARCH_MARGIN}", f"{axis}_to": f"max({axis}) + {SEARCH_MARGIN}"}
     layers = points.groupBy(*ACCESS_POINT).agg(
-        *named(point_count="count(*)", peak_x=peak["x"], peak_y=peak["y"], varies=F.min(value) < F.max(value), **box)
+        *named(point_count="count(*)", peak_x=peak["x"], peak_y=peak["y"], varies=F.min(value) < F.max(value), **EXTENT)
     )
     return layers.where(f"varies AND point_count >= {MIN_POINTS}").drop("varies")
 
 
+def _search(zones: list[tuple], extent: tuple) -> list[tuple]:
+    """Try a coarse grid of positions, then ever finer ones around the best."""
+    x, y, signal, weight = np.array(zones).T
+    weight = weight / weight.sum()
+    low, high = np.array(extent[::2]) - SEARCH_MARGIN, np.array(extent[1::2]) + SEARCH_MARGIN
+    best, span = (low + high) / 2, high - low
+    for side in SEARCH_GRIDS:
+        trials = np.clip(best + span * ((np.indices((side, side)).reshape(2, -1).T + 0.5) / side - 0.5), low, high)
+        reach = np.log1p(np.hypot(trials[:, :1] - x, trials[:, 1:] - y))
+        reach -= (reach * weight).sum(1, keepdims=True)
+        # The best falling line is where signal and reach have the most negative correlation.
+        correlation = (reach * weight * signal).sum(1) / np.sqrt((reach * reach * weight).sum(1) + 1e-12)
+        best, span = trials[correlation.argmin()], span * 3 / side
+    return [tuple(best.tolist())]
+
+
 def _reach(x: str, y: str) -> str:
-    return f"log10(1 + sqrt((x - {x}) * (x - {x}) + (y - {y}) * (y - {y})))"
+    return f"log10(1 + hypot(x - {x}, y - {y}))"
 
 
 def _line(slope: str) -> dict[str, str]:

@@ -23,46 +23,48 @@ def scanner_bias(samples: DataFrame, runs: DataFrame, direct_models: int = DIREC
     models = materialize(
         scanned.groupBy("scanner_model").agg(*named(sample_count="count(*)", run_count="count(DISTINCT run_id)"))
     )
-    cells = materialize(scanned.groupBy(*SPOT, "scanner_model").agg(*named(n="count(*)", value="avg(signal_avg)")))
-    equations = _excess_over_spots(cells).select("scanner_model", *named(system="0", residual="excess"))
+    cells = scanned.groupBy(*SPOT, "scanner_model").agg(*named(n="count(*)", value="avg(signal_avg)"))
     solve = _solve_directly if models.count() <= direct_models else _solve_by_iteration
-    biases = models.join(solve(equations, cells), "scanner_model", "left")
+    biases = models.join(solve(cells), "scanner_model", "left")
     return biases.select(*models.columns, *named(bias="round(coalesce(solution, 0), 6)"))
 
 
-def _excess_over_spots(cells: DataFrame) -> DataFrame:
-    """Per model, its ``value`` minus the spot's mean value, summed over its samples at shared spots."""
-    spots = cells.groupBy(*SPOT).agg(*named(level="sum(n * value) / sum(n)", models="count(*)")).where("models > 1")
-    return cells.join(spots, list(SPOT)).groupBy("scanner_model").agg(*named(excess="sum(n * (value - level))"))
-
-
-def _solve_directly(equations: DataFrame, cells: DataFrame) -> DataFrame:
-    others = cells.select(*SPOT, *named(other_model="scanner_model", other_n="n"))
+def _solve_directly(cells: DataFrame) -> DataFrame:
+    """Sum up how tightly each two of a few models are tied and how far apart they read, and solve that."""
+    tie = "own.n / spot_n * other.n"
     ties = (
-        cells.join(cells.groupBy(*SPOT).agg(*named(spot_n="sum(n)")), list(SPOT))
-        .join(others, list(SPOT))
-        .where("scanner_model != other_model")
-        .groupBy("scanner_model", "other_model")
-        .agg(*named(tie="sum(n / spot_n * other_n)"))
+        cells.groupBy(*SPOT)
+        .agg(*named(spot_n="sum(n)", models="collect_list(struct(scanner_model, n, value))"))
+        .withColumn("own", F.explode("models"))
+        .withColumn("other", F.explode("models"))
+        .groupBy(*named(system="0L", model="own.scanner_model", other_model="other.scanner_model"))
+        .agg(*named(tie=f"sum({tie})", pull=f"sum({tie} * (own.value - other.value))"))
+        .where("model != other_model")
     )
-    fields = ["scanner_model", "other_model", "tie", "residual"]
-    schema = "scanner_model string, solution double"
-    return solve_groups(ties.join(equations, "scanner_model"), ["system"], fields, _least_norm_solution, schema)
+    fields, schema = ["model", "other_model", "tie", "pull"], "scanner_model string, solution double"
+    return solve_groups(ties, ["system"], fields, _least_norm_solution, schema)
 
 
 def _least_norm_solution(ties: list[tuple]) -> list[tuple]:
-    residuals = {model: residual for model, _, _, residual in ties}
-    index = {model: position for position, model in enumerate(residuals)}
-    matrix = np.zeros((len(index), len(index)))
-    for model, other, tie, _ in ties:
-        matrix[index[model], index[other]] -= tie
-        matrix[index[model], index[model]] += tie
-    return list(zip(index, np.linalg.lstsq(matrix, list(residuals.values()), rcond=1e-13)[0].tolist()))
+    index = {model: position for position, model in enumerate(sorted({tie[0] for tie in ties}))}
+    matrix, pulls = np.zeros((len(index), len(index))), np.zeros(len(index))
+    for model, other, tie, pull in ties:
+        matrix[index[model], [index[model], index[other]]] += tie, -tie
+        pulls[index[model]] += pull
+    return list(zip(index, np.linalg.lstsq(matrix, pulls, rcond=1e-13)[0].tolist()))
+
 
+def _solve_by_iteration(cells: DataFrame) -> DataFrame:
+    cells = materialize(cells)
 
-def _solve_by_iteration(equations: DataFrame, cells: DataFrame) -> DataFrame:
     def with_product(state: DataFrame) -> DataFrame:
         trial = cells.drop("value").join(state.select("scanner_model", *named(value="direction")), "scanner_model")
-        return state.join(_excess_over_spots(trial).withColumnRenamed("excess", "product"), "scanner_model")
+        return state.join(_excess_over_spots(trial, "product"), "scanner_model")
 
-    return conjugate_gradient(equations, ["system"], with_product)
+    return conjugate_gradient(_excess_over_spots(cells, "residual").withColumn("system", F.lit(0)), ["system"], with_product)
+
+
+def _excess_over_spots(cells: DataFrame, name: str) -> DataFrame:
+    """Per model, its ``value`` minus the spot's mean value, summed over its samples at shared spots."""
+    spots = cells.groupBy(*SPOT).agg(*named(level="sum(n * value) / sum(n)", models="count(*)")).where("models > 1")
+    return join_hot(cells, spots, SPOT).groupBy("scanner_model").agg(F.expr("sum(n * (value - level))").alias(name))

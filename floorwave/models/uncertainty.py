@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.neighbours import join_nearby
 from floorwave.algorithms.ordering import top_rows
-from floorwave.functions.geometry import distance
+from floorwave.functions.geometry import EXTENT, distance
 from floorwave.functions.numbers import comparable
 from floorwave.operators.points import point_best
-from floorwave.runtime import materialize, named
-from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, POINT, Thresholds
+from floorwave.runtime import join_hot, materialize, named
+from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, POINT, SITE, Thresholds
 
 REACH = 3
 # Cells up to this many steps from a point, along each axis, are mapped; all of those are within reach.
@@ -66,7 +66,7 @@ def krige(points: DataFrame, cells: DataFrame, models: DataFrame) -> DataFrame:
     return (
         nearest.groupBy(*POINT)
         .agg(*named(neighbours=neighbours, is_surveyed="bool_or(x = near_x AND y = near_y)"))
-        .join(models, list(NETWORK))
+        .transform(join_hot, models, NETWORK)
         .select(*POINT, "is_surveyed", solve("neighbours", "nugget", "sill", "length").alias("estimate"))
         .select(*POINT, "is_surveyed", "estimate.*")
     )
@@ -82,8 +82,8 @@ def surface_uncertainty(
     Networks with too few points for a variogram give no rows.
     """
     points = materialize(point_best(samples))
-    floors = points.groupBy("site_id").agg(*named(x_min="min(x)", x_max="max(x)", y_min="min(y)", y_max="max(y)"))
-    cells = points.join(floors, "site_id")
+    floors = points.groupBy("site_id").agg(*named(**EXTENT))
+    cells = join_hot(points, floors, SITE)
     for axis in "xy":
         beside = F.array(*(F.rint(axis) + offset for offset in range(-MAPPED_MARGIN, MAPPED_MARGIN + 1)))
         cells = cells.withColumn(axis, F.explode(beside))

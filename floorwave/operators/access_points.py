@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 from floorwave.algorithms.ordering import with_rank
 from floorwave.functions.numbers import comparable, two_decimals
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, NETWORK, SITE, Keys
 
 _SIGNAL_FIGURES = {
@@ -51,7 +51,7 @@ def distinct_aps(samples: DataFrame) -> DataFrame:
     """The access points of each network name over all sites, numbered by address, with their total."""
     heard = materialize(samples.select("ssid", "bssid").distinct())
     totals = heard.groupBy("ssid").agg(*named(ap_count="count(*)"))
-    return with_rank(heard, ["ssid"], ["bssid"], "ap_no").join(totals, "ssid")
+    return join_hot(with_rank(heard, ["ssid"], ["bssid"], "ap_no"), totals, ["ssid"])
 
 
 def strongest_first() -> list[Column | str]:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.colouring import stable_colouring
 from floorwave.algorithms.neighbours import pairs_sharing
-from floorwave.runtime import materialize, named
-from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, NETWORK, Thresholds
+from floorwave.runtime import join_hot, materialize, named
+from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, NETWORK, SITE, Thresholds
 
 # The channels of the 2.4 GHz band, and the three of them that do not overlap.
 LOW_BAND_CHANNELS = [str(number) for number in range(1, 15)]
@@ -27,7 +27,7 @@ def channel_usage(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
         .agg(*named(ap_count="count(*)", strong_aps="count_if(is_strong)"))
     )
     totals = usage.groupBy("site_id").agg(*named(site_aps="sum(ap_count)"))
-    return usage.join(totals, "site_id").select(
+    return join_hot(usage, totals, SITE).select(
         "site_id", "channel", "radio_type", "ap_count", *named(ap_share="ap_count / site_aps"), "strong_aps"
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorwave.functions.coverage import area_type, coverage_level, level_order
 from floorwave.functions.text import point_label
-from floorwave.runtime import named
+from floorwave.runtime import join_hot, named
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, Keys, Thresholds
 
 HISTOGRAM_BINS = 10
@@ -43,7 +43,7 @@ def signal_histogram(points: DataFrame, by: Keys = NETWORK, bins: int = HISTOGRA
     ranges = points.groupBy(*by).agg(*named(low=f"min(best_signal) - {padding}", high=f"max(best_signal) + {padding}"))
     bin_no = f"int(least(floor(try_divide(best_signal - low + {EDGE_TOLERANCE}, high - low) * {bins}), {bins - 1}))"
     return (
-        points.join(ranges, list(by))
+        join_hot(points, ranges, by)
         .withColumn("bin_no", F.expr(bin_no))
         .groupBy(*by, "low", "high")
         .agg(F.array(*(F.expr(f"count_if(bin_no = {number})") for number in range(bins))).alias("counts"))

@@ -1,19 +1,22 @@
 """Turning the scan tool's text output into one record per access point.
 
 A dump is cut at its BSSID lines and, apart from that, at its SSID lines. Lining the two cuts up names
-each record's network, all within the dump's own row: no window, no shuffle and no Python.
+each record's network, all within the dump's own row: no window and no Python. A dump that was sent again
+is an exact copy; copies are removed after parsing, so that only records are shuffled and not text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.functions.numbers import parse_percent
-from floorwave.functions.text import null_if_empty, trim_white_space
+from floorwave.functions.text import null_if_empty
 from floorwave.operators.scans import aggregate_scans
-from floorwave.runtime import named, spread, with_computed
+from floorwave.runtime import named, widen, with_computed
 from floorwave.settings import VISIT
 
+# White space within a line; the line ends are those that \v matches.
 _BLANK = r"[\t\p{Zs}]"
+_TRIMMED_REST = rf"{_BLANK}*+(\V*[^\v\t\p{{Zs}}]|)"
 
 # Line labels as the scan tool prints them in English and in Chinese.
 LABELS = {
@@ -29,14 +32,6 @@ _DETAILS = ("signal_text", "channel", "radio_type")
 _ATTRIBUTIONS = {"own": "own_ssid", "carry": "carried_ssid"}
 
 
-def distinct_dumps(dumps: DataFrame, *columns: str) -> DataFrame:
-    """Each dump once, with its id, text and the given columns, spread evenly for parsing.
-
-    A dump that was sent again is an exact copy of its row.
-    """
-    return spread(dumps.select("dump_id", *columns, "dump_text").distinct(), "dump_id")
-
-
 def parse_dumps(dumps: DataFrame, attribution: str = "own") -> DataFrame:
     """One row per BSSID line that has an address and a named network, with the dump's other columns.
 
@@ -54,6 +49,7 @@ def parse_dumps(dumps: DataFrame, attribution: str = "own") -> DataFrame:
         _entries(dumps)
         .select(*kept, "entry_no", *named(ssid=_ATTRIBUTIONS[attribution]), "bssid", *_DETAILS, *audit)
         .where("ssid != '' AND bssid != ''")
+        .distinct()
     )
 
 
@@ -74,7 +70,7 @@ def dump_readings(dumps: DataFrame) -> DataFrame:
         "bssid",
         "signal",
         *named(channel=null_if_empty("channel"), radio_type=null_if_empty("radio_type")),
-    )
+    ).distinct()
 
 
 def dump_samples(readings: DataFrame) -> DataFrame:
@@ -124,7 +120,8 @@ def _entries(dumps: DataFrame) -> DataFrame:
         *named(_entry=_pieces(text, "bssid"), own_ssid="array_prepend(_names, '')", carried_ssid="_names")
     )
     pieces = (
-        dumps.withColumn("_networks", _pieces(text, "ssid"))
+        widen(dumps, "dump_id")
+        .withColumn("_networks", _pieces(text, "ssid"))
         .withColumn("_names", F.array_append(F.flatten(names), _value(F.element_at("_networks", -1))))
         .withColumn("_is_empty", F.size("_names") == 1)
         .select("*", F.posexplode(lined_up).alias("entry_no", "_piece"))
@@ -146,9 +143,8 @@ def _pieces(text: Column, kind: str) -> Column:
 
 
 def _value(piece: Column) -> Column:
-    return trim_white_space(F.regexp_extract(piece, r"\A\V*", 0))
+    return F.regexp_extract(piece, rf"\A{_TRIMMED_REST}", 1)
 
 
 def _last_value(piece: Column, kind: str) -> Column:
-    values = F.regexp_extract_all(piece, F.lit(rf"{_line_start(kind)}(\V*)"))
-    return trim_white_space(F.try_element_at(values, F.lit(-1)))
+    return F.try_element_at(F.regexp_extract_all(piece, F.lit(_line_start(kind) + _TRIMMED_REST)), F.lit(-1))

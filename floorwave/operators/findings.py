@@ -8,8 +8,8 @@ from floorwave.algorithms.ordering import top_rows, with_rank
 from floorwave.functions.coverage import NORMAL, area_type, is_unstable
 from floorwave.functions.numbers import comparable
 from floorwave.operators.points import point_best, point_signals
-from floorwave.runtime import materialize, named
-from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, PLACE, POINT, Keys, Thresholds
+from floorwave.runtime import join_hot, materialize, named
+from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, PLACE, POINT, SITE, Keys, Thresholds
 
 
 def blind_spots(points: DataFrame, by: Keys = NETWORK, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -52,8 +52,8 @@ def unheard_points(samples: DataFrame) -> DataFrame:
         )
     )
     site_sizes = points.groupBy("site_id").agg(*named(site_places="count(DISTINCT x, y)"))
-    expected = points.groupBy(*NETWORK).count().join(site_sizes, "site_id").where("2 * count >= site_places")
-    silent = places.join(expected, "site_id").join(points, list(POINT), "left_anti")
+    expected = join_hot(points.groupBy(*NETWORK).count(), site_sizes, SITE).where("2 * count >= site_places")
+    silent = join_hot(places, expected, SITE).join(points, list(POINT), "left_anti")
     return silent.select(*POINT, "networks_heard", "best_other_ssid", "best_other_signal")
 
 

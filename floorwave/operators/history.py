@@ -11,7 +11,7 @@ from floorwave.functions.coverage import area_order, area_type
 from floorwave.functions.numbers import comparable
 from floorwave.functions.times import time_slot, utc_month
 from floorwave.operators.points import coverage_figures, point_signals
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, PLACE, POINT, RUN, SITE, SPOT, Keys, Thresholds
 
 
@@ -35,7 +35,7 @@ def latest_runs(samples: DataFrame, count: int) -> DataFrame:
 def resurvey_changes(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Each network's signal and area type in a site's last two runs, at the places that both sampled."""
     readings = run_readings(samples)
-    compared = readings.join(latest_runs(readings, 2), list(RUN))
+    compared = join_hot(readings, latest_runs(readings, 2), RUN)
     signals = compared.groupBy(*POINT).agg(
         *named(
             before_signal="max(if(recency = 2, best_signal, NULL))",
@@ -45,7 +45,7 @@ def resurvey_changes(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     places = signals.groupBy(*PLACE).agg(*named(in_both="count(before_signal) > 0 AND count(after_signal) > 0"))
     change = area_order(F.col("after_type")) - area_order(F.col("before_type"))
     return (
-        signals.join(places.where("in_both"), list(PLACE))
+        join_hot(signals, places.where("in_both"), PLACE)
         .select(*POINT, "before_signal", "after_signal")
         .withColumns({f"{run}_type": area_type(F.col(f"{run}_signal"), thresholds) for run in ("before", "after")})
         .withColumn("trend", F.when(change > 0, "better").when(change < 0, "worse").otherwise("same"))
@@ -73,12 +73,12 @@ def persistent_weak_points(
     The streak is what follows a point's last good reading, so it takes two aggregations and no sort.
     """
     readings = run_readings(samples)
-    timed = readings.join(run_starts(readings), list(RUN)).withColumn("run", F.struct("run_start", "run_id"))
+    timed = join_hot(readings, run_starts(readings), RUN).withColumn("run", F.struct("run_start", "run_id"))
     last_good = F.max(F.when(F.col("best_signal") >= thresholds.weak, F.col("run")))
     points = timed.groupBy(*POINT).agg(*named(runs_seen="count(*)", last_good=last_good))
     return (
         timed.where(F.col("best_signal") < thresholds.weak)
-        .join(points.where(F.col("runs_seen") >= min_streak), list(POINT))
+        .transform(join_hot, points.where(F.col("runs_seen") >= min_streak), POINT)
         .where("last_good IS NULL OR run > last_good")
         .groupBy(*POINT, "runs_seen")
         .agg(*named(streak_runs="count(*)", since_run_id="min(run).run_id", streak_best="max(best_signal)"))
@@ -123,11 +123,11 @@ def ap_churn(samples: DataFrame) -> DataFrame:
         .where("previous_run_id IS NOT NULL")
         .select(*RUN, "previous_run_id", F.explode(F.array("run_id", "previous_run_id")).alias("heard_in"))
     )
-    compared = readings.join(comparisons, ["site_id", "heard_in"])
+    compared = join_hot(readings, comparisons, ["site_id", "heard_in"])
     in_both = "min(heard_in) != max(heard_in)"
     shared = compared.groupBy(*RUN, "x", "y").agg(*named(is_shared=in_both)).where("is_shared")
     return (
-        compared.join(shared, [*RUN, "x", "y"])
+        join_hot(compared, shared, [*RUN, "x", "y"])
         .groupBy(*RUN, "ssid", "bssid", "previous_run_id")
         .agg(
             *named(
@@ -169,5 +169,5 @@ def _channel_spells(samples: DataFrame, radio: Keys) -> DataFrame:
         )
     )
     mixed = spells.groupBy(*hour).count().where("count > 1")
-    singly = tuned.join(mixed, hour, "left_semi").withColumn("sample_count", F.lit(1))
+    singly = join_hot(tuned, mixed, hour, "left_semi").withColumn("sample_count", F.lit(1))
     return spells.join(mixed, hour, "left_anti").unionByName(singly.select(*spells.columns))

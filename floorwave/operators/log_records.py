@@ -7,10 +7,10 @@ aggregation and joined back, so neither a file nor the list of layouts has to fi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwave.functions.numbers import parse_count, parse_decimal
+from floorwave.functions.numbers import parse_decimal, whole_or_null
 from floorwave.functions.text import csv_fields, null_if_empty
 from floorwave.operators.cleaning import REQUIRED_COLUMNS, is_complete
-from floorwave.runtime import named, spread, with_computed
+from floorwave.runtime import join_hot, named, widen, with_computed
 from floorwave.sources.tables import LOG_COLUMNS
 
 # Files from before logs had a header, told apart by their number of fields.
@@ -20,14 +20,12 @@ HEADERLESS_LAYOUTS = {
 }
 READABLE_LAYOUTS = ["header", *HEADERLESS_LAYOUTS]
 
-_PARSERS = {"double": parse_decimal, "bigint": parse_count, "string": null_if_empty}
+_PARSERS = {"double": parse_decimal, "bigint": parse_decimal, "string": null_if_empty}
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The lines of files that are held as ``csv_text`` in a table."""
-    lines = spread(uploads.select("file_id", "csv_text"), "file_id").select(
-        "file_id", F.posexplode(F.split("csv_text", "\n"))
-    )
+    lines = widen(uploads.select("file_id", "csv_text"), "file_id").select("file_id", F.posexplode(F.split("csv_text", "\n")))
     return lines.select("file_id", *named(line_no="pos + 1", line="col"))
 
 
@@ -89,5 +87,6 @@ def log_samples(records: DataFrame, layouts: DataFrame) -> DataFrame:
     readable = layouts.where(is_readable()).select("file_id", "header_line", *named(**positions))
     values = {name: _PARSERS[kind](F.expr(f"get(fields, {name}_at)")) for name, kind in LOG_COLUMNS.items()}
     values["signal_std"] = F.when(F.col("signal_std_at") < 0, 0.0).otherwise(values["signal_std"])
-    typed = with_computed(records.join(readable, "file_id").where("line_no > header_line"), **values)
-    return typed.where(is_complete()).select("file_id", "line_no", *LOG_COLUMNS)
+    typed = with_computed(join_hot(records, readable, ["file_id"]).where("line_no > header_line"), **values)
+    complete = typed.where(is_complete()).withColumn("scan_count", whole_or_null("scan_count"))
+    return complete.select("file_id", "line_no", *LOG_COLUMNS)

@@ -8,7 +8,7 @@ from floorwave.algorithms.cover import greedy_cover
 from floorwave.algorithms.neighbours import pairs_sharing
 from floorwave.algorithms.ordering import top_rows, with_rank
 from floorwave.operators.points import point_best
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, NETWORK, PLACE, POINT, Thresholds
 
 
@@ -46,14 +46,14 @@ def similar_footprints(
     """
     good = samples.where(F.col("signal_avg") >= thresholds.weak).select("bssid", *PLACE).distinct()
     sizes = good.groupBy("bssid").agg(*named(size="count(*)")).where(F.col("size") >= min_places)
-    footprints = materialize(good.join(sizes, "bssid"))
+    footprints = materialize(join_hot(good, sizes, ["bssid"]))
     crowds = footprints.groupBy(*PLACE).agg(*named(crowd="count(*)"))
     lenient = min_fraction - 1e-9
-    telling = with_rank(footprints.join(crowds, list(PLACE)), ["bssid"], ["crowd", *PLACE]).where(
+    telling = with_rank(join_hot(footprints, crowds, PLACE), ["bssid"], ["crowd", *PLACE]).where(
         F.expr("size - rank_no + 1") >= F.col("size") * lenient
     )
     candidates = (
-        pairs_sharing(materialize(telling.select(*PLACE, "bssid", "size")), PLACE, "bssid")
+        pairs_sharing(materialize(telling.select(F.xxhash64(*PLACE).alias("place"), "bssid", "size")), ["place"], "bssid")
         .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * lenient)
         .select("bssid_a", "bssid_b", *named(sizes="size_a + size_b"))
         .distinct()
@@ -75,7 +75,7 @@ def roaming_domains(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
     levels = materialize(point_best(samples, ACCESS_POINT))
     good = levels.where(F.col("best_signal") >= thresholds.weak)
     links = (
-        good.join(good.groupBy(*POINT).agg(*named(hub="min(bssid)")), list(POINT))
+        join_hot(good, good.groupBy(*POINT).agg(*named(hub="min(bssid)")), POINT)
         .where("bssid != hub")
         .select("ssid", "bssid", "hub")
         .distinct()
@@ -89,7 +89,7 @@ def roaming_domains(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
         .withColumn("component", F.coalesce("component", "bssid"))
     )
     domains = members.groupBy("ssid", "component").agg(*named(domain_bssid="min(bssid)", domain_size="count(*)"))
-    return members.join(domains, ["ssid", "component"]).drop("component")
+    return join_hot(members, domains, ["ssid", "component"]).drop("component")
 
 
 def essential_aps(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

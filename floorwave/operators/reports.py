@@ -8,7 +8,7 @@ from floorwave.functions.numbers import comparable, figure_text, finite_or_null,
 from floorwave.functions.text import point_label
 from floorwave.operators.access_points import strongest_first
 from floorwave.operators.points import coverage_figures, point_signals
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, NETWORK, SITE, Keys, Thresholds
 
 # Fixed wording of the text report.
@@ -115,9 +115,9 @@ def requested_reports(requests: DataFrame, samples: DataFrame) -> DataFrame:
     # No usable sample has an empty name, so that name can stand for all networks together.
     asked = requests.withColumn("ssid", F.expr("coalesce(ssid_filter, '')"))
     selected = samples.withColumn("ssid", F.expr("explode(array(ssid, ''))"))
-    points = materialize(point_signals(selected).join(asked.select(*NETWORK).distinct(), list(NETWORK)))
+    points = materialize(join_hot(point_signals(selected), asked.select(*NETWORK).distinct(), NETWORK))
     totals = coverage_stats(points).select(*NETWORK, "total_points", "average_signal")
-    answered = asked.join(totals, list(NETWORK), "left").join(_counts_past_thresholds(asked, points), "request_id")
+    answered = join_hot(asked, totals, NETWORK, "left").join(_counts_past_thresholds(asked, points), "request_id")
     return answered.select(
         "request_id",
         *named(

@@ -8,7 +8,7 @@ from floorwave.functions.coverage import is_unstable
 from floorwave.functions.geometry import distance, route_position, route_step
 from floorwave.functions.numbers import finite_or_null
 from floorwave.operators.points import point_signals
-from floorwave.runtime import materialize, named, spread
+from floorwave.runtime import join_hot, materialize, named, spread
 from floorwave.settings import DEFAULT_THRESHOLDS, PLACE, SITE, Thresholds
 
 _STEPS_PER_CHUNK = 10_000
@@ -80,7 +80,7 @@ def resurvey_route(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     stops = materialize(point_signals(samples, SITE).where(weak | unstable).select(*PLACE, reason.alias("reason")))
     lanes = with_rank(stops.select("site_id", "y").distinct(), SITE, ["y"], "lane")
     return (
-        OrderedGroups.of(stops.join(lanes, ["site_id", "y"]), SITE, ["y", F.expr("if(lane % 2 = 1, x, -x)")])
+        OrderedGroups.of(join_hot(stops, lanes, ["site_id", "y"]), SITE, ["y", F.expr("if(lane % 2 = 1, x, -x)")])
         .with_previous(from_x="x", from_y="y")
         .with_running_sums(stop_no=F.lit(1), walked=F.zeroifnull(distance("x", "y", "from_x", "from_y")))
         .rows()

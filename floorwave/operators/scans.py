@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorwave.functions.numbers import parse_percent, two_decimals
 from floorwave.functions.text import trim_white_space
 from floorwave.functions.times import is_apart, time_slot
-from floorwave.runtime import materialize, named, with_computed
+from floorwave.runtime import join_hot, materialize, named, widen, with_computed
 from floorwave.settings import ACCESS_POINT, VISIT, VISIT_GAP_SECONDS, Keys
 
 STOP = ("site_id", "run_id", "x", "y")
@@ -31,7 +31,7 @@ def check_records(records: DataFrame) -> DataFrame:
 
 def valid_records(records: DataFrame, *columns: str) -> DataFrame:
     """Each valid record once: its id, names, ``signal`` and the given columns, which are all that is shuffled."""
-    distinct = records.select("record_id", "ssid", "bssid", "signal_text", *columns).distinct()
+    distinct = widen(records.select("record_id", "ssid", "bssid", "signal_text", *columns), "record_id").distinct()
     return check_records(distinct).where("status = 'valid'").drop("status", "signal_text")
 
 
@@ -81,7 +81,7 @@ def visit_sessions(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
         .select(*slot, F.count_if("after_pause").over(in_time).alias("session"))
     )
     return (
-        heard.join(sessions, slot)
+        join_hot(heard, sessions, slot)
         .groupBy(*STOP, "session")
         .agg(*span, *named(record_count="sum(records)", ap_count="count(DISTINCT bssid)", best_signal="max(best)"))
         .drop("session")
@@ -97,7 +97,7 @@ def dropout_rates(records: DataFrame) -> DataFrame:
         *named(scans="count(DISTINCT scan_no)", records="count(*)", signal_sum="sum(signal)")
     )
     return (
-        heard.join(scans, visit)
+        join_hot(heard, scans, visit)
         .groupBy(*ACCESS_POINT)
         .agg(
             *named(

@@ -9,7 +9,7 @@ from floorwave.algorithms.neighbours import join_nearby
 from floorwave.algorithms.paths import nearest_origins
 from floorwave.functions.geometry import grid_cell
 from floorwave.operators.points import point_best
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, PLACE, POINT, SITE, Thresholds
 
 # Side of the squares of floor whose moves are searched together.
@@ -68,7 +68,7 @@ def new_ap_placement(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     needy = points.where(_is_weak(thresholds)).select(*PLACE)
     serving = join_nearby(points, needy, SITE, reach)
     picks = greedy_cover(serving.select(*SITE, *named(choice="struct(x, y)", item="struct(near_x, near_y)")), SITE)
-    return picks.join(needy.groupBy(*SITE).count(), "site_id").select(
+    return join_hot(picks, needy.groupBy(*SITE).count(), SITE).select(
         *SITE, "pick_no", "choice.*", *named(new_points="gain", remaining_points="count - covered")
     )
 

@@ -9,7 +9,7 @@ from floorwave.functions.text import null_if_empty
 from floorwave.operators import dumps, scans
 from floorwave.operators.log_records import upload_lines
 from floorwave.runtime import materialize, named, output_folder, run_together
-from floorwave.settings import SAMPLE, VISIT
+from floorwave.settings import SAMPLE
 from floorwave.sources.results import append_missing, write_table, write_texts
 from floorwave.sources.sample_logs import append_to_logs, parse_logs, read_logs, read_site_logs, warn_unreadable
 from floorwave.sources.tables import LOG_COLUMNS, read_table
@@ -44,8 +44,8 @@ def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def parse_scan_dumps(spark: SparkSession, data_dir: str, *, attribution: str = "own") -> DataFrame:
     """Parse the scan tool's English or Chinese text into one record per access point."""
-    distinct = dumps.distinct_dumps(read_table(spark, data_dir, "scan_dumps"), "site_id", "visit_id", "captured_at")
-    records = dumps.parse_dumps(distinct, attribution)
+    texts = read_table(spark, data_dir, "scan_dumps").select("dump_id", "site_id", "visit_id", "captured_at", "dump_text")
+    records = dumps.parse_dumps(texts, attribution)
     return records.select(*dict.fromkeys(["dump_id", "entry_no", *records.columns]))
 
 
@@ -121,5 +121,4 @@ def append_sample_log(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def _dump_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = dumps.distinct_dumps(read_table(spark, data_dir, "scan_dumps"), *VISIT, "scan_no")
-    return materialize(dumps.dump_readings(distinct))
+    return materialize(dumps.dump_readings(read_table(spark, data_dir, "scan_dumps")))

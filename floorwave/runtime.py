@@ -11,6 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwave.settings import Keys
+
+HASH = "_hash"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -61,13 +65,39 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_by_hash(rows: DataFrame, keys: Keys) -> DataFrame:
+    """:func:`spread` by a hash of ``keys``, in the column ``HASH``; group or join by that column too.
+
+    Spark normalises floating-point keys, and so would shuffle rows that are partitioned by them again.
+    """
+    return spread(rows.withColumn(HASH, F.xxhash64(*keys)), HASH)
+
+
+def widen(rows: DataFrame, key: str) -> DataFrame:
+    """Spread freshly read rows over all cores by ``key`` if their files are too few for that; else do nothing."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+
+
+def join_hot(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """Join on ``keys`` of which one value may hold a large share of ``rows``.
+
+    Spark splits a hot key over several tasks only if both sides come straight from a shuffle and no later
+    step relies on the join's partitioning. An aggregation by the same keys, before or after, rules that
+    out. Joining on a hash of the keys as well gives the join a partitioning that nothing else shares.
+    """
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)}) AS {HASH}"
+    return rows.selectExpr("*", hashed).join(other.selectExpr("*", hashed), [HASH, *keys], how).drop(HASH)
+
+
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, for costly expressions that a later filter should not evaluate again.
 
     Spark copies a projected expression into each filter that uses it, but not a generator's output.
     """
-    kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(F.struct(*named(**columns)))))
+    kept = [f"`{name}`" for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).selectExpr(*kept, f"inline(array(struct({', '.join(columns)})))")
 
 
 def named(**columns: Column | str) -> list[Column]:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from floorwave.runtime import join_hot
 from floorwave.settings import Keys
 from floorwave.sources.files import Files
 
@@ -59,7 +60,8 @@ class KeyedTable:
             leading = F.unix_micros(on[0]) if is_time else F.col(on[0])
             bounds = map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first())
             in_range = F.col(on[0]).between(*(F.timestamp_micros(bound) if is_time else bound for bound in bounds))
-            versions = versions.where(in_range).join(wanted.select(*on).distinct(), list(on), "left_semi")
+            keys = wanted.select(*on) if list(on) == self.key else wanted.select(*on).distinct()
+            versions = join_hot(versions.where(in_range), keys, on, "left_semi")
         return self._current(versions, commits)
 
     def commit(self, batch: str, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Writers for results. Each result has a folder of its own, which a rerun replaces."""
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from floorwave.runtime import spread
 from floorwave.settings import Keys
@@ -35,7 +36,7 @@ def write_csv(rows: DataFrame, folder: str, name: str, order: Keys) -> DataFrame
 
 def write_texts(texts: DataFrame, folder: str, name: str, by: Keys) -> None:
     """Write the ``text`` of each row as a UTF-8 file in a folder named after its ``by`` columns."""
-    _replacing(spread(texts.select(*by, "text"), *by)).partitionBy(*by).text(f"{folder}/{name}")
+    _replacing(spread(texts.select(*by, "text"), F.xxhash64(*by))).partitionBy(*by).text(f"{folder}/{name}")
 
 
 def append_missing(rows: DataFrame, folder: str, name: str, key: Keys) -> DataFrame:

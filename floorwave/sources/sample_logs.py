@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floorwave.operators.cleaning import missing_as_null
 from floorwave.operators.log_records import file_layouts, is_readable, log_samples, split_records
-from floorwave.runtime import default_settings, materialize, named
+from floorwave.runtime import default_settings, join_hot, materialize, named
 from floorwave.sources.files import Files
 from floorwave.sources.results import CSV_DIALECT
 from floorwave.sources.tables import LOG_COLUMNS, LOG_SCHEMA
@@ -57,11 +57,10 @@ def read_logs(spark: SparkSession, path: str, strict: bool = False) -> SampleLog
 
 
 def warn_unreadable(unreadable: DataFrame, name: str) -> None:
-    """Log how many files are unreadable, and for the first few the column ``name``, the reason and the width."""
-    if count := unreadable.count():
-        examples = unreadable.select(name, "layout", "width").orderBy(name).take(NAMED_IN_LOG)
+    """Log the first few unreadable files with their column ``name``, the reason and the width."""
+    if examples := unreadable.select(name, "layout", "width").orderBy(name).take(NAMED_IN_LOG):
         listing = "; ".join(f"{file} ({layout}, width {width})" for file, layout, width in examples)
-        log.warning("Passed over %d unreadable files, among them: %s", count, listing)
+        log.warning("Passed over unreadable files, among them: %s", listing)
 
 
 def append_to_logs(samples: DataFrame, folder: str) -> None:
@@ -71,7 +70,10 @@ def append_to_logs(samples: DataFrame, folder: str) -> None:
     """
     rows = missing_as_null(samples.select("site_id", *LOG_COLUMNS)).fillna(0, ["signal_std"])
     # Rebalancing gives a small site one file and splits a large site over several tasks.
-    rows.hint("rebalance", "site_id").write.partitionBy("site_id").mode("append").options(**CSV_DIALECT).csv(folder)
+    writer = rows.hint("rebalance", "site_id").write.partitionBy("site_id").mode("append").options(**CSV_DIALECT)
+    # Opening files takes longer than filling them, so even a small append is worth all cores.
+    with default_settings(samples.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
+        writer.csv(folder)
 
 
 def read_site_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,4 +102,4 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
     lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("part_start")) - F.col("lines")
     parts = lines.groupBy(*part).agg(*named(lines="count(*)", first_id="min(row_id)"))
     shifts = parts.select(*part, *named(shift=lines_before + 1 - F.col("first_id")))
-    return lines.join(shifts, part).select("file_id", *named(line_no="row_id + shift"), "line")
+    return join_hot(lines, shifts, part).select("file_id", *named(line_no="row_id + shift"), "line")

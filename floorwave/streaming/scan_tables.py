@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwave.functions.times import arrived_late
-from floorwave.operators.dumps import count_records, distinct_dumps, dump_readings, dump_samples
+from floorwave.operators.dumps import count_records, dump_readings, dump_samples
 from floorwave.operators.scans import valid_records
 from floorwave.runtime import named
-from floorwave.settings import ACCESS_POINT, SAMPLE, VISIT
+from floorwave.settings import ACCESS_POINT, SAMPLE
 from floorwave.sources.keyed_table import KeyedTable
 from floorwave.sources.tables import LOG_SCHEMA
 from floorwave.streaming.merging import fold, once_each
@@ -28,7 +28,7 @@ class VisitSamples:
 
     def apply(self, dumps: DataFrame, batch: str) -> None:
         """Merge a batch of scan dumps."""
-        readings = dump_readings(distinct_dumps(dumps, *VISIT, "scan_no")).where("signal IS NOT NULL")
+        readings = dump_readings(dumps).where("signal IS NOT NULL")
         arrived = self._readings.commit(batch, readings)
         self.table.commit(batch, dump_samples(self._readings.lookup(arrived, ["visit_id"])))
 

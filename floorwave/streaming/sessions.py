@@ -30,9 +30,8 @@ def session_samples(records: DataFrame, gap_seconds: int, late_seconds: int) ->
     arrival_clock = on_time.select(*named(captured_at="received_at")).withWatermark("captured_at", delay)
     clocked = on_time.withWatermark("captured_at", delay).unionByName(arrival_clock.where("captured_at IS NULL"), True)
     return (
-        check_records(clocked)
+        check_records(clocked.dropDuplicates(["record_id", "captured_at"]))
         .where("status = 'valid'")
-        .dropDuplicates(["record_id", "captured_at"])
         .groupBy(*STOP, "ssid", "bssid", F.session_window("captured_at", f"{gap_seconds} seconds"))
         .agg(
             *named(first_at="min(captured_at)", last_at="max(captured_at)"),

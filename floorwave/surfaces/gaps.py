@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from floorwave.algorithms.bounded import solve_groups
 from floorwave.algorithms.linear import conjugate_gradient
 from floorwave.operators.points import point_best
-from floorwave.runtime import materialize, named, spread
+from floorwave.runtime import join_hot, materialize, named, spread
 from floorwave.settings import PLACE, SITE
 
 TILE_SIDE = 256
@@ -27,7 +27,7 @@ def fill_grid_gaps(samples: DataFrame, runs: DataFrame, tile_side: int = TILE_SI
     grids = runs.groupBy(*SITE).agg(*named(width="max(grid_width)", height="max(grid_height)"))
     measured = materialize(
         point_best(samples.where("x = floor(x) AND y = floor(y)"), SITE)
-        .join(grids, "site_id")
+        .transform(join_hot, grids, SITE)
         .where("x BETWEEN 1 AND width AND y BETWEEN 1 AND height")
         .selectExpr("site_id", "bigint(x)", "bigint(y)", "best_signal AS z", "width", "height")
     )

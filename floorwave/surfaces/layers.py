@@ -6,11 +6,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from floorwave.functions.geometry import EXTENT
 from floorwave.functions.text import ap_layer_names, combined_layer_names
-from floorwave.runtime import materialize, named, spread
+from floorwave.runtime import join_hot, materialize, named, spread
 from floorwave.settings import ACCESS_POINT, Keys
 from floorwave.surfaces.mesh import TILE_POINTS, triangulate
-from floorwave.surfaces.raster import EXTENT, RASTER_SIDE, cell_position, rasterize
+from floorwave.surfaces.raster import RASTER_SIDE, cell_position, rasterize
 
 LAYER = ("site_id", "ssid", "layer_kind", "bssid")
 PER_AP = "ap"
@@ -21,45 +22,54 @@ COMBINE_MODES = ("max", "mean")
 class Layers:
     """Measured points grouped into layers.
 
-    A row of ``points`` holds the layer's ``key``, a distinct ``x``, ``y`` with its value ``z``, and the
-    layer's ``point_count``, extent and ``is_surface``, which is false if its points lie on one line.
+    ``points`` holds the columns that identify a layer and a distinct ``x``, ``y`` with its value ``z``.
+    ``shapes`` has one row per layer: its ``key``, ``point_count``, extent and ``is_surface``, which is
+    false if the points lie on one line.
     """
 
     points: DataFrame
+    shapes: DataFrame
     key: Keys
 
     @classmethod
     def of(cls, points: DataFrame, key: Keys, having: str = "true") -> Self:
         """The layers whose points meet the aggregate condition ``having``."""
-        extent = named(x_min="min(x)", x_max="max(x)", y_min="min(y)", y_max="max(y)")
         points = materialize(points)
-        shapes = points.groupBy(*key).agg(*extent, *named(point_count="count(*)", is_wanted=having))
-        framed = points.join(shapes.where("is_wanted"), list(key))
+        extents = points.groupBy(*key).agg(*named(**EXTENT, is_wanted=having)).where("is_wanted")
         # Points on one line lie on one of the two diagonals of their bounding box.
         leaves_both = f"bool_or({_off_diagonal('y_min', 'y_max')}) AND bool_or({_off_diagonal('y_max', 'y_min')})"
-        forms = framed.groupBy(*key, *EXTENT, "point_count").agg(*named(is_surface=leaves_both))
-        return cls(materialize(points.select(*key, "x", "y", "z").join(forms, list(key))), key)
+        shapes = (
+            join_hot(points, extents, key)
+            .groupBy(*key)
+            .agg(*named(point_count="count(*)", **EXTENT, is_surface=leaves_both))
+        )
+        return cls(points.select(*key, "x", "y", "z"), materialize(shapes), key)
 
-    def where(self, condition: Column) -> Self:
-        """The layers whose key meets a condition."""
-        return replace(self, points=self.points.where(condition))
+    def where(self, condition: Column | str) -> Self:
+        """The layers whose shape or key meets a condition."""
+        return replace(self, shapes=self.shapes.where(condition))
 
     def with_key(self, **columns: Column) -> Self:
         """The same layers with more key columns, which must follow from the present ones."""
-        return replace(self, points=self.points.withColumns(columns), key=(*self.key, *columns))
+        return replace(self, shapes=self.shapes.withColumns(columns), key=(*self.key, *columns))
+
+    def own_points(self) -> DataFrame:
+        """The points of these layers, each with its layer's shape."""
+        return join_hot(self.points, self.shapes, [name for name in self.key if name in self.points.columns])
 
     def summary(self) -> DataFrame:
         """One row per layer: ``layer_form`` (``surface`` or ``points``), ``point_count`` and extent."""
         form = named(layer_form="if(is_surface, 'surface', 'points')")
-        return self.points.select(*self.key, *form, "point_count", *EXTENT).distinct()
+        return self.shapes.select(*self.key, *form, "point_count", *EXTENT)
 
     def bare_points(self) -> DataFrame:
         """The points of the layers that cannot be interpolated, to be shown instead of a surface."""
-        return self.points.where("NOT is_surface").select(*self.key, "x", "y", "z", "point_count")
+        return self.where("NOT is_surface").own_points().select(*self.key, "x", "y", "z", "point_count")
 
     def mesh(self, tile_points: int = TILE_POINTS) -> DataFrame:
         """The Delaunay mesh of each layer that can be interpolated."""
-        return triangulate(self.points.where("is_surface"), [*self.key, *EXTENT], tile_points)
+        surfaces = self.where("is_surface")
+        return triangulate(surfaces.own_points(), surfaces.shapes, [*self.key, *EXTENT], tile_points)
 
     def cells(self, side: int = RASTER_SIDE, tile_points: int = TILE_POINTS) -> DataFrame:
         """The raster cells within each layer's hull, linearly interpolated; a layer's cells stay together."""
@@ -126,17 +136,14 @@ def layer_catalog(samples: DataFrame) -> DataFrame:
     """
     figures = {
         "point_count": "count(DISTINCT x, y)",
-        "x_min": "min(x)",
-        "x_max": "max(x)",
-        "y_min": "min(y)",
-        "y_max": "max(y)",
+        **EXTENT,
         "distinct_values": "count(DISTINCT signal_avg)",
         "is_flat": "min(signal_avg) = max(signal_avg)",
     }
     layers = materialize(samples.groupBy(*ACCESS_POINT).agg(*named(**figures)))
     layers = layers.withColumns(ap_layer_names("ssid", "bssid")).withColumn("folded", F.lower("layer_key"))
     clashes = layers.groupBy("site_id", "folded").agg(*named(same_key_layers="count(*)"))
-    catalog = layers.join(clashes, ["site_id", "folded"])
+    catalog = join_hot(layers, clashes, ["site_id", "folded"])
     return catalog.select(*ACCESS_POINT, "layer_key", "title", *figures, "same_key_layers")
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import solve_groups
 from floorwave.functions.coverage import BLIND_SPOT, WEAK_COVERAGE
+from floorwave.functions.geometry import EXTENT
 from floorwave.runtime import named
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, Thresholds
 from floorwave.surfaces.layers import combined_layers
 from floorwave.surfaces.measures import is_below
-from floorwave.surfaces.raster import EXTENT, RASTER_SIDE, rasterize
+from floorwave.surfaces.raster import RASTER_SIDE, rasterize
 
 _WORD_BITS = 63
 _POLYGON_SCHEMA = "polygon_no int, cell_count long, area double, hole_count int, wkt string"

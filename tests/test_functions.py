@@ -32,7 +32,7 @@ def test_percent_texts(evaluate):
 
 
 def test_counts_must_be_whole(evaluate):
-    assert evaluate(numbers.parse_count(F.col(VALUE)), ["5", " 5.0", "5e1", "2.5", "1e30"], "string") == [5, 5, 50, None, None]
+    assert evaluate(numbers.whole_or_null(VALUE), [5.0, -0.0, 5e1, 2.5, 1e30, 2.0**63]) == [5, 0, 50, None, None, None]
 
 
 def test_only_finite_numbers_survive(evaluate):
