@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import TASK_ROWS, solve_groups, split_by_size
+from floorwave.algorithms.ordering import OrderedGroups
 from floorwave.runtime import join_hot, materialize, named, stage
 from floorwave.settings import Keys
 
@@ -17,50 +18,88 @@ def stable_colouring(presence: DataFrame, group: Keys, colours: int, task_rows:
     ``presence`` has one row for each ``member`` and ``place``. A member's ``meetings`` count the others at
     each of its places, and its ``clashes`` those of its own colour. Every change of colour lowers the sum
     of all clashes, so the search ends. A group of up to ``task_rows`` rows is finished in one task, a
-    larger one by joins.
+    larger one in passes over blocks of that size.
     """
     small, large = split_by_size(materialize(presence), group, task_rows)
-    schema = presence.select("member", *named(colour="0", meetings="0L", clashes="0L")).schema.toNullable()
-    plan = solve_groups(small, group, ["member", "place"], _change_in_turn, schema, F.lit(colours))
-    return plan if large is None else plan.unionByName(_change_together(stage(large), group, colours))
+    plan = _settle(small.selectExpr("*", "0 AS colour", "array_repeat(0L, 0) AS costs"), group, colours)
+    if large is not None:
+        plan = plan.unionByName(_settle_in_passes(stage(large), group, colours, task_rows))
+    totals = named(meetings="aggregate(costs, 0L, (total, cost) -> total + cost)", clashes="costs[colour]")
+    return plan.select(*group, "member", "colour", *totals)
+
+
+def _settle_in_passes(presence: DataFrame, group: Keys, colours: int, task_rows: int) -> DataFrame:
+    """Count each member's clashes in every colour, as ``costs``, and let those that would gain change.
+
+    A member that was restless once takes part in later passes too, being the likeliest to change again.
+    """
+    member, place = [*group, "member"], [*group, "place"]
+    start = named(colour=F.pmod(F.xxhash64("member"), colours).cast("int"), was_restless="false")
+    plan = presence.select(*member).distinct().select("*", *start)
+    tally = F.array(*(F.expr(f"count_if(colour = {colour})") for colour in range(colours)))
+    costs = F.array(*(F.expr(f"sum(tally[{colour}] - int(colour = {colour}))") for colour in range(colours)))
+    while True:
+        coloured = join_hot(presence, plan, member)
+        scored = stage(
+            join_hot(coloured, coloured.groupBy(*place).agg(tally.alias("tally")), place)
+            .groupBy(*plan.columns)
+            .agg(*named(costs=costs, places="count(*)", home="min(place)"))
+            .withColumn("is_content", F.expr("costs[colour] = array_min(costs)"))
+            .withColumn("was_restless", F.expr("was_restless OR NOT is_content"))
+        )
+        if scored.where("NOT is_content").isEmpty():
+            return scored.select(*member, "colour", "costs")
+        blocks = _independent_blocks(presence, scored.where("was_restless"), group, task_rows)
+        changed = _settle(blocks, [*group, "block"], colours).select(*member, *named(new_colour="colour"))
+        colour = named(colour="coalesce(new_colour, colour)")
+        plan = stage(scored.join(changed, member, "left").select(*member, *colour, "was_restless"))
+
+
+def _independent_blocks(presence: DataFrame, members: DataFrame, group: Keys, task_rows: int) -> DataFrame:
+    """Blocks of neighbouring members that share no place with another block, so all can change at once.
+
+    A contested place goes to the earlier block, and the later members there wait. Only places where a
+    block's members meet are listed, so a member with more places than a block holds needs just one row.
+    """
+    member, place = [*group, "member"], [*group, "place"]
+    ordered = OrderedGroups.of(members, group, ["is_content", "home", "member"])
+    numbered = ordered.with_running_sums(rows=F.col("places")).rows().withColumn("block", F.expr(f"rows div {task_rows}"))
+    rows = stage(join_hot(presence, numbered, member))
+    claims = rows.groupBy(*place, "block").agg(*named(crowd="count(*)"))
+    owners = claims.groupBy(*place).agg(*named(owner="min(block)", crowd="min_by(crowd, block)"))
+    owned = stage(join_hot(rows, owners, place))
+    waiting = owned.where("owner != block").select(*member).distinct()
+    return join_hot(owned.where("crowd > 1 OR place = home"), waiting, member, "left_anti")
+
+
+def _settle(presence: DataFrame, block: Keys, colours: int) -> DataFrame:
+    schema = presence.select("member", "colour", "costs").schema.toNullable()
+    return solve_groups(presence, block, ["member", "place", "colour", "costs"], _change_in_turn, schema, F.lit(colours))
 
 
 def _change_in_turn(presence: list[tuple], colours: int) -> Iterator[tuple]:
+    """Let one member after another take its best colour. Given costs include members outside the block."""
     tally_at, tallies_of = defaultdict(lambda: [0] * colours), defaultdict(list)
-    for member, place in presence:
+    colour_of, costs_of = {}, {}
+    for member, place, colour, costs in presence:
+        colour_of[member], costs_of[member] = colour, costs
         tallies_of[member].append(tally_at[place])
-        tally_at[place][0] += 1
-    colour_of, costs_of = dict.fromkeys(tallies_of, 0), {}
+        tally_at[place][colour] += 1
+
+    def inside(member) -> list[int]:
+        costs = [sum(counts) for counts in zip(*tallies_of[member])]
+        costs[colour_of[member]] -= len(tallies_of[member])
+        return costs
+
+    outside = {m: [a - b for a, b in zip(costs, inside(m))] or [0] * colours for m, costs in costs_of.items()}
     changed = True
     while changed:
         changed = False
-        for member, tallies in sorted(tallies_of.items(), key=lambda entry: -len(entry[1])):
-            own = colour_of[member]
-            costs_of[member] = costs = [sum(counts) for counts in zip(*tallies)]
-            costs[own] -= len(tallies)
+        for member, own in colour_of.items():
+            costs_of[member] = costs = [a + b for a, b in zip(inside(member), outside[member])]
             if min(costs) < costs[own]:
                 colour_of[member], changed = costs.index(min(costs)), True
-                for tally in tallies:
+                for tally in tallies_of[member]:
                     tally[own] -= 1
                     tally[colour_of[member]] += 1
-    return ((member, own, sum(costs_of[member]), costs_of[member][own]) for member, own in colour_of.items())
-
-
-def _change_together(presence: DataFrame, group: Keys, colours: int) -> DataFrame:
-    """Change, in each pass, every member that gains most at all of its places; no two of those meet."""
-    member, place = [*group, "member"], [*group, "place"]
-    start = F.pmod(F.xxhash64("member"), colours).cast("int")
-    plan = presence.select(*member).distinct().withColumn("colour", start)
-    tally = F.array(*(F.expr(f"count_if(colour = {colour})") for colour in range(colours)))
-    costs = F.array(*(F.expr(f"sum(tally[{colour}] - int(colour = {colour}))") for colour in range(colours)))
-    while True:
-        coloured = join_hot(presence, plan, member)
-        tallied = join_hot(coloured, coloured.groupBy(*place).agg(tally.alias("tally")), place)
-        scored = stage(tallied.groupBy(*member, "colour").agg(*named(costs=costs, places="count(*)")))
-        restless = scored.withColumn("change", F.expr("array_min(costs) - costs[colour]")).where("change < 0")
-        if restless.isEmpty():
-            totals = named(meetings="aggregate(costs, 0L, (total, cost) -> total + cost)", clashes="costs[colour]")
-            return scored.select(*member, "colour", *totals)
-        keenest = presence.join(restless, member).groupBy(*place).agg(*named(member="min(struct(change, member)).member"))
-        colour = "if(count = places, int(array_position(costs, array_min(costs))) - 1, colour)"
-        plan = stage(scored.join(keenest.groupBy(*member).count(), member, "left").select(*member, *named(colour=colour)))
+    return ((member, own, costs_of[member]) for member, own in colour_of.items())

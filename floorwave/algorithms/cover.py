@@ -19,12 +19,26 @@ def greedy_cover(covers: DataFrame, group: Keys, task_rows: int = TASK_ROWS) ->
 
     ``covers`` has one row for each ``choice`` and ``item`` that it covers. The result has a row per pick:
     ``pick_no``, ``choice``, its ``gain`` and the number ``covered`` so far. A group of up to ``task_rows``
-    rows is finished in one task, a larger one by joins.
+    rows is finished in one task. A larger one is first cut down by joins, many picks at a time.
     """
-    small, large = split_by_size(materialize(covers), group, task_rows)
     schema = covers.select(*named(pick_no="0", choice="choice", gain="0L", covered="0L")).schema.toNullable()
-    picks = solve_groups(small, group, ["choice", "item"], _pick_in_turn, schema)
-    return picks if large is None else picks.unionByName(_pick_together(large, group))
+
+    def finish(small: DataFrame) -> DataFrame:
+        return solve_groups(small, group, ["choice", "item"], _pick_in_turn, schema)
+
+    small, large = split_by_size(materialize(covers), group, task_rows)
+    picks, unordered = finish(small), []
+    if large is None:
+        return picks
+    while large is not None:
+        certain = stage(_certain_picks(large, group))
+        taken = large.join(certain, [*group, "choice"], "left_semi")
+        small, large = split_by_size(stage(large.join(taken, [*group, "item"], "left_anti")), group, task_rows)
+        unordered += [certain] if small.isEmpty() else [certain, finish(small).select(*certain.columns)]
+    # Gains never rise from one pick to the next, and equal gains go by choice, which restores the order.
+    ordered = OrderedGroups.of(reduce(DataFrame.union, unordered), group, [-F.col("gain"), "choice"])
+    numbered = ordered.with_running_sums(pick_no=F.lit(1), covered=F.col("gain")).rows()
+    return picks.unionByName(numbered.withColumn("pick_no", F.col("pick_no").cast("int")))
 
 
 def _pick_in_turn(covers: list[tuple]) -> Iterator[tuple]:
@@ -45,23 +59,19 @@ def _pick_in_turn(covers: list[tuple]) -> Iterator[tuple]:
             heapq.heappush(queue, (-len(own), choice))
 
 
-def _pick_together(covers: DataFrame, group: Keys) -> DataFrame:
-    """Pick, in each pass, every choice that is the best one for all of its open items.
+def _certain_picks(covers: DataFrame, group: Keys) -> DataFrame:
+    """The choices that are the best one for all of their items.
 
     Nothing that shares an item with such a choice can come before it, so one-at-a-time choosing would
-    pick it too, with the same gain. Sorting the picks by gain and choice restores their order.
+    pick it too, with the same gain.
     """
-    choice, item = [*group, "choice"], [*group, "item"]
-    passes = []
-    while not covers.isEmpty():
-        gains = covers.groupBy(*choice).agg(*named(gain="count(*)"))
-        favourites = join_hot(covers, gains, choice).groupBy(*item).agg(*named(best="min(struct(-gain AS loss, choice))"))
-        votes = favourites.groupBy(*group, *named(choice="best.choice", gain="-best.loss")).count()
-        passes.append(stage(votes.where("count = gain").drop("count")))
-        covers = stage(covers.join(covers.join(passes[-1], choice).select(*item), item, "left_anti"))
+    choice = [*group, "choice"]
     return (
-        OrderedGroups.of(reduce(DataFrame.unionByName, passes), group, [-F.col("gain"), "choice"])
-        .with_running_sums(pick_no=F.lit(1), covered=F.col("gain"))
-        .rows()
-        .withColumn("pick_no", F.col("pick_no").cast("int"))
+        join_hot(covers, covers.groupBy(*choice).agg(*named(gain="count(*)")), choice)
+        .groupBy(*group, "item")
+        .agg(*named(best="min(struct(-gain AS loss, choice))"))
+        .groupBy(*group, *named(choice="best.choice", gain="-best.loss"))
+        .count()
+        .where("count = gain")
+        .drop("count")
     )

@@ -86,7 +86,7 @@ def _search(zones: list[tuple], extent: tuple) -> list[tuple]:
     best, span = (low + high) / 2, high - low
     for side in SEARCH_GRIDS:
         trials = np.clip(best + span * ((np.indices((side, side)).reshape(2, -1).T + 0.5) / side - 0.5), low, high)
-        reach = np.log1p(np.hypot(trials[:, :1] - x, trials[:, 1:] - y))
+        reach = np.log(1 + np.sqrt((trials[:, :1] - x) ** 2 + (trials[:, 1:] - y) ** 2))
         reach -= (reach * weight).sum(1, keepdims=True)
         # The best falling line is where signal and reach have the most negative correlation.
         correlation = (reach * weight * signal).sum(1) / np.sqrt((reach * reach * weight).sum(1) + 1e-12)

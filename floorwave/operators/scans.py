@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from floorwave.functions.numbers import parse_percent, two_decimals
 from floorwave.functions.text import trim_white_space
 from floorwave.functions.times import is_apart, time_slot
-from floorwave.runtime import join_hot, materialize, named, widen, with_computed
+from floorwave.runtime import is_small, join_hot, materialize, named, spread, with_computed
 from floorwave.settings import ACCESS_POINT, VISIT, VISIT_GAP_SECONDS, Keys
 
 STOP = ("site_id", "run_id", "x", "y")
 
+ID_BLOCK_BITS = 10
+CROWDED_ID_BLOCK = 100_000
+
 _STATUS = """CASE
     WHEN coalesce(ssid, '') = '' THEN 'no_ssid'
     WHEN coalesce(bssid, '') = '' THEN 'no_bssid'
@@ -29,10 +32,23 @@ def check_records(records: DataFrame) -> DataFrame:
     return normalised.withColumn("status", F.expr(_STATUS))
 
 
+def distinct_records(records: DataFrame, crowd_limit: int = CROWDED_ID_BLOCK) -> DataFrame:
+    """Each record once, with its number of ``copies``.
+
+    Records are shuffled in blocks of consecutive ids. That keeps a visit's records together, so that the
+    next aggregation shrinks them before it shuffles. Only if some record was sent so often that its block
+    would overload a task, which a look at the ids alone tells, are copies merged on the map side instead.
+    """
+    blocked = records.withColumn("_block", F.shiftright("record_id", ID_BLOCK_BITS))
+    if is_small(records) or blocked.groupBy("_block").count().where(F.col("count") > crowd_limit).isEmpty():
+        blocked = spread(blocked, "_block")
+    return blocked.groupBy(*blocked.columns).agg(*named(copies="count(*)")).drop("_block")
+
+
 def valid_records(records: DataFrame, *columns: str) -> DataFrame:
     """Each valid record once: its id, names, ``signal`` and the given columns, which are all that is shuffled."""
-    distinct = widen(records.select("record_id", "ssid", "bssid", "signal_text", *columns), "record_id").distinct()
-    return check_records(distinct).where("status = 'valid'").drop("status", "signal_text")
+    distinct = distinct_records(records.select("record_id", "ssid", "bssid", "signal_text", *columns))
+    return check_records(distinct).where("status = 'valid'").drop("status", "signal_text", "copies")
 
 
 def sample_statistics(order: Keys) -> list[Column]:
@@ -91,10 +107,16 @@ def visit_sessions(records: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) ->
 def dropout_rates(records: DataFrame) -> DataFrame:
     """How often each access point is missing from the scans of the visits that heard it."""
     visit = ["site_id", "visit_id"]
-    valid = valid_records(records, *visit, "scan_no")
-    scans = valid.groupBy(*visit).agg(*named(visit_scans="count(DISTINCT scan_no)"))
-    heard = valid.groupBy(*visit, "ssid", "bssid").agg(
-        *named(scans="count(DISTINCT scan_no)", records="count(*)", signal_sum="sum(signal)")
+    # Scan numbers are gathered as bits, 64 to a word, which counts them distinctly in a plain aggregation.
+    words = materialize(
+        valid_records(records, *visit, "scan_no")
+        .groupBy(*visit, "ssid", "bssid", *named(word="shiftright(scan_no, 6)"))
+        .agg(*named(bits="bit_or(shiftleft(1L, scan_no & 63))", records="count(*)", signal_sum="sum(signal)"))
+    )
+    visit_words = words.groupBy(*visit, "word").agg(*named(bits="bit_or(bits)"))
+    scans = visit_words.groupBy(*visit).agg(*named(visit_scans="sum(bit_count(bits))"))
+    heard = words.groupBy(*visit, "ssid", "bssid").agg(
+        *named(scans="sum(bit_count(bits))", records="sum(records)", signal_sum="sum(signal_sum)")
     )
     return (
         join_hot(heard, scans, visit)

@@ -67,10 +67,9 @@ def aggregate_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_scan_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Check each scan record, and store the valid ones apart from the rejects, which keep raw values and reason."""
     output = output_folder(spark, output)
-    records = read_table(spark, data_dir, "scan_records")
-    distinct = records.groupBy(*records.columns).agg(*named(copies="count(*)", raw_ssid="ssid", raw_bssid="bssid"))
+    distinct = scans.distinct_records(read_table(spark, data_dir, "scan_records"))
     checked = (
-        scans.check_records(distinct)
+        scans.check_records(distinct.select("*", *named(raw_ssid="ssid", raw_bssid="bssid")))
         .withColumnRenamed("signal", "signal_value")
         .withColumns({"ssid": null_if_empty("ssid"), "bssid": null_if_empty("bssid")})
         .withColumn("outcome", F.expr("if(status = 'valid', 'valid', 'rejected')"))

@@ -73,10 +73,14 @@ def spread_by_hash(rows: DataFrame, keys: Keys) -> DataFrame:
     return spread(rows.withColumn(HASH, F.xxhash64(*keys)), HASH)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether freshly read rows come from too little data for Spark to give each core a part."""
+    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+
+
 def widen(rows: DataFrame, key: str) -> DataFrame:
-    """Spread freshly read rows over all cores by ``key`` if their files are too few for that; else do nothing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    """Spread a small input over all cores ahead of costly parsing; a large one is parsed where it is read."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key) if is_small(rows) else rows
 
 
 def join_hot(rows: DataFrame, other: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:

@@ -1,7 +1,8 @@
 """Filling the unmeasured cells of a site's grid so that each is the mean of its side neighbours.
 
 That is a Laplace equation with the measured cells fixed. It is solved tile by tile, which is the whole
-answer for a floor of one tile. For larger floors the tile solutions steer a distributed conjugate gradient.
+answer for a floor with no more cells than a tile. For larger floors the tile solutions steer a
+distributed conjugate gradient.
 """
 
 from collections.abc import Iterator
@@ -32,8 +33,8 @@ def fill_grid_gaps(samples: DataFrame, runs: DataFrame, tile_side: int = TILE_SI
         .selectExpr("site_id", "bigint(x)", "bigint(y)", "best_signal AS z", "width", "height")
     )
     gaps = _equations(measured, tile_side)
-    is_one_tile = F.greatest("width", "height") <= tile_side
-    filled = _solve_tiles(gaps.where(is_one_tile), tile_side).withColumnRenamed("correction", "z")
+    is_one_tile = F.expr("bigint(width) * height") <= tile_side**2
+    filled = _solve_tiles(gaps.where(is_one_tile), tile_side**2).withColumnRenamed("correction", "z")
     if not measured.where(~is_one_tile).isEmpty():
         precondition = partial(_with_tile_solutions, tile_side=tile_side)
         solved = conjugate_gradient(gaps.where(~is_one_tile), SITE, _with_product, precondition)
