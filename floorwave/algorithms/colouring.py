@@ -63,8 +63,8 @@ def _independent_blocks(presence: DataFrame, members: DataFrame, group: Keys, ta
     """
     member, place = [*group, "member"], [*group, "place"]
     ordered = OrderedGroups.of(members, group, ["is_content", "home", "member"])
-    numbered = ordered.with_running_sums(rows=F.col("places")).rows().withColumn("block", F.expr(f"rows div {task_rows}"))
-    rows = stage(join_hot(presence, numbered, member))
+    numbered = ordered.with_running_sums(rows=F.col("places")).rows()
+    rows = stage(join_hot(presence, numbered.withColumn("block", F.expr(f"rows div {task_rows}")), member))
     claims = rows.groupBy(*place, "block").agg(*named(crowd="count(*)"))
     owners = claims.groupBy(*place).agg(*named(owner="min(block)", crowd="min_by(crowd, block)"))
     owned = stage(join_hot(rows, owners, place))
@@ -74,7 +74,8 @@ def _independent_blocks(presence: DataFrame, members: DataFrame, group: Keys, ta
 
 def _settle(presence: DataFrame, block: Keys, colours: int) -> DataFrame:
     schema = presence.select("member", "colour", "costs").schema.toNullable()
-    return solve_groups(presence, block, ["member", "place", "colour", "costs"], _change_in_turn, schema, F.lit(colours))
+    fields = ["member", "place", "colour", "costs"]
+    return solve_groups(presence, block, fields, _change_in_turn, schema, F.lit(colours))
 
 
 def _change_in_turn(presence: list[tuple], colours: int) -> Iterator[tuple]:

@@ -25,7 +25,8 @@ def join_nearby(centres: DataFrame, others: DataFrame, by: Keys, reach: float, s
         first = grid_cell(F.col(f"near_{axis}") - side / 2, side)
         around = around.withColumn(cell, F.explode(F.array(first, first + 1)))
     apart = F.expr("greatest(abs(x - near_x), abs(y - near_y))") if square else distance("x", "y", "near_x", "near_y")
-    return _join_spread(centres.withColumns(own_cells), around, [*by, *own_cells]).where(apart <= reach).drop(*own_cells)
+    candidates = _join_spread(centres.withColumns(own_cells), around, [*by, *own_cells])
+    return candidates.where(apart <= reach).drop(*own_cells)
 
 
 def pairs_sharing(rows: DataFrame, shared: Keys, member: str, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:

@@ -66,7 +66,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, d
 def _options(job: Job, given: dict[str, object]) -> dict[str, object]:
     def value(option: inspect.Parameter) -> object:
         if dataclasses.is_dataclass(option.default):
-            return type(option.default)(**{field.name: given[field.name] for field in dataclasses.fields(option.default)})
+            return type(option.default)(**{name: given[name] for name in vars(option.default)})
         return given[option.name]
 
     return {option.name: value(option) for option in _keywords(job)}

@@ -22,10 +22,8 @@ def grid_cell(coordinate: Column, size: Column | float) -> Column:
 
 def zone_of_extent(zones_per_side: int) -> Column:
     """The number of the zone that holds ``x``, ``y`` when the row's ``EXTENT`` is cut into equal zones."""
-    column, row = (
-        f"least(floor(try_divide({axis} - {axis}_min, {axis}_max - {axis}_min) * {zones_per_side}), {zones_per_side - 1})"
-        for axis in "xy"
-    )
+    shares = (f"try_divide({axis} - {axis}_min, {axis}_max - {axis}_min)" for axis in "xy")
+    column, row = (f"least(floor({share} * {zones_per_side}), {zones_per_side - 1})" for share in shares)
     return F.expr(f"{row} * {zones_per_side} + {column}")
 
 

@@ -13,11 +13,6 @@ DECIMAL_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-
 _BILLIONTHS_LIMIT = 9e6
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
-
-
 def finite_or_null(value: Column) -> Column:
     """The value, with NaN and the infinities turned into null. It is evaluated only once."""
     return F.nanvl(value % math.inf, F.lit(None))

@@ -18,9 +18,6 @@ MIN_ACCESS_POINTS = 3
 MIN_AGREEMENT = 0.7
 MIN_WALL_LENGTH = 2
 
-# Half the width and height of a piece of each shape. Walls stand between two grid cells.
-_HALF_SIZES = {"wall_along_y": (0, 0.5), "wall_along_x": (0.5, 0), "cell": (0.5, 0.5)}
-
 
 def infer_obstacles(samples: DataFrame) -> DataFrame:
     """Each site's obstacles, with the mean ``loss`` that they cause and the evidence for them.
@@ -62,8 +59,8 @@ def _merge_pieces(pieces: DataFrame) -> DataFrame:
         .where("(x < near_x AND shape != 'wall_along_y') OR (y < near_y AND shape != 'wall_along_x')")
         .select(*named(node="struct(site_id, shape, x, y)", other="struct(site_id, shape, near_x AS x, near_y AS y)"))
     )
-    half = F.create_map(*(F.lit(part) for shape, sizes in _HALF_SIZES.items() for part in (shape, list(map(float, sizes)))))
-    half_x, half_y = half[F.col("shape")][0], half[F.col("shape")][1]
+    # A wall stands between two grid cells and has no thickness.
+    half_x, half_y = (F.expr(f"if(shape = '{wall}', 0, 0.5d)") for wall in ("wall_along_y", "wall_along_x"))
     return (
         pieces.join(connected_components(links).select("node.*", "component"), piece, "left")
         .groupBy("site_id", "shape", *named(component="coalesce(component, struct(site_id, shape, x, y))"))

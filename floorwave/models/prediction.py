@@ -54,12 +54,13 @@ def _with_features(spots: DataFrame, known: DataFrame) -> DataFrame:
     def mean(term: str) -> str:
         return f"(sum(w1 * {term}) / sum(w1))"
 
-    # Where the neighbours lie to one side, their slope says how much the spot differs from their average.
-    slopes = [
-        f"{mean(d)} * ({mean(f'{d} * lift')} - {mean(d)} * {mean('lift')}) / ({mean(f'{d} * {d}')} - pow({mean(d)}, 2) + 0.1)"
-        for d in ("dx", "dy")
-    ]
-    terms = [*averages, " + ".join(slopes)]
+    def lean(offset: str) -> str:
+        """Where the neighbours lie to one side, their slope says how far the spot is from their average."""
+        covariance = f"{mean(f'{offset} * lift')} - {mean(offset)} * {mean('lift')}"
+        variance = f"{mean(f'{offset} * {offset}')} - pow({mean(offset)}, 2)"
+        return f"{mean(offset)} * ({covariance}) / ({variance} + 0.1)"
+
+    terms = [*averages, f"{lean('dx')} + {lean('dy')}"]
     local = (
         around.where("dx != 0 OR dy != 0")
         .select("*", *named(**weights))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import solve_groups
 from floorwave.algorithms.linear import conjugate_gradient
-from floorwave.runtime import materialize, named
+from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import SPOT
 
 # Up to this many models the system is solved directly; beyond it, by iteration and without forming it.
@@ -61,7 +61,8 @@ def _solve_by_iteration(cells: DataFrame) -> DataFrame:
         trial = cells.drop("value").join(state.select("scanner_model", *named(value="direction")), "scanner_model")
         return state.join(_excess_over_spots(trial, "product"), "scanner_model")
 
-    return conjugate_gradient(_excess_over_spots(cells, "residual").withColumn("system", F.lit(0)), ["system"], with_product)
+    equations = _excess_over_spots(cells, "residual").withColumn("system", F.lit(0))
+    return conjugate_gradient(equations, ["system"], with_product)
 
 
 def _excess_over_spots(cells: DataFrame, name: str) -> DataFrame:

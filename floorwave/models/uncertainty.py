@@ -92,7 +92,8 @@ def surface_uncertainty(
     kriged = krige(points, cells.select(*POINT).distinct(), variograms(points))
     mapped = materialize(kriged.withColumn("usefulness", usefulness))
 
-    doubtful = mapped.where("usefulness > 0").select(*POINT, F.struct(-comparable("usefulness"), "x", "y").alias("order"))
+    most_useful_first = F.struct(-comparable("usefulness"), "x", "y")
+    doubtful = mapped.where("usefulness > 0").select(*POINT, most_useful_first.alias("order"))
     rivals = join_nearby(doubtful, doubtful.withColumnRenamed("order", "rival"), NETWORK, spacing)
     peaks = rivals.groupBy(*POINT, "order").agg(*named(wins="bool_and(order <= rival)")).where("wins")
     proposed = top_rows(peaks, NETWORK, ["order"], proposals, "survey_next")

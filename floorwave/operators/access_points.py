@@ -15,12 +15,12 @@ _SIGNAL_FIGURES = {
 }
 
 
-def ap_summary(samples: DataFrame) -> DataFrame:
-    """Each access point of each site and network, ranked from the strongest, with rounded means.
+def ap_figures(samples: DataFrame) -> DataFrame:
+    """One unrounded row for each access point of each site and network.
 
     Channel and radio type are each the first known value by ``sample_id``, the place in the log.
     """
-    summary = samples.groupBy(*ACCESS_POINT).agg(
+    return samples.groupBy(*ACCESS_POINT).agg(
         *named(
             point_count="count(*)",
             **_SIGNAL_FIGURES,
@@ -29,7 +29,11 @@ def ap_summary(samples: DataFrame) -> DataFrame:
             radio_type="min_by(radio_type, sample_id) FILTER (WHERE radio_type IS NOT NULL)",
         )
     )
-    ranked = with_rank(summary, NETWORK, strongest_first())
+
+
+def ap_summary(aps: DataFrame) -> DataFrame:
+    """The rows of :func:`ap_figures` ranked from each network's strongest, and then rounded."""
+    ranked = with_rank(aps, NETWORK, strongest_first())
     return ranked.withColumns({name: two_decimals(name) for name in ("avg_signal", "avg_std")})
 
 

@@ -62,7 +62,7 @@ def signal_histogram(points: DataFrame, by: Keys = NETWORK, bins: int = HISTOGRA
 
 def threshold_sweep(points: DataFrame, thresholds: Sequence[int] = range(0, 101, 5)) -> DataFrame:
     """For each network name and candidate threshold, the points and sites that would fall below it."""
-    below = [F.expr(f"struct({limit:d} AS threshold, count_if(best_signal < {limit:d}) AS below)") for limit in thresholds]
+    below = [F.expr(f"struct({limit} AS threshold, count_if(best_signal < {limit}) AS below)") for limit in thresholds]
     return (
         points.groupBy(*NETWORK)
         .agg(*named(site_points="count(*)", sweep=F.array(*below)))

@@ -102,11 +102,11 @@ def capture_log(readings: DataFrame) -> DataFrame:
 def count_records(dump_text: Column) -> Column:
     """The number of records in a dump, without taking them apart."""
     with_address = F.lit(rf"{_line_start('bssid')}{_BLANK}*+\V")
-    return F.aggregate(
-        _pieces(dump_text, "ssid"),
-        F.lit(0).cast("bigint"),
-        lambda total, network: total + F.when(_value(network) != "", F.regexp_count(network, with_address)).otherwise(0),
-    )
+
+    def add_network(total: Column, network: Column) -> Column:
+        return total + F.when(_value(network) != "", F.regexp_count(network, with_address)).otherwise(0)
+
+    return F.aggregate(_pieces(dump_text, "ssid"), F.lit(0).cast("bigint"), add_network)
 
 
 def _entries(dumps: DataFrame) -> DataFrame:

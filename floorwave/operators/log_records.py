@@ -25,7 +25,8 @@ _PARSERS = {"double": parse_decimal, "bigint": parse_decimal, "string": null_if_
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
     """The lines of files that are held as ``csv_text`` in a table."""
-    lines = widen(uploads.select("file_id", "csv_text"), "file_id").select("file_id", F.posexplode(F.split("csv_text", "\n")))
+    texts = widen(uploads.select("file_id", "csv_text"), "file_id")
+    lines = texts.select("file_id", F.posexplode(F.split("csv_text", "\n")))
     return lines.select("file_id", *named(line_no="pos + 1", line="col"))
 
 
@@ -43,7 +44,8 @@ def file_layouts(files: DataFrame, records: DataFrame) -> DataFrame:
     record is wider than the first.
     """
     shapes = records.groupBy("file_id").agg(
-        *named(first="min_by(fields, line_no)", first_line="min(line_no)", widest="max(size(fields))", records="count(*)")
+        *named(first="min_by(fields, line_no)", first_line="min(line_no)"),
+        *named(widest="max(size(fields))", records="count(*)"),
     )
     width = F.array_size("first")
     has_header = F.array_size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "first")) == 0

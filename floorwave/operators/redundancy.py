@@ -52,8 +52,9 @@ def similar_footprints(
     telling = with_rank(join_hot(footprints, crowds, PLACE), ["bssid"], ["crowd", *PLACE]).where(
         F.expr("size - rank_no + 1") >= F.col("size") * lenient
     )
+    telling = materialize(telling.select(F.xxhash64(*PLACE).alias("place"), "bssid", "size"))
     candidates = (
-        pairs_sharing(materialize(telling.select(F.xxhash64(*PLACE).alias("place"), "bssid", "size")), ["place"], "bssid")
+        pairs_sharing(telling, ["place"], "bssid")
         .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * lenient)
         .select("bssid_a", "bssid_b", *named(sizes="size_a + size_b"))
         .distinct()

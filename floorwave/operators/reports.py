@@ -9,7 +9,7 @@ from floorwave.functions.text import point_label
 from floorwave.operators.access_points import strongest_first
 from floorwave.operators.points import coverage_figures, point_signals
 from floorwave.runtime import join_hot, materialize, named
-from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, NETWORK, SITE, Keys, Thresholds
+from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, SITE, Keys, Thresholds
 
 # Fixed wording of the text report.
 REPORT_TITLE = "WiFi Coverage Analysis Report"
@@ -29,30 +29,24 @@ def coverage_stats(
     return figures.withColumn("average_signal", two_decimals("average_signal"))
 
 
-def strongest_ap(samples: DataFrame, by: Keys = NETWORK, across_networks: bool = False) -> DataFrame:
-    """Each group's access point with the highest mean signal.
+def strongest_ap(aps: DataFrame, by: Keys = NETWORK, across_networks: bool = False) -> DataFrame:
+    """Each group's row of the access point figures ``aps`` with the highest mean signal.
 
     Where a group pools networks, this is the head of its access point summary: the strongest of the
     network whose name sorts first. ``across_networks`` takes the strongest of them all instead.
     """
     order = [*strongest_first(), "ssid"] if across_networks else ["ssid", *strongest_first()]
-    return (
-        samples.groupBy(*dict.fromkeys([*by, *ACCESS_POINT]))
-        .agg(*named(avg_signal="avg(signal_avg)"))
-        .groupBy(*by)
-        .agg(F.min_by(F.struct("ssid", "bssid", "avg_signal"), F.struct(*order)).alias("ap"))
-        .select(
-            *by, *named(strongest_ssid="ap.ssid", strongest_bssid="ap.bssid", strongest_avg=two_decimals("ap.avg_signal"))
-        )
-    )
+    strongest = aps.groupBy(*by).agg(F.min_by(F.struct("ssid", "bssid", "avg_signal"), F.struct(*order)).alias("ap"))
+    columns = named(strongest_ssid="ap.ssid", strongest_bssid="ap.bssid", strongest_avg=two_decimals("ap.avg_signal"))
+    return strongest.select(*by, *columns)
 
 
 def coverage_report(
-    samples: DataFrame, points: DataFrame, by: Keys = NETWORK, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    aps: DataFrame, points: DataFrame, by: Keys = NETWORK, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """One row per group: its figures, strongest access point, weakest point and least stable point.
 
-    ``points`` is the samples' point rollup by the same groups, which callers share with the findings.
+    It takes the access point figures and the point rollup by the same groups, which the findings need too.
     """
     least_stable_first = F.when(F.isnotnull("mean_std"), F.struct(-comparable("mean_std"), "x", "y"))
     stats = coverage_stats(
@@ -70,7 +64,7 @@ def coverage_report(
         unstable_y="unstable.y",
         unstable_std=two_decimals("unstable.mean_std"),
     )
-    return stats.join(strongest_ap(samples, by), list(by)).select("*", *extremes).drop("weakest", "unstable")
+    return stats.join(strongest_ap(aps, by), list(by)).select("*", *extremes).drop("weakest", "unstable")
 
 
 def report_lines(report: DataFrame, network: str | None, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -183,5 +177,6 @@ def _counts_past_thresholds(asked: DataFrame, points: DataFrame) -> DataFrame:
         .rows()
         .where("request_id IS NOT NULL")
         .groupBy("request_id")
-        .agg(*named(**{n: f"max(if(counts = '{n}', below, 0))" for n in ("weak_count", "blind_count", "unstable_count")}))
+        .pivot("counts", ["weak_count", "blind_count", "unstable_count"])
+        .max("below")
     )

@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 from floorwave.operators import charts
 from floorwave.operators.access_points import ap_comparison
 from floorwave.operators.cleaning import of_network, usable_samples
-from floorwave.operators.points import point_rollup, point_signals
+from floorwave.operators.points import point_signals
 from floorwave.operators.reports import coverage_report, coverage_stats
 from floorwave.operators.scans import record_samples
 from floorwave.plans.inputs import has_samples, load_samples
-from floorwave.plans.reporting import finding_writers, write_text_reports
-from floorwave.runtime import materialize, named, output_folder, run_together
-from floorwave.settings import DEFAULT_THRESHOLDS, HOME_NETWORK, NETWORK, SAMPLE, SITE, Thresholds
+from floorwave.plans.reporting import finding_writers, shared_rollups, write_text_reports
+from floorwave.runtime import named, output_folder, run_together, stage
+from floorwave.settings import DEFAULT_THRESHOLDS, HOME_NETWORK, NETWORK, SAMPLE, SITE, SPOT, Thresholds
 from floorwave.sources.files import Files
 from floorwave.sources.results import append_missing, write_table
 from floorwave.sources.sample_logs import read_logs
 from floorwave.sources.tables import SCHEMAS, read_table
 from floorwave.surfaces.layers import COMBINE_MODES, PER_AP, heatmap_layers
-from floorwave.surfaces.store import write_heatmaps
-
-HEATMAP_FOLDERS = {PER_AP: "per_ap", "max": "combined_max", "mean": "combined_mean"}
+from floorwave.surfaces.store import heatmap_folder, write_heatmaps
 
 _INVENTORY_SCHEMA = (
     "site_id long, ap_rows long, ap_heatmaps long, combined_heatmaps long, fallback_heatmaps long, "
@@ -54,7 +52,7 @@ def analyse_logs(
     """Run the whole analysis on one site's CSV log, or folder of logs, given in place of the data folder."""
     samples = read_logs(spark, data_dir, strict=True).samples
     placed = samples.select("*", *named(site_id=f"{site_id:d}L", sample_id="struct(file_id, line_no)"))
-    return analyse(materialize(placed), output_folder(spark, output), network, thresholds)
+    return analyse(placed, output_folder(spark, output), network, thresholds)
 
 
 def survey_then_analysis(
@@ -96,7 +94,7 @@ def survey_then_analysis(
         analyse(samples, output, network, thresholds)
     points = point_signals(samples, NETWORK, old="count_if(origin = 'log')", new="count_if(origin = 'survey')")
     report = coverage_stats(points, NETWORK, thresholds, old_samples="sum(old)", new_samples="sum(new)")
-    return write_table(report, output, "coverage") if has_samples(samples, "the coverage figures") else report
+    return write_table(report, output, "coverage_figures") if has_samples(samples, "the report") else report
 
 
 def analyse(samples: DataFrame, output: str, network: str | None, thresholds: Thresholds) -> DataFrame:
@@ -104,17 +102,17 @@ def analyse(samples: DataFrame, output: str, network: str | None, thresholds: Th
 
     Without a network, findings and charts pool each site's networks and every network gets its heatmaps.
     """
-    spark, samples = samples.sparkSession, of_network(samples, network)
+    spark = samples.sparkSession
+    # The log is read once; everything below works on this narrow copy of the chosen samples.
+    columns = [*SPOT, "sample_id", "signal_avg", "signal_std", "scan_count", "channel", "radio_type"]
+    samples = stage(of_network(samples, network).select(*columns))
     inventory = spark.createDataFrame([], _INVENTORY_SCHEMA)
     if not has_samples(samples, f"network {network!r}" if network else "the analysis"):
         return inventory
-    points = materialize(point_rollup(samples, SITE))
-    heatmaps, report, _, *findings = run_together(
+    heatmaps, (report, *findings) = run_together(
         spark,
-        partial(_write_all_heatmaps, samples, f"{output}/heatmaps"),
-        partial(_write_reports, samples, points, network, thresholds, output),
-        partial(_write_charts, samples, points, thresholds, f"{output}/charts"),
-        *finding_writers(samples, points, SITE, thresholds, output),
+        partial(_write_all_heatmaps, samples, output),
+        partial(_write_tables_and_reports, samples, network, thresholds, output),
     )
     counted = report.withColumnRenamed("total_points", "point_rows").join(heatmaps, "site_id")
     for name, rows in zip(("ap_rows", "blind_spot_rows", "unstable_rows"), findings):
@@ -122,11 +120,12 @@ def analyse(samples: DataFrame, output: str, network: str | None, thresholds: Th
     return counted.select(*inventory.columns)
 
 
-def _write_all_heatmaps(samples: DataFrame, folder: str) -> DataFrame:
-    layers = heatmap_layers(samples, PER_AP, *COMBINE_MODES)
+def _write_all_heatmaps(samples: DataFrame, output: str) -> DataFrame:
+    kinds = PER_AP, *COMBINE_MODES
+    layers = heatmap_layers(samples, *kinds)
     writers = (
-        partial(write_heatmaps, layers.where(F.col("layer_kind") == kind), f"{folder}/{name}")
-        for kind, name in HEATMAP_FOLDERS.items()
+        partial(write_heatmaps, layers.where(F.col("layer_kind") == kind), heatmap_folder(output, kind))
+        for kind in kinds
     )
     per_ap, best, mean = (stored.layers for stored in run_together(samples.sparkSession, *writers))
     counts = named(
@@ -137,19 +136,23 @@ def _write_all_heatmaps(samples: DataFrame, folder: str) -> DataFrame:
     return per_ap.union(best).union(mean).groupBy(*SITE).agg(*counts)
 
 
-def _write_reports(
-    samples: DataFrame, points: DataFrame, network: str | None, thresholds: Thresholds, folder: str
-) -> DataFrame:
-    report = write_table(coverage_report(samples, points, SITE, thresholds), folder, "coverage_report")
-    write_text_reports(report, samples, network, thresholds, folder)
-    return report
+def _write_tables_and_reports(
+    samples: DataFrame, network: str | None, thresholds: Thresholds, output: str
+) -> list[DataFrame]:
+    """Write all but the heatmaps; return the report, the access point summary and both findings as stored."""
+    aps, points = shared_rollups(samples, SITE)
 
+    def write_reports() -> DataFrame:
+        report = write_table(coverage_report(aps, points, SITE, thresholds), output, "coverage_report")
+        write_text_reports(report, samples, network, thresholds, output)
+        return report
 
-def _write_charts(samples: DataFrame, points: DataFrame, thresholds: Thresholds, folder: str) -> None:
-    tables = {
+    chart_tables = {
         "sampling_points": charts.sampling_points(points, SITE),
         "signal_distribution": charts.signal_histogram(points, SITE),
         "blind_spot_map": charts.blind_spot_map(points, SITE, thresholds),
         "ap_comparison": ap_comparison(samples),
     }
-    run_together(samples.sparkSession, *(partial(write_table, rows, folder, name) for name, rows in tables.items()))
+    results = [write_reports, *finding_writers(aps, points, SITE, thresholds, output)]
+    chart_writers = (partial(write_table, rows, f"{output}/charts", name) for name, rows in chart_tables.items())
+    return run_together(samples.sparkSession, *results, *chart_writers)[: len(results)]

@@ -23,10 +23,12 @@ def sample_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quality_profile(read_table(spark, data_dir, "survey_samples"))
 
 
-def ap_summary(spark: SparkSession, data_dir: str, *, output: str | None = None, network: str | None = None) -> DataFrame:
+def ap_summary(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, network: str | None = None
+) -> DataFrame:
     """Summarise each site's access points, strongest first in each network, and write that as CSV."""
     samples = load_samples(spark, data_dir, network)
-    return _write_ranked(access_points.ap_summary(samples), samples, output, "ap_summary")
+    return _write_ranked(access_points.ap_summary(access_points.ap_figures(samples)), samples, output, "ap_summary")
 
 
 def blind_spots(

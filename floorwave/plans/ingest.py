@@ -19,14 +19,18 @@ log = logging.getLogger(__name__)
 
 
 def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Turn scan dumps into one sample per visit and access point, and append those to the table ``samples``.
+    """Turn scan dumps into one sample per visit and access point, and append those to ``ingested_samples``.
 
     Samples that the table already has are not added again. The tables ``empty_scans`` and ``visit_log``
     tell which scans failed and how many samples each visit gave.
     """
     output = output_folder(spark, output)
     readings = _dump_readings(spark, data_dir)
-    visits = dumps.capture_log(readings).withColumn("level", F.expr("if(logged_rows = 0, 'WARNING', 'INFO')"))
+    level = F.expr("if(logged_rows = 0, 'WARNING', 'INFO')")
+    visits = dumps.capture_log(readings).drop("records_per_scan").withColumn("level", level)
+
+    def append_samples() -> DataFrame:
+        return append_missing(dumps.dump_samples(readings), output, "ingested_samples", SAMPLE)
 
     def log_scans() -> None:
         if failed := write_table(dumps.scan_log(readings).where("record_count = 0"), output, "empty_scans").count():
@@ -36,16 +40,14 @@ def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = No
         if silent := write_table(visits, output, "visit_log").where("logged_rows = 0").count():
             log.warning("%d visits gave no samples; see %s/visit_log", silent, output)
 
-    samples, *_ = run_together(
-        spark, lambda: append_missing(dumps.dump_samples(readings), output, "samples", SAMPLE), log_scans, log_visits
-    )
+    samples, *_ = run_together(spark, append_samples, log_scans, log_visits)
     return samples
 
 
 def parse_scan_dumps(spark: SparkSession, data_dir: str, *, attribution: str = "own") -> DataFrame:
     """Parse the scan tool's English or Chinese text into one record per access point."""
-    texts = read_table(spark, data_dir, "scan_dumps").select("dump_id", "site_id", "visit_id", "captured_at", "dump_text")
-    records = dumps.parse_dumps(texts, attribution)
+    texts = read_table(spark, data_dir, "scan_dumps")
+    records = dumps.parse_dumps(texts.select("dump_id", "site_id", "visit_id", "captured_at", "dump_text"), attribution)
     return records.select(*dict.fromkeys(["dump_id", "entry_no", *records.columns]))
 
 
@@ -74,19 +76,19 @@ def validate_scan_records(spark: SparkSession, data_dir: str, *, output: str | N
         .withColumns({"ssid": null_if_empty("ssid"), "bssid": null_if_empty("bssid")})
         .withColumn("outcome", F.expr("if(status = 'valid', 'valid', 'rejected')"))
     )
-    stored = write_table(checked, output, "records", partition_by=["outcome"])
+    stored = write_table(checked, output, "checked_records", partition_by=["outcome"])
     return stored.select("record_id", "ssid", "bssid", "signal_value", "status", "copies")
 
 
 def load_sample_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Unpack the uploaded CSV logs into the folder ``logs``, and load them from there into the table ``samples``.
+    """Unpack the uploaded CSV logs into the folder ``unpacked_uploads`` and load that into ``loaded_samples``.
 
     The table ``unreadable_files`` lists those that were passed over, with name, reason and width.
     """
     output = output_folder(spark, output)
     uploads = read_table(spark, data_dir, "sample_files")
-    write_texts(uploads.withColumnRenamed("csv_text", "text"), output, "logs", ["file_id"])
-    logs = read_logs(spark, f"{output}/logs")
+    write_texts(uploads.withColumnRenamed("csv_text", "text"), output, "unpacked_uploads", ["file_id"])
+    logs = read_logs(spark, f"{output}/unpacked_uploads")
 
     def as_uploaded(rows: DataFrame) -> DataFrame:
         upload_id = F.regexp_extract("file_id", "/file_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
@@ -95,7 +97,7 @@ def load_sample_files(spark: SparkSession, data_dir: str, *, output: str | None
     samples = as_uploaded(logs.samples).select("file_id", F.col("line_no").cast("int"), "site_id", *LOG_COLUMNS)
     stored, _ = run_together(
         spark,
-        lambda: write_table(samples, output, "samples"),
+        lambda: write_table(samples, output, "loaded_samples"),
         lambda: warn_unreadable(write_table(as_uploaded(logs.unreadable()), output, "unreadable_files"), "file_path"),
     )
     return stored

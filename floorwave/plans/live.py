@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floorwave.operators.cleaning import usable_samples
 from floorwave.runtime import output_folder
-from floorwave.settings import DEFAULT_THRESHOLDS, Thresholds
+from floorwave.settings import DEFAULT_THRESHOLDS, POINT, Thresholds
 from floorwave.sources.tables import read_table, stream_table
 from floorwave.streaming.feeds import CATCH_UP, Pace, feed, id_ranges
 from floorwave.streaming.sample_tables import ApSummaries, CoverageAlerts, CurrentSamples, PointStatus
@@ -18,9 +18,9 @@ def survey_ingest_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep one sample per visit and access point while scan dumps arrive, late and repeated ones included."""
-    output = output_folder(spark, output)
-    samples = VisitSamples(spark, output)
-    feed(stream_table(spark, data_dir, "scan_dumps", pace.files_per_batch), samples.apply, output, pace)
+    folder = f"{output_folder(spark, output)}/visit_samples"
+    samples = VisitSamples(spark, folder)
+    feed(stream_table(spark, data_dir, "scan_dumps", pace.files_per_batch), samples.apply, folder, pace)
     return samples.table.read()
 
 
@@ -28,9 +28,9 @@ def stream_capture_log(
     spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Watch scanner health: scans, empty scans, records and late uploads per site and ten minutes."""
-    output = output_folder(spark, output)
-    counts = CaptureCounts(spark, output)
-    feed(stream_table(spark, data_dir, "scan_dumps", pace.files_per_batch), counts.apply, output, pace)
+    folder = f"{output_folder(spark, output)}/capture_counts"
+    counts = CaptureCounts(spark, folder)
+    feed(stream_table(spark, data_dir, "scan_dumps", pace.files_per_batch), counts.apply, folder, pace)
     return counts.table.read()
 
 
@@ -38,10 +38,10 @@ def stream_run_progress(
     spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Track each run against its plan as its dumps arrive."""
-    output = output_folder(spark, output)
-    progress = RunProgress(spark, output, read_table(spark, data_dir, "survey_runs"))
+    folder = f"{output_folder(spark, output)}/run_progress"
+    progress = RunProgress(spark, folder, read_table(spark, data_dir, "survey_runs"))
     dumps = stream_table(spark, data_dir, "scan_dumps", pace.files_per_batch)
-    feed(dumps.drop("dump_text"), progress.apply, output, pace)
+    feed(dumps.drop("dump_text"), progress.apply, folder, pace)
     return progress.table.read()
 
 
@@ -49,9 +49,11 @@ def stream_ap_signal_windows(
     spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Follow each access point's raw signal in ten-minute windows that start every five minutes."""
-    output = output_folder(spark, output)
-    windows = SignalWindows(spark, output)
-    feed(stream_table(spark, data_dir, "scan_records", pace.files_per_batch), windows.apply, output, pace)
+    folder = f"{output_folder(spark, output)}/signal_windows"
+    windows = SignalWindows(spark, folder)
+    records = stream_table(spark, data_dir, "scan_records", pace.files_per_batch)
+    needed = records.select("record_id", "site_id", "captured_at", "ssid", "bssid", "signal_text")
+    feed(needed, windows.apply, folder, pace)
     return windows.table.read()
 
 
@@ -63,7 +65,7 @@ def stream_visit_sessions(
     With ``close`` the sessions that are open at the end of the input are closed too. Switch it off when
     more records of the last hour are still to come.
     """
-    sessions = SessionLog(spark, output_folder(spark, output))
+    sessions = SessionLog(spark, f"{output_folder(spark, output)}/visit_sessions")
     records = stream_table(spark, data_dir, "scan_records", pace.files_per_batch)
     if close:
         # The heartbeat must not get ahead of any file; it may share a batch with all of them.
@@ -82,9 +84,9 @@ def stream_point_status(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Keep a live map of blind, weak and unstable points as samples are logged."""
-    output = output_folder(spark, output)
-    status = PointStatus(spark, output, thresholds)
-    feed(status.changes(_arriving_samples(spark, data_dir, pace)), status.apply, output, pace)
+    folder = f"{output_folder(spark, output)}/point_status"
+    status = PointStatus(spark, folder, thresholds)
+    feed(status.changes(_arriving_samples(spark, data_dir, pace)), status.apply, folder, pace)
     return status.table.read()
 
 
@@ -97,9 +99,10 @@ def stream_coverage_alerts(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Keep an alert for each visit that moves a point to another area type, recoveries included."""
-    output = output_folder(spark, output)
-    alerts = CoverageAlerts(spark, output, thresholds)
-    feed(_arriving_samples(spark, data_dir, pace), alerts.apply, output, pace)
+    folder = f"{output_folder(spark, output)}/coverage_alerts"
+    alerts = CoverageAlerts(spark, folder, thresholds)
+    samples = _arriving_samples(spark, data_dir, pace)
+    feed(samples.select(*POINT, "logged_at", "signal_avg"), alerts.apply, folder, pace)
     return alerts.table.read()
 
 
@@ -107,20 +110,21 @@ def current_samples_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep the newest sample of each access point at each place."""
-    return _follow_sample_log(spark, data_dir, CurrentSamples(spark, output_folder(spark, output)), batches)
+    current = CurrentSamples(spark, f"{output_folder(spark, output)}/current_samples")
+    return _follow_log(read_table(spark, data_dir, "survey_samples"), current, batches)
 
 
 def ap_summary_incremental(
     spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep each access point's summary current without reading earlier samples again."""
-    summaries = ApSummaries(spark, output_folder(spark, output))
-    return _follow_sample_log(spark, data_dir, summaries, batches).drop("std_count")
+    summaries = ApSummaries(spark, f"{output_folder(spark, output)}/ap_summaries")
+    return _follow_log(read_table(spark, data_dir, "survey_samples"), summaries, batches).drop("std_count")
 
 
 def sample_file_sync(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3) -> DataFrame:
     """Keep a sample table in step with re-uploaded CSV logs, and tell what it holds for each path."""
-    logs = SyncedLogs(spark, output_folder(spark, output))
+    logs = SyncedLogs(spark, f"{output_folder(spark, output)}/synced_logs")
     for files, _ in id_ranges(logs.pending(read_table(spark, data_dir, "sample_files")), "file_id", batches):
         logs.apply(files)
     return logs.summary()
@@ -130,11 +134,10 @@ def _arriving_samples(spark: SparkSession, data_dir: str, pace: Pace) -> DataFra
     return usable_samples(stream_table(spark, data_dir, "survey_samples", pace.files_per_batch))
 
 
-def _follow_sample_log(spark: SparkSession, data_dir: str, target: CurrentSamples | ApSummaries, batches: int) -> DataFrame:
+def _follow_log(sample_log: DataFrame, target: CurrentSamples | ApSummaries, batches: int) -> DataFrame:
     """Merge the part of the log after the last id that the table has, in batches that are committed one by one."""
-    pending = read_table(spark, data_dir, "survey_samples")
     if merged := target.table.batches():
-        pending = pending.where(F.col("sample_id") > int(merged[-1]))
-    for samples, last_id in id_ranges(pending, "sample_id", batches):
+        sample_log = sample_log.where(F.col("sample_id") > int(merged[-1]))
+    for samples, last_id in id_ranges(sample_log, "sample_id", batches):
         target.apply(usable_samples(samples), last_id)
     return target.table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwave.operators import reports
-from floorwave.operators.access_points import ap_summary
+from floorwave.operators.access_points import ap_figures, ap_summary
 from floorwave.operators.charts import level_histogram
 from floorwave.operators.findings import blind_spots, unstable_areas
 from floorwave.operators.points import point_rollup, point_signals
@@ -29,9 +29,9 @@ def coverage_report(
 ) -> DataFrame:
     """Write the report of each site's networks as a table, with the summary and findings behind it as CSV."""
     samples = load_samples(spark, data_dir, network)
-    points = materialize(point_rollup(samples))
-    report = reports.coverage_report(samples, points, NETWORK, thresholds).drop("strongest_ssid")
-    return _write_report(report, samples, points, NETWORK, thresholds, output_folder(spark, output))
+    aps, points = shared_rollups(samples, NETWORK)
+    report = reports.coverage_report(aps, points, NETWORK, thresholds).drop("strongest_ssid")
+    return _write_report(report, aps, points, NETWORK, thresholds, output_folder(spark, output))
 
 
 def coverage_report_text(
@@ -44,8 +44,8 @@ def coverage_report_text(
 ) -> DataFrame:
     """Write a plain-text report for each site, networks pooled, and return the lines that state its figures."""
     samples = load_samples(spark, data_dir, network)
-    report = materialize(reports.coverage_report(samples, point_signals(samples, SITE), SITE, thresholds))
-    if has_samples(samples, "the text reports"):
+    report = materialize(reports.coverage_report(ap_figures(samples), point_signals(samples, SITE), SITE, thresholds))
+    if has_samples(report, "the text reports"):
         write_text_reports(report, samples, network, thresholds, output_folder(spark, output))
     return reports.report_lines(report, network, thresholds)
 
@@ -56,10 +56,10 @@ def report_from_files(
     """Load the uploaded CSV logs, and write each site's figures, summary and findings, networks pooled."""
     output = output_folder(spark, output)
     samples = load_sample_files(spark, data_dir, output=output).withColumn("sample_id", F.struct("file_id", "line_no"))
-    points = materialize(point_rollup(samples, SITE))
-    heard = samples.groupBy(*SITE).agg(*named(sample_count="count(*)", ap_count="count(DISTINCT bssid)"))
+    aps, points = shared_rollups(samples, SITE)
+    heard = aps.groupBy(*SITE).agg(*named(sample_count="sum(point_count)", ap_count="count(DISTINCT bssid)"))
     report = heard.join(reports.coverage_stats(points, SITE, thresholds), "site_id")
-    return _write_report(report, samples, points, SITE, thresholds, output)
+    return _write_report(report, aps, points, SITE, thresholds, output)
 
 
 def requested_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +71,22 @@ def campus_rollup(
     spark: SparkSession, data_dir: str, *, network: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Add coverage up from floors to buildings, campuses and the whole estate."""
-    return reports.campus_rollup(load_samples(spark, data_dir, network), read_table(spark, data_dir, "sites"), thresholds)
+    sites = read_table(spark, data_dir, "sites")
+    return reports.campus_rollup(load_samples(spark, data_dir, network), sites, thresholds)
+
+
+def shared_rollups(samples: DataFrame, by: Keys) -> list[DataFrame]:
+    """The access point figures and the point rollup, computed once for a report and its findings."""
+    rollups = ap_figures(samples), point_rollup(samples, by)
+    return run_together(samples.sparkSession, *(partial(materialize, rollup) for rollup in rollups))
 
 
 def finding_writers(
-    samples: DataFrame, points: DataFrame, by: Keys, thresholds: Thresholds, folder: str
+    aps: DataFrame, points: DataFrame, by: Keys, thresholds: Thresholds, folder: str
 ) -> list[Callable[[], DataFrame]]:
     """Actions that write the access point summary, the blind spots and the unstable areas as CSV."""
     return [
-        lambda: write_csv(ap_summary(samples), folder, "ap_summary", [*NETWORK, "rank_no"]),
+        lambda: write_csv(ap_summary(aps), folder, "ap_summary", [*NETWORK, "rank_no"]),
         lambda: write_csv(blind_spots(points, by, thresholds), folder, "blind_spots", [*by, "rank_no"]),
         lambda: write_csv(unstable_areas(points, by, thresholds), folder, "unstable_areas", [*by, "rank_no"]),
     ]
@@ -94,10 +101,10 @@ def write_text_reports(
 
 
 def _write_report(
-    report: DataFrame, samples: DataFrame, points: DataFrame, by: Keys, thresholds: Thresholds, folder: str
+    report: DataFrame, aps: DataFrame, points: DataFrame, by: Keys, thresholds: Thresholds, folder: str
 ) -> DataFrame:
-    if not has_samples(samples, "the coverage report"):
+    if not has_samples(aps, "the coverage report"):
         return report
-    write_report = partial(write_table, report, folder, "coverage_report")
-    stored, *_ = run_together(report.sparkSession, write_report, *finding_writers(samples, points, by, thresholds, folder))
+    findings = finding_writers(aps, points, by, thresholds, folder)
+    stored, *_ = run_together(report.sparkSession, partial(write_table, report, folder, "coverage_report"), *findings)
     return stored

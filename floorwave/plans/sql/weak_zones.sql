@@ -1,7 +1,8 @@
 WITH RECURSIVE $samples, $points,
 weak AS (SELECT *, row_number() OVER (ORDER BY site_id, ssid, x, y) AS id FROM points WHERE best < 60),
 touching AS (
-    SELECT p.id, q.id AS other FROM weak p JOIN weak q USING (site_id, ssid) WHERE (p.x - q.x) ^ 2 + (p.y - q.y) ^ 2 <= 1
+    SELECT p.id, q.id AS other FROM weak p JOIN weak q USING (site_id, ssid)
+    WHERE (p.x - q.x) ^ 2 + (p.y - q.y) ^ 2 <= 1
 ),
 reached AS (
     SELECT id, id AS origin FROM touching GROUP BY id HAVING id = min(other)

@@ -2,7 +2,7 @@
 
 Each batch writes only its changed rows, into a numbered folder that counts once it has a marker.
 Reading takes the newest version of each key. No folder is changed or removed after its commit, so a
-stop at any moment leaves the table as of its last commit. A table has one writer at a time.
+stop at any moment leaves the table as of its last commit.
 """
 
 from typing import NamedTuple
@@ -14,39 +14,49 @@ from floorwave.runtime import join_hot
 from floorwave.settings import Keys
 from floorwave.sources.files import Files
 
-# After this many commits a snapshot is written, which bounds the versions of a key that a read meets.
-SNAPSHOT_EVERY = 32
+# This many commits are compacted into one, that many of those into one again, and so on. Reads then meet
+# few folders, and a row is rewritten only a few times however long the table lives.
+COMPACT_EVERY = 16
 
 _COMMITTED = "_COMMITTED"
-_SNAPSHOT = "snapshot"
 
 
 class _Commit(NamedTuple):
     version: int
+    since: int
     batch: str
 
     @property
     def folder(self) -> str:
-        return f"{self.version:09d}-{self.batch}"
+        return f"{self.version:09d}-{self.since:09d}-{self.batch}"
+
+    @property
+    def span(self) -> int:
+        """How many earlier versions this commit stands in for: none, unless it is a compaction."""
+        return self.version - self.since
 
 
 class KeyedTable:
-    """A stored table with one current row per ``key``; ``schema`` declares its columns."""
+    """A stored table with one current row per ``key``; ``schema`` declares its columns.
+
+    An instance sees its own commits and those made before it was opened. There is one writer at a time.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Keys, snapshot_every: int = SNAPSHOT_EVERY):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Keys, compact_every: int = COMPACT_EVERY):
         self.key = list(key)
-        self._spark, self._files, self._snapshot_every = spark, Files(spark, path), snapshot_every
+        self._spark, self._files, self._compact_every = spark, Files(spark, path), compact_every
         self._nothing = spark.createDataFrame([], f"{schema}, _version long, _deleted boolean").limit(0)
         self.columns = self._nothing.columns[:-2]
+        names = (marker.split("/")[0].split("-", 2) for marker in self._files.find(f"*/{_COMMITTED}"))
+        self._commits = [_Commit(int(version), int(since), batch) for version, since, batch in names]
 
     def batches(self) -> list[str]:
         """The names of the batches that are committed, oldest first."""
-        return [commit.batch for commit in self._commits() if commit.batch != _SNAPSHOT]
+        return [commit.batch for commit in self._commits if not commit.span]
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self._live_commits()
-        return self._current(self._versions(commits), commits)
+        return self._present(self._newest(self._live_commits()))
 
     def lookup(self, wanted: DataFrame, on: Keys) -> DataFrame:
         """The current rows that match a row of ``wanted`` in the key columns ``on``.
@@ -54,15 +64,19 @@ class KeyedTable:
         The range of the first column is pushed down to the files, so put the one that follows time first.
         """
         commits = self._live_commits()
-        versions = self._versions(commits)
-        if commits:
-            is_time = dict(wanted.dtypes)[on[0]] == "timestamp"
-            leading = F.unix_micros(on[0]) if is_time else F.col(on[0])
-            bounds = map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first())
-            in_range = F.col(on[0]).between(*(F.timestamp_micros(bound) if is_time else bound for bound in bounds))
-            keys = wanted.select(*on) if list(on) == self.key else wanted.select(*on).distinct()
-            versions = join_hot(versions.where(in_range), keys, on, "left_semi")
-        return self._current(versions, commits)
+        if not commits:
+            return self.read()
+        is_time = dict(wanted.dtypes)[on[0]] == "timestamp"
+        leading = F.unix_micros(on[0]) if is_time else F.col(on[0])
+        bounds = map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first())
+        in_range = F.col(on[0]).between(*(F.timestamp_micros(bound) if is_time else bound for bound in bounds))
+        keys = wanted.select(*on) if list(on) == self.key else wanted.select(*on).distinct()
+        matching = join_hot(self._versions(commits).where(in_range), keys, on, "left_semi")
+        return self._present(self._newest(commits, matching))
+
+    def changes(self, batch: str) -> DataFrame:
+        """The rows that a committed batch inserted or replaced."""
+        return self._present(self._versions([each for each in self._commits if each.batch == batch and not each.span]))
 
     def commit(self, batch: str, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``upserts`` and remove the other keys in ``deletes``, all at once.
@@ -70,41 +84,45 @@ class KeyedTable:
         A batch that is already committed is not written again. Either way its :meth:`changes` are returned.
         """
         if batch not in self.batches():
-            changes = upserts.select(*self.columns, F.lit(False).alias("_deleted"))
+            changes = upserts.selectExpr(*self.columns, "false AS _deleted")
             if deletes is not None:
-                changes = changes.unionByName(deletes.select(*self.key, F.lit(True).alias("_deleted")), True)
+                tombstones = deletes.selectExpr(*self.key, "true AS _deleted")
+                changes = changes.unionByName(tombstones, allowMissingColumns=True)
             self._write(batch, changes)
-        if len(self._live_commits()) > self._snapshot_every:
-            clustered = self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-            self._write(_SNAPSHOT, clustered.withColumn("_deleted", F.lit(False)))
+        self._compact()
         return self.changes(batch)
 
-    def changes(self, batch: str) -> DataFrame:
-        """The rows that a committed batch inserted or replaced."""
-        commits = [commit for commit in self._commits() if commit.batch == batch]
-        return self._current(self._versions(commits), commits)
-
-    def _write(self, batch: str, changes: DataFrame) -> None:
-        commit = _Commit(max((commit.version for commit in self._commits()), default=0) + 1, batch)
-        stamped = changes.withColumn("_version", F.lit(commit.version)).to(self._nothing.schema)
+    def _compact(self) -> None:
+        latest = self._live_commits()[-self._compact_every :]
+        if len(latest) == self._compact_every and latest[0].span <= latest[-1].span:
+            clustered = self._newest(latest).repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+            self._write("compacted", clustered, since=latest[0].since)
+            self._compact()
+
+    def _write(self, batch: str, changes: DataFrame, since: int | None = None) -> None:
+        version = self._commits[-1].version + 1 if self._commits else 1
+        commit = _Commit(version, since or version, batch)
+        stamped = changes.withColumn("_version", F.lit(version)).to(self._nothing.schema)
         stamped.write.mode("overwrite").parquet(f"{self._files.path}/{commit.folder}")
         self._files.mark(f"{commit.folder}/{_COMMITTED}")
-
-    def _commits(self) -> list[_Commit]:
-        names = (marker.split("/")[0].split("-", 1) for marker in self._files.find(f"*/{_COMMITTED}"))
-        return [_Commit(int(version), batch) for version, batch in names]
+        self._commits.append(commit)
 
     def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        since = max((commit.version for commit in commits if commit.batch == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.version >= since]
+        live = []
+        for commit in self._commits:
+            live = [*(earlier for earlier in live if earlier.version < commit.since), commit]
+        return live
 
     def _versions(self, commits: list[_Commit]) -> DataFrame:
         folders = [f"{self._files.path}/{commit.folder}" for commit in commits]
         return self._spark.read.schema(self._nothing.schema).parquet(*folders) if folders else self._nothing
 
-    def _current(self, versions: DataFrame, commits: list[_Commit]) -> DataFrame:
-        if len(commits) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            versions = versions.withColumn("_age", age).where("_age = 1")
+    def _newest(self, commits: list[_Commit], versions: DataFrame | None = None) -> DataFrame:
+        versions = self._versions(commits) if versions is None else versions
+        if len(commits) <= 1:
+            return versions
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _present(self, versions: DataFrame) -> DataFrame:
         return versions.where("NOT _deleted").select(*self.columns)

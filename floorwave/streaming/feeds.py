@@ -35,7 +35,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def start(stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str, pace: Pace) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str, pace: Pace
+) -> StreamingQuery:
     """Start a stream, or resume it from its ``checkpoint`` folder."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     with default_settings(stream.sparkSession, STATE_SETTINGS):

@@ -20,7 +20,7 @@ class CurrentSamples:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(
             spark,
-            f"{folder}/current_samples",
+            f"{folder}/newest",
             "site_id long, x double, y double, ssid string, bssid string, sample_id long, run_id long, "
             "logged_at timestamp, signal_avg double, signal_std double, channel string",
             SPOT,
@@ -39,7 +39,7 @@ class ApSummaries:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(
             spark,
-            f"{folder}/ap_summaries",
+            f"{folder}/figures",
             "site_id long, ssid string, bssid string, point_count long, avg_signal double, min_signal double, "
             "max_signal double, avg_std double, total_scan_count long, first_seen timestamp, last_seen timestamp, "
             "std_count long",
@@ -81,7 +81,7 @@ class PointStatus:
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         self.table = KeyedTable(
             spark,
-            f"{folder}/point_status",
+            f"{folder}/points",
             f"{_POINT_SCHEMA}, best_signal double, mean_std double, ap_count long, last_at timestamp, "
             "area_type string, is_unstable boolean",
             POINT,
@@ -96,7 +96,8 @@ class PointStatus:
         # State compares keys by their bytes, so adding zero is needed to make -0.0 the same place as 0.0.
         spots = samples.selectExpr(*ACCESS_POINT, "x + 0 AS x", "y + 0 AS y")
         first_seen = spots.distinct().withColumn("is_new_ap", F.lit(True))
-        events = samples.select(*POINT, "signal_avg", "signal_std", "logged_at").unionByName(first_seen, True)
+        readings = samples.select(*POINT, "signal_avg", "signal_std", "logged_at")
+        events = readings.unionByName(first_seen, allowMissingColumns=True)
         return (
             point_signals(events, NETWORK, ap_count="count(is_new_ap)", last_at="max(logged_at)")
             .withColumn("area_type", area_type(F.col("best_signal"), self._thresholds))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorwave.functions.times import arrived_late
 from floorwave.operators.dumps import count_records, dump_readings, dump_samples
 from floorwave.operators.scans import valid_records
-from floorwave.runtime import named
+from floorwave.runtime import named, widen
 from floorwave.settings import ACCESS_POINT, SAMPLE
 from floorwave.sources.keyed_table import KeyedTable
 from floorwave.sources.tables import LOG_SCHEMA
@@ -40,14 +40,14 @@ class CaptureCounts:
 
     def __init__(self, spark: SparkSession, folder: str, window: str = "10 minutes"):
         schema = "site_id long, window_start timestamp, " + ", ".join(f"{name} long" for name in self.COUNTS)
-        self.table = KeyedTable(spark, f"{folder}/capture_counts", schema, ["window_start", "site_id"])
+        self.table = KeyedTable(spark, f"{folder}/counts", schema, ["window_start", "site_id"])
         self._seen = _seen_ids(spark, folder, "dump_id")
         self._window = window
 
     def apply(self, dumps: DataFrame, batch: str) -> None:
-        """Merge a batch of scan dumps. Records are counted ahead of the shuffle, so no text is moved."""
+        """Merge a batch of scan dumps. Records are counted before copies are removed, so only counts move."""
         counted = named(record_count=count_records(F.col("dump_text")), late_scans=arrived_late().cast("long"))
-        scans = dumps.select("dump_id", "site_id", "captured_at", *counted).distinct()
+        scans = widen(dumps, "dump_id").select("dump_id", "site_id", "captured_at", *counted).distinct()
         once_each(self._seen, batch, scans, lambda fresh: self._add(fresh, batch))
 
     def _add(self, scans: DataFrame, batch: str) -> None:
@@ -62,7 +62,7 @@ class RunProgress:
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame):
         self.table = KeyedTable(
             spark,
-            f"{folder}/run_progress",
+            f"{folder}/runs",
             "run_id long, scans long, visits long, complete_visits long, planned_visits int, finished boolean, "
             "last_at timestamp, last_x double, last_y double",
             ["run_id"],
@@ -105,7 +105,7 @@ class SignalWindows:
     def __init__(self, spark: SparkSession, folder: str, window: str = "10 minutes", slide: str = "5 minutes"):
         self.table = KeyedTable(
             spark,
-            f"{folder}/signal_windows",
+            f"{folder}/windows",
             "site_id long, ssid string, bssid string, window_start timestamp, "
             "record_count long, signal_avg double, signal_min double, signal_max double",
             ["window_start", *ACCESS_POINT],

@@ -28,7 +28,9 @@ def session_samples(records: DataFrame, gap_seconds: int, late_seconds: int) ->
     # Spark follows the slower of two watermarks. The second one is on arrival time and brings no rows, so
     # a scanner whose clock runs ahead cannot close the sessions of others.
     arrival_clock = on_time.select(*named(captured_at="received_at")).withWatermark("captured_at", delay)
-    clocked = on_time.withWatermark("captured_at", delay).unionByName(arrival_clock.where("captured_at IS NULL"), True)
+    clocked = on_time.withWatermark("captured_at", delay).unionByName(
+        arrival_clock.where("captured_at IS NULL"), allowMissingColumns=True
+    )
     return (
         check_records(clocked.dropDuplicates(["record_id", "captured_at"]))
         .where("status = 'valid'")
@@ -67,6 +69,9 @@ class SessionLog:
         finally:
             for query in queries:
                 query.stop()
+        operators = (operator for progress in queries[0].recentProgress for operator in progress.stateOperators)
+        if out_of_order := sum(operator.numRowsDroppedByWatermark for operator in operators):
+            log.warning("%d records were passed over because their files arrived out of order", out_of_order)
         if late_count := self.late_records().count():
             log.warning("%d records came too late for their sessions; see %s/late_records", late_count, self._folder)
         return self._spark.read.schema(sessions.schema).parquet(f"{self._folder}/sessions")

@@ -39,7 +39,8 @@ def fill_grid_gaps(samples: DataFrame, runs: DataFrame, tile_side: int = TILE_SI
         precondition = partial(_with_tile_solutions, tile_side=tile_side)
         solved = conjugate_gradient(gaps.where(~is_one_tile), SITE, _with_product, precondition)
         filled = filled.unionByName(solved.select(*PLACE, *named(z="solution")))
-    cells = measured.selectExpr(*PLACE, "z", "true AS measured").unionByName(filled.withColumn("measured", F.lit(False)))
+    given = measured.selectExpr(*PLACE, "z", "true AS measured")
+    cells = given.unionByName(filled.selectExpr("*", "false AS measured"))
     return cells.selectExpr("site_id", "int(x)", "int(y)", "z", "measured")
 
 
@@ -51,7 +52,8 @@ def _equations(measured: DataFrame, tile_side: int) -> DataFrame:
         cells = cells.withColumn(f"from_{axis}", F.expr(f"explode(sequence(1L, {side}, {tile_side}))"))
     cells = spread(cells, "site_id", "from_x", "from_y")
     for axis, side in sides.items():
-        cells = cells.withColumn(axis, F.expr(f"explode(sequence(from_{axis}, least(from_{axis} + {tile_side - 1}, {side})))"))
+        last = f"least(from_{axis} + {tile_side - 1}, {side})"
+        cells = cells.withColumn(axis, F.expr(f"explode(sequence(from_{axis}, {last}))"))
     beside = measured.selectExpr("site_id", "z", _SIDES).groupBy(*PLACE).agg(*named(residual="sum(z)"))
     neighbours = "int(x > 1) + int(x < width) + int(y > 1) + int(y < height)"
     return (
@@ -63,7 +65,8 @@ def _equations(measured: DataFrame, tile_side: int) -> DataFrame:
 
 def _with_product(gaps: DataFrame) -> DataFrame:
     beside = gaps.selectExpr("site_id", "direction", _SIDES).groupBy(*PLACE).agg(*named(beside="sum(direction)"))
-    return gaps.join(beside, list(PLACE), "left").withColumn("product", F.expr("neighbours * direction - coalesce(beside, 0)"))
+    product = F.expr("neighbours * direction - coalesce(beside, 0)")
+    return gaps.join(beside, list(PLACE), "left").withColumn("product", product)
 
 
 def _with_tile_solutions(gaps: DataFrame, tile_side: int) -> DataFrame:
@@ -73,8 +76,8 @@ def _with_tile_solutions(gaps: DataFrame, tile_side: int) -> DataFrame:
 def _solve_tiles(gaps: DataFrame, tile_side: int) -> DataFrame:
     fields = ["x", "y", "neighbours", "residual"]
     tiled = gaps.selectExpr("site_id", *fields, *(f"({axis} - 1) div {tile_side} AS tile_{axis}" for axis in "xy"))
-    solved = solve_groups(tiled, ["site_id", "tile_x", "tile_y"], fields, _solve_tile, "x long, y long, correction double")
-    return solved.drop("tile_x", "tile_y")
+    schema = "x long, y long, correction double"
+    return solve_groups(tiled, ["site_id", "tile_x", "tile_y"], fields, _solve_tile, schema).drop("tile_x", "tile_y")
 
 
 def _solve_tile(gaps: list[tuple]) -> Iterator[tuple]:

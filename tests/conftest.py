@@ -3,13 +3,11 @@
 import os
 from collections.abc import Iterator
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from floorwave.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import open_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +15,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -32,16 +31,6 @@ def data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
-@pytest.fixture(scope="session")
-def tiny_data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-
-
-@pytest.fixture(scope="session")
-def tables(data_dir) -> duckdb.DuckDBPyConnection:
-    return open_tables(data_dir)
-
-
 @pytest.fixture
 def many_partitions(spark) -> Iterator[None]:
     """Make Spark treat small data like large: no merging of partitions and no automatic broadcasts."""

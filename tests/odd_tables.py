@@ -9,9 +9,11 @@ from tests.support import after, deliver
 
 HEADER = "x,y,ssid,bssid,signal_avg,signal_min,signal_max,signal_std,scan_count,channel,radio_type"
 
-ODD_NAMES = [None, "", " ", "NA", "null", "004170", 'a,"b"', "back\\slash\\", " padded\t", "two\nlines", "#1", "咖啡", "📶", "～"]
+ODD_NAMES = [None, "", " ", "NA", "null", "004170", 'a,"b"', "back\\slash\\", " padded\t"]
+ODD_NAMES += ["two\nlines", "cr\r\nlf\r", "nul\0", "#1", "咖啡", "📶", "～"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, 0.125, 2.675, -12.5, 40, 60, 75, 90, 130]
-ODD_SIGNALS = [None, "", "%", " 78 % ", "+78%%", "7.8e1", ".5", "5.", "78d", "nan", "7 8%", "0x4e", "1e999", "\N{NBSP}61\t", "７８"]
+ODD_SIGNALS = [None, "", "%", " 78 % ", "+78%%", "7.8e1", ".5", "5."]
+ODD_SIGNALS += ["78d", "nan", "7 8%", "0x4e", "1e999", "\N{NBSP}61\t", "７８"]
 ODD_LINES = [
     "SSID 9 :",
     "SSID 2 : other: net ",
@@ -68,7 +70,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     def scan() -> dict:
         captured = dice.randrange(0, 1500, 15) + mostly(0, [1e-6, 40 * 86400])
         delay = mostly(2, [3600, 3600.000001, 300_000, -400, -50 * 86400])
-        return place() | {"scan_no": dice.randint(1, 5), "captured_at": after(captured), "received_at": after(captured + delay)}
+        return place() | {
+            "scan_no": dice.randint(1, 5), "captured_at": after(captured), "received_at": after(captured + delay)
+        }
 
     def radio() -> dict:
         return {
@@ -81,7 +85,12 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     def sample(sample_id: int) -> dict:
         row = place() | radio() | {"sample_id": sample_id, "scan_count": mostly(dice.randint(1, 5), [None, 0, -1])}
         signal = 10 * dice.randint(4, 8) - 5 * row["x"]
-        values = {"signal_avg": signal, "signal_min": signal - 5, "signal_max": signal + 5, "signal_std": dice.choice([7.9, 8, 8.1])}
+        values = {
+            "signal_avg": signal,
+            "signal_min": signal - 5,
+            "signal_max": signal + 5,
+            "signal_std": dice.choice([7.9, 8, 8.1]),
+        }
         row |= {name: mostly(value, ODD_NUMBERS) for name, value in values.items()}
         row |= {axis: mostly(row[axis], ODD_NUMBERS[:4], 0.01) for axis in "xy"}
         return row | {"logged_at": after(dice.randrange(0, 70 * 86400, 43200) - 32400 - mostly(0, [1e-6]))}
@@ -113,7 +122,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
 
     def upload(text: str | None) -> dict:
         path = dice.choice(["log.csv", "LOG.csv", "../up/log.csv", "日志.csv"])
-        return {"site_id": dice.randint(1, 2), "file_path": path, "received_at": after(dice.randrange(3)), "csv_text": text}
+        return {
+            "site_id": dice.randint(1, 2), "file_path": path, "received_at": after(dice.randrange(3)), "csv_text": text
+        }
 
     def request() -> dict:
         limits = {f"{name}_threshold": dice.choice([*ODD_NUMBERS, 8, 55]) for name in ("weak", "blind", "std")}

@@ -48,7 +48,9 @@ def after(seconds: float) -> datetime:
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """An input table from rows that give only what matters; ids count from 1 and the rest is usual or null."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", "))])
-    return pa.Table.from_pylist([_USUAL | {schema.names[0]: number} | row for number, row in enumerate(rows, 1)], schema)
+    return pa.Table.from_pylist(
+        [_USUAL | {schema.names[0]: number} | row for number, row in enumerate(rows, 1)], schema
+    )
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -68,17 +70,13 @@ def deliver(folder: Path, name: str, rows: pa.Table | Iterable[dict]) -> str:
     return str(folder)
 
 
-def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        if (path := Path(data_dir, f"{name}.parquet")).exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection
-
-
-def query(tables: duckdb.DuckDBPyConnection, sql: str) -> pa.Table:
-    return tables.sql(expand(sql)).to_arrow_table()
+def query(data_dir: str, sql: str) -> pa.Table:
+    """Run SQL on an in-process DuckDB that has a view for each table of a data folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            if (path := Path(data_dir, f"{name}.parquet")).exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(expand(sql)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -30,7 +30,9 @@ def test_ordered_groups_carry_across_the_slices_of_a_hot_group(spark, many_parti
     for (group,), members in grouped(reversed(rows), 1).items():
         before = [None, *(value for _, value in members)]
         totals = accumulate(value or 0 for value in before)
-        expected += [(group, *member, before[n], n + 1, total) for n, (member, total) in enumerate(zip(members, totals))]
+        expected += [
+            (group, *member, before[n], n + 1, total) for n, (member, total) in enumerate(zip(members, totals))
+        ]
     assert_rows(result.rows(), expected)
     assert ordered.sliced.where("g = 'hot'").select("_slice").distinct().count() >= 5
 
@@ -70,7 +72,9 @@ def test_components_of_a_long_shuffled_chain_a_star_and_scattered_links(spark, b
     chain = dice.sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1100)), (7000, 7000)]
     links += [(dice.randrange(2000, 2200), dice.randrange(2000, 2200)) for _ in range(90)]
-    labels = rows_of(connected_components(spark.createDataFrame(links, "node int, other int"), block_rows), "component", "node")
+    labels = rows_of(
+        connected_components(spark.createDataFrame(links, "node int, other int"), block_rows), "component", "node"
+    )
     found = {component: frozenset(node for (node,) in nodes) for (component,), nodes in grouped(labels, 1).items()}
     assert set(found.values()) == brute_force.components(links)
     assert all(component in nodes for component, nodes in found.items())
@@ -91,7 +95,9 @@ def test_nearest_origins_in_a_maze(spark, district_side, block_rows):
 
     links = [(source, target, source in origins, target // 100 // district_side) for source, target in moves]
     frame = spark.createDataFrame(links, "source int, target int, from_origin boolean, district int")
-    assert_rows(nearest_origins(frame, block_rows), [(cell, *path) for cell, path in best.items() if cell not in origins])
+    assert_rows(
+        nearest_origins(frame, block_rows), [(cell, *path) for cell, path in best.items() if cell not in origins]
+    )
 
 
 @pytest.mark.parametrize("task_rows", [10_000, 30])
@@ -103,13 +109,17 @@ def test_greedy_cover_makes_the_one_at_a_time_picks(spark, task_rows):
     }
     rows = [(group, choice, item) for group, covers in groups.items() for choice in covers for item in covers[choice]]
     picks = greedy_cover(spark.createDataFrame(rows, "g int, choice string, item int"), ["g"], task_rows)
-    assert_rows(picks, [(group, *pick) for group, covers in groups.items() for pick in brute_force.greedy_picks(covers)])
+    assert_rows(
+        picks, [(group, *pick) for group, covers in groups.items() for pick in brute_force.greedy_picks(covers)]
+    )
 
 
 @pytest.mark.parametrize("task_rows", [10_000, 20])
 def test_no_member_gains_by_changing_colour(spark, task_rows):
     dice = random.Random(6)
-    places = {(g, member): set(dice.sample(range(25), 3)) for g, members in [(1, 24), (2, 4)] for member in range(members)}
+    places = {
+        (g, member): set(dice.sample(range(25), 3)) for g, members in [(1, 24), (2, 4)] for member in range(members)
+    }
     rows = [(*member, place) for member in places for place in places[member]]
     plan = rows_of(stable_colouring(spark.createDataFrame(rows, "g int, member int, place int"), ["g"], 3, task_rows))
     assert [row[:2] for row in plan] == sorted(places)
@@ -124,5 +134,7 @@ def test_no_member_gains_by_changing_colour(spark, task_rows):
 def test_conjugate_gradient_solves_systems_that_finish_at_different_times(spark):
     rows = [(1, 2.0, 4.0), (1, 5.0, 1.0), (1, 9.0, -3.0), (2, 4.0, 2.0), (3, 7.0, 0.0)]
     equations = spark.createDataFrame(rows, "system int, weight double, residual double")
-    solved = conjugate_gradient(equations, ["system"], lambda state: state.withColumn("product", F.expr("weight * direction")))
+    solved = conjugate_gradient(
+        equations, ["system"], lambda state: state.withColumn("product", F.expr("weight * direction"))
+    )
     assert_rows(solved, [(system, weight, np.divide(value, weight)) for system, weight, value in rows])

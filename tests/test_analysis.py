@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from floorwave.cli import main
+from floorwave.operators.access_points import ap_figures
 from floorwave.operators.reports import strongest_ap
 from floorwave.plans import analysis, coverage, reporting
 from floorwave.settings import SITE, Thresholds
@@ -110,20 +111,24 @@ def test_findings_are_written_in_rank_order_across_files(spark, odd_dir, output,
     files = file_texts(output / "blind_spots")
     written = [row for text in files for row in csv.DictReader(text.splitlines(keepends=True))]
     assert len(files) > 1
-    assert [(int(row["site_id"]), row["ssid"], int(row["rank_no"])) for row in written] == rows_of(found, "site_id", "ssid", "rank_no")
+    assert [
+        (int(row["site_id"]), row["ssid"], int(row["rank_no"])) for row in written
+    ] == rows_of(found, "site_id", "ssid", "rank_no")
 
 
 def test_the_report_comes_with_the_findings_behind_it(spark, floor_dir, output):
     reporting.coverage_report(spark, floor_dir, output=str(output))
     assert pq.read_table(output / "coverage_report").num_rows == 2
-    lines = {name: len(file_texts(output / name)[0].splitlines()) for name in ("ap_summary", "blind_spots", "unstable_areas")}
+    lines = {
+        name: len(file_texts(output / name)[0].splitlines()) for name in ("ap_summary", "blind_spots", "unstable_areas")
+    }
     assert lines == {"ap_summary": 4, "blind_spots": 4, "unstable_areas": 2}
 
 
 def test_the_strongest_access_point_of_pooled_networks(spark):
-    samples = samples_of(spark, FLOOR)
-    assert_rows(strongest_ap(samples, SITE), [(1, "guest", "c", 45)])
-    assert_rows(strongest_ap(samples, SITE, across_networks=True), [(1, "net", "a", 63.67)])
+    aps = ap_figures(samples_of(spark, FLOOR))
+    assert_rows(strongest_ap(aps, SITE), [(1, "guest", "c", 45)])
+    assert_rows(strongest_ap(aps, SITE, across_networks=True), [(1, "net", "a", 63.67)])
 
 
 def test_the_stages_can_run_apart_and_again(spark, floor_dir, output):
@@ -145,7 +150,9 @@ def test_one_csv_log_is_analysed_from_the_command_line(spark, tmp_path, output,
         writer = csv.DictWriter(file, HEADER.split(","))
         writer.writeheader()
         writer.writerows(FLOOR)
-    main(["analyse_logs", str(tmp_path / "log.csv"), "--output", str(output), "--network", "net", "--weak", "60"], spark)
+    main(
+        ["analyse_logs", str(tmp_path / "log.csv"), "--output", str(output), "--network", "net", "--weak", "60"], spark
+    )
     assert file_texts(output / "reports") == [REPORT]
     assert "57.62" in capsys.readouterr().out
 

@@ -36,7 +36,9 @@ def test_counts_must_be_whole(evaluate):
 
 
 def test_only_finite_numbers_survive(evaluate):
-    assert evaluate(numbers.finite_or_null(F.col(VALUE)), [1e308, math.nan, math.inf, -math.inf, None]) == [1e308, *[None] * 4]
+    assert evaluate(
+        numbers.finite_or_null(F.col(VALUE)), [1e308, math.nan, math.inf, -math.inf, None]
+    ) == [1e308, *[None] * 4]
 
 
 def test_every_decimal_half_rounds_to_even(evaluate):
@@ -58,7 +60,9 @@ def test_cut_points_belong_to_the_better_class(evaluate):
     assert evaluate(coverage.coverage_level(F.col(VALUE)), signals) == levels
     areas = ["Normal", "Weak Coverage", "Weak Coverage", "Blind Spot", "Unheard"]
     assert evaluate(coverage.area_type(F.col(VALUE)), [60.0, 59.99, 40.0, 39.99, None]) == areas
-    assert evaluate(coverage.area_type(F.col(VALUE), Thresholds(weak=30, blind=50)), [45.0, 50.0]) == ["Blind Spot", "Normal"]
+    assert evaluate(
+        coverage.area_type(F.col(VALUE), Thresholds(weak=30, blind=50)), [45.0, 50.0]
+    ) == ["Blind Spot", "Normal"]
     assert evaluate(coverage.is_unstable(VALUE), [8.0, 8 + 2e-15, 8.000000001, None]) == [False, False, True, False]
 
 
@@ -87,8 +91,15 @@ def test_csv_fields(evaluate):
 def test_the_route_snakes_wraps_and_can_be_traced_back(evaluate):
     def route(width: int, height: int, steps) -> list[tuple]:
         x, y, lap = geometry.route_position(F.col(VALUE), F.lit(width), F.lit(height))
-        return list(map(tuple, evaluate(F.struct(x, y, lap, geometry.route_step(x, y, F.lit(width), F.lit(height))), steps, "long")))
-
-    assert route(5, 5, [0, 4, 5, 9, 24, 25]) == [(1, 1, 1, 0), (5, 1, 1, 4), (5, 2, 1, 5), (1, 2, 1, 9), (5, 5, 1, 24), (1, 1, 2, 0)]
+        return list(
+            map(
+                tuple,
+                evaluate(F.struct(x, y, lap, geometry.route_step(x, y, F.lit(width), F.lit(height))), steps, "long"),
+            )
+        )
+
+    assert route(5, 5, [0, 4, 5, 9, 24, 25]) == [
+        (1, 1, 1, 0), (5, 1, 1, 4), (5, 2, 1, 5), (1, 2, 1, 9), (5, 5, 1, 24), (1, 1, 2, 0)
+    ]
     assert route(2**31 - 1, 2**31 - 1, [2**31]) == [(2**31 - 2, 2, 1, 2**31)]
     assert route(0, 5, [3]) == route(-2, -2, [3]) == [(None, None, None, None)]

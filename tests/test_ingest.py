@@ -67,34 +67,48 @@ def test_carried_names_file_the_last_access_point_under_the_next_network(spark):
 def test_a_very_long_dump_parses_back_to_its_records(spark):
     records = [(n + 1, f"net {n // 7}", f"ap{n}", f"{n % 100}%", str(n % 13), "802.11ax") for n in range(30_000)]
     text = "".join(
-        f"SSID {n} : {ssid}\n" * (n % 7 == 1) + f" BSSID {n}: {bssid}\n Signal: {signal}\n Channel: {channel}\n Radio type: {radio}\n"
+        f"SSID {n} : {ssid}\n" * (n % 7 == 1)
+        + f" BSSID {n}: {bssid}\n Signal: {signal}\n Channel: {channel}\n Radio type: {radio}\n"
         for n, ssid, bssid, signal, channel, radio in records
     )
     assert_rows(parse_dumps(frame(spark, "scan_dumps", [{"dump_text": text}])).select(*FIELDS), records)
 
 
 def test_ingest_logs_empty_scans_and_appends_each_visit_once(spark, tmp_path, caplog):
-    heard_twice = [{"scan_no": n, "dump_text": text} for n, text in enumerate([scan_text(70), None, "", "error", scan_text(75)], 1)]
+    heard_twice = [
+        {"scan_no": n, "dump_text": text} for n, text in enumerate([scan_text(70), None, "", "error", scan_text(75)], 1)
+    ]
     data_dir, output = deliver(tmp_path / "in", "scan_dumps", [*heard_twice, {"visit_id": 2}]), tmp_path / "out"
 
     def run() -> list[tuple]:
-        return rows_of(ingest.survey_ingest(spark, data_dir, output=str(output)), "visit_id", "signal_avg", "signal_std", "scan_count")
+        return rows_of(
+            ingest.survey_ingest(spark, data_dir, output=str(output)),
+            "visit_id",
+            "signal_avg",
+            "signal_std",
+            "scan_count",
+        )
 
     assert run() == run() == [(1, 72.5, 2.5, 2)]
     assert "4 scans failed" in caplog.text and "1 visits gave no samples" in caplog.text
-    visit_log = rows_of(pq.read_table(output / "visit_log"), "visit_id", "records_per_scan", "logged_rows", "level")
-    assert visit_log == [(1, [1, 0, 0, 0, 1], 1, "INFO"), (2, [0], 0, "WARNING")]
+    visit_log = rows_of(pq.read_table(output / "visit_log"), "visit_id", "empty_scans", "logged_rows", "level")
+    assert visit_log == [(1, 3, 1, "INFO"), (2, 1, 0, "WARNING")]
+    assert rows_of(ingest.capture_log(spark, data_dir), "records_per_scan") == [([0],), ([1, 0, 0, 0, 1],)]
 
     deliver(tmp_path / "in", "scan_dumps", [{"dump_id": 9, "visit_id": 3, "dump_text": scan_text(40)}])
     assert run() == [(1, 72.5, 2.5, 2), (3, 40, 0, 1)]
 
 
 def test_rejected_records_are_stored_apart_with_their_raw_values(spark, tmp_path):
-    records = [{"record_id": 1, "ssid": " net "}, {"record_id": 1, "ssid": " net "}, {"ssid": "\t"}, {"signal_text": "78d"}]
+    records = [
+        {"record_id": 1, "ssid": " net "}, {"record_id": 1, "ssid": " net "}, {"ssid": "\t"}, {"signal_text": "78d"}
+    ]
     ingest.validate_scan_records(spark, deliver(tmp_path, "scan_records", records), output=str(tmp_path))
-    valid, rejected = (pq.read_table(tmp_path / "records" / f"outcome={outcome}") for outcome in ("valid", "rejected"))
+    valid, rejected = (pq.read_table(tmp_path / f"checked_records/outcome={name}") for name in ("valid", "rejected"))
     assert rows_of(valid, "record_id", "ssid", "signal_value", "copies") == [(1, "net", 70, 2)]
-    assert rows_of(rejected, "status", "raw_ssid", "signal_text") == [("bad_signal", "net", "78d"), ("no_ssid", "\t", "70%")]
+    assert rows_of(rejected, "status", "raw_ssid", "signal_text") == [
+        ("bad_signal", "net", "78d"), ("no_ssid", "\t", "70%")
+    ]
 
 
 def test_a_folder_of_mixed_layouts(spark, tmp_path):
@@ -143,7 +157,9 @@ def test_one_large_log_is_read_in_parts_and_keeps_its_line_numbers(spark, tmp_pa
 
 def test_unreadable_uploads_are_reported_by_name_and_width(spark, tmp_path, caplog):
     uploads = [{"csv_text": "1,2,net,ap,53,40,60,5,6,n"}, {"file_path": "a/narrow.csv", "csv_text": "1,2"}]
-    assert ingest.load_sample_files(spark, deliver(tmp_path, "sample_files", uploads), output=str(tmp_path)).count() == 1
+    assert ingest.load_sample_files(
+        spark, deliver(tmp_path, "sample_files", uploads), output=str(tmp_path)
+    ).count() == 1
     assert rows_of(pq.read_table(tmp_path / "unreadable_files"), "file_path", "width") == [("a/narrow.csv", 2)]
     assert "a/narrow.csv (bad_width, width 2)" in caplog.text
 
@@ -151,7 +167,11 @@ def test_unreadable_uploads_are_reported_by_name_and_width(spark, tmp_path, capl
 def test_appending_keeps_earlier_rows_and_gives_each_file_one_header(spark, tmp_path):
     folder = tmp_path / "new" / "logs"
     for signal in 50, 60:
-        append_to_logs(frame(spark, "survey_samples", [{"ssid": '咖,"x"', "signal_avg": signal, "channel": ""}]), str(folder))
+        append_to_logs(
+            frame(spark, "survey_samples", [{"ssid": '咖,"x"', "signal_avg": signal, "channel": ""}]), str(folder)
+        )
     assert HEADER.split(",") == list(LOG_COLUMNS)
-    assert sorted(file_texts(folder / "site_id=1")) == [f'{HEADER}\n1.0,1.0,"咖,""x""",ap,{n}.0,,,0.0,5,,\n' for n in (50, 60)]
+    assert sorted(file_texts(folder / "site_id=1")) == [
+        f'{HEADER}\n1.0,1.0,"咖,""x""",ap,{n}.0,,,0.0,5,,\n' for n in (50, 60)
+    ]
     assert rows_of(read_logs(spark, str(folder)).samples, "ssid", "signal_avg") == [('咖,"x"', 50), ('咖,"x"', 60)]

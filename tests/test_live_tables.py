@@ -18,7 +18,7 @@ from floorwave.streaming.sample_tables import ApSummaries, CoverageAlerts, Curre
 from floorwave.streaming.sessions import SessionLog
 from floorwave.streaming.upload_tables import SyncedLogs
 from tests.odd_tables import HEADER
-from tests.support import after, assert_rows, deliver, frame, open_tables, query, rows_of, samples_of
+from tests.support import after, assert_rows, deliver, frame, query, rows_of, samples_of
 
 STREAMS = {
     "survey_ingest_stream": "scan_dumps",
@@ -62,12 +62,14 @@ def test_a_stream_in_any_order_with_a_crash_equals_one_pass(spark, odd_dir, tmp_
         stop_before_commit(patch, 1 if job == "stream_point_status" else 3)
         run()
     deliver(tmp_path / "in", source, third)
-    assert_rows(run(), query(open_tables(odd_dir), definitions()[job]))
+    assert_rows(run(), query(odd_dir, definitions()[job]))
 
 
-@pytest.mark.parametrize(("job", "commits"), [("current_samples_upsert", 1), ("ap_summary_incremental", 2), ("sample_file_sync", 3)])
+@pytest.mark.parametrize(
+    ("job", "commits"), [("current_samples_upsert", 1), ("ap_summary_incremental", 2), ("sample_file_sync", 3)]
+)
 def test_a_stopped_merge_resumes_with_other_batch_bounds(spark, odd_dir, tmp_path, monkeypatch, job, commits):
-    expected = query(open_tables(odd_dir), definitions()[job])
+    expected = query(odd_dir, definitions()[job])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_commit(patch, commits)
         getattr(live, job)(spark, odd_dir, output=str(tmp_path), batches=4)
@@ -78,7 +80,7 @@ def test_a_stopped_merge_resumes_with_other_batch_bounds(spark, odd_dir, tmp_pat
 
 
 def test_sessions_over_several_batches_and_a_restart(spark, odd_dir, tmp_path):
-    expected = query(open_tables(odd_dir), definitions()["stream_visit_sessions"])
+    expected = query(odd_dir, definitions()["stream_visit_sessions"])
     first, *rest = thirds(pq.read_table(f"{odd_dir}/scan_records.parquet").sort_by("received_at"))
     data_dir, output = deliver(tmp_path / "in", "scan_records", first), str(tmp_path / "out")
     assert live.stream_visit_sessions(spark, data_dir, output=output, close=False).count() < len(expected)
@@ -88,10 +90,11 @@ def test_sessions_over_several_batches_and_a_restart(spark, odd_dir, tmp_path):
         os.utime(file, (file.stat().st_mtime + second,) * 2)
     assert_rows(live.stream_visit_sessions(spark, data_dir, output=output, pace=Pace(files_per_batch=1)), expected)
     late = "SELECT DISTINCT record_id FROM scan_records WHERE received_at > captured_at + INTERVAL 1 HOUR"
-    assert_rows(SessionLog(spark, output).late_records().select("record_id"), query(open_tables(odd_dir), late))
+    stored = SessionLog(spark, f"{output}/visit_sessions").late_records()
+    assert_rows(stored.select("record_id"), query(odd_dir, late))
 
 
-def test_a_session_is_appended_only_once_nothing_can_join_it(spark, tmp_path):
+def test_a_session_is_appended_only_once_nothing_can_join_it(spark, tmp_path, caplog):
     def arrive(record_id: int, captured: float, received: float) -> list[tuple]:
         record = {"record_id": record_id, "captured_at": after(captured), "received_at": after(received)}
         data_dir = deliver(tmp_path / "in", "scan_records", [record])
@@ -102,13 +105,17 @@ def test_a_session_is_appended_only_once_nothing_can_join_it(spark, tmp_path):
     assert arrive(2, captured=10**7, received=3600) == []
     assert arrive(3, captured=30, received=3630) == []
     assert arrive(4, captured=3700, received=3700) == [(after(0), after(30), 2)]
+    assert arrive(5, captured=10, received=11) == [(after(0), after(30), 2)]
+    assert "1 records were passed over" in caplog.text
 
 
 def test_a_late_reading_withdraws_and_adds_alerts(spark, tmp_path):
     alerts = CoverageAlerts(spark, str(tmp_path))
 
     def arrive(batch: str, *readings: tuple) -> list[tuple]:
-        alerts.apply(samples_of(spark, [{"logged_at": after(time), "signal_avg": signal} for time, signal in readings]), batch)
+        alerts.apply(
+            samples_of(spark, [{"logged_at": after(time), "signal_avg": signal} for time, signal in readings]), batch
+        )
         return rows_of(alerts.table.read(), "logged_at", "previous_type", "area_type")
 
     assert arrive("0", (20, 50)) == [(after(20), "Normal", "Weak Coverage")]
@@ -131,7 +138,9 @@ def test_only_a_newer_readable_upload_replaces_the_rows_of_its_path(spark, tmp_p
     logs = SyncedLogs(spark, str(tmp_path))
 
     def upload(file_id: int, received: int, text: str) -> list[tuple]:
-        logs.apply(frame(spark, "sample_files", [{"file_id": file_id, "received_at": after(received), "csv_text": text}]))
+        logs.apply(
+            frame(spark, "sample_files", [{"file_id": file_id, "received_at": after(received), "csv_text": text}])
+        )
         return rows_of(logs.samples.read(), "file_id", "signal_avg")
 
     assert upload(1, 10, f"{HEADER}\n1,1,n,a,50\n1,2,n,a,51") == [(1, 50), (1, 51)]
@@ -141,10 +150,10 @@ def test_only_a_newer_readable_upload_replaces_the_rows_of_its_path(spark, tmp_p
     assert upload(4, 20, HEADER) == []
 
 
-def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
+def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     dice, model = random.Random(13), {}
     for batch in range(7):
-        table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], snapshot_every=3)
+        table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], compact_every=2)
         keys = dice.sample(range(12), 6)
         upserts, deletes = {key: dice.choice([None, f"v{batch}"]) for key in keys[:4]}, keys[4:]
         removed = spark.createDataFrame([(key,) for key in deletes], "k int")
@@ -152,6 +161,6 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         model = {key: value for key, value in (model | upserts).items() if key not in deletes}
         assert dict(rows_of(table.read())) == model
     assert table.batches() == [f"batch-{batch}" for batch in range(7)]
-    assert len(list(tmp_path.glob("*snapshot"))) == 2
+    assert len(list(tmp_path.glob("*compacted"))) == 4
     wanted = spark.createDataFrame([(key,) for key in (1, 4, 4, 9, 99)], "k int")
     assert dict(rows_of(table.lookup(wanted, ["k"]))) == {key: model[key] for key in (1, 4, 9) if key in model}

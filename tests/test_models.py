@@ -20,7 +20,7 @@ from floorwave.operators.points import point_best, point_mean
 from floorwave.plans import learning
 from floorwave.plans.inputs import load_samples
 from floorwave.settings import ACCESS_POINT, POINT, SPOT, VISIT
-from tests.support import after, assert_rows, frame, grouped, open_tables, query, rows_of, samples_of
+from tests.support import after, assert_rows, frame, grouped, query, rows_of, samples_of
 
 
 def to_pandas(result) -> pd.DataFrame:
@@ -46,7 +46,7 @@ def floor_samples(mounts: list[tuple], width: int, height: int, loss=lambda moun
 
 
 def test_located_access_points_fit_better_than_their_peaks(spark, any_dir):
-    spots = query(open_tables(any_dir), "WITH $samples, $spots SELECT * EXCLUDE best FROM spots")
+    spots = query(any_dir, "WITH $samples, $spots SELECT * EXCLUDE best FROM spots")
     points = grouped(rows_of(spots), 3)
     at_peak = {row[:3]: row[3] for row in rows_of(learning.path_loss_fit(spark, any_dir), *ACCESS_POINT, "rmse")}
     fits = grouped(rows_of(learning.ap_location_fit(spark, any_dir)), 3)
@@ -55,7 +55,9 @@ def test_located_access_points_fit_better_than_their_peaks(spark, any_dir):
         x, y, value = np.array(points[layer]).T
         assert count == len(x) and slope <= 0
         assert x.min() - 3 <= est_x <= x.max() + 3 and y.min() - 3 <= est_y <= y.max() + 3
-        assert rmse == pytest.approx(rms(value - intercept - slope * np.log10(1 + np.hypot(x - est_x, y - est_y))), abs=1e-6)
+        assert rmse == pytest.approx(
+            rms(value - intercept - slope * np.log10(1 + np.hypot(x - est_x, y - est_y))), abs=1e-6
+        )
         assert rmse <= at_peak[layer] + 0.001
     if len(fits) >= 100:
         assert sum(fit[0][-1] for fit in fits.values()) <= 0.9 * sum(at_peak.values())
@@ -75,7 +77,7 @@ def test_predictions_beat_the_layer_mean(spark, any_dir):
         SELECT site_id, ssid, bssid, x, y, mean AS actual, avg(mean) FILTER (NOT held_out) OVER layer AS baseline
         FROM split WINDOW layer AS (PARTITION BY site_id, ssid, bssid)
         QUALIFY held_out AND count(*) FILTER (NOT held_out) OVER layer >= 5"""
-    assert_rows(result.drop_columns("predicted"), query(open_tables(any_dir), expected))
+    assert_rows(result.drop_columns("predicted"), query(any_dir, expected))
     rows = result.to_pandas()
     assert np.isfinite(rows.predicted).all()
     if len(rows) >= 500:
@@ -85,7 +87,9 @@ def test_predictions_beat_the_layer_mean(spark, any_dir):
 def test_predictions_do_not_see_held_out_signals(spark):
     rows = floor_samples([(1, 1), (6, 3)], 8, 6)
     spoiled = [row | {"signal_avg": 1} if (row["x"] + 2 * row["y"]) % 5 == 0 else row for row in rows]
-    honest, blind = (held_out_predictions(samples_of(spark, given)).select(*SPOT, "predicted") for given in (rows, spoiled))
+    honest, blind = (
+        held_out_predictions(samples_of(spark, given)).select(*SPOT, "predicted") for given in (rows, spoiled)
+    )
     assert_rows(blind, honest.toArrow(), 1e-6)
 
 
@@ -93,11 +97,12 @@ def test_positioning_beats_the_middle_of_the_site(spark, any_dir):
     result = learning.fingerprint_positioning(spark, any_dir).toArrow()
     expected = """
         WITH $samples, $runs,
-        visits AS (SELECT DISTINCT site_id, visit_id, x, y, run_no = run_count AS is_test FROM samples NATURAL JOIN runs),
+        visits AS (SELECT DISTINCT site_id, visit_id, x, y, run_no = run_count AS is_test
+                   FROM samples NATURAL JOIN runs),
         middles AS (SELECT site_id, avg(x) AS mid_x, avg(y) AS mid_y FROM visits WHERE NOT is_test GROUP BY ALL)
         SELECT site_id, visit_id, x, y, sqrt((x - mid_x) ^ 2 + (y - mid_y) ^ 2) AS baseline_distance
         FROM visits NATURAL JOIN middles WHERE is_test"""
-    assert_rows(result.select([*VISIT, "baseline_distance"]), query(open_tables(any_dir), expected))
+    assert_rows(result.select([*VISIT, "baseline_distance"]), query(any_dir, expected))
     rows = result.to_pandas()
     assert np.allclose(rows.miss_distance, np.hypot(rows.est_x - rows.x, rows.est_y - rows.y))
     if len(rows) >= 500:
@@ -121,7 +126,7 @@ def test_forecasts_beat_the_overall_share(spark, any_dir):
         SELECT site_id, ssid, x, y, count(DISTINCT run_id) - 1 AS history_runs,
                max(signal_avg) FILTER (run_no = run_count) < 60 AS is_weak
         FROM samples NATURAL JOIN runs GROUP BY ALL HAVING is_weak IS NOT NULL AND history_runs > 0"""
-    assert_rows(result.drop_columns("weak_chance"), query(open_tables(any_dir), expected))
+    assert_rows(result.drop_columns("weak_chance"), query(any_dir, expected))
     rows = result.to_pandas()
     assert rows.weak_chance.between(0, 1).all()
     if len(rows) >= 500:
@@ -133,7 +138,9 @@ def test_forecasts_do_not_see_the_last_run(spark, runs):
     dice = random.Random(10)
     rows = [{"run_id": run, "x": x, "signal_avg": dice.gauss(40 + x, 4)} for run in range(runs) for x in range(40)]
     spoiled = [row | {"signal_avg": 99} if row["run_id"] == runs - 1 else row for row in rows]
-    honest, blind = (weak_point_forecast(samples_of(spark, given)).select("x", "weak_chance") for given in (rows, spoiled))
+    honest, blind = (
+        weak_point_forecast(samples_of(spark, given)).select("x", "weak_chance") for given in (rows, spoiled)
+    )
     chances = rows_of(honest)
     assert_rows(blind, chances, 1e-6)
     assert chances[0][1] > 0.9 and chances[-1][1] < 0.1
@@ -143,7 +150,7 @@ def test_clusters_are_settled_and_tight(spark, any_dir):
     result = learning.coverage_profile_clusters(spark, any_dir).toArrow()
     levels = ["excellent", "good", "fair", "weak", "poor"]
     shares = ", ".join(f"avg((lower($level(signal_avg)) = '{level}')::INTEGER) AS {level}" for level in levels)
-    expected = query(open_tables(any_dir), f"WITH $samples SELECT site_id, ssid, {shares} FROM samples GROUP BY ALL")
+    expected = query(any_dir, f"WITH $samples SELECT site_id, ssid, {shares} FROM samples GROUP BY ALL")
     assert_rows(result.drop_columns("cluster_no"), expected)
     rows = result.to_pandas()
     centres = rows.groupby("cluster_no")[levels].mean()
@@ -163,11 +170,14 @@ def test_there_are_as_many_clusters_as_there_are_different_profiles(spark, signa
 
 def test_scanner_bias_is_the_least_squares_solution(spark, any_dir):
     scanned = "WITH $samples SELECT samples.*, scanner_model FROM samples JOIN survey_runs USING (run_id)"
-    rows = query(open_tables(any_dir), f"{scanned} WHERE scanner_model <> ''").to_pandas()
+    rows = query(any_dir, f"{scanned} WHERE scanner_model <> ''").to_pandas()
     design = pd.get_dummies(rows.scanner_model, dtype=float).assign(signal=rows.signal_avg)
     centred = design - design.groupby([rows[name] for name in SPOT]).transform("mean")
     biases = np.linalg.lstsq(centred.drop(columns="signal"), centred.signal, rcond=1e-9)[0]
-    expected = [(model, len(own), own.run_id.nunique(), bias) for (model, own), bias in zip(rows.groupby("scanner_model"), biases)]
+    expected = [
+        (model, len(own), own.run_id.nunique(), bias)
+        for (model, own), bias in zip(rows.groupby("scanner_model"), biases)
+    ]
     assert_rows(learning.scanner_bias_fit(spark, any_dir), expected, 6e-7)
 
 
@@ -190,7 +200,9 @@ def test_kriging_is_accurate_and_honest_about_held_out_points(spark, data_dir):
     is_held_out = F.expr("pmod(floor(x) + 2 * floor(y), 5) = 0")
     known, held_out = points.where(~is_held_out), points.where(is_held_out)
     means = known.groupBy("site_id", "ssid").agg(F.avg("best_signal").alias("baseline"))
-    rows = to_pandas(krige(known, held_out, variograms(known)).join(held_out, list(POINT)).join(means, ["site_id", "ssid"]))
+    rows = to_pandas(
+        krige(known, held_out, variograms(known)).join(held_out, list(POINT)).join(means, ["site_id", "ssid"])
+    )
     errors = rows.predicted - rows.best_signal
     assert len(rows) > 500 and rms(errors) < 0.6 * rms(rows.baseline - rows.best_signal)
     assert 0.9 < (errors.abs() <= 1.96 * rows.uncertainty).mean() < 0.995
@@ -223,7 +235,9 @@ def test_a_planted_wall_and_a_shielded_room_are_found_and_an_open_floor_has_none
 
     floors = {1: behind_wall, 2: in_room, 3: lambda *_: dice.gauss(0, 1.5)}
     rows = [row | {"site_id": site} for site, loss in floors.items() for row in floor_samples(mounts, 16, 12, loss)]
-    found = infer_obstacles(samples_of(spark, rows)).select("site_id", "kind", "x_from", "y_from", "x_to", "y_to", "loss")
+    found = infer_obstacles(samples_of(spark, rows)).select(
+        "site_id", "kind", "x_from", "y_from", "x_to", "y_to", "loss"
+    )
     by_kind = grouped(rows_of(found), 2)
     assert by_kind[1, "wall"] == [(6.5, -0.5, 6.5, 11.5, pytest.approx(12, abs=2))]
     assert by_kind[2, "shielded_area"] == [(10.5, 4.5, 12.5, 7.5, pytest.approx(18, abs=2))]

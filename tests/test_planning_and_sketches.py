@@ -6,15 +6,17 @@ from bisect import bisect_left, bisect_right
 from floorwave.plans import radio, trends
 from floorwave.settings import HOME_NETWORK
 from tests import brute_force
-from tests.support import assert_rows, grouped, open_tables, query, rows_of
+from tests.support import assert_rows, grouped, query, rows_of
 
 
 def test_essential_ap_set(spark, any_dir):
-    good = query(open_tables(any_dir), "WITH $samples SELECT site_id, ssid, bssid, x, y FROM samples WHERE signal_avg >= 60")
+    good = query(any_dir, "WITH $samples SELECT site_id, ssid, bssid, x, y FROM samples WHERE signal_avg >= 60")
     expected = [
         (*network, number, bssid, gain, covered)
         for network, spots in grouped(rows_of(good), 2).items()
-        for number, (bssid,), gain, covered in brute_force.greedy_picks({ap: set(xy) for ap, xy in grouped(spots, 1).items()})
+        for number, (bssid,), gain, covered in brute_force.greedy_picks(
+            {ap: set(xy) for ap, xy in grouped(spots, 1).items()}
+        )
     ]
     assert_rows(radio.essential_ap_set(spark, any_dir), expected)
 
@@ -22,7 +24,7 @@ def test_essential_ap_set(spark, any_dir):
 def test_new_ap_placement(spark, any_dir):
     sql = f"WITH $samples, $points SELECT site_id, x, y, best FROM points WHERE ssid = '{HOME_NETWORK}'"
     expected = []
-    for site, points in grouped(rows_of(query(open_tables(any_dir), sql)), 1).items():
+    for site, points in grouped(rows_of(query(any_dir, sql)), 1).items():
         needy = {(x, y) for x, y, best in points if best < 60}
         serves = {(x, y): {other for other in needy if math.dist((x, y), other) <= 3} for x, y, _ in points}
         picks = brute_force.greedy_picks(serves)
@@ -31,13 +33,13 @@ def test_new_ap_placement(spark, any_dir):
 
 
 def test_no_access_point_gains_by_leaving_the_channel_plan(spark, any_dir):
-    tables, plan = open_tables(any_dir), radio.channel_plan(spark, any_dir).toArrow()
+    plan = radio.channel_plan(spark, any_dir).toArrow()
     low_band = """
         WITH $samples SELECT site_id, ssid, bssid, last(channel ORDER BY logged_at, sample_id) AS old_channel
         FROM samples WHERE channel IS NOT NULL GROUP BY ALL HAVING regexp_full_match(old_channel, '[1-9]|1[0-4]')"""
-    assert_rows(plan.select(range(4)), query(tables, low_band))
+    assert_rows(plan.select(range(4)), query(any_dir, low_band))
     audible = "WITH $samples, $spots SELECT site_id, ssid, bssid, x, y FROM spots WHERE best >= 40"
-    places = grouped(rows_of(query(tables, audible)), 3)
+    places = grouped(rows_of(query(any_dir, audible)), 3)
     for network, members in grouped(rows_of(plan), 2).items():
         for bssid, _, total, channel, left in members:
             costs = {"1": 0, "6": 0, "11": 0}
@@ -51,18 +53,18 @@ def test_distinct_access_points_are_estimated_closely(spark, any_dir):
     exact = """
         WITH $samples,
         heard AS (
-            SELECT coalesce(campus, '(unknown)') AS place, strftime(make_timestamp(epoch_us(logged_at)), '%Y-%m') AS month,
-                   bssid
+            SELECT coalesce(campus, '(unknown)') AS place,
+                   strftime(make_timestamp(epoch_us(logged_at)), '%Y-%m') AS month, bssid
             FROM samples LEFT JOIN sites USING (site_id))
         SELECT coalesce(place, '(all)'), coalesce(month, '(all)'), count(*), count(DISTINCT bssid)
         FROM heard GROUP BY CUBE (place, month)"""
     estimates = rows_of(trends.approx_distinct_aps(spark, any_dir))
-    for (*row, estimate), (*wanted, count) in zip(estimates, rows_of(query(open_tables(any_dir), exact)), strict=True):
+    for (*row, estimate), (*wanted, count) in zip(estimates, rows_of(query(any_dir, exact)), strict=True):
         assert row == wanted and abs(estimate - count) <= max(1, 0.05 * count)
 
 
 def test_quantiles_are_signals_of_about_the_right_rank(spark, any_dir):
-    signals = grouped(rows_of(query(open_tables(any_dir), "WITH $records SELECT ssid, signal FROM records")), 1)
+    signals = grouped(rows_of(query(any_dir, "WITH $records SELECT ssid, signal FROM records")), 1)
     estimates = rows_of(trends.approx_signal_quantiles(spark, any_dir))
     assert [row[:2] for row in estimates] == [(*ssid, len(values)) for ssid, values in signals.items()]
     for ssid, count, *quantiles in estimates:

@@ -1,28 +1,30 @@
 """Each job returns what its SQL definition states, and copes with empty tables."""
 
-import pytest
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from floorwave.cli import JOBS
 from floorwave.plans.sql import definitions
 from floorwave.sources.tables import SCHEMAS
-from tests.support import assert_rows, deliver, open_tables, query
+from tests.support import assert_rows, deliver, query
 
-DEFINITIONS = definitions()
 
+def run_jobs(spark, names: Iterable[str], data_dir: str) -> Iterator[tuple[str, Future]]:
+    """Small jobs spend most of their time being planned, so several are run side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        yield from [(name, pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])) for name in names]
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_sql(spark, any_dir, name):
-    assert_rows(JOBS[name](spark, any_dir), query(open_tables(any_dir), DEFINITIONS[name]))
 
+def test_jobs_match_their_sql(spark, any_dir, subtests):
+    sql = definitions()
+    for name, running in run_jobs(spark, sql, any_dir):
+        with subtests.test(name):
+            assert_rows(running.result(), query(any_dir, sql[name]))
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        deliver(folder, name, [])
-    return str(folder)
 
-
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "analyse_logs"])
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_empty_results(spark, tmp_path, subtests):
+    for table in SCHEMAS:
+        deliver(tmp_path, table, [])
+    for name, running in run_jobs(spark, JOBS.keys() - {"analyse_logs"}, str(tmp_path)):
+        with subtests.test(name):
+            assert running.result().num_rows == 0

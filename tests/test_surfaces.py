@@ -31,7 +31,10 @@ def shapes() -> dict[str, list[tuple]]:
         "diamond": {(0, 1), (1, 0), (2, 1), (1, 2)},
         "sliver": {(0, 0), (50, 50.25), (99, 99)},
     }
-    return {name: sorted((float(x), float(y), dice.uniform(0, 100)) for x, y in sorted(xy)) for name, xy in positions.items()}
+    return {
+        name: sorted((float(x), float(y), dice.uniform(0, 100)) for x, y in sorted(xy))
+        for name, xy in positions.items()
+    }
 
 
 def layers_of(spark, layers: dict[str, list[tuple]]) -> Layers:
@@ -103,7 +106,9 @@ def test_values_at_positions_inside_on_and_outside_the_hull(spark):
 
 def test_the_hull_has_a_tolerance_of_a_billionth(spark):
     mesh = layers_of(spark, {"t": [(0, 0, 0), (4, 0, 8), (0, 4, 0)]}).mesh()
-    probes = spark.createDataFrame([("t", 1.0, -0.9e-9), ("t", 2.0, -1.1e-9), ("t", -0.8e-9, -0.8e-9)], ["name", "x", "y"])
+    probes = spark.createDataFrame(
+        [("t", 1.0, -0.9e-9), ("t", 2.0, -1.1e-9), ("t", -0.8e-9, -0.8e-9)], ["name", "x", "y"]
+    )
     assert_rows(values_at(mesh, probes, ["name"]).select("x", "z"), [(1, 2)])
 
 
@@ -125,7 +130,9 @@ def test_outlines_enclose_exactly_the_cells_below_each_threshold(spark):
         "chessboard": lambda x, y: 50 + 20 * ((x + y) % 2),
         "all covered": lambda x, y: 60,
     }
-    rows = [{"ssid": n, "x": x, "y": y, "signal_avg": f(x, y)} for n, f in fields.items() for x, y in np.ndindex(side, side)]
+    rows = [
+        {"ssid": n, "x": x, "y": y, "signal_avg": f(x, y)} for n, f in fields.items() for x, y in np.ndindex(side, side)
+    ]
     polygons = grouped(rows_of(weak_area_outlines(samples_of(spark, rows), side=side).drop("site_id")), 2)
 
     centres = np.clip(np.array(list(np.ndindex(side, side))), 0.25, side - 1.25)
@@ -160,10 +167,14 @@ def test_filled_cells_are_the_mean_of_their_neighbours(spark, tile_side):
     }
     runs = [{"site_id": site, "grid_width": width, "grid_height": 0} for site, (width, _, _) in grids.items()]
     runs += [{"site_id": site, "grid_width": 1, "grid_height": height} for site, (_, height, _) in grids.items()]
-    rows = [{"site_id": s, "x": x, "y": y, "signal_avg": z} for s, grid in grids.items() for (x, y), z in grid[2].items()]
+    rows = [
+        {"site_id": s, "x": x, "y": y, "signal_avg": z} for s, grid in grids.items() for (x, y), z in grid[2].items()
+    ]
     off_grid = [{"x": 1.5}, {"x": 10}, {"x": 1e300}, {"site_id": 5, "x": 0}, {"site_id": 6}, {"signal_avg": 3}]
     all_runs = frame(spark, "survey_runs", [*runs, {"site_id": 5}])
     expected = [
-        (site, *cell, z, cell in grid[2]) for site, grid in grids.items() for cell, z in brute_force.harmonic_grid(*grid).items()
+        (
+            site, *cell, z, cell in grid[2]
+        ) for site, grid in grids.items() for cell, z in brute_force.harmonic_grid(*grid).items()
     ]
     assert_rows(fill_grid_gaps(samples_of(spark, rows + off_grid), all_runs, tile_side), expected, 1e-7)
