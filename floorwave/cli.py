@@ -9,14 +9,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwave.plans import analysis, coverage, fieldwork, heatmaps, ingest, learning, live, radio, reporting, trends
+from floorwave.plans import (
+    analysis,
+    auditing,
+    coverage,
+    fieldwork,
+    heatmaps,
+    ingest,
+    learning,
+    live,
+    radio,
+    reporting,
+    trends,
+)
 from floorwave.session import build_session
 
 Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     name: function
-    for module in (ingest, analysis, reporting, coverage, heatmaps, fieldwork, trends, radio, live, learning)
+    for module in (ingest, analysis, reporting, coverage, heatmaps, fieldwork, trends, radio, auditing, live, learning)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

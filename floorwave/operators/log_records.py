@@ -80,6 +80,12 @@ def is_readable() -> Column:
     return F.col("layout").isin(READABLE_LAYOUTS)
 
 
+def uploads_per_path(layouts: DataFrame) -> DataFrame:
+    """Per site and ``file_path``: the number of ``uploads`` and the ``file_id`` of the newest readable one."""
+    newest_readable = F.max(F.when(is_readable(), F.struct("received_at", "file_id")))["file_id"]
+    return layouts.groupBy("site_id", "file_path").agg(*named(uploads="count(*)", file_id=newest_readable))
+
+
 def log_samples(records: DataFrame, layouts: DataFrame) -> DataFrame:
     """The complete samples of all readable files: ``file_id``, ``line_no`` and the log's typed columns.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorwave.algorithms.components import connected_components
 from floorwave.algorithms.cover import greedy_cover
 from floorwave.algorithms.neighbours import pairs_sharing
-from floorwave.algorithms.ordering import top_rows, with_rank
+from floorwave.algorithms.ordering import OrderedGroups, top_rows, with_rank
 from floorwave.operators.points import point_best
 from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, NETWORK, PLACE, POINT, Thresholds
@@ -36,6 +36,29 @@ def outage_impact(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
     return heard.join(served, list(ACCESS_POINT), "left").fillna(0, list(impact))
 
 
+def handovers(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Where a client that walked along with each run would have changed from one access point to another.
+
+    The client is on the strongest access point of each visit. ``late_handovers`` are those made only
+    after the old signal had turned weak, which is where calls break up.
+    """
+    walk = [*NETWORK, "run_id"]
+    stops = samples.groupBy(*walk, "visit_id").agg(
+        *named(
+            logged_at="min(logged_at)", to_bssid="min_by(bssid, struct(-signal_avg, bssid))", signal="max(signal_avg)"
+        )
+    )
+    late = F.count_if(F.col("signal_before") < thresholds.weak)
+    return (
+        OrderedGroups.of(stops, walk, ["logged_at", "visit_id"])
+        .with_previous(from_bssid="to_bssid", signal_before="signal")
+        .rows()
+        .where("from_bssid != to_bssid")
+        .groupBy(*NETWORK, "from_bssid", "to_bssid")
+        .agg(*named(handovers="count(*)", late_handovers=late, mean_signal_before="avg(signal_before)"))
+    )
+
+
 def similar_footprints(
     samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, min_fraction: float = 0.8, min_places: int = 10
 ) -> DataFrame:

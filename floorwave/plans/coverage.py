@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwave.functions.coverage import coverage_level
-from floorwave.operators import access_points, charts, cleaning, findings, points
+from floorwave.operators import access_points, charts, findings, points
 from floorwave.plans.inputs import has_samples, load_samples
 from floorwave.runtime import output_folder
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, SITE, Thresholds
 from floorwave.sources.results import write_csv
-from floorwave.sources.tables import LOG_COLUMNS, read_table
+from floorwave.sources.tables import LOG_COLUMNS
 
 
 def clean_samples(spark: SparkSession, data_dir: str, *, network: str | None = None) -> DataFrame:
@@ -18,11 +18,6 @@ def clean_samples(spark: SparkSession, data_dir: str, *, network: str | None = N
     return load_samples(spark, data_dir, network).select("sample_id", "site_id", *LOG_COLUMNS, level)
 
 
-def sample_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each site's incomplete, implausible and repeated samples."""
-    return cleaning.quality_profile(read_table(spark, data_dir, "survey_samples"))
-
-
 def ap_summary(
     spark: SparkSession, data_dir: str, *, output: str | None = None, network: str | None = None
 ) -> DataFrame:

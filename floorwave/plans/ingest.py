@@ -1,13 +1,15 @@
 """From what scanners upload to samples: dumps, records and CSV logs."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwave.functions.text import null_if_empty
 from floorwave.operators import dumps, scans
-from floorwave.operators.log_records import upload_lines
+from floorwave.operators.cleaning import usable_samples
+from floorwave.operators.log_records import upload_lines, uploads_per_path
 from floorwave.runtime import materialize, named, output_folder, run_together
 from floorwave.settings import SAMPLE
 from floorwave.sources.results import append_missing, write_table, write_texts
@@ -121,5 +123,23 @@ def append_sample_log(spark: SparkSession, data_dir: str, *, output: str | None
     return read_site_logs(spark, folder)
 
 
+def unify_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Bring what runs upload in any form into the table ``unified_samples``, as usable samples.
+
+    A run sends dumps, records, samples or files, so each of those tables shows only part of the estate.
+    Of a log that was uploaded several times only the newest readable file counts.
+    """
+    uploads = read_table(spark, data_dir, "sample_files")
+    logs = parse_logs(uploads.drop("csv_text"), upload_lines(uploads))
+    forms = {
+        "dumps": dumps.dump_samples(dumps.dump_readings(read_table(spark, data_dir, "scan_dumps"))),
+        "records": scans.record_samples(read_table(spark, data_dir, "scan_records")),
+        "samples": read_table(spark, data_dir, "survey_samples"),
+        "files": logs.samples.join(uploads_per_path(logs.files), "file_id"),
+    }
+    parts = (rows.select("site_id", *LOG_COLUMNS, F.lit(form).alias("upload_form")) for form, rows in forms.items())
+    return write_table(usable_samples(reduce(DataFrame.union, parts)), output_folder(spark, output), "unified_samples")
+
+
 def _dump_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(dumps.dump_readings(read_table(spark, data_dir, "scan_dumps")))

@@ -30,6 +30,11 @@ def roaming_domains(spark: SparkSession, data_dir: str, *, thresholds: Threshold
     return redundancy.roaming_domains(load_samples(spark, data_dir), thresholds)
 
 
+def roaming_handovers(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Count the changes of access point along the survey walks, and those that came too late."""
+    return redundancy.handovers(load_samples(spark, data_dir), thresholds)
+
+
 def essential_ap_set(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Pick few access points that together keep all of a network's good coverage at a site."""
     return redundancy.essential_aps(load_samples(spark, data_dir), thresholds)

@@ -3,9 +3,8 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from floorwave.operators.log_records import is_readable, upload_lines
+from floorwave.operators.log_records import upload_lines, uploads_per_path
 from floorwave.runtime import materialize, named
 from floorwave.sources.keyed_table import KeyedTable
 from floorwave.sources.sample_logs import parse_logs, warn_unreadable
@@ -33,7 +32,7 @@ class SyncedLogs:
         logs = parse_logs(files.select(*_PATH, "file_id", "received_at"), upload_lines(files))
         warn_unreadable(logs.unreadable(), "file_path")
         arrived = logs.files.select(*self.uploads.columns)
-        held = materialize(_per_path(arrived.unionByName(self.uploads.lookup(arrived, _PATH))))
+        held = materialize(uploads_per_path(arrived.unionByName(self.uploads.lookup(arrived, _PATH))))
         replaced = self.samples.lookup(arrived, _PATH).join(held, "file_id", "left_anti")
         # Merging the same files again gives the same rows, so a batch needs no name to be recognised by.
         batch = uuid.uuid4().hex
@@ -43,9 +42,4 @@ class SyncedLogs:
     def summary(self) -> DataFrame:
         """Per path: how many uploads it had, the one that is held, and its stored rows with their mean signal."""
         stored = self.samples.read().groupBy(*_PATH).agg(*named(stored_rows="count(*)", avg_signal="avg(signal_avg)"))
-        return _per_path(self.uploads.read()).join(stored, _PATH, "left").fillna(0, ["stored_rows"])
-
-
-def _per_path(uploads: DataFrame) -> DataFrame:
-    newest_readable = F.max(F.when(is_readable(), F.struct("received_at", "file_id")))["file_id"]
-    return uploads.groupBy(*_PATH).agg(*named(uploads="count(*)", file_id=newest_readable))
+        return uploads_per_path(self.uploads.read()).join(stored, _PATH, "left").fillna(0, ["stored_rows"])
