@@ -32,7 +32,7 @@ def greedy_cover(covers: DataFrame, group: Keys, task_rows: int = TASK_ROWS) ->
         return picks
     while large is not None:
         certain = stage(_certain_picks(large, group))
-        taken = large.join(certain, [*group, "choice"], "left_semi")
+        taken = large.join(certain, [*group, "choice"], "left_semi").drop("choice")
         small, large = split_by_size(stage(large.join(taken, [*group, "item"], "left_anti")), group, task_rows)
         unordered += [certain] if small.isEmpty() else [certain, finish(small).select(*certain.columns)]
     # Gains never rise from one pick to the next, and equal gains go by choice, which restores the order.

@@ -1,4 +1,7 @@
-"""Joins that find rows near each other through equal keys, so that their cost follows their output."""
+"""Joins that find rows near each other through equal keys, so that their cost follows their output.
+
+Both look at their input once to find crowded keys, so it should be cheap to read again.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +10,13 @@ from floorwave.functions.geometry import distance, grid_cell
 from floorwave.runtime import HASH, join_hot, named, spread
 from floorwave.settings import Keys
 
-PAIR_BLOCK_ROWS = 256
+# A key with more rows than this is crowded, and is joined in blocks of about this size.
+BLOCK_ROWS = 256
 
 
-def join_nearby(centres: DataFrame, others: DataFrame, by: Keys, reach: float, square: bool = False) -> DataFrame:
+def join_nearby(
+    centres: DataFrame, others: DataFrame, by: Keys, reach: float, square: bool = False, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Match each centre with the other rows of its group within ``reach`` of its x, y.
 
     The other row's position comes back as ``near_x``, ``near_y``. With ``square`` the reach applies to
@@ -25,31 +31,32 @@ def join_nearby(centres: DataFrame, others: DataFrame, by: Keys, reach: float, s
         first = grid_cell(F.col(f"near_{axis}") - side / 2, side)
         around = around.withColumn(cell, F.explode(F.array(first, first + 1)))
     apart = F.expr("greatest(abs(x - near_x), abs(y - near_y))") if square else distance("x", "y", "near_x", "near_y")
-    candidates = _join_spread(centres.withColumns(own_cells), around, [*by, *own_cells])
+    candidates = _join_salted(centres.withColumns(own_cells), around, [*by, *own_cells], block_rows)
     return candidates.where(apart <= reach).drop(*own_cells)
 
 
-def pairs_sharing(rows: DataFrame, shared: Keys, member: str, block_rows: int = PAIR_BLOCK_ROWS) -> DataFrame:
+def pairs_sharing(rows: DataFrame, shared: Keys, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Match rows that agree in ``shared``, the lesser ``member`` first; other columns end in ``_a`` and ``_b``.
 
-    This is for results that consist of such pairs. The members of a crowded key are hashed into blocks of
-    about ``block_rows``, and each two blocks meet under a join key of their own, so that no task produces
-    a crowded key's pairs alone.
+    This is only for results that consist of such pairs.
     """
     own = [name for name in rows.columns if name not in shared]
-    crowds = rows.groupBy(*shared).count().where("count > 1")
-    blocked = (
-        join_hot(rows, crowds.select(*shared, *named(_blocks=f"ceil(count / {block_rows})")), shared)
-        .withColumn("_own", F.pmod(F.xxhash64(member), "_blocks"))
-        .withColumn("_other", F.expr("explode(sequence(0, _blocks - 1))"))
-    )
-    first = blocked.select(*shared, *named(_row="_own", _column="_other", **{f"{name}_a": name for name in own}))
-    second = blocked.select(*shared, *named(_row="_other", _column="_own", **{f"{name}_b": name for name in own}))
-    pairs = _join_spread(first, second, [*shared, "_row", "_column"])
-    return pairs.where(f"{member}_a < {member}_b").drop("_row", "_column")
-
-
-def _join_spread(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
-    """A join that multiplies rows, kept on all cores however small its sides look."""
+    first, second = (rows.withColumnsRenamed({name: f"{name}_{end}" for name in own}) for end in "ab")
+    return _join_salted(first, second, shared, block_rows).where(f"{member}_a < {member}_b")
+
+
+def _join_salted(left: DataFrame, right: DataFrame, keys: Keys, block_rows: int) -> DataFrame:
+    """A join that multiplies rows, kept on all cores however small its sides look.
+
+    The left rows of a crowded key are hashed into blocks that each get a copy of its right rows, so no
+    task produces such a key's matches alone.
+    """
+    crowded = left.groupBy(*keys).agg(*named(_blocks=f"ceil(count(*) / {block_rows})")).where("_blocks > 1")
+    if not crowded.isEmpty():
+        blocks = F.coalesce("_blocks", F.lit(1))
+        own_block, every_block = F.pmod(F.xxhash64(*left.columns), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+        left = join_hot(left, crowded, keys, "left").select(*left.columns, own_block.alias("_block"))
+        right = join_hot(right, crowded, keys, "left").select(*right.columns, every_block.alias("_block"))
+        keys = [*keys, "_block"]
     left, right = (side.withColumn(HASH, F.xxhash64(*keys)) for side in (left, right))
-    return spread(left, HASH, *keys).hint("merge").join(right, [HASH, *keys]).drop(HASH)
+    return spread(left, HASH, *keys).hint("merge").join(right, [HASH, *keys]).drop(HASH, "_block")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.neighbours import join_nearby
+from floorwave.functions.geometry import snapped
 from floorwave.operators.points import point_mean
 from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, SPOT
@@ -16,6 +17,9 @@ MIN_TRAINING_POINTS = 5
 BANDWIDTHS = (0.6, 1.0, 2.0)
 REACH = 2.5
 
+# A reading further than this from its access point's mean is garbled, and must not bend the shared blend.
+FULL_SCALE = 100
+
 
 def predict_signals(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """``baseline`` and ``predicted`` at the ``wanted`` spots, from the ``mean_signal`` of the ``known`` ones.
@@ -25,10 +29,11 @@ def predict_signals(known: DataFrame, wanted: DataFrame) -> DataFrame:
     points by predicting each known point from the others around it.
     """
     baselines = known.groupBy(*ACCESS_POINT).agg(*named(baseline="avg(mean_signal)", points="count(*)"))
-    spots = known.select(*SPOT, "mean_signal").unionByName(wanted.select(*SPOT), allowMissingColumns=True)
-    spots = join_hot(spots, baselines.where(F.col("points") >= MIN_TRAINING_POINTS), ACCESS_POINT)
-    examples = materialize(_with_features(spots, known).withColumn("label", F.expr("mean_signal - baseline")))
-    training, targets = examples.where("label IS NOT NULL"), examples.where("label IS NULL")
+    known = known.withColumns(snapped()).groupBy(*SPOT).agg(*named(mean_signal="avg(mean_signal)"))
+    spots = known.unionByName(wanted.select(*SPOT), allowMissingColumns=True)
+    spots = materialize(join_hot(spots, baselines.where(F.col("points") >= MIN_TRAINING_POINTS), ACCESS_POINT))
+    examples = materialize(_with_features(spots).withColumn("label", F.expr("mean_signal - baseline")))
+    training, targets = examples.where(F.abs("label") <= FULL_SCALE), examples.where("label IS NULL")
     if training.where("label != 0").isEmpty():
         return targets.select(*SPOT, "baseline", *named(predicted="baseline"))
     blend = LinearRegression(solver="normal", regParam=1e-4).fit(training)
@@ -38,14 +43,15 @@ def predict_signals(known: DataFrame, wanted: DataFrame) -> DataFrame:
 def held_out_predictions(samples: DataFrame) -> DataFrame:
     """The model's test: a fifth of the grid, in a knight's-move pattern, is predicted from the rest."""
     points = materialize(point_mean(samples, ACCESS_POINT))
-    is_held_out = F.expr("(floor(pmod(x, 5)) + 2 * floor(pmod(y, 5))) % 5 = 0")
+    is_held_out = F.expr("(floor(x) % 5 + 2 * (floor(y) % 5)) % 5 = 0")
     held_out = points.where(is_held_out).withColumnRenamed("mean_signal", "actual")
     return held_out.join(predict_signals(points.where(~is_held_out), held_out), list(SPOT))
 
 
-def _with_features(spots: DataFrame, known: DataFrame) -> DataFrame:
+def _with_features(spots: DataFrame) -> DataFrame:
     """Describe each spot by the other known points around it, as offsets from its baseline."""
-    around = join_nearby(spots, known.select(*SPOT, *named(near="mean_signal")), ACCESS_POINT, REACH).selectExpr(
+    known = spots.where("mean_signal IS NOT NULL").select(*SPOT, *named(near="mean_signal"))
+    around = join_nearby(spots, known, ACCESS_POINT, REACH).selectExpr(
         *SPOT, "near - baseline AS lift", "near_x - x AS dx", "near_y - y AS dy"
     )
     weights = {f"w{n}": f"exp((dx * dx + dy * dy) / {-2 * width**2}d)" for n, width in enumerate(BANDWIDTHS)}
@@ -62,7 +68,7 @@ def _with_features(spots: DataFrame, known: DataFrame) -> DataFrame:
 
     terms = [*averages, f"{lean('dx')} + {lean('dy')}"]
     local = (
-        around.where("dx != 0 OR dy != 0")
+        around.where(f"(dx != 0 OR dy != 0) AND abs(lift) <= {FULL_SCALE}")
         .select("*", *named(**weights))
         .groupBy(*SPOT)
         .agg(F.array(*map(F.expr, terms)).alias("terms"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.neighbours import join_nearby
 from floorwave.algorithms.ordering import top_rows
-from floorwave.functions.geometry import EXTENT, distance
+from floorwave.functions.geometry import EXTENT, distance, snapped
 from floorwave.functions.numbers import comparable
 from floorwave.operators.points import point_best
 from floorwave.runtime import join_hot, materialize, named
@@ -26,6 +26,8 @@ CORRELATION_LENGTHS = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 
 # Two readings of one place are never taken to agree better than this variance, in percent squared.
 MIN_NUGGET = 1.0
+# A variance beyond this comes from garbled readings; such a network gets no model.
+MAX_VARIANCE = 1e9
 
 
 def variograms(points: DataFrame) -> DataFrame:
@@ -54,6 +56,7 @@ def variograms(points: DataFrame) -> DataFrame:
         .groupBy(*NETWORK)
         .agg(*named(fit=f"min_by(struct(nugget, sill, length), struct(round({misfit}, 6), length))"))
         .select(*NETWORK, "fit.*")
+        .where(F.col("nugget") + F.col("sill") < MAX_VARIANCE)
     )
 
 
@@ -81,7 +84,7 @@ def surface_uncertainty(
     where a reading is both uncertain and decisive. A proposal is the most useful cell within ``spacing``.
     Networks with too few points for a variogram give no rows.
     """
-    points = materialize(point_best(samples))
+    points = materialize(point_best(samples.withColumns(snapped())))
     floors = points.groupBy("site_id").agg(*named(**EXTENT))
     cells = join_hot(points, floors, SITE)
     for axis in "xy":
@@ -89,7 +92,7 @@ def surface_uncertainty(
         cells = cells.withColumn(axis, F.explode(beside))
         cells = cells.where(f"{axis} BETWEEN rint({axis}_min) AND rint({axis}_max)")
     usefulness = 1.96 * F.col("uncertainty") - F.abs(F.col("predicted") - thresholds.weak)
-    kriged = krige(points, cells.select(*POINT).distinct(), variograms(points))
+    kriged = krige(points, materialize(cells.select(*POINT).distinct()), variograms(points))
     mapped = materialize(kriged.withColumn("usefulness", usefulness))
 
     most_useful_first = F.struct(-comparable("usefulness"), "x", "y")

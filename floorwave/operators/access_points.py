@@ -7,26 +7,27 @@ from floorwave.functions.numbers import comparable, two_decimals
 from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, NETWORK, SITE, Keys
 
-_SIGNAL_FIGURES = {
-    "avg_signal": "avg(signal_avg)",
-    "min_signal": "min(signal_avg)",
-    "max_signal": "max(signal_avg)",
-    "avg_std": "avg(signal_std)",
-}
-
 
 def ap_figures(samples: DataFrame) -> DataFrame:
     """One unrounded row for each access point of each site and network.
 
     Channel and radio type are each the first known value by ``sample_id``, the place in the log.
     """
-    return samples.groupBy(*ACCESS_POINT).agg(
+    # Choosing among texts makes Spark sort its input, so the samples are first reduced by hashing.
+    settings = samples.groupBy(*ACCESS_POINT, "channel", "radio_type").agg(
+        *named(samples="count(*)", signal_sum="sum(signal_avg)", least="min(signal_avg)", greatest="max(signal_avg)"),
+        *named(stds="count(signal_std)", std_sum="sum(signal_std)", scans="sum(scan_count)", since="min(sample_id)"),
+    )
+    return settings.groupBy(*ACCESS_POINT).agg(
         *named(
-            point_count="count(*)",
-            **_SIGNAL_FIGURES,
-            total_scan_count="coalesce(sum(scan_count), 0)",
-            channel="min_by(channel, sample_id) FILTER (WHERE channel IS NOT NULL)",
-            radio_type="min_by(radio_type, sample_id) FILTER (WHERE radio_type IS NOT NULL)",
+            point_count="sum(samples)",
+            avg_signal="sum(signal_sum) / sum(samples)",
+            min_signal="min(least)",
+            max_signal="max(greatest)",
+            avg_std="try_divide(sum(std_sum), sum(stds))",
+            total_scan_count="coalesce(sum(scans), 0)",
+            channel="min_by(channel, since) FILTER (WHERE channel IS NOT NULL)",
+            radio_type="min_by(radio_type, since) FILTER (WHERE radio_type IS NOT NULL)",
         )
     )
 
@@ -40,7 +41,14 @@ def ap_summary(aps: DataFrame) -> DataFrame:
 def bssid_summary(samples: DataFrame) -> DataFrame:
     """Each access point over all sites, unrounded and ranked within its network."""
     summary = samples.groupBy("ssid", "bssid").agg(
-        *named(point_count="count(*)", site_count="count(DISTINCT site_id)", **_SIGNAL_FIGURES)
+        *named(
+            point_count="count(*)",
+            site_count="count(DISTINCT site_id)",
+            avg_signal="avg(signal_avg)",
+            min_signal="min(signal_avg)",
+            max_signal="max(signal_avg)",
+            avg_std="avg(signal_std)",
+        )
     )
     return with_rank(summary, ["ssid"], strongest_first())
 

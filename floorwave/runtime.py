@@ -1,4 +1,4 @@
-"""Where jobs keep intermediate results, and how they spread their work over the cluster."""
+"""What all jobs use to run well: a place for intermediate results, and ways to spread and shape work."""
 
 import re
 import tempfile
@@ -61,7 +61,7 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     The explicit partition count keeps Spark from merging partitions that only look small.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 

@@ -40,7 +40,9 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, or resume it from its ``checkpoint`` folder."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with default_settings(spark, STATE_SETTINGS | store_per_core):
         return sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from floorwave.functions.geometry import EXTENT
 from floorwave.functions.text import ap_layer_names, combined_layer_names
 from floorwave.runtime import join_hot, materialize, named, spread
-from floorwave.settings import ACCESS_POINT, Keys
+from floorwave.settings import ACCESS_POINT, SPOT, Keys
 from floorwave.surfaces.mesh import TILE_POINTS, triangulate
 from floorwave.surfaces.raster import RASTER_SIDE, cell_position, rasterize
 
@@ -134,13 +134,10 @@ def layer_catalog(samples: DataFrame) -> DataFrame:
     ``same_key_layers`` is above 1 where layers of one site would overwrite each other on a file system
     that ignores case.
     """
-    figures = {
-        "point_count": "count(DISTINCT x, y)",
-        **EXTENT,
-        "distinct_values": "count(DISTINCT signal_avg)",
-        "is_flat": "min(signal_avg) = max(signal_avg)",
-    }
-    layers = materialize(samples.groupBy(*ACCESS_POINT).agg(*named(**figures)))
+    places = samples.select(*SPOT).distinct().groupBy(*ACCESS_POINT).agg(*named(point_count="count(*)", **EXTENT))
+    values = samples.groupBy(*ACCESS_POINT).agg(*named(distinct_values="count(DISTINCT signal_avg)"))
+    layers = materialize(places.join(values, list(ACCESS_POINT))).withColumn("is_flat", F.col("distinct_values") == 1)
+    figures = layers.columns[len(ACCESS_POINT) :]
     layers = layers.withColumns(ap_layer_names("ssid", "bssid")).withColumn("folded", F.lower("layer_key"))
     clashes = layers.groupBy("site_id", "folded").agg(*named(same_key_layers="count(*)"))
     catalog = join_hot(layers, clashes, ["site_id", "folded"])

@@ -30,7 +30,7 @@ def coverage_area(samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
 
 def holdout_error(samples: DataFrame) -> DataFrame:
     """Each network's error at the white squares of a chessboard when interpolated from the black ones."""
-    is_kept = F.expr("(pmod(x, 2) < 1) = (pmod(y, 2) < 1)")
+    is_kept = F.expr("pmod(floor(x), 2) = pmod(floor(y), 2)")
     points = materialize(point_best(samples))
     kept = Layers.of(points.where(is_kept).withColumnRenamed("best_signal", "z"), NETWORK)
     errors = {

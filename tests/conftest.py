@@ -14,8 +14,8 @@ from tests.odd_tables import write_odd_tables
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests run in one far from UTC.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -10,7 +10,7 @@ from tests.support import after, deliver
 HEADER = "x,y,ssid,bssid,signal_avg,signal_min,signal_max,signal_std,scan_count,channel,radio_type"
 
 ODD_NAMES = [None, "", " ", "NA", "null", "004170", 'a,"b"', "back\\slash\\", " padded\t"]
-ODD_NAMES += ["two\nlines", "cr\r\nlf\r", "nul\0", "#1", "咖啡", "📶", "～"]
+ODD_NAMES += ["two\nlines", "cr\r\nlf\r", "nul\0", "#1", '"', '""', "咖啡", "📶", "～"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, 0.125, 2.675, -12.5, 40, 60, 75, 90, 130]
 ODD_SIGNALS = [None, "", "%", " 78 % ", "+78%%", "7.8e1", ".5", "5."]
 ODD_SIGNALS += ["78d", "nan", "7 8%", "0x4e", "1e999", "\N{NBSP}61\t", "７８"]

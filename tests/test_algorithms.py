@@ -49,15 +49,16 @@ def test_groups_reach_the_solver_sorted_and_as_tuples(spark):
     assert_rows(shown, [(1, "1: [((1, None),), ((2, 'b'),)]"), (2, "2: [((3, 'c'),)]")])
 
 
+@pytest.mark.parametrize("block_rows", [256, 3])
 @pytest.mark.parametrize(("reach", "square"), [(1, True), (1, False), (2.5, False)])
-def test_join_nearby_finds_exactly_the_rows_within_reach(spark, reach, square):
+def test_join_nearby_finds_exactly_the_rows_within_reach(spark, reach, square, block_rows):
     dice = random.Random(2)
     points = {(dice.randrange(2), dice.randint(-16, 16) / 4, dice.randint(-30, 30) / 10) for _ in range(150)}
     points |= {(0, -1e-17, 0.0), (0, 1.0, 0.0), (0, 1e300, 0.0), (0, 1e300, 1.0), (0, -1e300, 0.0)}
     rows = spark.createDataFrame(list(points), "g int, x double, y double")
     apart = (lambda p, q: max(abs(p[1] - q[1]), abs(p[2] - q[2]))) if square else math.dist
     expected = [(*p, *q[1:]) for p in points for q in points if p[0] == q[0] and apart(p, q) <= reach]
-    assert_rows(join_nearby(rows, rows, ["g"], reach, square), expected)
+    assert_rows(join_nearby(rows, rows, ["g"], reach, square, block_rows), expected)
 
 
 def test_a_crowded_key_gives_each_pair_once(spark):

@@ -93,6 +93,14 @@ def test_predictions_do_not_see_held_out_signals(spark):
     assert_rows(blind, honest.toArrow(), 1e-6)
 
 
+def test_a_garbled_reading_at_one_site_does_not_spoil_the_models_of_another(spark):
+    rows = floor_samples([(1, 1), (6, 3)], 8, 6)
+    garbled = [row | {"site_id": 2} for row in [*floor_samples([(2, 2)], 8, 6), rows[1] | {"signal_avg": 1e300}]]
+    for model in held_out_predictions, surface_uncertainty:
+        alone = model(samples_of(spark, rows)).toArrow()
+        assert_rows(model(samples_of(spark, rows + garbled)).where("site_id = 1"), alone, 1e-6)
+
+
 def test_positioning_beats_the_middle_of_the_site(spark, any_dir):
     result = learning.fingerprint_positioning(spark, any_dir).toArrow()
     expected = """
