@@ -4,7 +4,7 @@ Rows cross over in Arrow batches. A solver sees plain values, with structs as tu
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,10 +43,14 @@ def solve_groups(
     result = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     arrow_result = to_arrow_type(result)
 
+    def solve_one(columns: tuple[pa.Array, ...], position: int) -> pa.Array:
+        items, *others = (_as_python(column.slice(position, 1))[0] for column in columns)
+        return pa.array([list(solve(sorted(items), *others))], arrow_result)
+
+    # A batch holds many groups, but only one at a time exists as Python objects.
     @F.arrow_udf(result)
     def solve_batch(*columns: pa.Array) -> pa.Array:
-        groups = zip(*map(_as_python, columns))
-        return pa.array([list(solve(sorted(items), *others)) for items, *others in groups], arrow_result)
+        return pa.concat_arrays([solve_one(columns, position) for position in range(len(columns[0]))])
 
     gathered = spread_by_hash(rows, group).groupBy(HASH, *group).agg(F.collect_list(F.struct(*fields)).alias("_items"))
     return gathered.select(*group, F.inline(solve_batch("_items", *context)))
@@ -69,8 +73,10 @@ def solve_blocks(
 def _as_python(values: pa.Array) -> list:
     if pa.types.is_struct(values.type):
         tuples = zip(*map(_as_python, values.flatten()))
+        if not values.null_count:
+            return list(tuples)
         return [value if valid else None for value, valid in zip(tuples, _as_python(values.is_valid()))]
     if pa.types.is_list(values.type):
-        elements, offsets = _as_python(values.values), _as_python(values.offsets)
-        return [elements[start:end] for start, end in zip(offsets, offsets[1:])]
+        elements, offsets = _as_python(values.flatten()), _as_python(values.offsets)
+        return [elements[start - offsets[0] : end - offsets[0]] for start, end in pairwise(offsets)]
     return values.to_pylist() if values.null_count else values.to_numpy(zero_copy_only=False).tolist()

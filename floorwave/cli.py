@@ -36,6 +36,29 @@ JOBS: dict[str, Job] = {
     and next(iter(inspect.signature(function).parameters)) == "spark"
 }
 
+OPTION_HELP = {
+    "output": "the folder to write to; a new one under spark.checkpoint.dir if left out",
+    "network": "the name of the network to look at",
+    "bssid": "the address of the access point to look at",
+    "weak": "a point is weak below this signal",
+    "blind": "a point is blind below this signal",
+    "std": "a point is unstable above this mean deviation",
+    "mode": "how access points are combined: max or mean",
+    "attribution": "own, or carry to name networks as older scanners did",
+    "batches": "how many batches to split the work into",
+    "files_per_batch": "the most files in one micro-batch; all that have arrived if left out",
+    "every": "keep running at this interval, such as '1 minute'; stop when caught up if left out",
+    "close": "close the sessions that are open at the end of the input",
+    "survey": "run the survey stage",
+    "analysis": "run the analysis stage",
+    "site_id": "the site to file the log under",
+    "count": "the length of each list",
+    "gap_seconds": "a longer pause ends a visit",
+    "min_share": "the least share of all records",
+    "reach": "the distance that a new access point serves",
+    "clusters": "the number of clusters",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and show the start of its result or save all of it."""
@@ -72,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: type, default: object) -> None:
     kind = next(iter(typing.get_args(annotation)), annotation)
     reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-    command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **reading)
+    about = OPTION_HELP.get(name, "") + ("" if default is None else " (default: %(default)s)")
+    command.add_argument(f"--{name.replace('_', '-')}", default=default, help=about, **reading)
 
 
 def _options(job: Job, given: dict[str, object]) -> dict[str, object]:

@@ -15,6 +15,9 @@ from floorwave.settings import Keys
 
 HASH = "_hash"
 
+# An input that Spark reads in fewer parts than this, and than there are cores, is at most tens of megabytes.
+SMALL_INPUT_PARTS = 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -75,7 +78,7 @@ def spread_by_hash(rows: DataFrame, keys: Keys) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether freshly read rows come from too little data for Spark to give each core a part."""
-    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.rdd.getNumPartitions() < min(rows.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_PARTS)
 
 
 def widen(rows: DataFrame, key: str) -> DataFrame:

@@ -69,7 +69,7 @@ class Layers:
     def mesh(self, tile_points: int = TILE_POINTS) -> DataFrame:
         """The Delaunay mesh of each layer that can be interpolated."""
         surfaces = self.where("is_surface")
-        return triangulate(surfaces.own_points(), surfaces.shapes, [*self.key, *EXTENT], tile_points)
+        return triangulate(surfaces.own_points(), surfaces.shapes, self.key, tile_points)
 
     def cells(self, side: int = RASTER_SIDE, tile_points: int = TILE_POINTS) -> DataFrame:
         """The raster cells within each layer's hull, linearly interpolated; a layer's cells stay together."""

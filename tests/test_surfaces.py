@@ -65,10 +65,22 @@ def test_a_large_layer_gives_the_same_mesh_in_tiles_as_in_one_piece(spark):
     dice = random.Random(8)
     grid = [(x, y, x) for x in range(70) for y in range(50) if dice.random() < 0.9]
     blob = [(dice.gauss(0, 1), dice.gauss(0, 3), 0) for _ in range(3000)]
-    layers = layers_of(spark, {"grid": grid, "blob": blob})
+    corridor = [(x, y, y) for x in range(1500) for y in range(2) if dice.random() < 0.95]
+    layers = layers_of(spark, {"grid": grid, "blob": blob, "corridor": corridor})
     assert sorted(layers.mesh(tile_points=150).collect()) == sorted(layers.mesh(tile_points=10_000).collect())
 
 
+def test_many_small_layers_give_the_same_mesh_in_tiles_as_in_one_piece(spark):
+    dice = random.Random(15)
+    sizes = [(dice.randint(2, 14), dice.randint(2, 14), dice.uniform(0.3, 1.2)) for _ in range(150)]
+    grids = {
+        str(number): [(x, y, 0) for x, y in np.ndindex(width, height) if dice.random() < filled]
+        for number, (width, height, filled) in enumerate(sizes)
+    }
+    layers = layers_of(spark, grids)
+    assert sorted(layers.mesh(tile_points=10).collect()) == sorted(layers.mesh().collect())
+
+
 def test_each_cell_within_the_hull_comes_once_with_its_linear_value(spark):
     cells = grouped(rows_of(layers_of(spark, shapes()).cells()), 1)
     for name, points in shapes().items():
