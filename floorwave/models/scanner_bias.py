@@ -19,11 +19,14 @@ DIRECT_MODELS = 100
 
 def scanner_bias(samples: DataFrame, runs: DataFrame, direct_models: int = DIRECT_MODELS) -> DataFrame:
     """Each scanner model's least-squares ``bias``. Of equally good fits this is the one nearest to zero."""
-    scanned = samples.join(runs.where("scanner_model != ''").select("run_id", "scanner_model"), "run_id")
-    models = materialize(
-        scanned.groupBy("scanner_model").agg(*named(sample_count="count(*)", run_count="count(DISTINCT run_id)"))
+    scanners = runs.where("scanner_model != ''").select("run_id", "scanner_model")
+    per_run = samples.groupBy("run_id").count().join(scanners, "run_id")
+    models = materialize(per_run.groupBy("scanner_model").agg(*named(sample_count="sum(count)", run_count="count(*)")))
+    cells = (
+        samples.join(scanners, "run_id")
+        .groupBy(*SPOT, "scanner_model")
+        .agg(*named(n="count(*)", value="avg(signal_avg)"))
     )
-    cells = scanned.groupBy(*SPOT, "scanner_model").agg(*named(n="count(*)", value="avg(signal_avg)"))
     solve = _solve_directly if models.count() <= direct_models else _solve_by_iteration
     biases = models.join(solve(cells), "scanner_model", "left")
     return biases.select(*models.columns, *named(bias="round(coalesce(solution, 0), 6)"))

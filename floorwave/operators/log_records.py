@@ -4,6 +4,8 @@ The input has one row per line: ``file_id``, ``line_no`` and ``line``. A file's
 aggregation and joined back, so neither a file nor the list of layouts has to fit into one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,15 +88,18 @@ def uploads_per_path(layouts: DataFrame) -> DataFrame:
     return layouts.groupBy("site_id", "file_path").agg(*named(uploads="count(*)", file_id=newest_readable))
 
 
-def log_samples(records: DataFrame, layouts: DataFrame) -> DataFrame:
+def log_samples(records: DataFrame, layouts: DataFrame, na_words: Sequence[str] = ()) -> DataFrame:
     """The complete samples of all readable files: ``file_id``, ``line_no`` and the log's typed columns.
 
-    A field that is empty, missing or not a number is null. A file without ``signal_std`` gives 0 for it.
+    A field is null if it is empty, missing, one of ``na_words`` or not the number that it should be. A file
+    without ``signal_std`` gives 0 for it.
     """
     positions = {f"{name}_at": f"int(array_position(names, '{name}')) - 1" for name in LOG_COLUMNS}
     readable = layouts.where(is_readable()).select("file_id", "header_line", *named(**positions))
     values = {name: _PARSERS[kind](F.expr(f"get(fields, {name}_at)")) for name, kind in LOG_COLUMNS.items()}
     values["signal_std"] = F.when(F.col("signal_std_at") < 0, 0.0).otherwise(values["signal_std"])
     typed = with_computed(join_hot(records, readable, ["file_id"]).where("line_no > header_line"), **values)
+    if na_words:
+        typed = typed.replace(list(na_words), None, list(LOG_COLUMNS))
     complete = typed.where(is_complete()).withColumn("scan_count", whole_or_null("scan_count"))
     return complete.select("file_id", "line_no", *LOG_COLUMNS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwave.functions.numbers import parse_percent, two_decimals
-from floorwave.functions.text import trim_white_space
+from floorwave.functions.text import null_if_empty, trim_white_space
 from floorwave.functions.times import is_apart, time_slot
 from floorwave.runtime import is_small, join_hot, materialize, named, spread, with_computed
 from floorwave.settings import ACCESS_POINT, VISIT, VISIT_GAP_SECONDS, Keys
@@ -45,6 +45,15 @@ def distinct_records(records: DataFrame, crowd_limit: int = CROWDED_ID_BLOCK) ->
     return blocked.groupBy(*blocked.columns).agg(*named(copies="count(*)")).drop("_block")
 
 
+def judged_records(records: DataFrame) -> DataFrame:
+    """Each record once with its ``outcome``, ``valid`` or ``rejected``. A reject keeps its raw names too."""
+    distinct = distinct_records(records).select("*", *named(raw_ssid="ssid", raw_bssid="bssid"))
+    columns = {"outcome": F.expr("if(status = 'valid', 'valid', 'rejected')")}
+    for name in "ssid", "bssid":
+        columns |= {name: null_if_empty(name), f"raw_{name}": F.expr(f"if(status = 'valid', NULL, raw_{name})")}
+    return check_records(distinct).withColumnRenamed("signal", "signal_value").withColumns(columns)
+
+
 def valid_records(records: DataFrame, *columns: str) -> DataFrame:
     """Each valid record once: its id, names, ``signal`` and the given columns, which are all that is shuffled."""
     distinct = distinct_records(records.select("record_id", "ssid", "bssid", "signal_text", *columns))

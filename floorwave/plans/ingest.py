@@ -6,7 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorwave.functions.text import null_if_empty
 from floorwave.operators import dumps, scans
 from floorwave.operators.cleaning import usable_samples
 from floorwave.operators.log_records import upload_lines, uploads_per_path
@@ -23,8 +22,9 @@ log = logging.getLogger(__name__)
 def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn scan dumps into one sample per visit and access point, and append those to ``ingested_samples``.
 
-    Samples that the table already has are not added again. The tables ``empty_scans`` and ``visit_log``
-    tell which scans failed and how many samples each visit gave.
+    Samples that the table already has are left as they are; for visits whose dumps are still arriving, use
+    ``survey_ingest_stream``. The tables ``empty_scans`` and ``visit_log`` tell which scans failed and how
+    many samples each visit gave.
     """
     output = output_folder(spark, output)
     readings = _dump_readings(spark, data_dir)
@@ -70,15 +70,8 @@ def aggregate_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_scan_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Check each scan record, and store the valid ones apart from the rejects, which keep raw values and reason."""
-    output = output_folder(spark, output)
-    distinct = scans.distinct_records(read_table(spark, data_dir, "scan_records"))
-    checked = (
-        scans.check_records(distinct.select("*", *named(raw_ssid="ssid", raw_bssid="bssid")))
-        .withColumnRenamed("signal", "signal_value")
-        .withColumns({"ssid": null_if_empty("ssid"), "bssid": null_if_empty("bssid")})
-        .withColumn("outcome", F.expr("if(status = 'valid', 'valid', 'rejected')"))
-    )
-    stored = write_table(checked, output, "checked_records", partition_by=["outcome"])
+    checked = scans.judged_records(read_table(spark, data_dir, "scan_records"))
+    stored = write_table(checked, output_folder(spark, output), "checked_records", partition_by=["outcome"])
     return stored.select("record_id", "ssid", "bssid", "signal_value", "status", "copies")
 
 

@@ -1,9 +1,11 @@
 """CSV sample logs as files: reading those of any layout, and appending to those of the current one."""
 
 import logging
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,26 +33,27 @@ class SampleLogs(NamedTuple):
         return self.files.where(~is_readable()).drop("names", "header_line", "data_records")
 
 
-def parse_logs(files: DataFrame, lines: DataFrame) -> SampleLogs:
+def parse_logs(files: DataFrame, lines: DataFrame, na_words: Sequence[str] = ()) -> SampleLogs:
     """Parse the numbered ``lines`` of ``files``, splitting each line only once."""
     records = materialize(split_records(lines))
     layouts = materialize(file_layouts(files, records))
-    return SampleLogs(log_samples(records, layouts), layouts)
+    return SampleLogs(log_samples(records, layouts, na_words), layouts)
 
 
-def read_logs(spark: SparkSession, path: str, strict: bool = False) -> SampleLogs:
+def read_logs(spark: SparkSession, path: str, strict: bool = False, na_words: Sequence[str] = ()) -> SampleLogs:
     """Read one log file, or all files below a folder; ``file_id`` is each file's location.
 
-    Unreadable files are passed over, unless ``strict`` makes the first of them an error.
+    Unreadable files are passed over, unless ``strict`` makes the first of them an error. A text such as
+    ``NA`` is a name like any other, unless ``na_words`` lists it as meaning that the value is missing.
     """
     if not Files(spark, path).exists():
         raise FileNotFoundError(f"Sample log not found: {path}")
     with _listing_in_few_tasks(spark):
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     # A file of no bytes has no lines, so only the listing that Spark has already made can show it.
-    listed = spark.createDataFrame([(name,) for name in text.inputFiles()], "file_id string")
+    listed = spark.createDataFrame(pa.table({"file_id": pa.array(text.inputFiles(), pa.string())}))
     files = listed.withColumn("file_id", F.regexp_replace("file_id", r"^(\w+):///", "$1:/"))
-    logs = parse_logs(files, _numbered_lines(text))
+    logs = parse_logs(files, _numbered_lines(text), na_words)
     if strict and (bad := logs.unreadable().first()):
         raise ValueError(f"Cannot read {bad.file_id}: {bad.layout}, width {bad.width}")
     return logs

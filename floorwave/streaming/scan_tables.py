@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floorwave.functions.times import arrived_late
 from floorwave.operators.dumps import count_records, dump_readings, dump_samples
 from floorwave.operators.scans import valid_records
-from floorwave.runtime import named, widen
+from floorwave.runtime import join_hot, named, widen
 from floorwave.settings import ACCESS_POINT, SAMPLE
 from floorwave.sources.keyed_table import KeyedTable
 from floorwave.sources.tables import LOG_SCHEMA
@@ -82,7 +82,7 @@ class RunProgress:
             self._scans.lookup(arrived, ["run_id"])
             .groupBy("run_id", "visit_id")
             .agg(*named(dumps="count(*)", scan_nos="count(DISTINCT scan_no)", last="max((captured_at, dump_id, x, y))"))
-            .join(self._plans, "run_id", "left")
+            .transform(join_hot, self._plans, ["run_id"], "left")
             .groupBy("run_id", "planned_visits")
             .agg(
                 *named(

@@ -64,8 +64,10 @@ class SessionLog:
         late = records.where(arrived_late(self._late_seconds))
         queries = [self._append(sessions, "sessions", pace), self._append(late, "late_records", pace)]
         try:
-            for query in queries:
-                query.awaitTermination()
+            # Both are watched in turn, so that the failure of either is raised while the other still runs.
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(5)]
         finally:
             for query in queries:
                 query.stop()

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -70,27 +71,27 @@ def _rings(mask: np.ndarray) -> Iterator[Ring]:
         for i, j in (np.argwhere(mask & ~on_the_right) + corner).tolist():
             exits[i, j].append(heading)
     for start in sorted(exits):
-        corner, heading, path = start, (0, 0), []
-        while exits[corner] or len(path) > 1:
-            if corner in path:
-                closed_at = path.index(corner)
-                yield [*path[closed_at:], corner]
-                del path[closed_at:]
+        # The corners at which the ring turns, in order; a dictionary makes looking one up cheap.
+        corner, heading, turns = start, (0, 0), {}
+        while exits[corner] or len(turns) > 1:
+            if corner in turns:
+                ring = [turns.popitem()[0] for _ in range(len(turns) - turns[corner])]
+                yield [*reversed(ring), corner]
                 continue
             # Where two cells meet only at a corner, turning left keeps them apart.
             left = -heading[1], heading[0]
             onward = left if left in exits[corner] else exits[corner][0]
             exits[corner].remove(onward)
-            if onward != heading or not path:
-                path.append(corner)
+            if onward != heading or not turns:
+                turns[corner] = len(turns)
             corner, heading = (corner[0] + onward[0], corner[1] + onward[1]), onward
 
 
 def _area(ring: list[tuple]) -> float:
-    return sum((x0 - x1) * (y0 + y1) for (x0, y0), (x1, y1) in zip(ring, ring[1:])) / 2
+    return sum((x0 - x1) * (y0 + y1) for (x0, y0), (x1, y1) in pairwise(ring)) / 2
 
 
 def _encloses(outer: Ring, hole: Ring) -> bool:
     """Whether the set cell to the left of the hole's least corner is inside the outer ring."""
     i, j = min(hole)
-    return sum(x0 >= i and min(y0, y1) <= j < max(y0, y1) for (x0, y0), (_, y1) in zip(outer, outer[1:])) % 2 == 1
+    return sum(x0 >= i and min(y0, y1) <= j < max(y0, y1) for (x0, y0), (_, y1) in pairwise(outer)) % 2 == 1

@@ -136,6 +136,8 @@ def test_a_folder_of_mixed_layouts(spark, tmp_path):
             (2, 1, 2, "net", "ap", 54, None, None, None, None, None, None),
         ],
     )
+    without_na = read_logs(spark, str(tmp_path), na_words=["NA", "n"]).samples
+    assert rows_of(without_na, "signal_avg", "radio_type") == [(50, None), (52, None), (53, None), (54, None)]
     unreadable = logs.unreadable().withColumn("file_id", F.substring_index("file_id", "/", -1))
     assert_rows(unreadable, [("nine.csv", "bad_width", 9), ("ragged.csv", "ragged", 5), ("nothing.csv", "empty", None)])
     with pytest.raises(ValueError, match=r"nine\.csv: bad_width, width 9"):

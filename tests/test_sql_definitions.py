@@ -15,11 +15,19 @@ def run_jobs(spark, names: Iterable[str], data_dir: str) -> Iterator[tuple[str,
         yield from [(name, pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])) for name in names]
 
 
-def test_jobs_match_their_sql(spark, any_dir, subtests):
+def compare_with_sql(spark, data_dir: str, subtests) -> None:
     sql = definitions()
-    for name, running in run_jobs(spark, sql, any_dir):
+    for name, running in run_jobs(spark, sql, data_dir):
         with subtests.test(name):
-            assert_rows(running.result(), query(any_dir, sql[name]))
+            assert_rows(running.result(), query(data_dir, sql[name]))
+
+
+def test_jobs_match_their_sql(spark, any_dir, subtests):
+    compare_with_sql(spark, any_dir, subtests)
+
+
+def test_jobs_match_their_sql_when_planned_as_for_large_data(spark, odd_dir, many_partitions, subtests):
+    compare_with_sql(spark, odd_dir, subtests)
 
 
 def test_empty_tables_give_empty_results(spark, tmp_path, subtests):
