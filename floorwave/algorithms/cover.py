@@ -1,4 +1,9 @@
-"""Greedy set cover, with exactly the picks that one-at-a-time choosing makes."""
+"""Greedy set cover, with exactly the picks that one-at-a-time choosing makes.
+
+A choice that is the best one for all of its open items is certain: nothing that shares an item with it
+can come first, so it will be picked with its present gain. Certain picks can therefore be made in any
+order and in many places at once.
+"""
 
 import heapq
 from collections import defaultdict
@@ -19,59 +24,61 @@ def greedy_cover(covers: DataFrame, group: Keys, task_rows: int = TASK_ROWS) ->
 
     ``covers`` has one row for each ``choice`` and ``item`` that it covers. The result has a row per pick:
     ``pick_no``, ``choice``, its ``gain`` and the number ``covered`` so far. A group of up to ``task_rows``
-    rows is finished in one task. A larger one is first cut down by joins, many picks at a time.
+    rows is finished in one task. A larger one is first cut down in passes of many picks each.
     """
-    schema = covers.select(*named(pick_no="0", choice="choice", gain="0L", covered="0L")).schema.toNullable()
-
-    def finish(small: DataFrame) -> DataFrame:
-        return solve_groups(small, group, ["choice", "item"], _pick_in_turn, schema)
-
     small, large = split_by_size(materialize(covers), group, task_rows)
-    picks, unordered = finish(small), []
+    picks, unordered = _solve(small, group), []
     if large is None:
         return picks
     while large is not None:
-        certain = stage(_certain_picks(large, group))
+        certain = stage(_certain_picks(large, group, task_rows))
         taken = large.join(certain, [*group, "choice"], "left_semi").drop("choice")
         small, large = split_by_size(stage(large.join(taken, [*group, "item"], "left_anti")), group, task_rows)
-        unordered += [certain] if small.isEmpty() else [certain, finish(small).select(*certain.columns)]
+        unordered += [certain] if small.isEmpty() else [certain, _solve(small, group).select(*certain.columns)]
     # Gains never rise from one pick to the next, and equal gains go by choice, which restores the order.
     ordered = OrderedGroups.of(reduce(DataFrame.union, unordered), group, [-F.col("gain"), "choice"])
     numbered = ordered.with_running_sums(pick_no=F.lit(1), covered=F.col("gain")).rows()
     return picks.unionByName(numbered.withColumn("pick_no", F.col("pick_no").cast("int")))
 
 
+def _certain_picks(covers: DataFrame, group: Keys, task_rows: int) -> DataFrame:
+    """The choices that all of their items vote for, and the chains of picks that follow within a block of items."""
+    choice, item = [*group, "choice"], [*group, "item"]
+    offers = stage(join_hot(covers, covers.groupBy(*choice).agg(*named(gain="count(*)")), choice))
+    items = stage(offers.groupBy(*item).agg(*named(best="min(struct(-gain AS loss, choice))", offers="count(*)")))
+    votes = items.groupBy(*group, *named(choice="best.choice", gain="-best.loss")).count()
+    ordered = OrderedGroups.of(items.where(F.col("offers") <= task_rows), group, ["item"])
+    blocks = ordered.with_running_sums(rows=F.col("offers")).rows().selectExpr(*item, f"rows div {task_rows} AS block")
+    chains = _solve(join_hot(offers, blocks, item), [*group, "block"], whole_gain="gain")
+    return votes.where("count = gain").drop("count").union(chains.select(*choice, "gain")).distinct()
+
+
+def _solve(covers: DataFrame, block: Keys, whole_gain: str = "0L") -> DataFrame:
+    schema = covers.select(*named(pick_no="0", choice="choice", gain="0L", covered="0L")).schema.toNullable()
+    rows = covers.withColumn("whole_gain", F.expr(whole_gain))
+    return solve_groups(rows, block, ["choice", "item", "whole_gain"], _pick_in_turn, schema)
+
+
 def _pick_in_turn(covers: list[tuple]) -> Iterator[tuple]:
-    items = defaultdict(set)
-    for choice, item in covers:
+    """The certain picks of a block. Where a choice has items in other blocks, its own stay contested."""
+    items, whole_gains = defaultdict(set), {}
+    for choice, item, whole_gain in covers:
         items[choice].add(item)
+        whole_gains[choice] = whole_gain
+    elsewhere = {choice: max(whole_gains[choice] - len(own), 0) for choice, own in items.items()}
     # Gains only fall, so a choice whose stored gain still holds at the top of the heap is the best.
-    queue = sorted((-len(own), choice) for choice, own in items.items())
-    covered, pick_no = set(), 0
+    queue = sorted((-len(own) - elsewhere[choice], choice) for choice, own in items.items())
+    covered, contested, pick_no = set(), set(), 0
     while queue:
         stored_gain, choice = heapq.heappop(queue)
         items[choice] = own = items[choice] - covered
-        if len(own) == -stored_gain:
+        if not own:
+            continue
+        if (gain := len(own) + elsewhere[choice]) != -stored_gain:
+            heapq.heappush(queue, (-gain, choice))
+        elif elsewhere[choice] or own & contested:
+            contested |= own
+        else:
             covered |= own
             pick_no += 1
-            yield pick_no, choice, len(own), len(covered)
-        elif own:
-            heapq.heappush(queue, (-len(own), choice))
-
-
-def _certain_picks(covers: DataFrame, group: Keys) -> DataFrame:
-    """The choices that are the best one for all of their items.
-
-    Nothing that shares an item with such a choice can come before it, so one-at-a-time choosing would
-    pick it too, with the same gain.
-    """
-    choice = [*group, "choice"]
-    return (
-        join_hot(covers, covers.groupBy(*choice).agg(*named(gain="count(*)")), choice)
-        .groupBy(*group, "item")
-        .agg(*named(best="min(struct(-gain AS loss, choice))"))
-        .groupBy(*group, *named(choice="best.choice", gain="-best.loss"))
-        .count()
-        .where("count = gain")
-        .drop("count")
-    )
+            yield pick_no, choice, gain, len(covered)

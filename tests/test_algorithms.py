@@ -108,6 +108,8 @@ def test_greedy_cover_makes_the_one_at_a_time_picks(spark, task_rows):
         group: {f"c{n}": set(dice.sample(range(items), dice.randint(1, 5))) for n in range(choices)}
         for group, choices, items in [(1, 40, 50), (2, 25, 12), (3, 4, 6)]
     }
+    # Along an even line every gain ties, so each pick depends on the one before it.
+    groups[4] = {f"c{n:02d}": {n, n + 1, n + 2} for n in range(30)}
     rows = [(group, choice, item) for group, covers in groups.items() for choice in covers for item in covers[choice]]
     picks = greedy_cover(spark.createDataFrame(rows, "g int, choice string, item int"), ["g"], task_rows)
     assert_rows(
