@@ -7,7 +7,7 @@ stop at any moment leaves the table as of its last commit.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorwave.runtime import join_hot
@@ -18,6 +18,9 @@ from floorwave.sources.files import Files
 # few folders, and a row is rewritten only a few times however long the table lives.
 COMPACT_EVERY = 16
 
+# A lookup of up to this many ids names them in the scan's filter; one of more gives their range.
+LISTED_IDS = 1000
+
 _COMMITTED = "_COMMITTED"
 
 
@@ -61,17 +64,13 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, on: Keys) -> DataFrame:
         """The current rows that match a row of ``wanted`` in the key columns ``on``.
 
-        The range of the first column is pushed down to the files, so put the one that follows time first.
+        The first column, an id or a time, is also pushed down to the files so that they can be skipped.
         """
         commits = self._live_commits()
         if not commits:
             return self.read()
-        is_time = dict(wanted.dtypes)[on[0]] == "timestamp"
-        leading = F.unix_micros(on[0]) if is_time else F.col(on[0])
-        bounds = map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first())
-        in_range = F.col(on[0]).between(*(F.timestamp_micros(bound) if is_time else bound for bound in bounds))
         keys = wanted.select(*on) if list(on) == self.key else wanted.select(*on).distinct()
-        matching = join_hot(self._versions(commits).where(in_range), keys, on, "left_semi")
+        matching = join_hot(self._versions(commits).where(_scan_filter(wanted, on[0])), keys, on, "left_semi")
         return self._present(self._newest(commits, matching))
 
     def changes(self, batch: str) -> DataFrame:
@@ -126,3 +125,14 @@ class KeyedTable:
 
     def _present(self, versions: DataFrame) -> DataFrame:
         return versions.where("NOT _deleted").select(*self.columns)
+
+
+def _scan_filter(wanted: DataFrame, name: str) -> Column:
+    """A condition made of constants that all wanted values of a column meet."""
+    if dict(wanted.dtypes)[name] == "timestamp":
+        bounds = wanted.agg(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).first()
+        return F.col(name).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+    ids = [f"{row[0]:d}" for row in wanted.select(name).distinct().take(LISTED_IDS + 1)]
+    if len(ids) > LISTED_IDS:
+        return F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first())
+    return F.expr(f"{name} IN ({', '.join(ids) or 'NULL'})")

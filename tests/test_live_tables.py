@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from floorwave.plans import live
 from floorwave.plans.sql import definitions
 from floorwave.sources.files import Files
-from floorwave.sources.keyed_table import KeyedTable
+from floorwave.sources.keyed_table import LISTED_IDS, KeyedTable
 from floorwave.streaming.feeds import Pace
 from floorwave.streaming.sample_tables import ApSummaries, CoverageAlerts, CurrentSamples
 from floorwave.streaming.sessions import SessionLog
@@ -164,3 +164,5 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
     assert len(list(tmp_path.glob("*compacted"))) == 4
     wanted = spark.createDataFrame([(key,) for key in (1, 4, 4, 9, 99)], "k int")
     assert dict(rows_of(table.lookup(wanted, ["k"]))) == {key: model[key] for key in (1, 4, 9) if key in model}
+    assert dict(rows_of(table.lookup(spark.range(2 * LISTED_IDS).toDF("k"), ["k"]))) == model
+    assert table.lookup(wanted.where("k < 0"), ["k"]).isEmpty()
