@@ -64,7 +64,7 @@ def file_layouts(files: DataFrame, records: DataFrame) -> DataFrame:
         F.expr("if(layout = 'header', first, NULL)"),
         *(F.when(F.col("layout") == name, F.lit(names)) for name, names in HEADERLESS_LAYOUTS.items()),
     )
-    judged = files.join(shapes, "file_id", "left").withColumn("layout", layout)
+    judged = files.join(shapes, "file_id", "full").withColumn("layout", layout)
     return judged.select(
         *files.columns,
         "layout",

@@ -7,10 +7,12 @@ from floorwave.functions.numbers import parse_percent, two_decimals
 from floorwave.functions.text import null_if_empty, trim_white_space
 from floorwave.functions.times import is_apart, time_slot
 from floorwave.runtime import is_small, join_hot, materialize, named, spread, with_computed
-from floorwave.settings import ACCESS_POINT, VISIT, VISIT_GAP_SECONDS, Keys
+from floorwave.settings import ACCESS_POINT, SAMPLE, SPOT, VISIT, VISIT_GAP_SECONDS, Keys
 
+# Where a scanner stood during a run, for records whose visit ids cannot be trusted.
 STOP = ("site_id", "run_id", "x", "y")
 
+# A block holds 1,024 consecutive record ids, so only copies can make it crowded.
 ID_BLOCK_BITS = 10
 CROWDED_ID_BLOCK = 100_000
 
@@ -74,9 +76,11 @@ def sample_statistics(order: Keys) -> list[Column]:
     )
 
 
-def aggregate_scans(valid: DataFrame, by: Keys = VISIT, order: Keys = ("record_id",)) -> DataFrame:
+def aggregate_scans(valid: DataFrame, order: Keys = ("record_id",)) -> DataFrame:
     """One sample per visit and access point, from valid records."""
-    return valid.groupBy(*by, "ssid", "bssid").agg(*sample_statistics(order))
+    # This aggregation sorts, and a sort is fastest when its first key tells most rows apart.
+    samples = valid.groupBy("visit_id", *SPOT).agg(*sample_statistics(order))
+    return samples.select(*SAMPLE, *samples.drop(*SAMPLE).columns)
 
 
 def record_samples(records: DataFrame) -> DataFrame:

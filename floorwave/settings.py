@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 Keys = Sequence[str]
 
+# What identifies each thing. A place is a position on a floor, a point is a place as one network covers
+# it, and a spot is a place as one access point covers it.
 SITE = ("site_id",)
 NETWORK = ("site_id", "ssid")
 ACCESS_POINT = ("site_id", "ssid", "bssid")
@@ -19,6 +21,7 @@ SAMPLE = ("site_id", "visit_id", "x", "y", "ssid", "bssid")
 HOME_NETWORK = "Velmora-Roam"
 HOME_ACCESS_POINT = "0e:00:5c:71:a4:10"
 
+# A longer pause between scans ends a visit, and a longer delay after capture makes an upload late.
 VISIT_GAP_SECONDS = 30
 LATE_AFTER_SECONDS = 3600
 

@@ -7,13 +7,15 @@ from floorwave.runtime import spread
 from floorwave.settings import Keys
 from floorwave.sources.files import Files
 
-# RFC 4180 quoting, with padding kept as part of a value.
+# RFC 4180 quoting, with padding kept as part of a value. A name may hold a line break, so one task must
+# read a whole file, and files are therefore kept short.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
     "multiLine": True,
+    "maxRecordsPerFile": 500_000,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -71,7 +71,9 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         captured = dice.randrange(0, 1500, 15) + mostly(0, [1e-6, 40 * 86400])
         delay = mostly(2, [3600, 3600.000001, 300_000, -400, -50 * 86400])
         return place() | {
-            "scan_no": dice.randint(1, 5), "captured_at": after(captured), "received_at": after(captured + delay)
+            "scan_no": mostly(
+                dice.randint(1, 5), [-1, 63, 65, 2**31 - 1]
+            ), "captured_at": after(captured), "received_at": after(captured + delay)
         }
 
     def radio() -> dict:

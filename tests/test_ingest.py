@@ -115,7 +115,7 @@ def test_a_folder_of_mixed_layouts(spark, tmp_path):
     files = {
         "current.csv": f"\N{BOM}{HEADER}\r\n1,2,004170,ap,50,40,60,bad,5,6,n\r\nx,2,net,ap,50\r\n",
         "sub folder/any order.csv": "bssid,note,signal_avg,y,ssid,x\n\nap,hello,51,2,NA,1",
-        "旧 11.csv": "1,2,net,ap,52,40,60,1.5,5,6,n\n",
+        "旧 #11 100%.csv": "1,2,net,ap,52,40,60,1.5,5,6,n\n",
         "old10.csv": "1,2,net,ap,53,40,60,5,6,n\n",
         "unknown header.csv": "a,b,c,d,e,f,g,h,i,j,k\n1,2,net,ap,54\n",
         "nine.csv": "1,2,net,ap,55,40,60,5,6\n",
