@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ HASH = "_hash"
 # An input that Spark reads in fewer parts than this, and than there are cores, is at most tens of megabytes.
 SMALL_INPUT_PARTS = 16
 
+# The folder that `stage` made for each table that it returned. No other folder is ever removed.
+_STAGED: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -53,9 +57,25 @@ def stage(rows: DataFrame) -> DataFrame:
     Loops use this instead of :func:`materialize`. A checkpoint inherits the size estimate of its plan,
     which multiplies with every join of every pass, whereas a table is planned by its true size.
     """
-    path = output_folder(rows.sparkSession, None)
+    path = f"{shared_folder(rows.sparkSession)}/floorwave-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _STAGED[staged] = path
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the folders that :func:`stage` made for tables that nothing reads any more; others are ignored."""
+    for table in tables:
+        if folder := _STAGED.pop(table, None):
+            spark = table.sparkSession
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def partition_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -63,9 +83,7 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     The explicit partition count keeps Spark from merging partitions that only look small.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(partition_count(rows.sparkSession), *keys)
 
 
 def spread_by_hash(rows: DataFrame, keys: Keys) -> DataFrame:
