@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import TASK_ROWS, solve_groups, split_by_size
 from floorwave.algorithms.ordering import OrderedGroups
-from floorwave.runtime import join_hot, materialize, named, stage
+from floorwave.runtime import Stage, join_hot, materialize, named, release, scratch, stage
 from floorwave.settings import Keys
 
 
@@ -16,12 +16,13 @@ def stable_colouring(presence: DataFrame, group: Keys, colours: int, task_rows:
     """Give each ``member`` a ``colour``, from 0, such that none has fewer clashes in another colour.
 
     ``presence`` has one row for each ``member`` and ``place``. A member's ``meetings`` count the others at
-    each of its places, and its ``clashes`` those of its own colour. Every change of colour lowers the sum
-    of all clashes, so the search ends. A group of up to ``task_rows`` rows is finished in one task, a
-    larger one in passes over blocks of that size.
+    each of its places, and its ``clashes`` those of its own colour. Each member starts with a colour from
+    its hash, and every change lowers the sum of all clashes, so the search ends. A group of up to
+    ``task_rows`` rows is finished in one task, a larger one in passes over blocks of that size.
     """
-    small, large = split_by_size(materialize(presence), group, task_rows)
-    plan = _settle(small.selectExpr("*", "0 AS colour", "array_repeat(0L, 0) AS costs"), group, colours)
+    first_colour = F.pmod(F.xxhash64("member"), colours).cast("int")
+    small, large = split_by_size(materialize(presence).withColumn("colour", first_colour), group, task_rows)
+    plan = _settle(small.selectExpr("*", "array_repeat(0L, 0) AS costs"), group, colours)
     if large is not None:
         plan = plan.unionByName(_settle_in_passes(stage(large), group, colours, task_rows))
     totals = named(meetings="aggregate(costs, 0L, (total, cost) -> total + cost)", clashes="costs[colour]")
@@ -34,8 +35,8 @@ def _settle_in_passes(presence: DataFrame, group: Keys, colours: int, task_rows:
     A member that was restless once takes part in later passes too, being the likeliest to change again.
     """
     member, place = [*group, "member"], [*group, "place"]
-    start = named(colour=F.pmod(F.xxhash64("member"), colours).cast("int"), was_restless="false")
-    plan = presence.select(*member).distinct().select("*", *start)
+    plan = presence.select(*member, "colour").distinct().withColumn("was_restless", F.lit(False))
+    presence = presence.drop("colour")
     tally = F.array(*(F.expr(f"count_if(colour = {colour})") for colour in range(colours)))
     costs = F.array(*(F.expr(f"sum(tally[{colour}] - int(colour = {colour}))") for colour in range(colours)))
     while True:
@@ -47,15 +48,18 @@ def _settle_in_passes(presence: DataFrame, group: Keys, colours: int, task_rows:
             .withColumn("is_content", F.expr("costs[colour] = array_min(costs)"))
             .withColumn("was_restless", F.expr("was_restless OR NOT is_content"))
         )
+        release(plan)
         if scored.where("NOT is_content").isEmpty():
             return scored.select(*member, "colour", "costs")
-        blocks = _independent_blocks(presence, scored.where("was_restless"), group, task_rows)
-        changed = _settle(blocks, [*group, "block"], colours).select(*member, *named(new_colour="colour"))
-        colour = named(colour="coalesce(new_colour, colour)")
-        plan = stage(scored.join(changed, member, "left").select(*member, *colour, "was_restless"))
+        with scratch() as keep:
+            blocks = _independent_blocks(presence, scored.where("was_restless"), group, task_rows, keep)
+            changed = _settle(blocks, [*group, "block"], colours).select(*member, *named(new_colour="colour"))
+            colour = named(colour="coalesce(new_colour, colour)")
+            plan = stage(scored.join(changed, member, "left").select(*member, *colour, "was_restless"))
+        release(scored)
 
 
-def _independent_blocks(presence: DataFrame, members: DataFrame, group: Keys, task_rows: int) -> DataFrame:
+def _independent_blocks(presence: DataFrame, members: DataFrame, group: Keys, task_rows: int, keep: Stage) -> DataFrame:
     """Blocks of neighbouring members that share no place with another block, so all can change at once.
 
     A contested place goes to the earlier block, and the later members there wait. Only places where a
@@ -64,10 +68,10 @@ def _independent_blocks(presence: DataFrame, members: DataFrame, group: Keys, ta
     member, place = [*group, "member"], [*group, "place"]
     ordered = OrderedGroups.of(members, group, ["is_content", "home", "member"])
     numbered = ordered.with_running_sums(rows=F.col("places")).rows()
-    rows = stage(join_hot(presence, numbered.withColumn("block", F.expr(f"rows div {task_rows}")), member))
+    rows = keep(join_hot(presence, numbered.withColumn("block", F.expr(f"rows div {task_rows}")), member))
     claims = rows.groupBy(*place, "block").agg(*named(crowd="count(*)"))
     owners = claims.groupBy(*place).agg(*named(owner="min(block)", crowd="min_by(crowd, block)"))
-    owned = stage(join_hot(rows, owners, place))
+    owned = keep(join_hot(rows, owners, place))
     waiting = owned.where("owner != block").select(*member).distinct()
     return join_hot(owned.where("crowd > 1 OR place = home"), waiting, member, "left_anti")
 

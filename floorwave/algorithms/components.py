@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import TASK_ROWS, solve_blocks
-from floorwave.runtime import materialize, named, stage
+from floorwave.runtime import materialize, named, release, stage
 
 
 def connected_components(links: DataFrame, block_rows: int = TASK_ROWS) -> DataFrame:
@@ -45,7 +45,9 @@ def _contract(links: DataFrame, block_rows: int, depth: int = 0) -> DataFrame |
         .where("a != b")
         .select(*named(node="least(a, b)", other="greatest(a, b)"))
     )
-    return stage(_relabel(leaders, _contract(between_leaders, block_rows, depth + 1)))
+    components = stage(_relabel(leaders, _contract(between_leaders, block_rows, depth + 1)))
+    release(links, leaders)
+    return components
 
 
 def _relabel(labels: DataFrame, merged: DataFrame | None) -> DataFrame:

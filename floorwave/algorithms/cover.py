@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import TASK_ROWS, solve_groups, split_by_size
 from floorwave.algorithms.ordering import OrderedGroups
-from floorwave.runtime import join_hot, materialize, named, stage
+from floorwave.runtime import Stage, join_hot, materialize, named, release, scratch, stage
 from floorwave.settings import Keys
 
 
@@ -27,25 +27,28 @@ def greedy_cover(covers: DataFrame, group: Keys, task_rows: int = TASK_ROWS) ->
     rows is finished in one task. A larger one is first cut down in passes of many picks each.
     """
     small, large = split_by_size(materialize(covers), group, task_rows)
-    picks, unordered = _solve(small, group), []
+    picks, unordered, uncovered = _solve(small, group), [], large
     if large is None:
         return picks
     while large is not None:
-        certain = stage(_certain_picks(large, group, task_rows))
+        with scratch() as keep:
+            certain = stage(_certain_picks(large, group, task_rows, keep))
         taken = large.join(certain, [*group, "choice"], "left_semi").drop("choice")
-        small, large = split_by_size(stage(large.join(taken, [*group, "item"], "left_anti")), group, task_rows)
-        unordered += [certain] if small.isEmpty() else [certain, _solve(small, group).select(*certain.columns)]
+        earlier, uncovered = uncovered, stage(large.join(taken, [*group, "item"], "left_anti"))
+        release(earlier)
+        small, large = split_by_size(uncovered, group, task_rows)
+        unordered += [certain] if small.isEmpty() else [certain, stage(_solve(small, group).select(*certain.columns))]
     # Gains never rise from one pick to the next, and equal gains go by choice, which restores the order.
     ordered = OrderedGroups.of(reduce(DataFrame.union, unordered), group, [-F.col("gain"), "choice"])
     numbered = ordered.with_running_sums(pick_no=F.lit(1), covered=F.col("gain")).rows()
     return picks.unionByName(numbered.withColumn("pick_no", F.col("pick_no").cast("int")))
 
 
-def _certain_picks(covers: DataFrame, group: Keys, task_rows: int) -> DataFrame:
+def _certain_picks(covers: DataFrame, group: Keys, task_rows: int, keep: Stage) -> DataFrame:
     """The choices that all of their items vote for, and the chains of picks that follow within a block of items."""
     choice, item = [*group, "choice"], [*group, "item"]
-    offers = stage(join_hot(covers, covers.groupBy(*choice).agg(*named(gain="count(*)")), choice))
-    items = stage(offers.groupBy(*item).agg(*named(best="min(struct(-gain AS loss, choice))", offers="count(*)")))
+    offers = keep(join_hot(covers, covers.groupBy(*choice).agg(*named(gain="count(*)")), choice))
+    items = keep(offers.groupBy(*item).agg(*named(best="min(struct(-gain AS loss, choice))", offers="count(*)")))
     votes = items.groupBy(*group, *named(choice="best.choice", gain="-best.loss")).count()
     ordered = OrderedGroups.of(items.where(F.col("offers") <= task_rows), group, ["item"])
     blocks = ordered.with_running_sums(rows=F.col("offers")).rows().selectExpr(*item, f"rows div {task_rows} AS block")

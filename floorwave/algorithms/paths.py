@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.bounded import TASK_ROWS, solve_blocks
-from floorwave.runtime import materialize, named, spread, stage
+from floorwave.runtime import materialize, named, release, spread, stage
 
 
 def nearest_origins(links: DataFrame, block_rows: int = TASK_ROWS) -> DataFrame:
@@ -21,12 +21,13 @@ def nearest_origins(links: DataFrame, block_rows: int = TASK_ROWS) -> DataFrame:
     """
     links = materialize(links.withColumn("start", F.expr("if(from_origin, struct(0 AS hops, source AS origin), NULL)")))
     schema = links.select("target", *named(path="start")).schema.toNullable()
-    paths, open_links = None, links
+    paths, districts, open_links = None, None, links
     while True:
         in_districts = spread(open_links, "district").sortWithinPartitions("district", "source")
         found = solve_blocks(in_districts.select("source", "target", "start"), _search, schema, block_rows)
         known = found if paths is None else found.unionByName(paths)
-        paths = stage(known.groupBy("target").agg(*named(path="min(path)")))
+        earlier, paths = paths, stage(known.groupBy("target").agg(*named(path="min(path)")))
+        release(earlier, districts)
         state = (
             links.join(paths.toDF("source", "reached"), "source", "left")
             .withColumn("start", F.coalesce("start", "reached"))
@@ -37,7 +38,8 @@ def nearest_origins(links: DataFrame, block_rows: int = TASK_ROWS) -> DataFrame:
         )
         if improving.isEmpty():
             return paths.select("target", "path.*")
-        open_links = state.join(stage(improving.select("district").distinct()), "district", "left_semi")
+        districts = stage(improving.select("district").distinct())
+        open_links = state.join(districts, "district", "left_semi")
 
 
 def _search(links: tuple) -> Iterable[tuple]:

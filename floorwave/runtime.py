@@ -1,5 +1,6 @@
 """What all jobs use to run well: a place for intermediate results, and ways to spread and shape work."""
 
+import logging
 import re
 import tempfile
 import uuid
@@ -14,8 +15,15 @@ from pyspark.sql import functions as F
 
 from floorwave.settings import Keys
 
+log = logging.getLogger(__name__)
+
+Stage = Callable[[DataFrame], DataFrame]
+
 HASH = "_hash"
 
+# The setting that names where results go when a job is given no output folder.
+RESULTS_SETTING = "spark.floorwave.results.dir"
+
 # An input that Spark reads in fewer parts than this, and than there are cores, is at most tens of megabytes.
 SMALL_INPUT_PARTS = 16
 
@@ -41,8 +49,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """The folder that the user chose, or else a new one under the shared folder."""
-    return output or f"{shared_folder(spark)}/floorwave-{uuid.uuid4().hex}"
+    """The folder that the user chose, or else a new one under ``RESULTS_SETTING``.
+
+    A caller that gives neither only wants the returned rows, so what is written is an intermediate result.
+    """
+    if output:
+        return output
+    folder = f"{spark.conf.get(RESULTS_SETTING, None) or shared_folder(spark)}/floorwave-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,28 +66,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Keys = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder.
 
     Loops use this instead of :func:`materialize`. A checkpoint inherits the size estimate of its plan,
     which multiplies with every join of every pass, whereas a table is planned by its true size.
     """
     path = f"{shared_folder(rows.sparkSession)}/floorwave-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _STAGED[staged] = path
     return staged
 
 
-def release(*tables: DataFrame) -> None:
+def release(*tables: DataFrame | None) -> None:
     """Free the folders that :func:`stage` made for tables that nothing reads any more; others are ignored."""
     for table in tables:
-        if folder := _STAGED.pop(table, None):
+        if table is not None and (folder := _STAGED.pop(table, None)):
             spark = table.sparkSession
             path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def scratch() -> Iterator[Stage]:
+    """A :func:`stage` for tables that are needed only within the block, and are released when it ends."""
+    tables = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        tables.append(stage(rows))
+        return tables[-1]
+
+    try:
+        yield keep
+    finally:
+        release(*tables)
+
+
 def partition_count(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, or its number of cores if that is more."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
