@@ -5,41 +5,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorwave.runtime import join_hot, named, stage
+from floorwave.runtime import join_hot, named, release, stage
 from floorwave.settings import Keys
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def conjugate_gradient(
-    equations: DataFrame, system: Keys, multiply: Step, precondition: Step | None = None, tolerance: float = 1e-10
-) -> DataFrame:
+def conjugate_gradient(equations: DataFrame, system: Keys, multiply: Step, tolerance: float = 1e-10) -> DataFrame:
     """Solve many positive semi-definite systems side by side, adding ``solution`` to ``equations``.
 
     There is one row per unknown, with its right-hand side in ``residual``. ``multiply`` adds the column
-    ``product``, the matrix times the column ``direction``. ``precondition`` adds ``correction``, an
-    approximate solution for ``residual``. Without one, a singular system gets its least-norm solution.
+    ``product``, the matrix times the column ``direction``. A singular system gets its least-norm solution.
     A system leaves the loop once its residual has shrunk by the factor ``tolerance``.
     """
+    latest = None
 
     def with_total(rows: DataFrame, **total: str) -> DataFrame:
-        rows = stage(rows)
-        return join_hot(rows, rows.groupBy(*system).agg(*named(**total)), system)
+        nonlocal latest
+        earlier, latest = latest, stage(rows)
+        release(earlier)
+        return join_hot(latest, latest.groupBy(*system).agg(*named(**total)), system)
 
     state = equations.selectExpr("*", "0d AS solution", "0d AS direction", "0d AS last_error", "0d AS first_error")
     result = [*(name for name in equations.columns if name != "residual"), "solution"]
     solved = state.select(*result).limit(0)
     while True:
-        corrected = precondition(state) if precondition else state.withColumn("correction", F.col("residual"))
-        measured = with_total(corrected, error="sum(residual * correction)")
+        measured = with_total(state, error="sum(residual * residual)")
         measured = measured.withColumn("first_error", F.expr("if(first_error > 0, first_error, error)"))
         is_open = F.expr(f"error > first_error * {tolerance**2} AND NOT isnan(error)")
         still_open, finished = measured.agg(F.count_if(is_open), F.count_if(~is_open)).first()
         if finished:
-            solved = solved.unionByName(measured.where(~is_open).select(*result))
+            solved = solved.unionByName(stage(measured.where(~is_open).select(*result)))
         if not still_open:
+            release(latest)
             return solved
-        direction = F.expr("correction + if(last_error > 0, error / last_error, 0) * direction")
+        direction = F.expr("residual + if(last_error > 0, error / last_error, 0) * direction")
         aimed = multiply(measured.where(is_open).withColumn("direction", direction))
         step = F.expr("if(curvature > 0, error / curvature, NULL)")
         state = (

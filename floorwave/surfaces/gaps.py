@@ -1,97 +1,27 @@
-"""Filling the unmeasured cells of a site's grid so that each is the mean of its side neighbours.
+"""Filling the unmeasured cells of a site's grid so that each is the mean of its side neighbours."""
 
-That is a Laplace equation with the measured cells fixed. It is solved tile by tile, which is the whole
-answer for a floor with no more cells than a tile. For larger floors the tile solutions steer a
-distributed conjugate gradient.
-"""
-
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from floorwave.algorithms.bounded import solve_groups
-from floorwave.algorithms.linear import conjugate_gradient
+from floorwave.algorithms.laplace import TILE_SIDE, solve_laplace
 from floorwave.operators.points import point_best
-from floorwave.runtime import join_hot, materialize, named, spread
-from floorwave.settings import PLACE, SITE
+from floorwave.runtime import join_hot, materialize, named
+from floorwave.settings import SITE
 
-TILE_SIDE = 256
 
-_SIDES = "inline(array(struct(x - 1 AS x, y), struct(x + 1 AS x, y), struct(x, y - 1 AS y), struct(x, y + 1 AS y)))"
+def fill_grid_gaps(
+    samples: DataFrame, runs: DataFrame, tile_side: int = TILE_SIDE, tolerance: float = 1e-6
+) -> DataFrame:
+    """All cells of each site's largest planned grid with a best signal ``z``, ``measured`` or filled in.
 
-
-def fill_grid_gaps(samples: DataFrame, runs: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """All cells of each site's largest planned grid with a best signal ``z``, ``measured`` or filled in."""
-    grids = runs.groupBy(*SITE).agg(*named(width="max(grid_width)", height="max(grid_height)"))
+    A filled cell is off by a few times the share ``tolerance`` of its value at most.
+    """
+    grids = runs.groupBy(*SITE).agg(*named(width="bigint(max(grid_width))", height="bigint(max(grid_height))"))
     measured = materialize(
         point_best(samples.where("x = floor(x) AND y = floor(y)"), SITE)
         .transform(join_hot, grids, SITE)
         .where("x BETWEEN 1 AND width AND y BETWEEN 1 AND height")
-        .selectExpr("site_id", "bigint(x)", "bigint(y)", "best_signal AS z", "width", "height")
+        .select("width", "height", *named(grid="site_id", x="bigint(x) - 1", y="bigint(y) - 1", value="best_signal"))
     )
-    gaps = _equations(measured, tile_side)
-    is_one_tile = F.expr("bigint(width) * height") <= tile_side**2
-    filled = _solve_tiles(gaps.where(is_one_tile), tile_side**2).withColumnRenamed("correction", "z")
-    if not measured.where(~is_one_tile).isEmpty():
-        precondition = partial(_with_tile_solutions, tile_side=tile_side)
-        solved = conjugate_gradient(gaps.where(~is_one_tile), SITE, _with_product, precondition)
-        filled = filled.unionByName(solved.select(*PLACE, *named(z="solution")))
-    given = measured.selectExpr(*PLACE, "z", "true AS measured")
-    cells = given.unionByName(filled.selectExpr("*", "false AS measured"))
-    return cells.selectExpr("site_id", "int(x)", "int(y)", "z", "measured")
-
-
-def _equations(measured: DataFrame, tile_side: int) -> DataFrame:
-    """One row per gap: its number of ``neighbours``, and the sum of the measured ones as ``residual``."""
-    sides = {"x": "width", "y": "height"}
-    cells = measured.select("site_id", *sides.values()).distinct()
-    for axis, side in sides.items():
-        cells = cells.withColumn(f"from_{axis}", F.expr(f"explode(sequence(1L, {side}, {tile_side}))"))
-    cells = spread(cells, "site_id", "from_x", "from_y")
-    for axis, side in sides.items():
-        last = f"least(from_{axis} + {tile_side - 1}, {side})"
-        cells = cells.withColumn(axis, F.expr(f"explode(sequence(from_{axis}, {last}))"))
-    beside = measured.selectExpr("site_id", "z", _SIDES).groupBy(*PLACE).agg(*named(residual="sum(z)"))
-    neighbours = "int(x > 1) + int(x < width) + int(y > 1) + int(y < height)"
-    return (
-        cells.join(measured, list(PLACE), "left_anti")
-        .join(beside, list(PLACE), "left")
-        .select(*PLACE, "width", "height", *named(neighbours=neighbours, residual="coalesce(residual, 0)"))
-    )
-
-
-def _with_product(gaps: DataFrame) -> DataFrame:
-    beside = gaps.selectExpr("site_id", "direction", _SIDES).groupBy(*PLACE).agg(*named(beside="sum(direction)"))
-    product = F.expr("neighbours * direction - coalesce(beside, 0)")
-    return gaps.join(beside, list(PLACE), "left").withColumn("product", product)
-
-
-def _with_tile_solutions(gaps: DataFrame, tile_side: int) -> DataFrame:
-    return gaps.join(_solve_tiles(gaps, tile_side), list(PLACE))
-
-
-def _solve_tiles(gaps: DataFrame, tile_side: int) -> DataFrame:
-    fields = ["x", "y", "neighbours", "residual"]
-    tiled = gaps.selectExpr("site_id", *fields, *(f"({axis} - 1) div {tile_side} AS tile_{axis}" for axis in "xy"))
-    schema = "x long, y long, correction double"
-    return solve_groups(tiled, ["site_id", "tile_x", "tile_y"], fields, _solve_tile, schema).drop("tile_x", "tile_y")
-
-
-def _solve_tile(gaps: list[tuple]) -> Iterator[tuple]:
-    """Conjugate gradient on one tile's gaps, taking the gaps of other tiles as zero."""
-    x, y, neighbours, residual = map(np.array, zip(*gaps))
-    i, j = x - x.min() + 1, y - y.min() + 1
-    grid = np.zeros((i.max() + 2, j.max() + 2))
-    solution, direction, error = np.zeros(len(gaps)), residual, (residual**2).sum()
-    small_enough = error * 1e-28
-    while error > small_enough:
-        grid[i, j] = direction
-        product = neighbours * direction - grid[i - 1, j] - grid[i + 1, j] - grid[i, j - 1] - grid[i, j + 1]
-        step = error / (direction * product).sum()
-        solution, residual = solution + step * direction, residual - step * product
-        last_error, error = error, (residual**2).sum()
-        direction = residual + error / last_error * direction
-    return zip(x.tolist(), y.tolist(), solution.tolist())
+    cell = "grid AS site_id", "int(x + 1) AS x", "int(y + 1) AS y", "value AS z"
+    filled = solve_laplace(measured, tile_side, tolerance)
+    return measured.selectExpr(*cell, "true AS measured").union(filled.selectExpr(*cell, "false AS measured"))
