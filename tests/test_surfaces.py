@@ -1,5 +1,6 @@
 """Triangulation, rasters, outlines and gap filling on layers that the tests build."""
 
+import math
 import random
 import re
 
@@ -8,6 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from floorwave.algorithms import laplace
+from floorwave.algorithms.bounded import solve_groups
 from floorwave.surfaces.delaunay import OUTSIDE, delaunay
 from floorwave.surfaces.gaps import fill_grid_gaps
 from floorwave.surfaces.layers import Layers
@@ -81,6 +84,28 @@ def test_many_small_layers_give_the_same_mesh_in_tiles_as_in_one_piece(spark):
     assert sorted(layers.mesh(tile_points=10).collect()) == sorted(layers.mesh().collect())
 
 
+def test_no_python_call_gets_more_than_a_tile_of_a_thin_or_hollow_floor(spark, monkeypatch):
+    largest = []
+
+    def measured(rows, group, *arguments):
+        largest.append(rows.groupBy(*group).count().agg({"count": "max"}).first()[0] or 0)
+        return solve_groups(rows, group, *arguments)
+
+    turns = [step * math.tau / 1500 for step in range(1500)]
+    floors = {
+        "slanted corridor": {(n + across, n) for n in range(1500) for across in range(2)},
+        "L shape": {place for n in range(750) for across in range(2) for place in [(n, across), (across, n)]},
+        "ring": {(radius * math.cos(turn), radius * math.sin(turn)) for turn in turns for radius in (200, 201)},
+        "line and one point": {(n, 2 * n) for n in range(3000)} | {(700, 9)},
+    }
+    layers = layers_of(spark, {name: [(x, y, x) for x, y in places] for name, places in floors.items()})
+    in_one_piece = sorted(layers.mesh().collect())
+    for module in "mesh", "pieces":
+        monkeypatch.setattr(f"floorwave.surfaces.{module}.solve_groups", measured)
+    assert sorted(layers.mesh(tile_points=400).collect()) == in_one_piece
+    assert max(largest) <= 400
+
+
 def test_each_cell_within_the_hull_comes_once_with_its_linear_value(spark):
     cells = grouped(rows_of(layers_of(spark, shapes()).cells()), 1)
     for name, points in shapes().items():
@@ -189,4 +214,17 @@ def test_filled_cells_are_the_mean_of_their_neighbours(spark, tile_side):
             site, *cell, z, cell in grid[2]
         ) for site, grid in grids.items() for cell, z in brute_force.harmonic_grid(*grid).items()
     ]
-    assert_rows(fill_grid_gaps(samples_of(spark, rows + off_grid), all_runs, tile_side), expected, 1e-7)
+    assert_rows(fill_grid_gaps(samples_of(spark, rows + off_grid), all_runs, tile_side, 1e-11), expected, 1e-7)
+
+
+def test_the_passes_that_fill_a_sparse_grid_do_not_grow_with_its_size(spark, monkeypatch):
+    passes, advance = [], laplace._next_messages
+    monkeypatch.setattr(laplace, "_next_messages", lambda *arguments: passes.append(side) or advance(*arguments))
+    for side in 64, 65, 150:
+        # Between two measured columns the exact solution is linear, and beyond them constant.
+        rows = [{"x": x, "y": y + 1, "signal_avg": x} for x in (10, side - 5) for y in range(side)]
+        runs = frame(spark, "survey_runs", [{"grid_width": side, "grid_height": side}])
+        cells = fill_grid_gaps(samples_of(spark, rows), runs, tile_side=16).toArrow()
+        assert len(cells) == side**2
+        np.testing.assert_allclose(cells["z"], np.clip(cells["x"], 10, side - 5), rtol=1e-4)
+    assert max(map(passes.count, (65, 150))) <= passes.count(64) + 6 < 30
