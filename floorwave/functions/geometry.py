@@ -20,20 +20,6 @@ def grid_cell(coordinate: Column, size: Column | float) -> Column:
     return F.floor(F.greatest(F.least(coordinate / size, F.lit(_LAST_CELL)), F.lit(-_LAST_CELL)))
 
 
-def snapped(steps_per_unit: int = 4) -> dict[str, Column]:
-    """``x`` and ``y`` moved to the nearest node of a fine grid, which bounds the points in a neighbourhood."""
-    return {
-        axis: F.expr(f"{axis} - {axis} % 1 + rint({axis} % 1 * {steps_per_unit}) / {steps_per_unit}") for axis in "xy"
-    }
-
-
-def zone_of_extent(zones_per_side: int) -> Column:
-    """The number of the zone that holds ``x``, ``y`` when the row's ``EXTENT`` is cut into equal zones."""
-    shares = (f"try_divide({axis} - {axis}_min, {axis}_max - {axis}_min)" for axis in "xy")
-    column, row = (f"least(floor({share} * {zones_per_side}), {zones_per_side - 1})" for share in shares)
-    return F.expr(f"{row} * {zones_per_side} + {column}")
-
-
 def route_position(step: Column, width: Column, height: Column) -> tuple[Column, Column, Column]:
     """x, y and lap of a route's step, counted from 0; all null if a side of the grid is below 1.
 

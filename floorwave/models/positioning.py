@@ -1,58 +1,62 @@
-"""Locating a scanner from the signals that it hears."""
+"""Locating a scanner from the signals that it hears.
+
+A visit's strongest access points and their rough levels are looked up among those of the training places,
+which gives a first guess however large the floor is. The places around that guess are then compared with
+the visit over all of its readings.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwave.algorithms.neighbours import join_nearby
 from floorwave.algorithms.ordering import top_rows
-from floorwave.functions.geometry import EXTENT, distance, zone_of_extent
+from floorwave.functions.geometry import distance
 from floorwave.operators.history import latest_runs
-from floorwave.runtime import HASH, join_hot, materialize, named, spread_by_hash
-from floorwave.settings import ACCESS_POINT, RUN, SITE, VISIT, Keys
+from floorwave.runtime import join_hot, materialize, named
+from floorwave.settings import ACCESS_POINT, PLACE, RUN, SITE, SPOT, VISIT, Keys
 
-ZONES_PER_SIDE = 16
-NEAREST_ZONES = 3
+# The first guess rests on so many of the strongest access points, and on their signals in steps of this size.
+STRONGEST = 3
+LEVEL_STEP = 4
+# The estimate is the weighted mean of so many best matching places.
+BEST_PLACES = 3
 
-# The signal that stands in for an access point that a zone does not hear.
+# The signal that stands in for an access point that a place does not hear.
 SILENCE = 20
 
 
-def radio_map(samples: DataFrame, visits: DataFrame, zones_per_side: int = ZONES_PER_SIDE) -> DataFrame:
-    """Per access point, the ``zones`` of its site that hear it, each with its position and ``expected`` signal.
-
-    ``visits`` are the places of the samples. A site has a fixed number of zones, so the cost of locating
-    a visit does not grow with the surveys.
-    """
-    extents = visits.groupBy(*SITE).agg(*named(**EXTENT))
-    zone = zone_of_extent(zones_per_side).alias("zone")
-    centres = join_hot(visits, extents, SITE).groupBy(*SITE, zone).agg(*named(zone_x="avg(x)", zone_y="avg(y)"))
-    heard = join_hot(samples, extents, SITE).groupBy(*ACCESS_POINT, zone).agg(*named(expected="avg(signal_avg)"))
-    placed = join_hot(heard, centres, [*SITE, "zone"])
-    return placed.groupBy(*ACCESS_POINT).agg(*named(zones="collect_list(struct(zone_x, zone_y, expected))"))
+def radio_map(samples: DataFrame) -> DataFrame:
+    """The mean ``signal`` of each access point at each surveyed place."""
+    return samples.groupBy(*SPOT).agg(*named(signal="avg(signal_avg)"))
 
 
-def locate_visits(samples: DataFrame, mapped: DataFrame, visit: Keys) -> DataFrame:
-    """``est_x``, ``est_y`` of each visit that hears an access point of the radio map, by its best matching zones.
+def locate_visits(samples: DataFrame, mapped: DataFrame, visit: Keys, reach: float = 5) -> DataFrame:
+    """``est_x``, ``est_y`` of each visit that hears an access point of the radio map.
 
-    A zone's mismatch is the summed squared difference over the access points that the visit hears. The
-    ``visit`` columns only tell visits apart.
+    The places within ``reach`` of the first guess compete by their mismatch, the summed squared difference
+    over the access points that the visit hears. The ``visit`` columns only tell visits apart.
     """
-    readings = samples.groupBy(*visit, "ssid", "bssid").agg(*named(signal="avg(signal_avg)"))
-    known = materialize(join_hot(readings, mapped, ACCESS_POINT))
+    mapped = materialize(mapped)
+    readings = samples.groupBy(*ACCESS_POINT, F.struct(*visit).alias("visit")).agg(*named(signal="avg(signal_avg)"))
+    known = materialize(join_hot(readings, mapped.select(*ACCESS_POINT).distinct(), ACCESS_POINT))
+    guesses = materialize(_first_guesses(known, mapped))
     if_silent = f"pow(signal - {SILENCE}, 2)"
-    totals = known.groupBy(*visit).agg(*named(if_all_silent=f"sum({if_silent})"))
+    totals = known.groupBy("visit").agg(*named(if_all_silent=f"sum({if_silent})"))
+    expected = mapped.withColumnRenamed("signal", "expected")
     matches = (
-        spread_by_hash(known, visit)
-        .select("*", F.inline("zones"))
-        .groupBy(HASH, *visit, "zone_x", "zone_y")
+        join_nearby(materialize(join_hot(known, guesses, ["visit"])), expected, ACCESS_POINT, reach)
+        .groupBy("visit", "near_x", "near_y")
         .agg(*named(saving=f"sum({if_silent} - pow(signal - expected, 2))"))
     )
-    return (
-        top_rows(matches, [HASH, *visit], [F.expr("-rint(saving * 1e6)"), "zone_x", "zone_y"], NEAREST_ZONES)
-        .join(totals, list(visit))
+    refined = (
+        top_rows(matches, ["visit"], [F.expr("-rint(saving * 1e6)"), "near_x", "near_y"], BEST_PLACES)
+        .join(totals, "visit")
         .withColumn("weight", F.expr("1 / (1 + least(greatest(if_all_silent - saving, 0), 1e12))"))
-        .groupBy(*visit)
-        .agg(*named(est_x="sum(weight * zone_x) / sum(weight)", est_y="sum(weight * zone_y) / sum(weight)"))
+        .groupBy("visit")
+        .agg(*named(est_x="sum(weight * near_x) / sum(weight)", est_y="sum(weight * near_y) / sum(weight)"))
     )
+    estimate = named(est_x="coalesce(est_x, x)", est_y="coalesce(est_y, y)")
+    return guesses.join(refined, "visit", "left").select("visit.*", *estimate)
 
 
 def positioning_test(samples: DataFrame) -> DataFrame:
@@ -71,9 +75,35 @@ def positioning_test(samples: DataFrame) -> DataFrame:
     middles = training_visits.groupBy(*SITE).agg(*named(mid_x="avg(x)", mid_y="avg(y)"))
     return (
         join_hot(test_visits, middles, SITE)
-        .join(locate_visits(test, radio_map(training, training_visits), VISIT), list(VISIT), "left")
+        .join(locate_visits(test, radio_map(training), VISIT), list(VISIT), "left")
         .withColumns({f"est_{axis}": F.coalesce(f"est_{axis}", f"mid_{axis}") for axis in "xy"})
         .withColumn("miss_distance", distance("x", "y", "est_x", "est_y"))
         .withColumn("baseline_distance", distance("x", "y", "mid_x", "mid_y"))
         .drop("mid_x", "mid_y")
     )
+
+
+def _first_guesses(readings: DataFrame, mapped: DataFrame) -> DataFrame:
+    """Per visit, the median ``x``, ``y`` of the places that share the most of its description.
+
+    If its strongest access point is the strongest nowhere, the guess is where that one is heard best.
+    """
+    medians = named(x="percentile_approx(x, 0.5)", y="percentile_approx(y, 0.5)")
+    alike = _descriptions(mapped, PLACE).where("detail > 1").groupBy(*SITE, "description").agg(*medians)
+    peaks = mapped.groupBy(*ACCESS_POINT).agg(*named(peak="max(struct(rint(signal * 1e9), x, y))"))
+    heard_best = peaks.select(*SITE, *named(description="xxhash64(array(xxhash64(ssid, bssid)))"), "peak.x", "peak.y")
+    found = join_hot(_descriptions(readings, [*SITE, "visit"]), alike.unionByName(heard_best), [*SITE, "description"])
+    return found.groupBy("visit").agg(*named(x="max_by(x, detail)", y="max_by(y, detail)"))
+
+
+def _descriptions(readings: DataFrame, owner: Keys) -> DataFrame:
+    """Ever more of: an access point, that it is the strongest, its level, the second strongest, and so on."""
+    strongest = top_rows(readings, owner, [F.expr("-rint(signal * 1e9)"), "ssid", "bssid"], STRONGEST)
+    facts = f"array(xxhash64(ssid, bssid), rank_no, xxhash64(rint(signal / {LEVEL_STEP} + 1e-9)))"
+    listed = f"flatten(sort_array(collect_list(struct(rank_no, {facts} AS facts))).facts)"
+    return (
+        strongest.groupBy(*owner)
+        .agg(*named(facts=listed))
+        .select("*", *named(detail="explode(sequence(1, size(facts)))"))
+        .select(*owner, "detail", *named(description="xxhash64(slice(facts, 1, detail))"))
+    )

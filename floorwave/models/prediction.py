@@ -1,12 +1,11 @@
 """Predicting an access point's signal at places that were not surveyed."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.neighbours import join_nearby
-from floorwave.functions.geometry import snapped
+from floorwave.models.outliers import FULL_SCALE, with_tamed
 from floorwave.operators.points import point_mean
 from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import ACCESS_POINT, SPOT
@@ -16,28 +15,29 @@ MIN_TRAINING_POINTS = 5
 # Known points are averaged with Gaussian weights of these widths, out to the given reach.
 BANDWIDTHS = (0.6, 1.0, 2.0)
 REACH = 2.5
+_TERMS = len(BANDWIDTHS) + 2
 
-# A reading further than this from its access point's mean is garbled, and must not bend the shared blend.
-FULL_SCALE = 100
 
-
-def predict_signals(known: DataFrame, wanted: DataFrame) -> DataFrame:
+def predict_signals(known: DataFrame, wanted: DataFrame, full_scale: float = FULL_SCALE) -> DataFrame:
     """``baseline`` and ``predicted`` at the ``wanted`` spots, from the ``mean_signal`` of the ``known`` ones.
 
     The baseline is the access point's mean. The model adds a blend of local averages at several widths,
     whose differences express curvature, and of the local slope. The blend is learnt over all access
-    points by predicting each known point from the others around it.
+    points by predicting each known point from the others around it. Every point counts at its own position.
+    A reading far more than ``full_scale`` from the others counts as if it were at that limit, and the
+    further it is, the less its access point weighs in the blend.
     """
-    baselines = known.groupBy(*ACCESS_POINT).agg(*named(baseline="avg(mean_signal)", points="count(*)"))
-    known = known.withColumns(snapped()).groupBy(*SPOT).agg(*named(mean_signal="avg(mean_signal)"))
-    spots = known.unionByName(wanted.select(*SPOT), allowMissingColumns=True)
-    spots = materialize(join_hot(spots, baselines.where(F.col("points") >= MIN_TRAINING_POINTS), ACCESS_POINT))
-    examples = materialize(_with_features(spots).withColumn("label", F.expr("mean_signal - baseline")))
-    training, targets = examples.where(F.abs("label") <= FULL_SCALE), examples.where("label IS NULL")
-    if training.where("label != 0").isEmpty():
-        return targets.select(*SPOT, "baseline", *named(predicted="baseline"))
-    blend = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-    return blend.transform(targets).select(*SPOT, "baseline", *named(predicted="baseline + prediction"))
+    known = materialize(with_tamed(known, ACCESS_POINT, "mean_signal", full_scale))
+    trust = f"1 / (1 + pow(max(abs(mean_signal - tamed)) / {full_scale}, 2))"
+    layers = known.groupBy(*ACCESS_POINT).agg(
+        *named(baseline="avg(mean_signal)", level="avg(tamed)", trust=trust, points="count(*)")
+    )
+    spots = known.select(*SPOT, "tamed").unionByName(wanted.select(*SPOT), allowMissingColumns=True)
+    spots = materialize(join_hot(spots, layers.where(F.col("points") >= MIN_TRAINING_POINTS), ACCESS_POINT))
+    examples = materialize(_with_terms(spots))
+    blend = _fit_blend(examples.where("tamed IS NOT NULL").withColumn("label", F.expr("tamed - level")))
+    predicted = sum((F.col("terms")[place] * weight for place, weight in enumerate(blend)), F.col("level"))
+    return examples.where("tamed IS NULL").select(*SPOT, "baseline", predicted.alias("predicted"))
 
 
 def held_out_predictions(samples: DataFrame) -> DataFrame:
@@ -48,11 +48,21 @@ def held_out_predictions(samples: DataFrame) -> DataFrame:
     return held_out.join(predict_signals(points.where(~is_held_out), held_out), list(SPOT))
 
 
-def _with_features(spots: DataFrame) -> DataFrame:
-    """Describe each spot by the other known points around it, as offsets from its baseline."""
-    known = spots.where("mean_signal IS NOT NULL").select(*SPOT, *named(near="mean_signal"))
+def _fit_blend(examples: DataFrame) -> list[float]:
+    """Weighted least squares from one aggregation. An example whose products would overflow adds nothing."""
+    factors = [*(f"terms[{place}]" for place in range(_TERMS)), "label"]
+    products = [f"trust * {one} * {other}" for one in factors[:-1] for other in factors]
+    finite = examples.where(" AND ".join(f"abs({factor}) < 1e100" for factor in factors))
+    sums = finite.agg(*(F.expr(f"coalesce(sum({one}), 0)") for one in products)).first()
+    equations = np.reshape(sums, (_TERMS, _TERMS + 1))
+    return np.linalg.lstsq(equations[:, :-1] + np.eye(_TERMS), equations[:, -1])[0].tolist()
+
+
+def _with_terms(spots: DataFrame) -> DataFrame:
+    """Describe each spot by the other known points around it, as offsets from its access point's level."""
+    known = spots.where("tamed IS NOT NULL").select(*SPOT, *named(near="tamed"))
     around = join_nearby(spots, known, ACCESS_POINT, REACH).selectExpr(
-        *SPOT, "near - baseline AS lift", "near_x - x AS dx", "near_y - y AS dy"
+        *SPOT, "near - level AS lift", "near_x - x AS dx", "near_y - y AS dy"
     )
     weights = {f"w{n}": f"exp((dx * dx + dy * dy) / {-2 * width**2}d)" for n, width in enumerate(BANDWIDTHS)}
     averages = [f"sum({weight} * lift) / sum({weight})" for weight in weights]
@@ -66,12 +76,11 @@ def _with_features(spots: DataFrame) -> DataFrame:
         variance = f"{mean(f'{offset} * {offset}')} - pow({mean(offset)}, 2)"
         return f"{mean(offset)} * ({covariance}) / ({variance} + 0.1)"
 
-    terms = [*averages, f"{lean('dx')} + {lean('dy')}"]
+    terms = [*averages, f"{lean('dx')} + {lean('dy')}", "1d"]
     local = (
-        around.where(f"(dx != 0 OR dy != 0) AND abs(lift) <= {FULL_SCALE}")
+        around.where("dx != 0 OR dy != 0")
         .select("*", *named(**weights))
         .groupBy(*SPOT)
         .agg(F.array(*map(F.expr, terms)).alias("terms"))
     )
-    features = array_to_vector(F.coalesce("terms", F.lit([0.0] * len(terms))))
-    return spots.join(local, list(SPOT), "left").select(*spots.columns, features.alias("features"))
+    return spots.join(local, list(SPOT), "left").withColumn("terms", F.coalesce("terms", F.lit([0.0] * _TERMS)))

@@ -4,25 +4,24 @@ A least-squares line follows from a few moments, so each fit is an aggregation a
 points never have to meet in one task.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floorwave.algorithms.bounded import solve_groups
-from floorwave.functions.geometry import EXTENT, zone_of_extent
+from floorwave.functions.geometry import EXTENT
 from floorwave.functions.numbers import comparable
 from floorwave.operators.points import point_mean
-from floorwave.runtime import join_hot, materialize, named
+from floorwave.runtime import join_hot, materialize, named, release, spread, stage
 from floorwave.settings import ACCESS_POINT
 
 MIN_POINTS = 8
 
 # An access point is sought up to this far outside the range of its points.
 SEARCH_MARGIN = 3
-# The search sees an access point's points averaged into at most this many zones per side.
-SEARCH_ZONES = 32
-# Trial positions per side in each step of the search. Each step covers the best trial's surroundings.
-SEARCH_GRIDS = (16, 8, 8, 8)
+# Each pass of the search tries these multiples of its step in so many directions around its best position.
+SEARCH_RADII = (0.25, 1, 3)
+SEARCH_DIRECTIONS = 8
 
 
 def path_loss_fit(samples: DataFrame) -> DataFrame:
@@ -37,29 +36,37 @@ def path_loss_fit(samples: DataFrame) -> DataFrame:
     )
 
 
-def locate_access_points(points: DataFrame) -> DataFrame:
+def locate_access_points(points: DataFrame, passes: int = 7) -> DataFrame:
     """The position ``est_x``, ``est_y`` at which a falling model fits each access point's mean signals best.
 
-    The position that the search finds and the strongest point are both fitted to all points, and the
-    better one is kept.
+    A pattern search starts at the strongest point and at the signal-weighted centre. Each of its ``passes``
+    is one aggregation that fits all points from every trial position. The next step is as long as the move
+    that won, and much shorter if none did, so the search suits a floor of any size.
     """
-    framed = join_hot(points, materialize(_fittable(points)), ACCESS_POINT)
-    layer = [*ACCESS_POINT, *EXTENT]
-    zones = framed.groupBy(*layer, zone_of_extent(SEARCH_ZONES)).agg(
-        *named(zone_x="avg(x)", zone_y="avg(y)", signal="avg(mean_signal)", weight="count(*)")
-    )
-    fields = ["zone_x", "zone_y", "signal", "weight"]
-    found = solve_groups(zones, layer, fields, _search, "found_x double, found_y double", F.struct(*EXTENT))
-    return (
-        join_hot(framed, found.drop(*EXTENT), ACCESS_POINT)
-        .selectExpr("*", "stack(2, peak_x, peak_y, found_x, found_y) AS (est_x, est_y)")
-        .withColumn("reach", F.expr(_reach("est_x", "est_y")))
-        .groupBy(*ACCESS_POINT, "point_count", "est_x", "est_y")
-        .agg(*named(**_line("least(regr_slope(mean_signal, reach), 0)")))
-        .groupBy(*ACCESS_POINT, "point_count")
-        .agg(*named(fit="min_by(struct(est_x, est_y, intercept, slope, rmse), struct(rmse, est_x, est_y))"))
-        .select(*ACCESS_POINT, "point_count", "fit.*")
-    )
+    layers = stage(_fittable(points).withColumn("layer", F.monotonically_increasing_id()))
+    framed = join_hot(points, layers, ACCESS_POINT).selectExpr("layer", "x", "y", "mean_signal", "least_signal")
+    own = stage(spread(framed, "layer", "x", "y"))
+    weight = "pow(mean_signal - least_signal, 4)"
+    middle = {f"mid_{axis}": f"try_divide(sum({weight} * {axis}), sum({weight}))" for axis in "xy"}
+    centres = own.groupBy("layer").agg(*named(**middle))
+    starts = "stack(2, peak_x, peak_y, mid_x, mid_y) AS (est_x, est_y)"
+    best = layers.join(centres, "layer").selectExpr("layer", *EXTENT, starts, "2d AS step")
+    for number in range(passes):
+        trials = best.select("layer", *EXTENT, F.inline(_trials_around(number)))
+        fits = (
+            join_hot(own, trials, ["layer"])
+            .withColumn("reach", F.expr(_reach("est_x", "est_y")))
+            .groupBy(*trials.columns)
+            .agg(*named(**_line("least(regr_slope(mean_signal, reach), 0)")))
+        )
+        winner = "min(struct(rint(rmse * 1e9), step, est_x, est_y, intercept, slope, rmse))"
+        chosen = fits.groupBy("layer", *EXTENT).agg(*named(fit=winner))
+        fields = (f"fit.{name}" for name in fits.columns if name not in chosen.columns)
+        earlier, best = best, stage(chosen.select("layer", *EXTENT, *fields))
+        release(earlier)
+    release(own)
+    fit = "est_x", "est_y", "intercept", "slope", "rmse"
+    return layers.join(best.select("layer", *fit), "layer").select(*ACCESS_POINT, "point_count", *fit)
 
 
 def with_residuals(points: DataFrame, located: DataFrame) -> DataFrame:
@@ -73,25 +80,23 @@ def _fittable(points: DataFrame) -> DataFrame:
     value = comparable("mean_signal")
     peak = F.min(F.struct(-value, "x", "y"))
     layers = points.groupBy(*ACCESS_POINT).agg(
-        *named(point_count="count(*)", peak_x=peak["x"], peak_y=peak["y"], varies=F.min(value) < F.max(value), **EXTENT)
+        *named(point_count="count(*)", peak_x=peak["x"], peak_y=peak["y"], varies=F.min(value) < F.max(value)),
+        *named(least_signal="min(mean_signal)", **EXTENT),
     )
     return layers.where(f"varies AND point_count >= {MIN_POINTS}").drop("varies")
 
 
-def _search(zones: list[tuple], extent: tuple) -> list[tuple]:
-    """Try a coarse grid of positions, then ever finer ones around the best."""
-    x, y, signal, weight = np.array(zones).T
-    weight = weight / weight.sum()
-    low, high = np.array(extent[::2]) - SEARCH_MARGIN, np.array(extent[1::2]) + SEARCH_MARGIN
-    best, span = (low + high) / 2, high - low
-    for side in SEARCH_GRIDS:
-        trials = np.clip(best + span * ((np.indices((side, side)).reshape(2, -1).T + 0.5) / side - 0.5), low, high)
-        reach = np.log(1 + np.sqrt((trials[:, :1] - x) ** 2 + (trials[:, 1:] - y) ** 2))
-        reach -= (reach * weight).sum(1, keepdims=True)
-        # The best falling line is where signal and reach have the most negative correlation.
-        correlation = (reach * weight * signal).sum(1) / np.sqrt((reach * reach * weight).sum(1) + 1e-12)
-        best, span = trials[correlation.argmin()], span * 3 / side
-    return [tuple(best.tolist())]
+def _trials_around(pass_no: int) -> Column:
+    """The present position and those around it, each with the next step; every other pass turns the directions."""
+    angles = [2 * math.pi * (number + pass_no / 2) / SEARCH_DIRECTIONS for number in range(SEARCH_DIRECTIONS)]
+    moves = [(radius * math.cos(angle), radius * math.sin(angle), radius) for radius in SEARCH_RADII for angle in angles]
+
+    def moved(axis: str, steps: float) -> str:
+        low, high = f"{axis}_min - {SEARCH_MARGIN}", f"{axis}_max + {SEARCH_MARGIN}"
+        return f"least(greatest(est_{axis} + {steps:.6f}d * step, {low}), {high}) AS est_{axis}"
+
+    trials = (f"({moved('x', x)}, {moved('y', y)}, step * {onward}d AS step)" for x, y, onward in [(0, 0, 0.1), *moves])
+    return F.expr(f"array({', '.join(trials)})")
 
 
 def _reach(x: str, y: str) -> str:

@@ -1,39 +1,60 @@
 """How uncertain a network's signal is across its floor, and where measuring next would help most.
 
-Each network gets an exponential variogram from the differences between its nearby points. Ordinary
-kriging from the nearest points then gives every grid cell an estimate and its standard error.
+Each network gets an exponential variogram from the differences between its nearby points. Kriging about
+the network's mean then gives every grid cell an estimate and its standard error. Far from all points
+those are the mean itself and the network's whole deviation.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.neighbours import join_nearby
-from floorwave.algorithms.ordering import top_rows
-from floorwave.functions.geometry import EXTENT, distance, snapped
+from floorwave.algorithms.ordering import OrderedGroups, top_rows
+from floorwave.functions.geometry import EXTENT, distance
 from floorwave.functions.numbers import comparable
+from floorwave.models.outliers import with_tamed
 from floorwave.operators.points import point_best
 from floorwave.runtime import join_hot, materialize, named
-from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, POINT, SITE, Thresholds
+from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, PLACE, POINT, SITE, Thresholds
 
-REACH = 3
-# Cells up to this many steps from a point, along each axis, are mapped; all of those are within reach.
-MAPPED_MARGIN = 2
-NEAREST_POINTS = 10
-MIN_PAIRS = 10
 CORRELATION_LENGTHS = (0.5, 1.0, 2.0, 4.0, 8.0, 16.0)
 
 # Two readings of one place are never taken to agree better than this variance, in percent squared.
 MIN_NUGGET = 1.0
-# A variance beyond this comes from garbled readings; such a network gets no model.
+# A fit with a variance beyond this rests on garbled readings.
 MAX_VARIANCE = 1e9
+# The variogram of a usual office floor, for when no network at all has enough points.
+USUAL_VARIOGRAM = {"nugget": 10.0, "sill": 150.0, "length": 4.0}
+
+
+@dataclass(frozen=True)
+class Kriging:
+    """How cells are mapped and estimated.
+
+    A cell is estimated from its ``nearest_points`` within ``reach``. A network needs ``min_pairs`` of points
+    that close for a variogram of its own. The map holds the cells within ``margin`` of a network's points
+    and those between them, except across more than ``widest_hole``, which separates parts of a floor.
+    """
 
+    reach: float = 3
+    nearest_points: int = 10
+    min_pairs: int = 10
+    margin: int = 2
+    widest_hole: int = 100
 
-def variograms(points: DataFrame) -> DataFrame:
-    """Per network, the fit of half the squared difference to ``nugget + sill * (1 - exp(-distance / length))``."""
+
+def variograms(points: DataFrame, kriging: Kriging = Kriging()) -> DataFrame:
+    """Per network, its mean ``level`` and the fit ``nugget + sill * (1 - exp(-distance / length))``.
+
+    What is fitted is half the squared difference of two points. ``variogram`` says whether the fit is the
+    network's ``own``, or ``pooled``: the median of all others.
+    """
     pairs = (
-        join_nearby(points, points.withColumnRenamed("best_signal", "near"), NETWORK, REACH)
+        join_nearby(points, points.withColumnRenamed("best_signal", "near"), NETWORK, kriging.reach)
         .where("(x, y) < (near_x, near_y)")
         .select(*NETWORK, *named(lag=distance("x", "y", "near_x", "near_y"), half="pow(best_signal - near, 2) / 2"))
         .withColumn("length", F.explode(F.lit(list(CORRELATION_LENGTHS))))
@@ -50,73 +71,104 @@ def variograms(points: DataFrame) -> DataFrame:
         )
     )
     misfit = "nugget * (nugget - 2 * h) + sill * (sill * rr + 2 * nugget * r - 2 * hr)"
-    return (
-        moments.where(F.col("pairs") >= MIN_PAIRS)
+    own = materialize(
+        moments.where(F.col("pairs") >= kriging.min_pairs)
         .withColumn("sill", F.expr("greatest(try_divide(hr - nugget * r, rr), 0)"))
         .groupBy(*NETWORK)
         .agg(*named(fit=f"min_by(struct(nugget, sill, length), struct(round({misfit}, 6), length))"))
-        .select(*NETWORK, "fit.*")
+        .select(*NETWORK, "fit.*", F.lit("own").alias("variogram"))
         .where(F.col("nugget") + F.col("sill") < MAX_VARIANCE)
     )
+    medians = {name: F.coalesce(F.percentile_approx(name, 0.5), F.lit(usual)) for name, usual in USUAL_VARIOGRAM.items()}
+    pooled = own.agg(*named(**medians)).first().asDict() | {"variogram": "pooled"}
+    levels = points.groupBy(*NETWORK).agg(*named(level="avg(best_signal)"))
+    return levels.join(own, list(NETWORK), "left").fillna(pooled)
 
 
-def krige(points: DataFrame, cells: DataFrame, models: DataFrame) -> DataFrame:
-    """The ``predicted`` best signal at each cell near a point, and the ``uncertainty`` of a reading there."""
-    around = join_nearby(cells.select(*POINT), points, NETWORK, REACH)
-    nearest = top_rows(around, POINT, [distance("x", "y", "near_x", "near_y"), "near_x", "near_y"], NEAREST_POINTS)
-    neighbours = "flatten(sort_array(collect_list(array(near_x - x, near_y - y, best_signal))))"
+def krige(points: DataFrame, cells: DataFrame, models: DataFrame, kriging: Kriging = Kriging()) -> DataFrame:
+    """The ``predicted`` best signal at each cell, the ``uncertainty`` of a reading there, and the kind of variogram."""
+    around = join_nearby(cells.select(*POINT), points, NETWORK, kriging.reach)
+    by_distance = [distance("x", "y", "near_x", "near_y"), "near_x", "near_y"]
+    nearest = top_rows(around, POINT, by_distance, kriging.nearest_points).groupBy(*POINT)
+    gathered = nearest.agg(*named(near="flatten(sort_array(collect_list(array(near_x - x, near_y - y, best_signal))))"))
     solve = F.pandas_udf(_solve_kriging, "predicted double, uncertainty double")
+    estimate = solve(F.coalesce("near", F.array().cast("array<double>")), "level", "nugget", "sill", "length")
     return (
-        nearest.groupBy(*POINT)
-        .agg(*named(neighbours=neighbours, is_surveyed="bool_or(x = near_x AND y = near_y)"))
-        .transform(join_hot, models, NETWORK)
-        .select(*POINT, "is_surveyed", solve("neighbours", "nugget", "sill", "length").alias("estimate"))
-        .select(*POINT, "is_surveyed", "estimate.*")
+        join_hot(cells.select(*POINT).join(gathered, list(POINT), "left"), models, NETWORK)
+        .withColumn("estimate", estimate)
+        .select(*POINT, "estimate.*", "variogram")
     )
 
 
 def surface_uncertainty(
-    samples: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, proposals: int = 3, spacing: float = 1.5
+    samples: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    proposals: int = 3,
+    spacing: float = 1.5,
+    kriging: Kriging = Kriging(),
 ) -> DataFrame:
-    """The kriged grid cells at and beside each network's points; ``survey_next`` ranks the proposed ones.
+    """The kriged grid cells of every network's floor; ``survey_next`` ranks the proposed ones.
 
-    ``usefulness`` is how far a cell's 95% interval reaches across the weak threshold, so it is highest
-    where a reading is both uncertain and decisive. A proposal is the most useful cell within ``spacing``.
-    Networks with too few points for a variogram give no rows.
+    A cell ``is_surveyed`` if any network was sampled in it. Unsurveyed cells are proposed first, the most
+    uncertain and then the deepest within a hole. Surveyed ones follow by their ``usefulness``, which is how
+    far their 95% interval reaches across the weak threshold. A proposal is the best cell within ``spacing``.
     """
-    points = materialize(point_best(samples.withColumns(snapped())))
-    floors = points.groupBy("site_id").agg(*named(**EXTENT))
-    cells = join_hot(points, floors, SITE)
-    for axis in "xy":
-        beside = F.array(*(F.rint(axis) + offset for offset in range(-MAPPED_MARGIN, MAPPED_MARGIN + 1)))
-        cells = cells.withColumn(axis, F.explode(beside))
-        cells = cells.where(f"{axis} BETWEEN rint({axis}_min) AND rint({axis}_max)")
+    tamed = with_tamed(materialize(point_best(samples)), NETWORK, "best_signal")
+    points = materialize(tamed.select(*POINT, *named(best_signal="tamed")))
+    heard = materialize(points.select(*NETWORK, *named(x="rint(x) + 0", y="rint(y) + 0")).distinct())
+    surveyed = heard.select(*PLACE).distinct().withColumn("is_surveyed", F.lit(True))
+    cells = materialize(join_hot(_floor_cells(heard, kriging), surveyed, PLACE, "left").fillna(False, ["is_surveyed"]))
     usefulness = 1.96 * F.col("uncertainty") - F.abs(F.col("predicted") - thresholds.weak)
-    kriged = krige(points, materialize(cells.select(*POINT).distinct()), variograms(points))
+    kriged = cells.join(krige(points, cells, variograms(points, kriging), kriging), list(POINT))
     mapped = materialize(kriged.withColumn("usefulness", usefulness))
 
-    most_useful_first = F.struct(-comparable("usefulness"), "x", "y")
-    doubtful = mapped.where("usefulness > 0").select(*POINT, most_useful_first.alias("order"))
+    worth = comparable("if(is_surveyed, usefulness, uncertainty)")
+    order = F.struct("is_surveyed", -worth, -F.col("depth"), "x", "y")
+    doubtful = mapped.where("NOT is_surveyed OR usefulness > 0").select(*POINT, order.alias("order"))
     rivals = join_nearby(doubtful, doubtful.withColumnRenamed("order", "rival"), NETWORK, spacing)
     peaks = rivals.groupBy(*POINT, "order").agg(*named(wins="bool_and(order <= rival)")).where("wins")
     proposed = top_rows(peaks, NETWORK, ["order"], proposals, "survey_next")
-    return mapped.join(proposed.select(*POINT, "survey_next"), list(POINT), "left")
+    return mapped.drop("depth").join(proposed.select(*POINT, "survey_next"), list(POINT), "left")
+
+
+def _floor_cells(heard: DataFrame, kriging: Kriging) -> DataFrame:
+    """The cells to map, each with its ``depth``: the steps along a row or column to where the network was heard."""
+    beside = join_hot(heard, heard.groupBy(*SITE).agg(*named(**EXTENT)), SITE)
+    for axis in "xy":
+        steps = F.array(*(F.col(axis) + offset for offset in range(-kriging.margin, kriging.margin + 1)))
+        beside = beside.withColumn(axis, F.explode(steps)).where(f"{axis} BETWEEN {axis}_min AND {axis}_max")
+    in_rows, in_columns = (_between(heard, axis, kriging.widest_hole) for axis in "xy")
+    between_rows = _between(heard.unionByName(in_rows.drop("depth")), "y", kriging.widest_hole).drop("depth")
+    others = beside.select(*POINT).unionByName(between_rows)
+    cells = in_rows.unionByName(in_columns).unionByName(others, allowMissingColumns=True)
+    return cells.groupBy(*POINT).agg(*named(depth="coalesce(min(depth), 0)"))
+
+
+def _between(cells: DataFrame, axis: str, widest: int) -> DataFrame:
+    line = [name for name in POINT if name != axis]
+    return (
+        OrderedGroups.of(cells, line, [axis])
+        .with_previous(before=axis)
+        .rows()
+        .where(f"{axis} - before BETWEEN 2 AND {widest + 1}")
+        .withColumn("step", F.expr(f"explode(sequence(1, int({axis} - before) - 1))"))
+        .select(*line, *named(**{axis: "before + step"}, depth=f"least(step, {axis} - before - step)"))
+    )
 
 
-def _solve_kriging(neighbours: pd.Series, nugget: pd.Series, sill: pd.Series, length: pd.Series) -> pd.DataFrame:
+def _solve_kriging(
+    neighbours: pd.Series, level: pd.Series, nugget: pd.Series, sill: pd.Series, length: pd.Series
+) -> pd.DataFrame:
     """Solve the kriging equations of a batch, all cells with the same number of neighbours at once."""
-    result = np.empty((len(neighbours), 2))
+    result = np.column_stack([level, nugget + sill])
     sizes = neighbours.map(len).to_numpy() // 3
-    for size in np.unique(sizes):
+    for size in np.unique(sizes[sizes > 0]):
         rows = sizes == size
         dx, dy, signal = np.stack(neighbours[rows].to_list()).reshape(-1, size, 3).transpose(2, 0, 1)
-        noise, scale, decay = (column[rows].to_numpy()[:, None] for column in (nugget, sill, length))
+        mean, noise, scale, decay = (column[rows].to_numpy()[:, None] for column in (level, nugget, sill, length))
         apart = np.hypot(dx[:, :, None] - dx[:, None, :], dy[:, :, None] - dy[:, None, :])
-        between = (noise[:, None] - scale[:, None] * np.expm1(-apart / decay[:, None])) * (1 - np.eye(size))
-        # The extra row and column make the weights add up to 1.
-        matrix = np.pad(between, ((0, 0), (0, 1), (0, 1)), constant_values=1)
-        matrix[:, size, size] = 0
-        to_cell = np.pad(noise - scale * np.expm1(-np.hypot(dx, dy) / decay), ((0, 0), (0, 1)), constant_values=1)
-        weights = np.linalg.solve(matrix, to_cell[:, :, None])[:, :, 0]
-        result[rows] = np.column_stack([(weights[:, :size] * signal).sum(1), np.sqrt((weights * to_cell).sum(1))])
-    return pd.DataFrame(result, columns=["predicted", "uncertainty"])
+        between = scale[:, None] * np.exp(-apart / decay[:, None]) + noise[:, None] * np.eye(size)
+        to_cell = scale * np.exp(-np.hypot(dx, dy) / decay)
+        weights = np.linalg.solve(between, to_cell[:, :, None])[:, :, 0]
+        result[rows] += np.column_stack([(weights * (signal - mean)).sum(1), -(weights * to_cell).sum(1)])
+    return pd.DataFrame({"predicted": result[:, 0], "uncertainty": np.sqrt(result[:, 1])})

@@ -19,6 +19,7 @@ from floorwave.models.uncertainty import krige, surface_uncertainty, variograms
 from floorwave.operators.points import point_best, point_mean
 from floorwave.plans import learning
 from floorwave.plans.inputs import load_samples
+from floorwave.runtime import stage
 from floorwave.settings import ACCESS_POINT, POINT, SPOT, VISIT
 from tests.support import after, assert_rows, frame, grouped, query, rows_of, samples_of
 
@@ -224,13 +225,54 @@ def test_an_unsurveyed_hole_is_most_uncertain_and_proposed_first(spark):
         for x, y in np.ndindex(12, 9)
         if (x, y) not in hole
     ]
-    cells = to_pandas(surface_uncertainty(samples_of(spark, [*rows, {"ssid": "heard once"}]))).set_index(["x", "y"])
+    cells = to_pandas(surface_uncertainty(samples_of(spark, rows))).set_index(["x", "y"])
     assert len(cells) == 12 * 9 and set(cells.index[~cells.is_surveyed]) == hole
     assert cells.uncertainty.idxmax() == cells.survey_next.idxmin() == (7, 4)
     proposed = list(cells.survey_next.dropna().sort_values().index)
     assert len(proposed) == 3 and min(math.dist(proposed[n], proposed[n - 1]) for n in range(3)) > 1.5
 
 
+def test_every_network_is_mapped_and_the_centre_of_a_wide_hole_is_proposed_first(spark):
+    floor = floor_samples([(3, 4)], 25, 25)
+    holed = [row for row in floor if max(abs(row["x"] - 12), abs(row["y"] - 13)) > 5]
+    garbled = [row | {"ssid": "garbled"} for row in [*holed[1:], holed[0] | {"signal_avg": 1e300}]]
+    others = [{"ssid": "heard once", "x": 0.4}, holed[0] | {"x": 1000, "y": 0}]
+    cells = to_pandas(surface_uncertainty(samples_of(spark, holed + garbled + others)))
+    assert dict(zip(cells.ssid, cells.variogram)) == {"net": "own", "garbled": "own", "heard once": "pooled"}
+    assert np.isfinite(cells[["predicted", "uncertainty"]]).all(axis=None)
+    net = cells[cells.ssid == "net"].set_index(["x", "y"])
+    assert set(np.ndindex(25, 25)) <= set(net.index) and len(net) < 700
+    assert net.survey_next.idxmin() == (12, 13) and net.uncertainty[12, 13] == net.uncertainty.max()
+    assert net.dropna().sort_values("survey_next").is_surveyed.is_monotonic_increasing
+
+
+@pytest.mark.parametrize("side", [25, 200])
+def test_models_stay_accurate_on_a_large_floor_with_a_stray_position(spark, side):
+    dice = random.Random(16)
+    mounts = [(side * x, side * y) for x, y in [(0.11, 0.17), (0.83, 0.23), (0.47, 0.93)]]
+    earlier, later = (floor_samples(mounts, side, side, lambda *_: dice.gauss(0, 1)) for _ in range(2))
+    stray = [
+        {"bssid": f"ap{number}", "x": 1000, "y": 1000, "signal_avg": 100 - 45 * math.log10(1 + gap)}
+        for number, gap in enumerate(math.dist(mount, (1000, 1000)) for mount in mounts)
+    ]
+    later = [row | {"run_id": 2, "logged_at": after(99)} for row in later]
+    samples = stage(samples_of(spark, earlier + stray + later))
+
+    located = rows_of(locate_access_points(point_mean(samples, ACCESS_POINT)), "bssid", "est_x", "est_y", "rmse")
+    assert all(math.dist(place, mount) < 0.25 and rmse < 0.8 for (_, *place, rmse), mount in zip(located, mounts))
+    visits = to_pandas(positioning_test(samples))
+    assert len(visits) == side**2 and visits.miss_distance.mean() < 0.15 * visits.baseline_distance.mean()
+    points = to_pandas(held_out_predictions(samples)).query("x < 1000")
+    assert rms(points.predicted - points.actual) < 0.15 * rms(points.baseline - points.actual)
+
+
+def test_predictions_tell_apart_training_positions_a_tenth_of_a_unit_from_each_other(spark):
+    rows = floor_samples([(1, 1), (6, 3)], 8, 6)
+    moved = [row | {"x": 1.1} if (row["x"], row["y"]) == (1, 1) else row for row in rows]
+    before, now = (rows_of(held_out_predictions(samples_of(spark, one)), *SPOT, "predicted") for one in (rows, moved))
+    assert 0.01 < max(abs(one[-1] - other[-1]) for one, other in zip(before, now, strict=True)) < 2
+
+
 def test_a_planted_wall_and_a_shielded_room_are_found_and_an_open_floor_has_none(spark):
     dice = random.Random(11)
     mounts = [(1, 1), (2, 9), (4, 4), (9, 2), (14, 1), (14, 10), (8, 10)]
@@ -243,6 +285,7 @@ def test_a_planted_wall_and_a_shielded_room_are_found_and_an_open_floor_has_none
 
     floors = {1: behind_wall, 2: in_room, 3: lambda *_: dice.gauss(0, 1.5)}
     rows = [row | {"site_id": site} for site, loss in floors.items() for row in floor_samples(mounts, 16, 12, loss)]
+    rows += [row | {"x": 1000, "y": 1000, "signal_avg": -41} for row in rows if (row["x"], row["y"]) == (0, 0)]
     found = infer_obstacles(samples_of(spark, rows)).select(
         "site_id", "kind", "x_from", "y_from", "x_to", "y_to", "loss"
     )
