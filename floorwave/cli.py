@@ -22,6 +22,7 @@ from floorwave.plans import (
     reporting,
     trends,
 )
+from floorwave.runtime import RESULTS_SETTING, default_settings
 from floorwave.session import build_session
 
 Job = Callable[..., DataFrame]
@@ -37,7 +38,7 @@ JOBS: dict[str, Job] = {
 }
 
 OPTION_HELP = {
-    "output": "the folder to write to; a new one under spark.checkpoint.dir if left out",
+    "output": f"the folder to write to; a new one under {RESULTS_SETTING} if left out",
     "network": "the name of the network to look at",
     "bssid": "the address of the access point to look at",
     "weak": "a point is weak below this signal",
@@ -48,7 +49,7 @@ OPTION_HELP = {
     "batches": "how many batches to split the work into",
     "files_per_batch": "the most files in one micro-batch; all that have arrived if left out",
     "every": "keep running at this interval, such as '1 minute'; stop when caught up if left out",
-    "close": "close the sessions that are open at the end of the input",
+    "with_open": "also return the sessions that more records may still join",
     "survey": "run the survey stage",
     "analysis": "run the analysis stage",
     "site_id": "the site to file the log under",
@@ -66,7 +67,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("floorwave").setLevel(logging.INFO)
     job = JOBS[given.job]
-    result = job(spark or build_session(given.master), given.data_dir, **_options(job, vars(given)))
+    spark = spark or build_session(given.master)
+    with default_settings(spark, {RESULTS_SETTING: spark.conf.get("spark.sql.warehouse.dir")}):
+        result = job(spark, given.data_dir, **_options(job, vars(given)))
     if given.save:
         result.write.parquet(given.save)
     else:

@@ -1,11 +1,13 @@
 """Jobs that keep a table current and return it. Run one again on the same output folder to take in new data."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwave.operators.cleaning import usable_samples
 from floorwave.runtime import output_folder
-from floorwave.settings import DEFAULT_THRESHOLDS, POINT, Thresholds
+from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, POINT, SPOT, Thresholds
 from floorwave.sources.tables import read_table, stream_table
 from floorwave.streaming.feeds import CATCH_UP, Pace, feed, id_ranges
 from floorwave.streaming.sample_tables import ApSummaries, CoverageAlerts, CurrentSamples, PointStatus
@@ -58,21 +60,15 @@ def stream_ap_signal_windows(
 
 
 def stream_visit_sessions(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP, close: bool = True
+    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP, with_open: bool = True
 ) -> DataFrame:
     """Append a sample for each session of scan records as it closes, and set very late records aside.
 
-    With ``close`` the sessions that are open at the end of the input are closed too. Switch it off when
-    more records of the last hour are still to come.
+    With ``with_open`` the result also has the sessions that more records may still join, as they are now.
     """
     sessions = SessionLog(spark, f"{output_folder(spark, output)}/visit_sessions")
-    records = stream_table(spark, data_dir, "scan_records", pace.files_per_batch)
-    if close:
-        # The heartbeat must not get ahead of any file; it may share a batch with all of them.
-        if pace != CATCH_UP:
-            sessions.follow(records, pace)
-        sessions.declare_complete(read_table(spark, data_dir, "scan_records"))
-    return sessions.follow(records, pace)
+    closed = sessions.follow(stream_table(spark, data_dir, "scan_records", pace.files_per_batch), pace)
+    return sessions.with_open(closed, read_table(spark, data_dir, "scan_records")) if with_open else closed
 
 
 def stream_point_status(
@@ -86,8 +82,9 @@ def stream_point_status(
     """Keep a live map of blind, weak and unstable points as samples are logged."""
     folder = f"{output_folder(spark, output)}/point_status"
     status = PointStatus(spark, folder, thresholds)
-    feed(status.changes(_arriving_samples(spark, data_dir, pace)), status.apply, folder, pace)
-    return status.table.read()
+    samples = _arriving_samples(spark, data_dir, pace)
+    feed(samples.select(*SPOT, "logged_at", "signal_avg", "signal_std"), status.apply, folder, pace)
+    return status.read()
 
 
 def stream_coverage_alerts(
@@ -107,19 +104,26 @@ def stream_coverage_alerts(
 
 
 def current_samples_upsert(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP, batches: int = 3
 ) -> DataFrame:
     """Keep the newest sample of each access point at each place."""
-    current = CurrentSamples(spark, f"{output_folder(spark, output)}/current_samples")
-    return _follow_log(read_table(spark, data_dir, "survey_samples"), current, batches)
+    folder = f"{output_folder(spark, output)}/current_samples"
+    current = CurrentSamples(spark, folder)
+    samples = _arriving_samples(spark, data_dir, pace).select(*current.table.columns)
+    feed(samples, partial(_merge_in_stretches, current, batches), folder, pace)
+    return current.table.read()
 
 
 def ap_summary_incremental(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, *, output: str | None = None, pace: Pace = CATCH_UP, batches: int = 3
 ) -> DataFrame:
     """Keep each access point's summary current without reading earlier samples again."""
-    summaries = ApSummaries(spark, f"{output_folder(spark, output)}/ap_summaries")
-    return _follow_log(read_table(spark, data_dir, "survey_samples"), summaries, batches).drop("std_count")
+    folder = f"{output_folder(spark, output)}/ap_summaries"
+    summaries = ApSummaries(spark, folder)
+    needed = [*ACCESS_POINT, "sample_id", "logged_at", "signal_avg", "signal_std", "scan_count"]
+    samples = _arriving_samples(spark, data_dir, pace).select(*needed)
+    feed(samples, partial(_merge_in_stretches, summaries, batches), folder, pace)
+    return summaries.table.read().drop("std_count")
 
 
 def sample_file_sync(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3) -> DataFrame:
@@ -134,10 +138,13 @@ def _arriving_samples(spark: SparkSession, data_dir: str, pace: Pace) -> DataFra
     return usable_samples(stream_table(spark, data_dir, "survey_samples", pace.files_per_batch))
 
 
-def _follow_log(sample_log: DataFrame, target: CurrentSamples | ApSummaries, batches: int) -> DataFrame:
-    """Merge the part of the log after the last id that the table has, in batches that are committed one by one."""
-    if merged := target.table.batches():
-        sample_log = sample_log.where(F.col("sample_id") > int(merged[-1]))
-    for samples, last_id in id_ranges(sample_log, "sample_id", batches):
-        target.apply(usable_samples(samples), last_id)
-    return target.table.read()
+def _merge_in_stretches(target: CurrentSamples | ApSummaries, count: int, samples: DataFrame, delivery: str) -> None:
+    """Merge the samples of newly arrived files in ``count`` stretches of ids, which are committed one by one.
+
+    After a stop the same files come again under the same name, and the stretches that are in are skipped.
+    """
+    names = (batch.split("_") for batch in target.table.batches())
+    if merged := [int(last_id) for own, last_id in names if own == delivery]:
+        samples = samples.where(F.col("sample_id") > max(merged))
+    for stretch, last_id in id_ranges(samples, "sample_id", count):
+        target.apply(stretch, f"{delivery}_{last_id}")

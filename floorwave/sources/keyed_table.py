@@ -1,6 +1,7 @@
 """Upserts on plain Parquet, for clusters without a table format that has MERGE.
 
-Each batch writes only its changed rows, into a numbered folder that counts once it has a marker.
+Each batch writes only its changed rows, in key order, into a numbered folder that counts once it has a
+marker. So each file and page holds a narrow range of keys, and a lookup reads only those that it needs.
 Reading takes the newest version of each key. No folder is changed or removed after its commit, so a
 stop at any moment leaves the table as of its last commit.
 """
@@ -18,8 +19,8 @@ from floorwave.sources.files import Files
 # few folders, and a row is rewritten only a few times however long the table lives.
 COMPACT_EVERY = 16
 
-# A lookup of up to this many ids names them in the scan's filter; one of more gives their range.
-LISTED_IDS = 1000
+# A lookup's filter on the scan has at most this many ranges.
+SCAN_RANGES = 64
 
 _COMMITTED = "_COMMITTED"
 
@@ -94,15 +95,14 @@ class KeyedTable:
     def _compact(self) -> None:
         latest = self._live_commits()[-self._compact_every :]
         if len(latest) == self._compact_every and latest[0].span <= latest[-1].span:
-            clustered = self._newest(latest).repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-            self._write("compacted", clustered, since=latest[0].since)
+            self._write("compacted", self._newest(latest), since=latest[0].since)
             self._compact()
 
     def _write(self, batch: str, changes: DataFrame, since: int | None = None) -> None:
         version = self._commits[-1].version + 1 if self._commits else 1
         commit = _Commit(version, since or version, batch)
         stamped = changes.withColumn("_version", F.lit(version)).to(self._nothing.schema)
-        stamped.write.mode("overwrite").parquet(f"{self._files.path}/{commit.folder}")
+        stamped.orderBy(*self.key).write.mode("overwrite").parquet(f"{self._files.path}/{commit.folder}")
         self._files.mark(f"{commit.folder}/{_COMMITTED}")
         self._commits.append(commit)
 
@@ -128,11 +128,10 @@ class KeyedTable:
 
 
 def _scan_filter(wanted: DataFrame, name: str) -> Column:
-    """A condition made of constants that all wanted values of a column meet."""
-    if dict(wanted.dtypes)[name] == "timestamp":
-        bounds = wanted.agg(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).first()
-        return F.col(name).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
-    ids = [f"{row[0]:d}" for row in wanted.select(name).distinct().take(LISTED_IDS + 1)]
-    if len(ids) > LISTED_IDS:
-        return F.col(name).between(*wanted.agg(F.min(name), F.max(name)).first())
-    return F.expr(f"{name} IN ({', '.join(ids) or 'NULL'})")
+    """Constant ranges that hold all wanted values of a column, and leave out the wide gaps between them."""
+    encode, decode = ("unix_micros", "timestamp_micros") if dict(wanted.dtypes)[name] == "timestamp" else ("", "")
+    values, ends = wanted.selectExpr(f"{encode}({name}) AS value"), (F.min("value"), F.max("value"))
+    least, greatest = (end or 0 for end in values.agg(*ends).first())
+    slot = F.floor((F.col("value") - float(least)) * (SCAN_RANGES / (greatest - least + 1)))
+    ranges = values.dropna().groupBy(slot).agg(*ends).collect()
+    return F.expr(" OR ".join(f"{name} BETWEEN {decode}({a}) AND {decode}({z})" for _, a, z in ranges) or "false")

@@ -19,6 +19,9 @@ LOG_SCHEMA = (
 )
 LOG_COLUMNS = dict(column.split() for column in LOG_SCHEMA.split(", "))
 
+# The samples that are made from scans, one per visit and access point.
+VISIT_SAMPLE_SCHEMA = f"site_id bigint, visit_id bigint, {LOG_SCHEMA}"
+
 SCHEMAS = {
     "sites": "site_id bigint, campus string, building string, floor_no int",
     "survey_runs": (
@@ -49,7 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of the files that arrive in its folder, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a new file whose modification time is a week behind that of the newest.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from floorwave.runtime import default_settings
+from floorwave.runtime import default_settings, partition_count
 
 # State is kept on the executors' disks instead of their heaps, and sessions merge before the shuffle.
 STATE_SETTINGS = {
@@ -38,11 +38,13 @@ CATCH_UP = Pace()
 def start(
     stream: DataFrame, sink: Callable[[DataStreamWriter], DataStreamWriter], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
-    """Start a stream, or resume it from its ``checkpoint`` folder."""
+    """Start a stream, or resume it from its ``checkpoint`` folder.
+
+    State keeps the number of partitions that ``spark.sql.shuffle.partitions`` gives at the first start.
+    """
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     spark = stream.sparkSession
-    store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with default_settings(spark, STATE_SETTINGS | store_per_core):
+    with default_settings(spark, STATE_SETTINGS | {"spark.sql.shuffle.partitions": partition_count(spark)}):
         return sink(stream.writeStream).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

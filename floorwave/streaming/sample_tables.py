@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.ordering import OrderedGroups
 from floorwave.functions.coverage import NORMAL, area_type, is_unstable
-from floorwave.operators.points import point_signals
 from floorwave.runtime import named
-from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, NETWORK, POINT, SPOT, Thresholds
+from floorwave.settings import ACCESS_POINT, DEFAULT_THRESHOLDS, POINT, SPOT, Thresholds
 from floorwave.sources.keyed_table import KeyedTable
-from floorwave.streaming.merging import fold
+from floorwave.streaming.merging import fold, once_each
 
 _POINT_SCHEMA = "site_id long, ssid string, x double, y double"
 
@@ -76,37 +75,42 @@ class ApSummaries:
 
 
 class PointStatus:
-    """A live map of all points. Spark's state holds the map itself and does not grow with revisits."""
+    """A live map of all points. It remembers the map and who was heard where, and does not grow with revisits."""
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
-        self.table = KeyedTable(
-            spark,
-            f"{folder}/points",
-            f"{_POINT_SCHEMA}, best_signal double, mean_std double, ap_count long, last_at timestamp, "
-            "area_type string, is_unstable boolean",
-            POINT,
-        )
+        figures = "best_signal double, mean_std double, ap_count long, last_at timestamp, std_count long"
+        self.table = KeyedTable(spark, f"{folder}/points", f"{_POINT_SCHEMA}, {figures}", POINT)
+        self._spots = KeyedTable(spark, f"{folder}/spots", f"{_POINT_SCHEMA}, bssid string", SPOT)
         self._thresholds = thresholds
 
-    def changes(self, samples: DataFrame) -> DataFrame:
-        """The stream of points that a stream of samples changes.
-
-        A stream cannot count distinct values, so each access point is counted when first seen at a point.
-        """
-        # State compares keys by their bytes, so adding zero is needed to make -0.0 the same place as 0.0.
-        spots = samples.selectExpr(*ACCESS_POINT, "x + 0 AS x", "y + 0 AS y")
-        first_seen = spots.distinct().withColumn("is_new_ap", F.lit(True))
-        readings = samples.select(*POINT, "signal_avg", "signal_std", "logged_at")
-        events = readings.unionByName(first_seen, allowMissingColumns=True)
-        return (
-            point_signals(events, NETWORK, ap_count="count(is_new_ap)", last_at="max(logged_at)")
-            .withColumn("area_type", area_type(F.col("best_signal"), self._thresholds))
-            .withColumn("is_unstable", is_unstable("mean_std", self._thresholds))
+    def apply(self, samples: DataFrame, batch: str) -> None:
+        """Merge a batch. Distinct counts do not add up, so an access point counts when first heard at a point."""
+        single = named(
+            best_signal="signal_avg",
+            mean_std="signal_std",
+            std_count="bigint(signal_std IS NOT NULL)",
+            last_at="logged_at",
         )
 
-    def apply(self, changes: DataFrame, batch: str) -> None:
-        """Store a batch of :meth:`changes`."""
-        self.table.commit(batch, changes)
+        def merge(first_heard: DataFrame) -> None:
+            counted = first_heard.select(*POINT, *named(ap_count="1L"))
+            fold(
+                self.table,
+                batch,
+                samples.select(*POINT, *single).unionByName(counted, allowMissingColumns=True),
+                best_signal="max(best_signal)",
+                mean_std="try_divide(sum(mean_std * std_count), sum(std_count))",
+                std_count="sum(std_count)",
+                ap_count="sum(ap_count)",
+                last_at="max(last_at)",
+            )
+
+        once_each(self._spots, batch, samples.select(*SPOT).distinct(), merge)
+
+    def read(self) -> DataFrame:
+        """Each point's figures, its ``area_type`` and whether it ``is_unstable``."""
+        kind, unstable = area_type(F.col("best_signal"), self._thresholds), is_unstable("mean_std", self._thresholds)
+        return self.table.read().drop("std_count").withColumns({"area_type": kind, "is_unstable": unstable})
 
 
 class CoverageAlerts:

@@ -9,7 +9,7 @@ from floorwave.operators.scans import valid_records
 from floorwave.runtime import join_hot, named, widen
 from floorwave.settings import ACCESS_POINT, SAMPLE
 from floorwave.sources.keyed_table import KeyedTable
-from floorwave.sources.tables import LOG_SCHEMA
+from floorwave.sources.tables import VISIT_SAMPLE_SCHEMA
 from floorwave.streaming.merging import fold, once_each
 
 
@@ -17,7 +17,7 @@ class VisitSamples:
     """One sample per visit and access point. A visit that gets more dumps is summed up anew from its readings."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, f"{folder}/samples", f"site_id long, visit_id long, {LOG_SCHEMA}", SAMPLE)
+        self.table = KeyedTable(spark, f"{folder}/samples", VISIT_SAMPLE_SCHEMA, SAMPLE)
         self._readings = KeyedTable(
             spark,
             f"{folder}/readings",

@@ -1,7 +1,8 @@
 """Samples from live scan records that carry no visit ids: a pause in what is heard closes a session.
 
-Files must arrive in the order of ``received_at``. State holds only the sessions and record ids of about
-the last hour.
+A stream appends each session once the watermark shows that no record can join it any more, and its state
+holds only the sessions and record ids of about the last hour. Nothing but data ever moves that watermark.
+The sessions that are still open are worked out from the latest records whenever they are asked for.
 """
 
 import logging
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floorwave.functions.times import arrived_late
 from floorwave.operators.scans import STOP, check_records, sample_statistics
-from floorwave.runtime import named
+from floorwave.runtime import materialize, named
 from floorwave.settings import LATE_AFTER_SECONDS, VISIT_GAP_SECONDS
 from floorwave.sources.files import Files
 from floorwave.sources.tables import SCHEMAS
@@ -20,17 +21,14 @@ from floorwave.streaming.feeds import CATCH_UP, Pace, start
 
 log = logging.getLogger(__name__)
 
+_OUT_OF_ORDER = "_OUT_OF_ORDER"
+_MICROS = 1_000_000
+
 
 def session_samples(records: DataFrame, gap_seconds: int, late_seconds: int) -> DataFrame:
-    """One sample per session of an access point at a stop, emitted once no record can join it any more."""
-    delay = f"{late_seconds + 1} seconds"
+    """One sample per session of an access point at a stop; a stream emits it once no record can join it."""
     on_time = records.where(~arrived_late(late_seconds))
-    # Spark follows the slower of two watermarks. The second one is on arrival time and brings no rows, so
-    # a scanner whose clock runs ahead cannot close the sessions of others.
-    arrival_clock = on_time.select(*named(captured_at="received_at")).withWatermark("captured_at", delay)
-    clocked = on_time.withWatermark("captured_at", delay).unionByName(
-        arrival_clock.where("captured_at IS NULL"), allowMissingColumns=True
-    )
+    clocked = _with_watermarks(on_time, f"{late_seconds + 1} seconds") if records.isStreaming else on_time
     return (
         check_records(clocked.dropDuplicates(["record_id", "captured_at"]))
         .where("status = 'valid'")
@@ -53,14 +51,12 @@ class SessionLog:
         gap_seconds: int = VISIT_GAP_SECONDS,
         late_seconds: int = LATE_AFTER_SECONDS,
     ):
-        self._spark, self._folder = spark, folder
+        self._spark, self._folder, self._files = spark, folder, Files(spark, folder)
         self._gap_seconds, self._late_seconds = gap_seconds, late_seconds
 
     def follow(self, records: DataFrame, pace: Pace = CATCH_UP) -> DataFrame:
         """Run a stream of scan records into both tables, and return the sessions stored so far."""
-        Files(self._spark, self._folder).mark("heartbeats/_READY")
-        heartbeats = self._spark.readStream.schema(records.schema).parquet(f"{self._folder}/heartbeats")
-        sessions = session_samples(records.unionByName(heartbeats), self._gap_seconds, self._late_seconds)
+        sessions = session_samples(records, self._gap_seconds, self._late_seconds)
         late = records.where(arrived_late(self._late_seconds))
         queries = [self._append(sessions, "sessions", pace), self._append(late, "late_records", pace)]
         try:
@@ -68,25 +64,33 @@ class SessionLog:
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(5)]
+                self._note_disorder(queries[0])
         finally:
             for query in queries:
                 query.stop()
-        operators = (operator for progress in queries[0].recentProgress for operator in progress.stateOperators)
-        if out_of_order := sum(operator.numRowsDroppedByWatermark for operator in operators):
-            log.warning("%d records were passed over because their files arrived out of order", out_of_order)
         if late_count := self.late_records().count():
             log.warning("%d records came too late for their sessions; see %s/late_records", late_count, self._folder)
         return self._spark.read.schema(sessions.schema).parquet(f"{self._folder}/sessions")
 
-    def declare_complete(self, records: DataFrame) -> None:
-        """State that nothing will join the sessions of these records, so that :meth:`follow` closes them all.
+    def with_open(self, closed: DataFrame, records: DataFrame) -> DataFrame:
+        """The ``closed`` sessions that :meth:`follow` returned, and those of ``records`` that are still open.
 
-        This posts a heartbeat: a row that holds only a time, and moves the watermark past their last session.
+        Sessions close in the order of their ends, so the open ones are those that end later. Only records
+        from far enough back to hold all of their beginnings are read. If a file has ever arrived after its
+        sessions were closed, all sessions are worked out from the records instead.
         """
-        waiting = f"INTERVAL {self._late_seconds + self._gap_seconds + 2} SECONDS"
-        after_all = f"max(greatest(captured_at, received_at)) + {waiting}"
-        heartbeat = records.agg(*named(captured_at=after_all, received_at=after_all))
-        heartbeat.write.mode("append").parquet(f"{self._folder}/heartbeats")
+        closed_until = closed.agg(F.unix_micros(F.max("last_at"))).first()[0]
+        if closed_until is None or self._files.exists(_OUT_OF_ORDER):
+            return session_samples(records, self._gap_seconds, self._late_seconds)
+        look_back = (self._late_seconds + self._gap_seconds) * _MICROS
+        while True:
+            horizon = closed_until - look_back
+            recent = records.where(F.col("captured_at") >= F.timestamp_micros(F.lit(horizon)))
+            sessions = session_samples(recent, self._gap_seconds, self._late_seconds)
+            still_open = materialize(sessions.where(F.unix_micros("last_at") > closed_until))
+            if still_open.where(F.unix_micros("first_at") <= horizon + self._gap_seconds * _MICROS).isEmpty():
+                return closed.unionByName(still_open)
+            look_back *= 8
 
     def late_records(self) -> DataFrame:
         """Each record that was received too long after its capture, once."""
@@ -95,3 +99,23 @@ class SessionLog:
     def _append(self, stream: DataFrame, name: str, pace: Pace) -> StreamingQuery:
         path, checkpoint = f"{self._folder}/{name}", f"{self._folder}/checkpoints/{name}"
         return start(stream, lambda writer: writer.format("parquet").option("path", path), checkpoint, pace)
+
+    def _note_disorder(self, sessions: StreamingQuery) -> None:
+        operators = (operator for progress in sessions.recentProgress for operator in progress.stateOperators)
+        if any(operator.numRowsDroppedByWatermark for operator in operators) and not self._files.exists(_OUT_OF_ORDER):
+            self._files.mark(_OUT_OF_ORDER)
+            log.warning(
+                "A file landed after others that were received over an hour later, so %s/sessions lacks its "
+                "records. Results now come from all records; start a new output folder to rebuild the table.",
+                self._folder,
+            )
+
+
+def _with_watermarks(records: DataFrame, delay: str) -> DataFrame:
+    """Spark follows the slower of two watermarks. The second one is on arrival time and brings no rows, so
+    a scanner whose clock runs ahead cannot close the sessions of others.
+    """
+    arrival_clock = records.select(*named(captured_at="received_at")).withWatermark("captured_at", delay)
+    return records.withWatermark("captured_at", delay).unionByName(
+        arrival_clock.where("captured_at IS NULL"), allowMissingColumns=True
+    )

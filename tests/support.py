@@ -111,6 +111,20 @@ def file_texts(folder: Path) -> list[str]:
     return [file.read_bytes().decode() for file in sorted(folder.rglob("part-*"))]
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a result produced when it was collected."""
+
+    def below(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _signature(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 

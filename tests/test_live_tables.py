@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,13 +13,13 @@ from pyspark.errors import StreamingQueryException
 from floorwave.plans import live
 from floorwave.plans.sql import definitions
 from floorwave.sources.files import Files
-from floorwave.sources.keyed_table import LISTED_IDS, KeyedTable
+from floorwave.sources.keyed_table import KeyedTable
 from floorwave.streaming.feeds import Pace
 from floorwave.streaming.sample_tables import ApSummaries, CoverageAlerts, CurrentSamples
 from floorwave.streaming.sessions import SessionLog
 from floorwave.streaming.upload_tables import SyncedLogs
 from tests.odd_tables import HEADER
-from tests.support import after, assert_rows, deliver, frame, query, rows_of, samples_of
+from tests.support import after, assert_rows, deliver, frame, query, rows_of, rows_scanned, samples_of
 
 STREAMS = {
     "survey_ingest_stream": "scan_dumps",
@@ -27,6 +28,8 @@ STREAMS = {
     "stream_ap_signal_windows": "scan_records",
     "stream_point_status": "survey_samples",
     "stream_coverage_alerts": "survey_samples",
+    "current_samples_upsert": "survey_samples",
+    "ap_summary_incremental": "survey_samples",
 }
 
 
@@ -59,7 +62,7 @@ def test_a_stream_in_any_order_with_a_crash_equals_one_pass(spark, odd_dir, tmp_
     deliver(tmp_path / "in", source, first)
     deliver(tmp_path / "in", source, second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stop_before_commit(patch, 1 if job == "stream_point_status" else 3)
+        stop_before_commit(patch, 3)
         run()
     deliver(tmp_path / "in", source, third)
     assert_rows(run(), query(odd_dir, definitions()[job]))
@@ -70,7 +73,8 @@ def test_a_stream_in_any_order_with_a_crash_equals_one_pass(spark, odd_dir, tmp_
 )
 def test_a_stopped_merge_resumes_with_other_batch_bounds(spark, odd_dir, tmp_path, monkeypatch, job, commits):
     expected = query(odd_dir, definitions()[job])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    stopped = pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test")
+    with monkeypatch.context() as patch, stopped:
         stop_before_commit(patch, commits)
         getattr(live, job)(spark, odd_dir, output=str(tmp_path), batches=4)
     assert_rows(getattr(live, job)(spark, odd_dir, output=str(tmp_path), batches=2), expected)
@@ -83,7 +87,8 @@ def test_sessions_over_several_batches_and_a_restart(spark, odd_dir, tmp_path):
     expected = query(odd_dir, definitions()["stream_visit_sessions"])
     first, *rest = thirds(pq.read_table(f"{odd_dir}/scan_records.parquet").sort_by("received_at"))
     data_dir, output = deliver(tmp_path / "in", "scan_records", first), str(tmp_path / "out")
-    assert live.stream_visit_sessions(spark, data_dir, output=output, close=False).count() < len(expected)
+    so_far = live.stream_visit_sessions(spark, data_dir, output=output)
+    assert_rows(so_far, query(data_dir, definitions()["stream_visit_sessions"]))
     for part in rest:
         deliver(tmp_path / "in", "scan_records", part)
     for second, file in enumerate(sorted(Path(data_dir).glob("*/*"))):
@@ -98,7 +103,7 @@ def test_a_session_is_appended_only_once_nothing_can_join_it(spark, tmp_path, ca
     def arrive(record_id: int, captured: float, received: float) -> list[tuple]:
         record = {"record_id": record_id, "captured_at": after(captured), "received_at": after(received)}
         data_dir = deliver(tmp_path / "in", "scan_records", [record])
-        sessions = live.stream_visit_sessions(spark, data_dir, output=str(tmp_path / "out"), close=False)
+        sessions = live.stream_visit_sessions(spark, data_dir, output=str(tmp_path / "out"), with_open=False)
         return rows_of(sessions, "first_at", "last_at", "scan_count")
 
     assert arrive(1, captured=0, received=1) == []
@@ -106,7 +111,38 @@ def test_a_session_is_appended_only_once_nothing_can_join_it(spark, tmp_path, ca
     assert arrive(3, captured=30, received=3630) == []
     assert arrive(4, captured=3700, received=3700) == [(after(0), after(30), 2)]
     assert arrive(5, captured=10, received=11) == [(after(0), after(30), 2)]
-    assert "1 records were passed over" in caplog.text
+    assert "sessions lacks its records" in caplog.text
+
+
+def test_rerunning_the_sessions_after_each_delivery_equals_a_fresh_run(spark, tmp_path):
+    def heard(site: int, *seconds: int, clock_ahead: int = 0) -> list[dict]:
+        times = ({"captured_at": after(second + clock_ahead), "received_at": after(second)} for second in seconds)
+        return [{"record_id": next(ids), "site_id": site, **time} for time in times]
+
+    ids, day = count(), 86_400
+    deliveries = {
+        "a session and a clock 40 days ahead": heard(1, 0, 10) + heard(2, 15, clock_ahead=40 * day),
+        "the session goes on": heard(1, 20, 45),
+        "a session of many hours outlasts another": heard(3, *range(day, day + 40_000, 25)) + heard(4, day + 35_000),
+        "a file lands a day after its time": heard(1, 60),
+    }
+    for case, records in deliveries.items():
+        data_dir = deliver(tmp_path / "in", "scan_records", records)
+        sessions = live.stream_visit_sessions(spark, data_dir, output=str(tmp_path / "out"))
+        assert rows_of(sessions) == rows_of(query(data_dir, definitions()["stream_visit_sessions"])), case
+
+
+def test_an_old_file_with_lower_ids_that_lands_later_still_counts(spark, tmp_path):
+    def run() -> list[tuple]:
+        summary = live.ap_summary_incremental(spark, data_dir, output=str(tmp_path))
+        current = live.current_samples_upsert(spark, data_dir, output=str(tmp_path))
+        return rows_of(summary, "point_count", "avg_signal") + rows_of(current, "sample_id", "signal_avg")
+
+    data_dir = deliver(tmp_path / "in", "survey_samples", [{"sample_id": 10, "signal_avg": 80}])
+    assert run() == [(1, 80), (10, 80)]
+    deliver(tmp_path / "in", "survey_samples", [{"sample_id": -5, "signal_avg": 20, "logged_at": after(9)}])
+    os.utime(max(Path(data_dir).glob("*/*")), (10**9, 10**9))
+    assert run() == [(2, 50), (-5, 20)]
 
 
 def test_a_late_reading_withdraws_and_adds_alerts(spark, tmp_path):
@@ -164,5 +200,13 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
     assert len(list(tmp_path.glob("*compacted"))) == 4
     wanted = spark.createDataFrame([(key,) for key in (1, 4, 4, 9, 99)], "k int")
     assert dict(rows_of(table.lookup(wanted, ["k"]))) == {key: model[key] for key in (1, 4, 9) if key in model}
-    assert dict(rows_of(table.lookup(spark.range(2 * LISTED_IDS).toDF("k"), ["k"]))) == model
+    assert dict(rows_of(table.lookup(spark.range(2000).toDF("k"), ["k"]))) == model
     assert table.lookup(wanted.where("k < 0"), ["k"]).isEmpty()
+
+
+def test_a_lookup_of_thousands_of_sites_reads_only_their_part_of_the_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "site long, item long", ["site", "item"])
+    table.commit("all", spark.range(1_000_000).selectExpr("id * 7919 % 100000 AS site", "id AS item"))
+    wanted = spark.range(100_000).toDF("site").where("site < 1500 OR site >= 98500")
+    found = table.lookup(wanted, ["site"])
+    assert len(found.collect()) == 30_000 and rows_scanned(found) < 150_000
