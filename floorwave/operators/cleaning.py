@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.runtime import named
+from floorwave.runtime import join_hot, stage
 from floorwave.sources.tables import LOG_COLUMNS
 
 REQUIRED_COLUMNS = ("x", "y", "ssid", "bssid", "signal_avg")
@@ -38,6 +39,14 @@ def of_network(samples: DataFrame, ssid: str | None, bssid: str | None = None) -
     return samples.where(F.col("bssid") == bssid) if bssid else samples
 
 
+def of_requested(samples: DataFrame, keys: DataFrame) -> DataFrame:
+    """The samples that match a row of ``keys`` in its columns.
+
+    The distinct keys are written first, so that Spark knows their size and broadcasts them if they are few.
+    """
+    return join_hot(samples, stage(keys.distinct()), keys.columns, "left_semi")
+
+
 def is_complete() -> Column:
     """Whether none of the required columns is null."""
     return reduce(and_, map(F.isnotnull, REQUIRED_COLUMNS))

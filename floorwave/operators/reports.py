@@ -7,6 +7,7 @@ from floorwave.algorithms.ordering import OrderedGroups
 from floorwave.functions.numbers import comparable, figure_text, finite_or_null, two_decimals
 from floorwave.functions.text import point_label
 from floorwave.operators.access_points import strongest_first
+from floorwave.operators.cleaning import of_requested
 from floorwave.operators.points import coverage_figures, point_signals
 from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, SITE, Keys, Thresholds
@@ -108,8 +109,8 @@ def requested_reports(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """The coverage figures for each request's own site, network filter and thresholds."""
     # No usable sample has an empty name, so that name can stand for all networks together.
     asked = requests.withColumn("ssid", F.expr("coalesce(ssid_filter, '')"))
-    selected = samples.withColumn("ssid", F.expr("explode(array(ssid, ''))"))
-    points = materialize(join_hot(point_signals(selected), asked.select(*NETWORK).distinct(), NETWORK))
+    pooled = of_requested(samples, asked.where("ssid = ''").select(*SITE)).withColumn("ssid", F.lit(""))
+    points = materialize(point_signals(of_requested(samples, asked.select(*NETWORK)).unionByName(pooled)))
     totals = coverage_stats(points).select(*NETWORK, "total_points", "average_signal")
     answered = join_hot(asked, totals, NETWORK, "left").join(_counts_past_thresholds(asked, points), "request_id")
     return answered.select(
