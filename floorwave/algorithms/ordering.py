@@ -2,7 +2,8 @@
 
 A plain window sorts a whole group in one task. Here the rows are cut into slices of similar size by
 range partitioning on group and order, the window runs within each slice, and a tiny table carries the
-result from one slice of a group into the next.
+result from one slice of a group into the next. Each slice stays a partition, so the result lies in order
+and can be written without being sorted again.
 """
 
 from collections.abc import Sequence
@@ -32,7 +33,8 @@ class OrderedGroups:
         """Slice ``rows``. ``order`` is ascending (negate a number to reverse it) and leaves no ties."""
         # Range bounds differ from one execution to the next, so they are fixed before being used twice.
         sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-        return cls(sliced, group, order, sliced.rdd.getNumPartitions())
+        count = sliced.rdd.getNumPartitions()
+        return cls(sliced.repartitionById(count, "_slice") if count > 1 else sliced.coalesce(1), group, order, count)
 
     def with_running_sums(self, **values: Column) -> Self:
         """Add, under each name, the sum of a non-null value from the group's first row to this one."""
@@ -79,7 +81,7 @@ class OrderedGroups:
 
 
 def with_rank(rows: DataFrame, group: Keys, order: Order, name: str = "rank_no") -> DataFrame:
-    """Number each group's rows from 1 in ascending ``order``."""
+    """Number each group's rows from 1 in ascending ``order``. The result lies sorted by group and number."""
     return OrderedGroups.of(rows, group, order).with_running_sums(**{name: F.lit(1)}).rows()
 
 

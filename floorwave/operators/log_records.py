@@ -1,12 +1,14 @@
 """Making typed samples of the lines of CSV sample logs, whose layout differs from file to file.
 
-The input has one row per line: ``file_id``, ``line_no`` and ``line``. A file's layout is found by an
-aggregation and joined back, so neither a file nor the list of layouts has to fit into one task.
+The input has one row per line: ``file_id``, ``part``, ``row_no`` and ``line``. A file may be read in several
+parts, within each of which row numbers are consecutive. One aggregation finds where each part's lines
+belong and what layout its file has, and is joined back once, so neither a file nor the list of layouts has
+to fit into one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwave.functions.numbers import parse_decimal, whole_or_null
@@ -26,28 +28,43 @@ _PARSERS = {"double": parse_decimal, "bigint": parse_decimal, "string": null_if_
 
 
 def upload_lines(uploads: DataFrame) -> DataFrame:
-    """The lines of files that are held as ``csv_text`` in a table."""
+    """The lines of files that are held as ``csv_text`` in a table, without a leading byte-order mark."""
     texts = widen(uploads.select("file_id", "csv_text"), "file_id")
-    lines = texts.select("file_id", F.posexplode(F.split("csv_text", "\n")))
-    return lines.select("file_id", *named(line_no="pos + 1", line="col"))
+    unmarked = F.substr("csv_text", F.col("csv_text").startswith("\N{BOM}").cast("int") + 1)
+    return texts.select("file_id", F.lit(0).alias("part"), F.posexplode(F.split(unmarked, "\n")).alias("row_no", "line"))
 
 
 def split_records(lines: DataFrame) -> DataFrame:
-    """The ``fields`` of each line that is not blank, leaving out a leading byte-order mark and line ends."""
-    line = F.expr(r"regexp_replace(if(line_no = 1, regexp_replace(line, r'\A\x{FEFF}', ''), line), r'\r\z', '')")
-    filled = with_computed(lines, line=line).where(F.col("line").rlike(r"(?U)\S"))
-    return filled.select("file_id", "line_no", csv_fields(F.col("line")).alias("fields"))
+    """Each line's ``fields`` in place of its text; null for a blank line."""
+    fields = F.when(F.col("line").rlike(r"(?U)\S"), csv_fields(F.col("line")))
+    trimmed = with_computed(lines, line=F.regexp_replace("line", r"\r\z", ""))
+    return trimmed.select("file_id", "part", "row_no", fields.alias("fields"))
 
 
-def file_layouts(files: DataFrame, records: DataFrame) -> DataFrame:
-    """``files`` with each one's ``layout``, ``width``, column ``names`` and ``header_line`` (0 without one).
+def part_shapes(records: DataFrame) -> DataFrame:
+    """Each part's first record and size, and the ``shift`` that turns its row numbers into line numbers."""
+    parts = records.groupBy("file_id", "part").agg(
+        *named(
+            lines="count(*)",
+            first_row="min(row_no)",
+            opening="min(struct(row_no, fields)) FILTER (WHERE fields IS NOT NULL)",
+            widest="max(array_size(fields))",
+            records="count(fields)",
+        )
+    )
+    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("part")) - F.col("lines")
+    return parts.withColumn("shift", lines_before + 1 - F.col("first_row"))
+
+
+def file_layouts(files: DataFrame, parts: DataFrame) -> DataFrame:
+    """``files`` with each one's ``layout``, ``width``, column ``names``, ``header_line`` (0 without one) and ``parts``.
 
     A file is unreadable if it is ``empty``, has no header and a ``bad_width``, or is ``ragged``: some
     record is wider than the first.
     """
-    shapes = records.groupBy("file_id").agg(
-        *named(first="min_by(fields, line_no)", first_line="min(line_no)"),
-        *named(widest="max(size(fields))", records="count(*)"),
+    shapes = parts.groupBy("file_id").agg(
+        *named(first="min_by(opening.fields, opening.row_no + shift)", first_line="min(opening.row_no + shift)"),
+        *named(widest="max(widest)", records="sum(records)", parts="collect_list(struct(part, shift))"),
     )
     width = F.array_size("first")
     has_header = F.array_size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "first")) == 0
@@ -68,6 +85,7 @@ def file_layouts(files: DataFrame, records: DataFrame) -> DataFrame:
     return judged.select(
         *files.columns,
         "layout",
+        "parts",
         *named(
             width=width,
             names=names,
@@ -95,10 +113,12 @@ def log_samples(records: DataFrame, layouts: DataFrame, na_words: Sequence[str]
     without ``signal_std`` gives 0 for it.
     """
     positions = {f"{name}_at": f"int(array_position(names, '{name}')) - 1" for name in LOG_COLUMNS}
-    readable = layouts.where(is_readable()).select("file_id", "header_line", *named(**positions))
+    readable = layouts.where(is_readable()).select("file_id", F.inline("parts"), "header_line", *named(**positions))
     values = {name: _PARSERS[kind](F.expr(f"get(fields, {name}_at)")) for name, kind in LOG_COLUMNS.items()}
     values["signal_std"] = F.when(F.col("signal_std_at") < 0, 0.0).otherwise(values["signal_std"])
-    typed = with_computed(join_hot(records, readable, ["file_id"]).where("line_no > header_line"), **values)
+    placed = join_hot(records.dropna(subset="fields"), readable, ["file_id", "part"])
+    numbered = placed.withColumn("line_no", F.col("row_no") + F.col("shift"))
+    typed = with_computed(numbered.where("line_no > header_line"), **values)
     if na_words:
         typed = typed.replace(list(na_words), None, list(LOG_COLUMNS))
     complete = typed.where(is_complete()).withColumn("scan_count", whole_or_null("scan_count"))

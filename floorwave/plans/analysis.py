@@ -11,16 +11,17 @@ from floorwave.operators.cleaning import of_network, usable_samples
 from floorwave.operators.points import point_signals
 from floorwave.operators.reports import coverage_report, coverage_stats
 from floorwave.operators.scans import record_samples
+from floorwave.plans.ingest import unify_uploads
 from floorwave.plans.inputs import has_samples, load_samples
 from floorwave.plans.reporting import finding_writers, shared_rollups, write_text_reports
 from floorwave.runtime import named, output_folder, run_together, stage
 from floorwave.settings import DEFAULT_THRESHOLDS, HOME_NETWORK, NETWORK, SAMPLE, SITE, SPOT, Thresholds
 from floorwave.sources.files import Files
-from floorwave.sources.results import append_missing, write_table
+from floorwave.sources.results import SampleTable, write_table
 from floorwave.sources.sample_logs import read_logs
-from floorwave.sources.tables import SCHEMAS, read_table
+from floorwave.sources.tables import SCHEMAS, VISIT_SAMPLE_SCHEMA, read_table
 from floorwave.surfaces.layers import COMBINE_MODES, PER_AP, heatmap_layers
-from floorwave.surfaces.store import heatmap_folder, write_heatmaps
+from floorwave.surfaces.store import write_heatmaps
 
 _INVENTORY_SCHEMA = (
     "site_id long, ap_rows long, ap_heatmaps long, combined_heatmaps long, fallback_heatmaps long, "
@@ -40,6 +41,19 @@ def run_analysis(
     return analyse(load_samples(spark, data_dir), output_folder(spark, output), network, thresholds)
 
 
+def analyse_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    network: str | None = HOME_NETWORK,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Run the whole analysis on all that was uploaded: scan dumps, scan records, logged samples and CSV files."""
+    output = output_folder(spark, output)
+    return analyse(unify_uploads(spark, data_dir, output=output), output, network, thresholds)
+
+
 def analyse_logs(
     spark: SparkSession,
     data_dir: str,
@@ -72,16 +86,17 @@ def survey_then_analysis(
     """
     output = output_folder(spark, output)
     stored_log = f"{output}/sample_log"
+    logged = SampleTable(spark, f"{stored_log}/origin=log", SCHEMAS["survey_samples"], ["sample_id"])
+    surveyed = SampleTable(spark, f"{stored_log}/origin=survey", VISIT_SAMPLE_SCHEMA, SAMPLE)
     if survey:
-        logged = read_table(spark, data_dir, "survey_samples")
-        surveyed = record_samples(read_table(spark, data_dir, "scan_records"))
         run_together(
             spark,
-            partial(append_missing, logged, stored_log, "origin=log", ["sample_id"]),
-            partial(append_missing, surveyed, stored_log, "origin=survey", SAMPLE),
+            partial(logged.append, read_table(spark, data_dir, "survey_samples")),
+            partial(surveyed.append, record_samples(read_table(spark, data_dir, "scan_records"))),
         )
     if Files(spark, stored_log).exists():
-        sample_log = spark.read.schema(f"{SCHEMAS['survey_samples']}, origin string").parquet(stored_log)
+        old, new = logged.read().withColumn("origin", F.lit("log")), surveyed.read()
+        sample_log = old.unionByName(new.withColumn("origin", F.lit("survey")), allowMissingColumns=True)
     else:
         sample_log = read_table(spark, data_dir, "survey_samples").withColumn("origin", F.lit("log"))
     if not analysis:
@@ -121,19 +136,14 @@ def analyse(samples: DataFrame, output: str, network: str | None, thresholds: Th
 
 
 def _write_all_heatmaps(samples: DataFrame, output: str) -> DataFrame:
-    kinds = PER_AP, *COMBINE_MODES
-    layers = heatmap_layers(samples, *kinds)
-    writers = (
-        partial(write_heatmaps, layers.where(F.col("layer_kind") == kind), heatmap_folder(output, kind))
-        for kind in kinds
-    )
-    per_ap, best, mean = (stored.layers for stored in run_together(samples.sparkSession, *writers))
+    layers = heatmap_layers(samples, PER_AP, *COMBINE_MODES)
+    stored = write_heatmaps(layers, f"{output}/heatmaps/all", partition_by=["layer_kind"])
     counts = named(
         ap_heatmaps=f"count_if(layer_kind = '{PER_AP}')",
         combined_heatmaps=f"count_if(layer_kind != '{PER_AP}')",
         fallback_heatmaps="count_if(layer_form = 'points')",
     )
-    return per_ap.union(best).union(mean).groupBy(*SITE).agg(*counts)
+    return stored.layers.groupBy(*SITE).agg(*counts)
 
 
 def _write_tables_and_reports(

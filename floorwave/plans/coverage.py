@@ -119,4 +119,4 @@ def spatial_outliers(spark: SparkSession, data_dir: str, *, network: str | None
 def _write_ranked(ranked: DataFrame, samples: DataFrame, output: str | None, name: str) -> DataFrame:
     if not has_samples(samples, name):
         return ranked
-    return write_csv(ranked, output_folder(ranked.sparkSession, output), name, [*NETWORK, "rank_no"])
+    return write_csv(ranked, output_folder(ranked.sparkSession, output), name)

@@ -1,30 +1,40 @@
 """From what scanners upload to samples: dumps, records and CSV logs."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwave.algorithms.ordering import with_rank
 from floorwave.operators import dumps, scans
 from floorwave.operators.cleaning import usable_samples
 from floorwave.operators.log_records import upload_lines, uploads_per_path
-from floorwave.runtime import materialize, named, output_folder, run_together
-from floorwave.settings import SAMPLE
-from floorwave.sources.results import append_missing, write_table, write_texts
-from floorwave.sources.sample_logs import append_to_logs, parse_logs, read_logs, read_site_logs, warn_unreadable
-from floorwave.sources.tables import LOG_COLUMNS, read_table
+from floorwave.runtime import join_hot, materialize, named, output_folder, run_together
+from floorwave.settings import RUN, SAMPLE, SPOT, VISIT
+from floorwave.sources.files import Files
+from floorwave.sources.results import SampleTable, write_table
+from floorwave.sources.sample_logs import (
+    append_to_logs,
+    as_logged,
+    parse_logs,
+    read_site_logs,
+    unpack_uploads,
+    warn_unreadable,
+)
+from floorwave.sources.tables import LOG_COLUMNS, VISIT_SAMPLE_SCHEMA, read_table
 from floorwave.streaming.feeds import id_ranges
 
 log = logging.getLogger(__name__)
 
+_RAW_UPLOADS = ("sample_files", "scan_dumps", "scan_records")
+
 
 def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn scan dumps into one sample per visit and access point, and append those to ``ingested_samples``.
 
-    Samples that the table already has are left as they are; for visits whose dumps are still arriving, use
-    ``survey_ingest_stream``. The tables ``empty_scans`` and ``visit_log`` tell which scans failed and how
-    many samples each visit gave.
+    A sample that the table already has is revised if more scans of its visit have arrived. The tables
+    ``empty_scans`` and ``visit_log`` tell which scans failed and how many samples each visit gave.
     """
     output = output_folder(spark, output)
     readings = _dump_readings(spark, data_dir)
@@ -32,7 +42,8 @@ def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = No
     visits = dumps.capture_log(readings).drop("records_per_scan").withColumn("level", level)
 
     def append_samples() -> DataFrame:
-        return append_missing(dumps.dump_samples(readings), output, "ingested_samples", SAMPLE)
+        table = SampleTable(spark, f"{output}/ingested_samples", VISIT_SAMPLE_SCHEMA, SAMPLE)
+        return table.append(dumps.dump_samples(readings))
 
     def log_scans() -> None:
         if failed := write_table(dumps.scan_log(readings).where("record_count = 0"), output, "empty_scans").count():
@@ -81,19 +92,14 @@ def load_sample_files(spark: SparkSession, data_dir: str, *, output: str | None
     The table ``unreadable_files`` lists those that were passed over, with name, reason and width.
     """
     output = output_folder(spark, output)
-    uploads = read_table(spark, data_dir, "sample_files")
-    write_texts(uploads.withColumnRenamed("csv_text", "text"), output, "unpacked_uploads", ["file_id"])
-    logs = read_logs(spark, f"{output}/unpacked_uploads")
-
-    def as_uploaded(rows: DataFrame) -> DataFrame:
-        upload_id = F.regexp_extract("file_id", "/file_id=(-?[0-9]+)/[^/]+$", 1).cast("bigint")
-        return rows.withColumn("file_id", upload_id).join(uploads.select("file_id", "site_id", "file_path"), "file_id")
-
-    samples = as_uploaded(logs.samples).select("file_id", F.col("line_no").cast("int"), "site_id", *LOG_COLUMNS)
+    logs = unpack_uploads(read_table(spark, data_dir, "sample_files"), f"{output}/unpacked_uploads")
+    samples = join_hot(logs.samples, logs.files.select("file_id", "upload_id", "site_id"), ["file_id"])
+    samples = samples.select(*named(file_id="upload_id", line_no="int(line_no)"), "site_id", *LOG_COLUMNS)
+    unreadable = logs.unreadable().select(*named(file_id="upload_id"), "layout", "width", "site_id", "file_path")
     stored, _ = run_together(
         spark,
         lambda: write_table(samples, output, "loaded_samples"),
-        lambda: warn_unreadable(write_table(as_uploaded(logs.unreadable()), output, "unreadable_files"), "file_path"),
+        lambda: warn_unreadable(write_table(unreadable, output, "unreadable_files"), "file_path"),
     )
     return stored
 
@@ -108,30 +114,50 @@ def sample_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_sample_log(spark: SparkSession, data_dir: str, *, output: str | None = None, batches: int = 3) -> DataFrame:
-    """Export all samples, a stretch of the log at a time, to per-site CSV logs; return what the logs hold."""
+    """Export all samples, a stretch of the log at a time, to per-site CSV logs; return what the logs hold.
+
+    The logs themselves record what is done: a later run, or one after a stop, appends just what they lack.
+    """
     folder = f"{output_folder(spark, output)}/site_logs"
     samples = read_table(spark, data_dir, "survey_samples")
-    for stretch in [rows for rows, _ in id_ranges(samples, "sample_id", batches)] or [samples]:
+    if Files(spark, folder).exists():
+        stretches = [materialize(as_logged(samples).exceptAll(read_site_logs(spark, folder)))]
+    else:
+        stretches = [rows for rows, _ in id_ranges(samples, "sample_id", batches)] or [samples]
+    for stretch in stretches:
         append_to_logs(stretch, folder)
     return read_site_logs(spark, folder)
 
 
 def unify_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Bring what runs upload in any form into the table ``unified_samples``, as usable samples.
+    """Bring what runs upload in any form into one sample log, in ``unified``: a data folder for the sample jobs.
 
     A run sends dumps, records, samples or files, so each of those tables shows only part of the estate.
-    Of a log that was uploaded several times only the newest readable file counts.
+    Only usable samples are kept. Logged ones come first, in their order, and the others follow by time,
+    which is the end of the visit or the arrival of the file. Of a log that was uploaded several times only
+    the newest readable file counts; having no visit ids, its samples get its id with a minus sign.
     """
-    uploads = read_table(spark, data_dir, "sample_files")
+    uploads, scan_dumps, records = (read_table(spark, data_dir, name) for name in _RAW_UPLOADS)
     logs = parse_logs(uploads.drop("csv_text"), upload_lines(uploads))
+    newest = logs.files.join(uploads_per_path(logs.files), "file_id", "left_semi")
+    origins = newest.select("file_id", "site_id", "run_id", *named(visit_id="-file_id", logged_at="received_at"))
     forms = {
-        "dumps": dumps.dump_samples(dumps.dump_readings(read_table(spark, data_dir, "scan_dumps"))),
-        "records": scans.record_samples(read_table(spark, data_dir, "scan_records")),
-        "samples": read_table(spark, data_dir, "survey_samples"),
-        "files": logs.samples.join(uploads_per_path(logs.files), "file_id"),
+        "samples": read_table(spark, data_dir, "survey_samples").withColumnRenamed("sample_id", "logged_as"),
+        "dumps": _with_run_and_time(dumps.dump_samples(dumps.dump_readings(scan_dumps)), scan_dumps),
+        "records": _with_run_and_time(scans.record_samples(records), records),
+        "files": join_hot(logs.samples, origins, ["file_id"]),
     }
-    parts = (rows.select("site_id", *LOG_COLUMNS, F.lit(form).alias("upload_form")) for form, rows in forms.items())
-    return write_table(usable_samples(reduce(DataFrame.union, parts)), output_folder(spark, output), "unified_samples")
+    parts = (rows.withColumn("upload_form", F.lit(form)) for form, rows in forms.items())
+    unified = usable_samples(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+    order = [F.isnull("logged_as"), "logged_as", "logged_at", "upload_form", "visit_id", "line_no", *SPOT]
+    numbered = with_rank(unified, [], order, "sample_id")
+    log_rows = numbered.select("sample_id", *RUN, "visit_id", "logged_at", *LOG_COLUMNS, "upload_form")
+    return write_table(log_rows, f"{output_folder(spark, output)}/unified", "survey_samples.parquet")
+
+
+def _with_run_and_time(samples: DataFrame, scanned: DataFrame) -> DataFrame:
+    visits = scanned.groupBy(*VISIT).agg(*named(run_id="min(run_id)", logged_at="max(captured_at)"))
+    return join_hot(samples, visits, VISIT)
 
 
 def _dump_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,9 +86,9 @@ def finding_writers(
 ) -> list[Callable[[], DataFrame]]:
     """Actions that write the access point summary, the blind spots and the unstable areas as CSV."""
     return [
-        lambda: write_csv(ap_summary(aps), folder, "ap_summary", [*NETWORK, "rank_no"]),
-        lambda: write_csv(blind_spots(points, by, thresholds), folder, "blind_spots", [*by, "rank_no"]),
-        lambda: write_csv(unstable_areas(points, by, thresholds), folder, "unstable_areas", [*by, "rank_no"]),
+        lambda: write_csv(ap_summary(aps), folder, "ap_summary"),
+        lambda: write_csv(blind_spots(points, by, thresholds), folder, "blind_spots"),
+        lambda: write_csv(unstable_areas(points, by, thresholds), folder, "unstable_areas"),
     ]
 
 

@@ -1,6 +1,15 @@
 """Looking at folders and leaving markers in them, on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def listed_files(source: DataFrame) -> DataFrame:
+    """The files behind a freshly read source, spelled as in ``_metadata.file_path``; the list stays in the JVM."""
+    spark = source.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(source._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/"))
 
 
 class Files:

@@ -1,11 +1,17 @@
 """Writers for results. Each result has a folder of its own, which a rerun replaces."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from floorwave.runtime import spread
+from floorwave.runtime import materialize, spread
 from floorwave.settings import Keys
 from floorwave.sources.files import Files
+from floorwave.sources.keyed_table import KeyedTable
+
+log = logging.getLogger(__name__)
 
 # RFC 4180 quoting, with padding kept as part of a value. A name may hold a line break, so one task must
 # read a whole file, and files are therefore kept short.
@@ -27,12 +33,12 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Keys = ()
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, order: Keys) -> DataFrame:
-    """Write CSV files with a header that, taken by name, hold the rows in ``order``; return them as stored.
+def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write CSV files with a header that, taken by name, hold the rows as they lie; return them as stored.
 
     A result without rows gives one file with only the header.
     """
-    _replacing(rows.orderBy(*order)).options(**CSV_DIALECT).csv(f"{folder}/{name}")
+    _replacing(rows).options(**CSV_DIALECT).csv(f"{folder}/{name}")
     return rows.sparkSession.read.schema(rows.schema).options(**CSV_DIALECT).csv(f"{folder}/{name}")
 
 
@@ -41,18 +47,39 @@ def write_texts(texts: DataFrame, folder: str, name: str, by: Keys) -> None:
     _replacing(spread(texts.select(*by, "text"), F.xxhash64(*by))).partitionBy(*by).text(f"{folder}/{name}")
 
 
-def append_missing(rows: DataFrame, folder: str, name: str, key: Keys) -> DataFrame:
-    """Append the rows whose key a Parquet table lacks, creating it if need be; return the whole table.
+class SampleTable:
+    """A Parquet table to which each ``key`` is appended once, however often a job is stopped or run again.
 
-    The table itself records what is done, so a rerun after a stop, even one in the middle of a commit,
-    adds exactly what is missing.
+    A visit may have been only half uploaded when its samples were appended. Those that later rest on more
+    scans are kept in the subfolder ``_revised``, and :meth:`read` gives them in place of the first ones.
     """
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    reader = spark.read.schema(rows.schema)
-    if Files(spark, path).exists():
-        rows = rows.join(reader.parquet(path), list(key), "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
-    return reader.parquet(path)
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Keys):
+        self._spark, self._files, self._schema, self._key = spark, Files(spark, path), schema, list(key)
+
+    def append(self, samples: DataFrame) -> DataFrame:
+        """Take in what is new among all the samples so far, creating the table if need be; return :meth:`read`."""
+        if self._files.exists():
+            stored = self.read().selectExpr(*self._key, "scan_count AS stored_scans", "true AS is_stored")
+            compared = samples.join(stored, self._key, "left")
+            news = materialize(compared.where("is_stored IS NULL OR scan_count > stored_scans"))
+            if grown := news.where("is_stored").count():
+                log.info("%d stored samples have more scans now; see %s/_revised", grown, self._files.path)
+                self._revised().commit(uuid.uuid4().hex, news.where("is_stored"))
+            samples = news.where("is_stored IS NULL").select(*samples.columns)
+        samples.write.mode("append").parquet(self._files.path)
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        appended = self._spark.read.schema(self._schema).parquet(self._files.path)
+        if not self._files.exists("_revised"):
+            return appended
+        revised = self._revised().read()
+        return revised.unionByName(appended.join(revised, self._key, "left_anti"))
+
+    def _revised(self) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._files.path}/_revised", self._schema, self._key)
 
 
 def _replacing(rows: DataFrame) -> DataFrameWriter:

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorwave.operators.cleaning import missing_as_null
-from floorwave.operators.log_records import file_layouts, is_readable, log_samples, split_records
-from floorwave.runtime import default_settings, join_hot, materialize, named
-from floorwave.sources.files import Files
+from floorwave.operators.log_records import file_layouts, is_readable, log_samples, part_shapes, split_records
+from floorwave.runtime import default_settings, materialize, named, partition_count
+from floorwave.sources.files import Files, listed_files
 from floorwave.sources.results import CSV_DIALECT
 from floorwave.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 
@@ -21,6 +20,8 @@ log = logging.getLogger(__name__)
 # How many unreadable files are named in the application log; a job's own report lists them all.
 NAMED_IN_LOG = 20
 
+_PART_FILE = r"^part-(\d+)-.*-c(\d+)\."
+
 
 class SampleLogs(NamedTuple):
     """What a set of logs holds: its ``samples``, and its ``files`` with their layouts, unreadable ones too."""
@@ -30,13 +31,13 @@ class SampleLogs(NamedTuple):
 
     def unreadable(self) -> DataFrame:
         """The files that gave no samples because of their ``layout``, with their ``width``."""
-        return self.files.where(~is_readable()).drop("names", "header_line", "data_records")
+        return self.files.where(~is_readable()).drop("parts", "names", "header_line", "data_records")
 
 
 def parse_logs(files: DataFrame, lines: DataFrame, na_words: Sequence[str] = ()) -> SampleLogs:
-    """Parse the numbered ``lines`` of ``files``, splitting each line only once."""
+    """Parse the ``lines`` of ``files``. Each is split once, and only its fields are kept in between."""
     records = materialize(split_records(lines))
-    layouts = materialize(file_layouts(files, records))
+    layouts = materialize(file_layouts(files, part_shapes(records)))
     return SampleLogs(log_samples(records, layouts, na_words), layouts)
 
 
@@ -46,19 +47,35 @@ def read_logs(spark: SparkSession, path: str, strict: bool = False, na_words: Se
     Unreadable files are passed over, unless ``strict`` makes the first of them an error. A text such as
     ``NA`` is a name like any other, unless ``na_words`` lists it as meaning that the value is missing.
     """
-    if not Files(spark, path).exists():
-        raise FileNotFoundError(f"Sample log not found: {path}")
-    with _listing_in_few_tasks(spark):
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = _read_text(spark, path)
     # A file of no bytes has no lines, so only the listing that Spark has already made can show it.
-    listed = spark.createDataFrame(pa.table({"file_id": pa.array(text.inputFiles(), pa.string())}))
-    files = listed.withColumn("file_id", F.regexp_replace("file_id", r"^(\w+):///", "$1:/"))
-    logs = parse_logs(files, _numbered_lines(text), na_words)
+    logs = parse_logs(listed_files(text).toDF("file_id"), _lines(text, F.col("_metadata.file_path")), na_words)
     if strict and (bad := logs.unreadable().first()):
         raise ValueError(f"Cannot read {bad.file_id}: {bad.layout}, width {bad.width}")
     return logs
 
 
+def unpack_uploads(uploads: DataFrame, folder: str) -> SampleLogs:
+    """Write each upload's ``csv_text`` as a file of one folder, and read those files as logs.
+
+    Each task writes its uploads in order of id, one to a file, and Spark names a file by its task and its
+    place there. Those two numbers are the ``file_id`` of the result, whose ``files`` give each one's
+    ``upload_id`` and the upload's other columns.
+    """
+    tasks = partition_count(uploads.sparkSession)
+    dealt = uploads.withColumn("task", F.pmod(F.hash("file_id"), tasks)).repartitionById(tasks, "task")
+    texts = dealt.sortWithinPartitions("file_id").select("csv_text")
+    texts.write.mode("overwrite").option("maxRecordsPerFile", 1).text(folder)
+
+    def file_number(task: Column, place: Column) -> Column:
+        return F.shiftleft(task.cast("bigint"), 32) + place.cast("bigint")
+
+    expected = file_number(F.col("task"), F.row_number().over(Window.partitionBy("task").orderBy("file_id")) - 1)
+    files = dealt.withColumns({"upload_id": F.col("file_id"), "file_id": expected}).drop("task", "csv_text")
+    found = file_number(*(F.regexp_extract("_metadata.file_name", _PART_FILE, group) for group in (1, 2)))
+    return parse_logs(files, _lines(_read_text(uploads.sparkSession, folder), found))
+
+
 def warn_unreadable(unreadable: DataFrame, name: str) -> None:
     """Log the first few unreadable files with their column ``name``, the reason and the width."""
     if examples := unreadable.select(name, "layout", "width").orderBy(name).take(NAMED_IN_LOG):
@@ -66,12 +83,14 @@ def warn_unreadable(unreadable: DataFrame, name: str) -> None:
         log.warning("Passed over unreadable files, among them: %s", listing)
 
 
-def append_to_logs(samples: DataFrame, folder: str) -> None:
-    """Add samples to their sites' logs as new files, each with one header; earlier files stay.
+def as_logged(samples: DataFrame) -> DataFrame:
+    """Samples as a log holds them: a missing ``signal_std`` is 0, and any other missing value null."""
+    return missing_as_null(samples.select("site_id", *LOG_COLUMNS)).fillna(0, ["signal_std"])
 
-    A missing ``signal_std`` is written as 0, any other missing value as an empty field.
-    """
-    rows = missing_as_null(samples.select("site_id", *LOG_COLUMNS)).fillna(0, ["signal_std"])
+
+def append_to_logs(samples: DataFrame, folder: str) -> None:
+    """Add samples to their sites' logs as new files, each with one header; earlier files stay."""
+    rows = as_logged(samples)
     # Rebalancing gives a small site one file and splits a large site over several tasks.
     writer = rows.hint("rebalance", "site_id").write.partitionBy("site_id").mode("append").options(**CSV_DIALECT)
     # Opening files takes longer than filling them, so even a small append is worth all cores.
@@ -92,17 +111,14 @@ def _listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of each file, however many tasks read parts of it."""
-    part = ["file_id", "part_start"]
-    # Row ids are consecutive within a part, but only for one execution, so they are fixed before their two uses.
-    lines = materialize(
-        text.select(
-            *named(file_id="_metadata.file_path", part_start="_metadata.file_block_start", line="value"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("part_start")) - F.col("lines")
-    parts = lines.groupBy(*part).agg(*named(lines="count(*)", first_id="min(row_id)"))
-    shifts = parts.select(*part, *named(shift=lines_before + 1 - F.col("first_id")))
-    return join_hot(lines, shifts, part).select("file_id", *named(line_no="row_id + shift"), "line")
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    if not Files(spark, path).exists():
+        raise FileNotFoundError(f"Sample log not found: {path}")
+    with _listing_in_few_tasks(spark):
+        return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+
+
+def _lines(text: DataFrame, file_id: Column) -> DataFrame:
+    """The lines of text files, whose reader has already left out a leading byte-order mark."""
+    place = named(part="_metadata.file_block_start", row_no=F.monotonically_increasing_id())
+    return text.select(file_id.alias("file_id"), *place, F.col("value").alias("line"))

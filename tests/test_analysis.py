@@ -71,10 +71,10 @@ def test_the_whole_analysis_and_its_rerun(spark, floor_dir, output):
         "1,1.0,2.0,40.0,9.25,1,Weak Coverage,2",
     ]
     sizes = {
-        "heatmaps/per_ap/cells": 5050,
-        "heatmaps/per_ap/points": 2,
-        "heatmaps/combined_max/cells": 10_000,
-        "heatmaps/combined_mean/cells": 10_000,
+        "heatmaps/all/cells/layer_kind=ap": 5050,
+        "heatmaps/all/points": 2,
+        "heatmaps/all/cells/layer_kind=max": 10_000,
+        "heatmaps/all/cells/layer_kind=mean": 10_000,
         "charts/sampling_points": 4,
         "charts/signal_distribution": 10,
         "charts/blind_spot_map": 4,
@@ -144,6 +144,9 @@ def test_the_stages_can_run_apart_and_again(spark, floor_dir, output):
     assert run(survey=False, network="net") == [("net", 5, 1, 2, 2)]
     assert "Total Sampling Points: 5\n" in file_texts(output / "reports")[0]
 
+    deliver(Path(floor_dir), "scan_records", [{"record_id": 3, "x": 3, "signal_text": "90%"}])
+    assert run() == run(survey=False) == [("guest", 1, 0, 0, 0), ("net", 5, 1, 1, 2)]
+
 
 def test_one_csv_log_is_analysed_from_the_command_line(spark, tmp_path, output, capsys):
     with open(tmp_path / "log.csv", "w", newline="") as file:

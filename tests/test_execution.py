@@ -1,14 +1,18 @@
 """How work is planned and spread: pushdown, hot keys and the shared folder."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floorwave.algorithms.linear import conjugate_gradient
+from floorwave.algorithms.ordering import with_rank
 from floorwave.operators.scans import distinct_records
 from floorwave.plans import coverage, heatmaps, ingest
-from floorwave.runtime import default_settings, join_hot, run_together, shared_folder, stage
+from floorwave.runtime import default_settings, join_hot, release, run_together, shared_folder, stage
 from tests.support import assert_rows
 
 
@@ -65,6 +69,33 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_only_staged_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    staged, given = stage(spark.range(3)), spark.read.parquet(f"{tmp_path}/given")
+    release(staged, given, None)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in staged.inputFiles())
+    assert given.count() == 3
+
+
+def test_a_loop_leaves_only_its_result_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("floorwave.runtime.shared_folder", lambda _: str(tmp_path))
+    equations = spark.range(1, 6).selectExpr("0 AS system", "id", "1d AS residual")
+    solved = conjugate_gradient(equations, ["system"], lambda rows: rows.withColumn("product", F.expr("id * direction")))
+    assert solved.count() == 5 and len(list(tmp_path.iterdir())) == 1
+
+
+def test_raw_records_are_not_shuffled_by_the_core_count_when_nothing_is_set(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", executed_plan(ingest.aggregate_scans(session, odd_dir))) == ["200"]
+
+
+def test_ranked_rows_lie_in_order_without_another_range_shuffle(spark, many_partitions):
+    ranked = with_rank(spark.range(5000).selectExpr("least(id % 9, 3) AS g", "hash(id) AS v"), ["g"], ["v"])
+    rows = [(row.g, row.rank_no) for row in ranked.collect()]
+    assert rows == sorted(rows) and "rangepartitioning" not in executed_plan(ranked)
+
+
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     def session(master: str, settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from floorwave.operators.dumps import count_records, parse_dumps
 from floorwave.plans import ingest
+from floorwave.plans.sql import definitions
 from floorwave.runtime import default_settings
 from floorwave.sources.sample_logs import append_to_logs, read_logs
 from floorwave.sources.tables import LOG_COLUMNS
 from tests.odd_tables import HEADER
-from tests.support import assert_rows, deliver, file_texts, frame, rows_of
+from tests.support import assert_rows, deliver, file_texts, frame, query, rows_of
 
 DUMP = """
 BSSID 9 : cut-off
@@ -99,6 +100,15 @@ def test_ingest_logs_empty_scans_and_appends_each_visit_once(spark, tmp_path, ca
     assert run() == [(1, 72.5, 2.5, 2), (3, 40, 0, 1)]
 
 
+def test_a_half_uploaded_visit_is_revised_when_its_other_scans_arrive(spark, tmp_path):
+    def run(dump_id: int, signal: int) -> list[tuple]:
+        data_dir = deliver(tmp_path / "in", "scan_dumps", [{"dump_id": dump_id, "dump_text": scan_text(signal)}])
+        return rows_of(ingest.survey_ingest(spark, data_dir, output=str(tmp_path)), "signal_avg", "scan_count")
+
+    assert [run(1, 80), run(2, 20), run(2, 20), run(3, 20)] == [[(80, 1)], [(50, 2)], [(50, 2)], [(40, 3)]]
+    assert pq.read_table(tmp_path / "ingested_samples").num_rows == 1
+
+
 def test_rejected_records_are_stored_apart_with_their_raw_values(spark, tmp_path):
     records = [
         {"record_id": 1, "ssid": " net "}, {"record_id": 1, "ssid": " net "}, {"ssid": "\t"}, {"signal_text": "78d"}
@@ -166,6 +176,30 @@ def test_unreadable_uploads_are_reported_by_name_and_width(spark, tmp_path, capl
     assert "a/narrow.csv (bad_width, width 2)" in caplog.text
 
 
+def test_uploads_are_unpacked_into_one_folder_and_told_apart_again(spark, tmp_path):
+    ids = [*range(-5, 300), 2**62]
+    uploads = [{"file_id": n, "site_id": n % 7, "csv_text": f"\N{BOM}\r\n{n % 999},2,net,ap,53,,,,,"} for n in ids]
+    loaded = ingest.load_sample_files(spark, deliver(tmp_path, "sample_files", uploads), output=str(tmp_path))
+    assert_rows(loaded.select("file_id", "line_no", "site_id", "x"), [(n, 2, n % 7, n % 999) for n in ids])
+    unpacked = tmp_path / "unpacked_uploads"
+    assert len(list(unpacked.glob("part-*"))) == len(ids) and not any(path.is_dir() for path in unpacked.iterdir())
+
+
+def test_a_stopped_export_resumes_and_a_rerun_adds_only_new_samples(spark, odd_dir, tmp_path, monkeypatch):
+    def append_and_stop(*arguments) -> None:
+        append_to_logs(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    data_dir = deliver(tmp_path / "in", "survey_samples", pq.read_table(f"{odd_dir}/survey_samples.parquet"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest, "append_to_logs", append_and_stop)
+        ingest.append_sample_log(spark, data_dir, output=str(tmp_path))
+    for sample_id in -1, -2:
+        deliver(tmp_path / "in", "survey_samples", [{"sample_id": sample_id}])
+        logged = ingest.append_sample_log(spark, data_dir, output=str(tmp_path))
+        assert_rows(logged, query(data_dir, definitions()["append_sample_log"]))
+
+
 def test_appending_keeps_earlier_rows_and_gives_each_file_one_header(spark, tmp_path):
     folder = tmp_path / "new" / "logs"
     for signal in 50, 60:
