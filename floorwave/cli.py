@@ -5,7 +5,8 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,15 +28,21 @@ from floorwave.session import build_session
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (ingest, analysis, reporting, coverage, heatmaps, fieldwork, trends, radio, auditing, live, learning)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules that take a session first, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+JOBS = jobs_in(ingest, analysis, reporting, coverage, heatmaps, fieldwork, trends, radio, auditing, live, learning)
 
 OPTION_HELP = {
     "output": f"the folder to write to; a new one under {RESULTS_SETTING} if left out",
@@ -58,15 +65,20 @@ OPTION_HELP = {
     "min_share": "the least share of all records",
     "reach": "the distance that a new access point serves",
     "clusters": "the number of clusters",
+    "shards": "the number of shards",
+    "sample_rows": "the most rows that a model is fitted on",
+    "vocabulary": "a file of byte-level BPE ranks",
 }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one job, and show the start of its result or save all of it."""
-    given = _parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] = JOBS
+) -> None:
+    """Run one of the jobs, and show the start of its result or save all of it."""
+    given = _parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("floorwave").setLevel(logging.INFO)
-    job = JOBS[given.job]
+    job = jobs[given.job]
     spark = spark or build_session(given.master)
     with default_settings(spark, {RESULTS_SETTING: spark.conf.get("spark.sql.warehouse.dir")}):
         result = job(spark, given.data_dir, **_options(job, vars(given)))
@@ -76,10 +88,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(given.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="floorwave", description="Wireless site-survey analytics on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="floorwave", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder that holds the input")
