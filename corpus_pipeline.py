@@ -8,6 +8,7 @@ empty table.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorwave.cli import main
 from floorwave.llm.decontamination import find_contamination, remove_contamination
 from floorwave.llm.language_id import identify_languages, train_language_model
 from floorwave.llm.line_dedup import remove_repeated_chunks
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(_COLUMNS)
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
