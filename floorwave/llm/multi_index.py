@@ -106,7 +106,8 @@ def build_index(rows: DataFrame, *, sample_rows: int = 32_768) -> MultiIndex:
         row, column = map(_nearest_centroid, _halves(_matrix(batch, dimensions)), codebooks.value)
         return pa.array(row * len(codebooks.value[1]) + column, pa.int32())
 
-    entries = stage(vectors.withColumn("cell", cell_of("vector")))
+    salt = F.xxhash64(F.monotonically_increasing_id())
+    entries = stage(vectors.withColumns({"cell": cell_of("vector"), "salt": salt}))
     filled = entries.groupBy("cell").count().toArrow()
     counts = np.zeros(math.prod(map(len, codebooks.value)), np.int64)
     counts[filled["cell"].to_numpy()] = filled["count"].to_numpy()
@@ -118,8 +119,7 @@ def build_index(rows: DataFrame, *, sample_rows: int = 32_768) -> MultiIndex:
         cells = cell.to_numpy()
         return pa.array((grid().starts[cells] + salt.to_numpy() % grid().counts[cells]) // page_rows, pa.int32())
 
-    # A staged table is always read alike, so the row number that spreads a cell's entries survives a retry.
-    paged = entries.withColumn("page", page_of("cell", F.xxhash64(F.monotonically_increasing_id())))
+    paged = entries.withColumn("page", page_of("cell", "salt")).drop("salt")
     return MultiIndex(paged, grid, size, dimensions, page_rows)
 
 

@@ -30,8 +30,9 @@ def bucket_batches(sequences: DataFrame, *, buckets: int = 16, token_budget: int
     shuffle by ``seed`` that does not depend on partitioning. Repeated rows get a slot each. A null or
     negative length counts as 0, and a length above the budget is an error: cut such sequences first.
     """
-    length = F.greatest("n_tokens", F.lit(0))
-    staged = stage(wrap(sequences, length=length, draw=F.xxhash64(F.lit(seed), "doc_id", "piece", "n_tokens")))
+    length, draw = F.greatest("n_tokens", F.lit(0)), F.xxhash64(F.lit(seed), "doc_id", "piece", "n_tokens")
+    # The row number that separates repeated rows is stored, so that a retried task sees the same.
+    staged = stage(wrap(sequences, length=length, draw=draw, row_no=F.monotonically_increasing_id()))
     histogram = dict(staged.groupBy(F.least("length", F.lit(token_budget + 1))).count().collect())
     if token_budget + 1 in histogram:
         raise ValueError(f"{histogram[token_budget + 1]} sequences are longer than the budget of {token_budget}.")
@@ -43,9 +44,7 @@ def bucket_batches(sequences: DataFrame, *, buckets: int = 16, token_budget: int
     batches = -(-sizes // capacities)
 
     bucket = F.size(F.filter(constant_array(widths, "int"), lambda width: width < F.col("length")))
-    # A staged table is always read alike, so the row number that separates repeated rows survives a retry.
-    placed = staged.withColumns({"bucket": bucket, "row_no": F.monotonically_increasing_id()})
-    ranked = with_rank(placed, ["bucket"], ["draw", "row_no"], "rank_no")
+    ranked = with_rank(staged.withColumn("bucket", bucket), ["bucket"], ["draw", "row_no"], "rank_no")
     release(staged)
 
     position = F.col("rank_no") - 1

@@ -49,9 +49,8 @@ def assign_shards(records: DataFrame, key: Sequence[Column | str], size: Column
         raise ValueError("There must be at least one shard.")
     size = F.greatest(size, F.lit(1)).cast("bigint")
     parts = {f"part_{number}": F.col(part) if isinstance(part, str) else part for number, part in enumerate(key)}
-    # A staged table is always read alike, so the row number that makes keys unique survives a retry.
-    rows = stage(wrap(records, key=F.struct(*named(**parts, size=size))))
-    rows = rows.withColumn("key", F.col("key").withField("row_no", F.monotonically_increasing_id()))
+    # The row number that makes keys unique is stored, so that every pass and every retried task sees the same.
+    rows = stage(wrap(records, key=F.struct(*named(**parts, size=size, row_no=F.monotonically_increasing_id()))))
 
     tasks = partition_count(records.sparkSession)
     splitters, ranges = _find_ranges(rows.select("key"), shards, tasks)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from floorwave.llm import queries
 from floorwave.llm.sharding import assign_shards, write_shards
 from floorwave.llm.tables import read_corpus
+from floorwave.runtime import default_settings
 from tests.llm.support import documents, prose, with_clashes
 from tests.support import assert_rows, rows_of
 
@@ -48,6 +49,13 @@ def test_many_tiny_copies_are_spread_over_tasks_although_they_fit_one_shard(spar
     assert max(count for _, count in per_task.collect()) < 3500
 
 
+def test_slots_stay_gapless_if_the_input_is_split_differently_from_pass_to_pass(spark):
+    rows = CASES["one hot key"]
+    placed = assign_shards(spark.createDataFrame(rows, "key string, size long"), ["key"], "size", 7)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        assert_rows(placed, sorted_shards(rows, 7))
+
+
 def test_written_shards_hold_the_texts_in_slot_order(spark, tmp_path):
     rows = [(doc_id, prose(RANDOM, RANDOM.randint(0, 50))) for doc_id in range(500)]
     write_shards(assign_shards(documents(spark, rows), ["doc_id"], F.octet_length("text"), 3), str(tmp_path / "out"))
