@@ -83,16 +83,18 @@ def train_language_model(labelled: DataFrame, *, sample_rows: int = 8000, max_la
     return LanguageModel(languages.tolist(), embeddings, output, *temperature)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.6) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
     """Every row with ``lang_pred``, its calibrated probability ``score``, and whether it is ``rejected``.
 
-    Only the text is looked at. A text is rejected if its score is below ``min_score``; ``lang_pred`` is
-    still the best guess, ties going to the first name. A null text or one without a letter is ``und`` with
-    score 0. A model without languages calls every text ``und`` and has no ground to reject any.
+    Only the text is looked at. A text is rejected if its score is below ``min_score``, or less than a tenth
+    above mere chance; ``lang_pred`` is still the best guess, ties going to the first name. A null text or
+    one without a letter is ``und`` with score 0, and repeated rows each get their result. A model without
+    languages calls every text ``und`` and has no ground to reject any.
     """
     shared = share(docs.sparkSession, model)
     prediction = map_texts(lambda texts: shared().predict(texts), "lang_pred string, score double")
-    return with_fields(docs, prediction).withColumn("rejected", (F.col("score") < min_score) & bool(model.languages))
+    least = min(max(min_score, 1 / len(model.languages) + 0.1), 1) if model.languages else 0
+    return with_fields(docs, prediction).withColumn("rejected", F.col("score") < least)
 
 
 def subwords(texts: Sequence[str]) -> list[np.ndarray]:

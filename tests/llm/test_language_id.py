@@ -52,6 +52,14 @@ def test_odd_rows(spark, model):
     assert letterless == [(1, "und", 0), (2, "und", 0), (3, "und", 0)] and foreign[1] in model.languages
 
 
+def test_a_model_of_two_languages_rejects_a_third_script_but_not_a_text_that_mixes_them(spark):
+    random = Random(22)
+    rows = [(number, prose(random, 20, language), language) for number, language in enumerate(["aa", "bb"] * 100)]
+    texts = [(1, "Это совсем другой язык"), (2, f"{prose(random, 300, 'aa')} {prose(random, 100, 'bb')}")]
+    found = identify_languages(documents(spark, texts), train_language_model(labelled(spark, rows)))
+    assert rows_of(found, "doc_id", "rejected") == [(1, True), (2, False)]
+
+
 def test_training_does_not_depend_on_partitioning(spark):
     random = Random(20)
     rows = labelled(spark, [(n, prose(random, 9, language), language) for n, language in enumerate(["aa", "bb"] * 20)])
