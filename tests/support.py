@@ -111,15 +111,18 @@ def file_texts(folder: Path) -> list[str]:
     return [file.read_bytes().decode() for file in sorted(folder.rglob("part-*"))]
 
 
-def rows_scanned(collected: DataFrame) -> int:
-    """How many rows the file scans of a result produced when it was collected."""
+def measured(collected: DataFrame, operator: str, metric: str) -> int:
+    """The sum of a metric over one kind of operator, in the plan that ran when a result was collected."""
 
     def below(node) -> int:
         name = node.getClass().getSimpleName()
-        if name == "FileSourceScanExec":
-            return node.metrics().apply("numOutputRows").value()
+        if name == operator:
+            return node.metrics().apply(metric).value() + children(node)
         if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
             return below(node.executedPlan() if name == "AdaptiveSparkPlanExec" else node.plan())
+        return children(node)
+
+    def children(node) -> int:
         return sum(below(node.children().apply(number)) for number in range(node.children().size()))
 
     return below(collected._jdf.queryExecution().executedPlan())

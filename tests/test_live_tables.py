@@ -19,7 +19,7 @@ from floorwave.streaming.sample_tables import ApSummaries, CoverageAlerts, Curre
 from floorwave.streaming.sessions import SessionLog
 from floorwave.streaming.upload_tables import SyncedLogs
 from tests.odd_tables import HEADER
-from tests.support import after, assert_rows, deliver, frame, query, rows_of, rows_scanned, samples_of
+from tests.support import after, assert_rows, deliver, frame, measured, query, rows_of, samples_of
 
 STREAMS = {
     "survey_ingest_stream": "scan_dumps",
@@ -209,4 +209,4 @@ def test_a_lookup_of_thousands_of_sites_reads_only_their_part_of_the_table(spark
     table.commit("all", spark.range(1_000_000).selectExpr("id * 7919 % 100000 AS site", "id AS item"))
     wanted = spark.range(100_000).toDF("site").where("site < 1500 OR site >= 98500")
     found = table.lookup(wanted, ["site"])
-    assert len(found.collect()) == 30_000 and rows_scanned(found) < 150_000
+    assert len(found.collect()) == 30_000 and measured(found, "FileSourceScanExec", "numOutputRows") < 150_000
