@@ -26,10 +26,10 @@ from floorwave.algorithms.components import connected_components
 from floorwave.llm.dart_minhash import band_keys
 from floorwave.llm.frames import key_runs, unwrap, wrap
 from floorwave.llm.texts import Bags, Characters, Words, map_texts, text_blocks
-from floorwave.runtime import join_hot, named, release, spread, stage
+from floorwave.runtime import join_hot, named, partition_count, release, spread, stage
 
-# A tile is two blocks. A block has about this many bytes of text, and fewer texts than `block_texts`.
-_BLOCK_BYTES = 2 * 1024 * 1024
+# A tile is two blocks of texts. A text longer than this counts for several.
+_TEXT_BYTES = 4096
 _COLUMNS_AT_ONCE = 2048
 
 
@@ -38,7 +38,8 @@ class Likeness:
     """What counts as a near copy, and how it is looked for.
 
     A pair of similarity ``s`` shares no band with probability ``(1 - s**rows) ** bands``: by default three
-    in a million at the threshold, and far less above it.
+    in a million at the threshold, and far less above it. ``block_texts`` bounds a task's memory and changes
+    no result.
     """
 
     shingle_words: int = 5
@@ -95,7 +96,8 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     near_hubs = stage(_links(members.withColumn("active", F.col("node") == F.col("hub")), suspects, likeness))
     first = stage(connected_components(near_hubs))
     unsettled = stage(_unsettled(_labelled(members.where("node != hub"), first)))
-    others = stage(_links(_without_loners(unsettled, suspects, likeness), suspects, likeness))
+    hopeful = stage(_without_loners(unsettled, suspects, likeness))
+    others = stage(_links(hopeful, suspects, likeness))
     components = first if others.isEmpty() else connected_components(others.union(first))
 
     labelled = _labelled(texts, components)
@@ -104,7 +106,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     columns = named(class_id="leader.first_id", leads="digest = leader.digest")
     classified = stage(join_hot(labelled, classes, ["component"]).select("digest", "class_size", *columns))
-    release(texts, suspects, near_hubs, first, unsettled, others)
+    release(texts, suspects, near_hubs, first, unsettled, hopeful, others)
     return classified
 
 
@@ -176,7 +178,7 @@ def _links(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataF
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
-        for _, pieces in key_runs(batches, "hub", "left", "right"):
+        for _, pieces in key_runs(batches, "hub", "tile"):
             links += _spanning_links(pa.Table.from_batches(list(pieces)), likeness)
             if len(links) >= 10_000:
                 yield _as_batch(links)
@@ -184,23 +186,31 @@ def _links(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataF
         yield _as_batch(links)
 
     tiles = _tiles(members, likeness.block_texts).join(suspects.select("node", "text"), "node")
-    dealt = spread(tiles, "hub", "left", "right").sortWithinPartitions("hub", "left", "right")
-    return dealt.mapInArrow(link_tiles, "node bigint, other bigint")
+    # A group's tiles go to consecutive tasks, which spreads a large one more evenly than hashing would.
+    tasks = partition_count(members.sparkSession)
+    dealt = tiles.repartitionById(tasks, F.pmod(F.hash("hub") + F.col("tile"), tasks).cast("int"))
+    return dealt.sortWithinPartitions("hub", "tile").mapInArrow(link_tiles, "node bigint, other bigint")
 
 
 def _tiles(members: DataFrame, block_texts: int) -> DataFrame:
-    """Cut each group into blocks, the active ones first, and pair every active block with each later one."""
-    load = f"least(1, greatest(bytes / {_BLOCK_BYTES}, 1 / {block_texts}))"
+    """Cut each group into blocks, the active ones first, and pair every active block with each later one.
+
+    Blocks are up to eight times smaller where full ones would leave tasks without work.
+    """
+    task_share = members.count() // partition_count(members.sparkSession) + 1
+    load = f"least(1, greatest(bytes / {_TEXT_BYTES}, 1) / {np.clip(task_share, block_texts // 8, block_texts)})"
     sizes = members.groupBy("hub").agg(
         *named(active_blocks=f"ceil(sum(if(active, {load}, 0)))", other_blocks=f"ceil(sum(if(active, 0, {load})))")
     )
     block = "if(active, pmod(xxhash64(node), active_blocks), active_blocks + pmod(xxhash64(node), other_blocks))"
-    partners = "explode(sequence(0, if(active, greatest(active_blocks + other_blocks, 2), active_blocks) - 1))"
+    blocks = "greatest(active_blocks + other_blocks, 2)"
+    partners = f"explode(sequence(0, if(active, {blocks}, active_blocks) - 1))"
     return (
         join_hot(members, sizes.where("active_blocks > 0"), ["hub"])
-        .select("hub", "node", "active", *named(block=block, partner=partners))
+        .select("hub", "node", "active", *named(blocks=blocks, block=block, partner=partners))
         .where("block != partner")
-        .select("hub", "node", "active", *named(left="least(block, partner)", right="greatest(block, partner)"))
+        .select("*", *named(low="least(block, partner)", high="greatest(block, partner)"))
+        .select("hub", "node", "active", *named(tile="low * (2 * blocks - low - 3) div 2 + high"))
     )
 
 
