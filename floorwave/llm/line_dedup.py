@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorwave.llm.frames import let, unwrap, wrap, wrapped_column
-from floorwave.runtime import join_hot, named
+from floorwave.runtime import join_hot, named, stage
 
 # A line break before a line that is not blank. Blank lines stay with the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
@@ -30,14 +30,15 @@ def remove_repeated_chunks(docs: DataFrame, *, window: int = 2) -> DataFrame:
     chunk. Rows equal in id and text are one document, and get the same result. ``window`` is the number of
     lines in the rolling hash.
     """
-    document = F.struct(*named(no_id="doc_id IS NULL", doc_id="doc_id", text_hash="xxhash64(text)"))
     marks = F.transform(line_chunks(F.col("text"), window), lambda chunk: F.when(_has_lines(chunk), fingerprint(chunk)))
-    marked = docs.select(document.alias("document"), F.posexplode(marks).alias("place", "mark")).dropna(subset="mark")
+    keyed = docs.select("doc_id", *named(text_hash="xxhash64(text)", marks=marks))
+    places = keyed.select("doc_id", "text_hash", F.posexplode_outer("marks").alias("place", "mark"))
+    marked = stage(places.dropna(subset="mark")).select(_document("text_hash").alias("document"), "place", "mark")
     recurring = marked.groupBy("mark").count().where("count > 1").select("mark")
     suspects = join_hot(marked, recurring, ["mark"]).groupBy("document").agg(*named(suspects="collect_set(place)"))
 
     # Inside an array, the row is not pruned differently for its two readers, so they share one shuffle.
-    boxed = wrap(docs, document=document).withColumn("row", F.array("row"))
+    boxed = wrap(docs, document=_document("xxhash64(text)")).withColumn("row", F.array("row"))
     joined = boxed.join(suspects, "document", "left").withColumn("row", F.element_at("row", 1))
     text = wrapped_column(docs, "text")
     firsts = _first_occurrences(joined.where("suspects IS NOT NULL"), line_chunks(text, window))
@@ -76,6 +77,11 @@ def fingerprint(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
 
+def _document(text_hash: str) -> Column:
+    """A document's key. No field can be null, so that no join casts it and loses the documents' partitioning."""
+    return F.struct(*named(no_id="doc_id IS NULL", doc_id="coalesce(doc_id, 0)", text_hash=f"coalesce({text_hash}, 0)"))
+
+
 def _rolling(hashes: Column, window: int) -> Column:
     """For each line, the cyclic polynomial hash of the ``window`` line hashes that end with its own."""
 

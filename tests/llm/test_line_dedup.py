@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from floorwave.llm import line_dedup, queries
 from floorwave.llm.line_dedup import line_chunks, remove_repeated_chunks
-from tests.llm.support import assert_native, documents, executed_plan, prose, with_clashes
-from tests.support import assert_rows, rows_of
+from floorwave.llm.tables import read_corpus
+from tests.llm.support import assert_native, documents, prose, with_clashes
+from tests.support import assert_rows, measured, rows_of
 
 
 def lines(random: Random, count: int) -> list[str]:
@@ -77,4 +78,5 @@ def test_a_very_long_text_that_repeats_itself(spark):
 def test_the_job_is_native_and_shuffles_the_documents_once(spark, data_dir, many_partitions):
     result = queries.deduplicated_lines(spark, data_dir)
     assert_native(result)
-    assert "ReusedExchange [document" in executed_plan(result)
+    [(text_bytes,)] = read_corpus(spark, data_dir, "documents").agg(F.sum(F.octet_length("text"))).collect()
+    assert text_bytes < measured(result, "ShuffleExchangeExec", "dataSize") < 1.5 * text_bytes
