@@ -95,11 +95,15 @@ def _rolling(hashes: Column, window: int) -> Column:
 
 
 def _cuts(rolling: Column) -> Column:
-    """The lines, from 0, that follow a local minimum and leave two lines or more on either side."""
+    """The lines, from 0, that follow a local minimum and leave two lines or more on either side.
+
+    One line written over and over has no minimum, and is cut into pairs.
+    """
 
     def starts_chunk(line: Column) -> Column:
         before, low, after = (F.get(rolling, line - back) for back in (2, 1, 0))
-        return (low < before) & (low < after) & (line + 2 <= F.size(rolling))
+        is_level = (low == before) & (low == after) & (line % 2 == 0)
+        return ((low < before) & (low < after) | is_level) & (line + 2 <= F.size(rolling))
 
     return F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), starts_chunk)
 

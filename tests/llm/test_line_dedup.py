@@ -69,6 +69,11 @@ def test_odd_rows(spark, many_partitions):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
 
 
+def test_a_line_written_over_and_over_is_cut_down(spark):
+    [(text,)] = rows_of(remove_repeated_chunks(documents(spark, [(1, "top\n" + "again\n" * 500 + "end")])), "text")
+    assert text.startswith("top\nagain\n") and text.endswith("end") and text.count("again") < 10
+
+
 def test_a_very_long_text_that_repeats_itself(spark):
     half = [f"line {number}" for number in range(100_000)]
     [(text,)] = rows_of(remove_repeated_chunks(documents(spark, [(1, "\n".join(half * 2))])), "text")
