@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorwave.algorithms.neighbours import join_nearby
@@ -109,9 +109,10 @@ def surface_uncertainty(
 ) -> DataFrame:
     """The kriged grid cells of every network's floor; ``survey_next`` ranks the proposed ones.
 
-    A cell ``is_surveyed`` if any network was sampled in it. Unsurveyed cells are proposed first, the most
-    uncertain and then the deepest within a hole. Surveyed ones follow by their ``usefulness``, which is how
-    far their 95% interval reaches across the weak threshold. A proposal is the best cell within ``spacing``.
+    A cell ``is_surveyed`` if any network was sampled in it. Unsurveyed cells are proposed, the most
+    uncertain and then the deepest within a hole first. Only a network without any has surveyed cells
+    proposed again, by their ``usefulness``: how far their 95% interval reaches across the weak threshold.
+    A proposal is the best cell within ``spacing``.
     """
     tamed = with_tamed(materialize(point_best(samples)), NETWORK, "best_signal")
     points = materialize(tamed.select(*POINT, *named(best_signal="tamed")))
@@ -127,7 +128,9 @@ def surface_uncertainty(
     doubtful = mapped.where("NOT is_surveyed OR usefulness > 0").select(*POINT, order.alias("order"))
     rivals = join_nearby(doubtful, doubtful.withColumnRenamed("order", "rival"), NETWORK, spacing)
     peaks = rivals.groupBy(*POINT, "order").agg(*named(wins="bool_and(order <= rival)")).where("wins")
-    proposed = top_rows(peaks, NETWORK, ["order"], proposals, "survey_next")
+    all_surveyed = F.bool_and("order.is_surveyed").over(Window.partitionBy(*NETWORK))
+    ranked = top_rows(peaks, NETWORK, ["order"], proposals, "survey_next").withColumn("all_surveyed", all_surveyed)
+    proposed = ranked.where("all_surveyed OR NOT order.is_surveyed")
     return mapped.drop("depth").join(proposed.select(*POINT, "survey_next"), list(POINT), "left")
 
 

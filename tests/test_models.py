@@ -223,12 +223,15 @@ def test_an_unsurveyed_hole_is_most_uncertain_and_proposed_first(spark):
     rows = [
         {"x": x, "y": y, "signal_avg": 60 + 15 * math.sin((x - 7) / 2) + 9 * math.sin((y - 4) / 1.5)}
         for x, y in np.ndindex(12, 9)
-        if (x, y) not in hole
     ]
-    cells = to_pandas(surface_uncertainty(samples_of(spark, rows))).set_index(["x", "y"])
+    cells, complete = (
+        to_pandas(surface_uncertainty(samples_of(spark, given))).set_index(["x", "y"])
+        for given in ([row for row in rows if (row["x"], row["y"]) not in hole], rows)
+    )
     assert len(cells) == 12 * 9 and set(cells.index[~cells.is_surveyed]) == hole
     assert cells.uncertainty.idxmax() == cells.survey_next.idxmin() == (7, 4)
-    proposed = list(cells.survey_next.dropna().sort_values().index)
+    assert set(cells.survey_next.dropna().index) <= hole
+    proposed = list(complete.survey_next.dropna().sort_values().index)
     assert len(proposed) == 3 and min(math.dist(proposed[n], proposed[n - 1]) for n in range(3)) > 1.5
 
 
@@ -243,7 +246,7 @@ def test_every_network_is_mapped_and_the_centre_of_a_wide_hole_is_proposed_first
     net = cells[cells.ssid == "net"].set_index(["x", "y"])
     assert set(np.ndindex(25, 25)) <= set(net.index) and len(net) < 700
     assert net.survey_next.idxmin() == (12, 13) and net.uncertainty[12, 13] == net.uncertainty.max()
-    assert net.dropna().sort_values("survey_next").is_surveyed.is_monotonic_increasing
+    assert not net.dropna().is_surveyed.any()
 
 
 @pytest.mark.parametrize("side", [25, 200])
