@@ -2,7 +2,7 @@
 
 It is solved by conjugate gradient, steered by two-level additive Schwarz. Each tile solves its own
 surroundings exactly, overlapping its neighbours, and a coarse bilinear grid carries corrections across
-the whole floor. The number of passes therefore does not grow with the grid, and a grid of one tile is done
+the whole floor. The number of passes therefore hardly grows with the grid, and a grid of one tile is done
 after one. A tile is one row, which holds its cells as arrays; a pass exchanges the overlaps once.
 """
 
@@ -21,6 +21,7 @@ from floorwave.algorithms.bounded import solve_blocks, solve_groups
 from floorwave.runtime import join_hot, named, release, stage
 
 TILE_SIDE = 64
+TOLERANCE = 1e-5
 # A coarse element covers one tile, or as many as keep their number along each side within this.
 COARSE_SIDE = 256
 
@@ -35,7 +36,7 @@ _TILE = ["grid", "width", "height", "tile_x", "tile_y", "scale"]
 _MESSAGE = "to_x long, to_y long, columns long, x long, y long, data binary"
 
 
-def solve_laplace(fixed: DataFrame, tile_side: int = TILE_SIDE, tolerance: float = 1e-6) -> DataFrame:
+def solve_laplace(fixed: DataFrame, tile_side: int = TILE_SIDE, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``value`` of each cell ``x``, ``y``, counted from 0, that is not fixed.
 
     ``fixed`` has ``grid``, its ``width`` and ``height``, and the ``x``, ``y`` and ``value`` of its fixed cells.

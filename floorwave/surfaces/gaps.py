@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from floorwave.algorithms.laplace import TILE_SIDE, solve_laplace
+from floorwave.algorithms.laplace import TILE_SIDE, TOLERANCE, solve_laplace
 from floorwave.operators.points import point_best
 from floorwave.runtime import join_hot, materialize, named
 from floorwave.settings import SITE
 
 
 def fill_grid_gaps(
-    samples: DataFrame, runs: DataFrame, tile_side: int = TILE_SIDE, tolerance: float = 1e-6
+    samples: DataFrame, runs: DataFrame, tile_side: int = TILE_SIDE, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """All cells of each site's largest planned grid with a best signal ``z``, ``measured`` or filled in.
 
