@@ -45,14 +45,14 @@ def solve_laplace(fixed: DataFrame, tile_side: int = TILE_SIDE, tolerance: float
     grids = fixed.groupBy(*_TILE[:3]).agg(*named(scale="greatest(max(abs(value)), 1e-300)"))
     tiles, solved = stage(_receive(_first_messages(fixed, grids, tile_side), tile_side, tolerance)), []
     while True:
-        verdicts = tiles.groupBy("grid").agg(*named(is_open="bool_or(is_open)"))
-        still_open, finished = verdicts.agg(F.count_if("is_open"), F.count_if(~F.col("is_open"))).first()
+        progress = tiles.groupBy("grid").agg(*named(is_open="bool_or(is_open)"))
+        still_open, finished = progress.agg(F.count_if("is_open"), F.count_if(~F.col("is_open"))).first()
         if not still_open:
             break
         unfinished = tiles
         if finished:
-            solved.append(stage(join_hot(tiles, verdicts.where("is_open"), ["grid"], "left_anti")))
-            unfinished = join_hot(tiles, verdicts.where("is_open"), ["grid"], "left_semi")
+            solved.append(stage(join_hot(tiles, progress.where("is_open"), ["grid"], "left_anti")))
+            unfinished = join_hot(tiles, progress.where("is_open"), ["grid"], "left_semi")
         earlier, tiles = tiles, stage(_receive(_next_messages(unfinished, tile_side), tile_side, tolerance))
         release(earlier)
 

@@ -89,7 +89,7 @@ def _fittable(points: DataFrame) -> DataFrame:
 def _trials_around(pass_no: int) -> Column:
     """The present position and those around it, each with the next step; every other pass turns the directions."""
     angles = [2 * math.pi * (number + pass_no / 2) / SEARCH_DIRECTIONS for number in range(SEARCH_DIRECTIONS)]
-    moves = [(radius * math.cos(angle), radius * math.sin(angle), radius) for radius in SEARCH_RADII for angle in angles]
+    moves = [(size * math.cos(angle), size * math.sin(angle), size) for size in SEARCH_RADII for angle in angles]
 
     def moved(axis: str, steps: float) -> str:
         low, high = f"{axis}_min - {SEARCH_MARGIN}", f"{axis}_max + {SEARCH_MARGIN}"

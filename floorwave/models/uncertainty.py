@@ -79,7 +79,7 @@ def variograms(points: DataFrame, kriging: Kriging = Kriging()) -> DataFrame:
         .select(*NETWORK, "fit.*", F.lit("own").alias("variogram"))
         .where(F.col("nugget") + F.col("sill") < MAX_VARIANCE)
     )
-    medians = {name: F.coalesce(F.percentile_approx(name, 0.5), F.lit(usual)) for name, usual in USUAL_VARIOGRAM.items()}
+    medians = {name: f"coalesce(percentile_approx({name}, 0.5), {usual})" for name, usual in USUAL_VARIOGRAM.items()}
     pooled = own.agg(*named(**medians)).first().asDict() | {"variogram": "pooled"}
     levels = points.groupBy(*NETWORK).agg(*named(level="avg(best_signal)"))
     return levels.join(own, list(NETWORK), "left").fillna(pooled)

@@ -31,7 +31,8 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     """The lines of files that are held as ``csv_text`` in a table, without a leading byte-order mark."""
     texts = widen(uploads.select("file_id", "csv_text"), "file_id")
     unmarked = F.substr("csv_text", F.col("csv_text").startswith("\N{BOM}").cast("int") + 1)
-    return texts.select("file_id", F.lit(0).alias("part"), F.posexplode(F.split(unmarked, "\n")).alias("row_no", "line"))
+    lines = F.posexplode(F.split(unmarked, "\n")).alias("row_no", "line")
+    return texts.select("file_id", F.lit(0).alias("part"), lines)
 
 
 def split_records(lines: DataFrame) -> DataFrame:

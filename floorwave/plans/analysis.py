@@ -12,10 +12,10 @@ from floorwave.operators.points import point_signals
 from floorwave.operators.reports import coverage_report, coverage_stats
 from floorwave.operators.scans import record_samples
 from floorwave.plans.ingest import unify_uploads
-from floorwave.plans.inputs import has_samples, load_samples
+from floorwave.plans.inputs import default_name, has_samples, load_samples
 from floorwave.plans.reporting import finding_writers, shared_rollups, write_text_reports
 from floorwave.runtime import named, output_folder, run_together, stage
-from floorwave.settings import DEFAULT_THRESHOLDS, HOME_NETWORK, NETWORK, SAMPLE, SITE, SPOT, Thresholds
+from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, SAMPLE, SITE, SPOT, Thresholds
 from floorwave.sources.files import Files
 from floorwave.sources.results import SampleTable, write_table
 from floorwave.sources.sample_logs import read_logs
@@ -34,11 +34,11 @@ def run_analysis(
     data_dir: str,
     *,
     output: str | None = None,
-    network: str | None = HOME_NETWORK,
+    network: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Write every heatmap, chart table, finding and report of a network, and count per site what was written."""
-    return analyse(load_samples(spark, data_dir), output_folder(spark, output), network, thresholds)
+    return analyse(load_samples(spark, data_dir), output_folder(spark, output), default_name(network), thresholds)
 
 
 def analyse_uploads(
@@ -46,12 +46,12 @@ def analyse_uploads(
     data_dir: str,
     *,
     output: str | None = None,
-    network: str | None = HOME_NETWORK,
+    network: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """Run the whole analysis on all that was uploaded: scan dumps, scan records, logged samples and CSV files."""
     output = output_folder(spark, output)
-    return analyse(unify_uploads(spark, data_dir, output=output), output, network, thresholds)
+    return analyse(unify_uploads(spark, data_dir, output=output), output, default_name(network), thresholds)
 
 
 def analyse_logs(

@@ -1,10 +1,12 @@
 """What most jobs start with."""
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwave.operators.cleaning import of_network, usable_samples
+from floorwave.settings import NETWORK_VARIABLE
 from floorwave.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -15,6 +17,23 @@ def load_samples(spark: SparkSession, data_dir: str, network: str | None = None)
     return of_network(usable_samples(read_table(spark, data_dir, "survey_samples")), network)
 
 
+def load_one_network(spark: SparkSession, data_dir: str, network: str | None) -> DataFrame:
+    """The usable samples of the given network, or else of the default one."""
+    return load_samples(spark, data_dir, required_name(network, NETWORK_VARIABLE))
+
+
+def required_name(given: str | None, variable: str) -> str:
+    """The given name, or without one that in an environment variable. It must not be empty."""
+    if name := default_name(given, variable):
+        return name
+    raise ValueError(f"This job needs the name of a network or access point: give it, or set {variable}")
+
+
+def default_name(given: str | None, variable: str = NETWORK_VARIABLE) -> str | None:
+    """The given name, even an empty one, or else that in an environment variable if it is set."""
+    return os.environ.get(variable) if given is None else given
+
+
 def has_samples(samples: DataFrame, purpose: str) -> bool:
     """Whether there is anything to write; if not, a warning says so."""
     if samples.isEmpty():

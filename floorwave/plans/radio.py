@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwave.operators import channels, redundancy, scans, zones
-from floorwave.plans.inputs import load_samples
-from floorwave.settings import DEFAULT_THRESHOLDS, HOME_NETWORK, Thresholds
+from floorwave.plans.inputs import load_one_network, load_samples
+from floorwave.settings import DEFAULT_THRESHOLDS, Thresholds
 from floorwave.sources.tables import read_table
 
 
@@ -74,9 +74,9 @@ def new_ap_placement(
     spark: SparkSession,
     data_dir: str,
     *,
-    network: str = HOME_NETWORK,
+    network: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     reach: float = 3,
 ) -> DataFrame:
     """Suggest where to add access points so that all of a network's weak points are within reach of one."""
-    return zones.new_ap_placement(load_samples(spark, data_dir, network), thresholds, reach)
+    return zones.new_ap_placement(load_one_network(spark, data_dir, network), thresholds, reach)

@@ -17,9 +17,9 @@ RUN = ("site_id", "run_id")
 VISIT = ("site_id", "visit_id", "x", "y")
 SAMPLE = ("site_id", "visit_id", "x", "y", "ssid", "bssid")
 
-# What the single-network and single-access-point jobs look at unless they are told otherwise.
-HOME_NETWORK = "Velmora-Roam"
-HOME_ACCESS_POINT = "0e:00:5c:71:a4:10"
+# The environment variables that name what the single-network and single-access-point jobs look at by default.
+NETWORK_VARIABLE = "FLOORWAVE_NETWORK"
+ACCESS_POINT_VARIABLE = "FLOORWAVE_ACCESS_POINT"
 
 # A longer pause between scans ends a visit, and a longer delay after capture makes an upload late.
 VISIT_GAP_SECONDS = 30

@@ -72,6 +72,8 @@ class SampleTable:
 
     def read(self) -> DataFrame:
         """One row per key."""
+        if not self._files.exists():
+            return self._spark.createDataFrame([], self._schema)
         appended = self._spark.read.schema(self._schema).parquet(self._files.path)
         if not self._files.exists("_revised"):
             return appended

@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from floorwave.session import build_session
+from floorwave.settings import ACCESS_POINT_VARIABLE, NETWORK_VARIABLE
 from tests.odd_tables import write_odd_tables
+from tests.support import HOME_ACCESS_POINT, HOME_NETWORK
+
+
+@pytest.fixture(autouse=True)
+def default_names(monkeypatch) -> None:
+    monkeypatch.setenv(NETWORK_VARIABLE, HOME_NETWORK)
+    monkeypatch.setenv(ACCESS_POINT_VARIABLE, HOME_ACCESS_POINT)
 
 
 @pytest.fixture(scope="session")

@@ -4,8 +4,7 @@ import math
 import random
 from pathlib import Path
 
-from floorwave.settings import HOME_ACCESS_POINT, HOME_NETWORK
-from tests.support import after, deliver
+from tests.support import HOME_ACCESS_POINT, HOME_NETWORK, after, deliver
 
 HEADER = "x,y,ssid,bssid,signal_avg,signal_min,signal_max,signal_std,scan_count,channel,radio_type"
 

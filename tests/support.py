@@ -17,6 +17,10 @@ from floorwave.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1, 9, tzinfo=UTC)
 
+# A network and an access point that the sample tables have at many sites.
+HOME_NETWORK = "Velmora-Roam"
+HOME_ACCESS_POINT = "0e:00:5c:71:a4:10"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -83,7 +83,7 @@ def test_the_whole_analysis_and_its_rerun(spark, floor_dir, output):
     assert {name: pq.read_table(output / name).num_rows for name in sizes} == sizes
 
     lenient = Thresholds(weak=30, blind=20, std=9.5)
-    again = analysis.run_analysis(spark, floor_dir, output=str(output), network=None, thresholds=lenient)
+    again = analysis.run_analysis(spark, floor_dir, output=str(output), network="", thresholds=lenient)
     assert_rows(again, [(1, 3, 2, 4, 3, 4, 0, 0, 59.0)])
     assert file_texts(output / "unstable_areas") == ["site_id,x,y,signal_avg,signal_std,ap_count,rank_no\n"]
     [report] = file_texts(output / "reports")

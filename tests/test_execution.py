@@ -80,14 +80,15 @@ def test_only_staged_tables_are_released(spark, tmp_path):
 def test_a_loop_leaves_only_its_result_behind(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("floorwave.runtime.shared_folder", lambda _: str(tmp_path))
     equations = spark.range(1, 6).selectExpr("0 AS system", "id", "1d AS residual")
-    solved = conjugate_gradient(equations, ["system"], lambda rows: rows.withColumn("product", F.expr("id * direction")))
+    solved = conjugate_gradient(equations, ["system"], lambda rows: rows.selectExpr("*", "id * direction AS product"))
     assert solved.count() == 5 and len(list(tmp_path.iterdir())) == 1
 
 
 def test_raw_records_are_not_shuffled_by_the_core_count_when_nothing_is_set(spark, odd_dir):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
-    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", executed_plan(ingest.aggregate_scans(session, odd_dir))) == ["200"]
+    plan = executed_plan(ingest.aggregate_scans(session, odd_dir))
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan) == ["200"]
 
 
 def test_ranked_rows_lie_in_order_without_another_range_shuffle(spark, many_partitions):

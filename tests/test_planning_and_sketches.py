@@ -4,9 +4,8 @@ import math
 from bisect import bisect_left, bisect_right
 
 from floorwave.plans import radio, trends
-from floorwave.settings import HOME_NETWORK
 from tests import brute_force
-from tests.support import assert_rows, grouped, query, rows_of
+from tests.support import HOME_NETWORK, assert_rows, grouped, query, rows_of
 
 
 def test_essential_ap_set(spark, any_dir):
