@@ -55,7 +55,7 @@ def find_contamination(
         found = _findings(docs, SuffixAutomaton.of(items, limits.window_length))
         if number:
             earlier, staged = staged, stage(rows)
-            release(earlier or docs)
+            release(earlier)
             rows = with_computed(staged, more=found).select("row", _merged("found", "more").alias("found"))
         else:
             rows = with_computed(rows, found=found)
@@ -83,7 +83,7 @@ def normal_words(text: str) -> list[bytes]:
 
 
 def _parts(benchmark: DataFrame, part_words: int) -> Iterator[list[Item]]:
-    """The items in lists of a bounded size, one at least; the driver holds one list at a time."""
+    """The items in lists of a bounded size, one at least; only one list is held at a time."""
     items = benchmark.dropna(subset="text").select(F.col("item_id").cast("string"), F.make_valid_utf8("text"))
     part, size = [], 0
     for name, text in items.toLocalIterator():

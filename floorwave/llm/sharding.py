@@ -5,7 +5,7 @@ keys, drawn in proportion to size, and all ranges are then measured exactly. A r
 does not fit into the shard in which it begins, or is more than one task's share of bytes or rows. So the
 samples only decide how fast the boundaries are found, never where they lie.
 
-The driver holds samples and totals in proportion to the number of shards and tasks, whatever the data.
+The samples and totals that are collected follow the number of shards and tasks, whatever the data.
 """
 
 from collections import defaultdict

@@ -35,7 +35,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
         109: question,
     }
     texts = clean | planted
-    rows = [(no, text, languages.get(no, "aa" if no > 102 else None), None, len(text or "")) for no, text in texts.items()]
+    languages |= dict.fromkeys(range(103, 110), "aa")
+    rows = [(no, text, languages.get(no), None, len(text or "")) for no, text in texts.items()]
     data_dir = corpus_folder(spark, tmp_path, documents=rows + rows[:1], benchmark=[(1, question)])
 
     docs, effects = read_corpus(spark, data_dir, "documents"), []
