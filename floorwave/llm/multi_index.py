@@ -146,7 +146,9 @@ def search(index: MultiIndex, queries: DataFrame, count: int, budget: int) -> Da
         return pa.array([pages_of(query) for query in _matrix(batch, dimensions)], pa.list_(visit))
 
     asked = _distinct_queries(usable_vectors(queries).where(F.size("vector") == dimensions))
-    probes = spread(asked, "vec_id").select("vec_id", "vector", F.inline(route("vector")), F.lit(1).alias("is_query"))
+    # Spread by the id itself, the queries would stay in the few partitions that their aggregation was merged into.
+    asked = spread(asked, F.xxhash64("vec_id"))
+    probes = asked.select("vec_id", "vector", F.inline(route("vector")), F.lit(1).alias("is_query"))
     both = index.entries.withColumn("is_query", F.lit(0)).unionByName(probes, allowMissingColumns=True)
     dealt = both.repartitionById(partition_count(queries.sparkSession), "page")
     found = dealt.sortWithinPartitions("page", "is_query", "cell").mapInArrow(
