@@ -198,10 +198,11 @@ def _tiles(members: DataFrame, block_texts: int) -> DataFrame:
     Blocks are up to eight times smaller where full ones would leave tasks without work.
     """
     task_share = members.count() // partition_count(members.sparkSession) + 1
-    load = f"least(1, greatest(bytes / {_TEXT_BYTES}, 1) / {np.clip(task_share, block_texts // 8, block_texts)})"
-    sizes = members.groupBy("hub").agg(
-        *named(active_blocks=f"ceil(sum(if(active, {load}, 0)))", other_blocks=f"ceil(sum(if(active, 0, {load})))")
-    )
+    room = np.clip(task_share, block_texts // 8, block_texts)
+    # Loads are whole numbers, so that a retried task cannot round a group into another number of blocks.
+    load = f"least(bytes div {_TEXT_BYTES} + 1, {room})"
+    active, other = (f"ceil(sum(if({kind}, {load}, 0)) / {room})" for kind in ("active", "NOT active"))
+    sizes = members.groupBy("hub").agg(*named(active_blocks=active, other_blocks=other))
     block = "if(active, pmod(xxhash64(node), active_blocks), active_blocks + pmod(xxhash64(node), other_blocks))"
     blocks = "greatest(active_blocks + other_blocks, 2)"
     partners = f"explode(sequence(0, if(active, {blocks}, active_blocks) - 1))"
