@@ -2,5 +2,6 @@
 
 An operator takes DataFrames. Documents need the columns ``doc_id`` (an integer) and ``text``; where an
 operator returns its input rows, all other columns pass through, and one that has the name of a result
-column is replaced by it. A task holds a bounded block of texts, or one text if that is longer.
+column is replaced by it. An empty table gives an empty result with the usual columns. Texts are processed
+whole, however long: a task holds a bounded block of them, or one text if that is longer.
 """
