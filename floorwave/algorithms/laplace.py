@@ -21,10 +21,12 @@ from floorwave.algorithms.bounded import solve_blocks, solve_groups
 from floorwave.runtime import join_hot, named, release, stage
 
 TILE_SIDE = 64
-TOLERANCE = 1e-5
+TOLERANCE = 1e-6
 # A coarse element covers one tile, or as many as keep their number along each side within this.
 COARSE_SIDE = 256
 
+# A value below this share of its grid's largest need not be exact to a share of itself, as zero cannot be.
+_NEGLIGIBLE = 1e-9
 # A tile's arrays: each free cell's number of neighbours (else 0), solution, residual, direction and correction.
 _ARRAYS = 5
 # What a tile adds to its element's sums: 4 products, 3 vectors over the element's corners, and their matrix.
@@ -182,7 +184,7 @@ class _Tile:
         hats = self._hats(neighbours)
         pairs += tuple(product((residual, bent, last_bent), hats))
         sums = [(one[own] * other[own]).sum() for one, other in pairs] + self._stiffness(hats).ravel().tolist()
-        is_open = (np.abs(correction[own]) > tolerance * (np.abs(solution[own]) + 1e-3)).any()
+        is_open = (np.abs(correction[own]) > tolerance * (np.abs(solution[own]) + _NEGLIGIBLE)).any()
         return arrays.tobytes(), sums, bool(is_open)
 
     def free_cells(self, data: bytes) -> Iterator[tuple]:

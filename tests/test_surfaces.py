@@ -217,6 +217,14 @@ def test_filled_cells_are_the_mean_of_their_neighbours(spark, tile_side):
     assert_rows(fill_grid_gaps(samples_of(spark, rows + off_grid), all_runs, tile_side, 1e-11), expected, 1e-7)
 
 
+def test_a_garbled_reading_costs_no_accuracy_in_the_rest_of_a_corridor(spark):
+    measured = {(1, 1): 1e6, (2, 1): 80, (30, 1): 10}
+    samples = samples_of(spark, [{"x": x, "signal_avg": z} for (x, _), z in measured.items()])
+    cells = fill_grid_gaps(samples, frame(spark, "survey_runs", [{"grid_width": 40, "grid_height": 1}]), tile_side=9)
+    filled = {(x, y): z for x, y, z in rows_of(cells, "x", "y", "z")}
+    assert filled == pytest.approx(brute_force.harmonic_grid(40, 1, measured), rel=1e-4)
+
+
 def test_the_passes_that_fill_a_sparse_grid_do_not_grow_with_its_size(spark, monkeypatch):
     passes, advance = [], laplace._next_messages
     monkeypatch.setattr(laplace, "_next_messages", lambda *arguments: passes.append(side) or advance(*arguments))
