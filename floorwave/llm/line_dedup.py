@@ -1,11 +1,12 @@
 """Removing runs of lines that recur anywhere in the corpus, with Spark's own functions only.
 
-A text is cut into chunks of lines where a rolling hash of its line hashes has a local minimum. A cut
-depends only on the lines around it, so a passage is cut alike wherever it stands, and two minima are
-never adjacent, so a chunk has at least two lines (three on average).
+A rolling hash of a text's line hashes cuts it into chunks: wherever that hash occurs nowhere else in the
+corpus, which is at both ends of a repeated passage, and within the passage at the hash's local minima. No
+cut depends on a position, so a passage is cut alike wherever it stands. Two minima are never adjacent, so
+its chunks have at least two lines (three on average).
 
-Fingerprints find the chunks that may recur; only those are then compared byte by byte. The documents
-themselves are shuffled once.
+The hashes only say which chunks may recur; those are then compared byte by byte. The documents themselves
+are shuffled once.
 """
 
 from functools import reduce
@@ -18,7 +19,6 @@ from floorwave.runtime import join_hot, named, stage
 
 # A line break before a line that is not blank. Blank lines stay with the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
-_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def remove_repeated_chunks(docs: DataFrame, *, window: int = 2) -> DataFrame:
@@ -28,98 +28,106 @@ def remove_repeated_chunks(docs: DataFrame, *, window: int = 2) -> DataFrame:
     and in that text the first place. Only chunks of two or more non-blank lines are removed, so a lone
     line never is, while a later copy of a longer text becomes empty. A null text stays null and has no
     chunk. Rows equal in id and text are one document, and get the same result. ``window`` is the number of
-    lines in the rolling hash.
+    lines in the rolling hash, and so in the shortest passage that is found.
     """
-    marks = F.transform(line_chunks(F.col("text"), window), lambda chunk: F.when(_has_lines(chunk), fingerprint(chunk)))
-    keyed = docs.select("doc_id", *named(text_hash="xxhash64(text)", marks=marks))
-    places = keyed.select("doc_id", "text_hash", F.posexplode_outer("marks").alias("place", "mark"))
-    marked = stage(places.dropna(subset="mark")).select(_document("text_hash").alias("document"), "place", "mark")
-    recurring = marked.groupBy("mark").count().where("count > 1").select("mark")
-    suspects = join_hot(marked, recurring, ["mark"]).groupBy("document").agg(*named(suspects="collect_set(place)"))
-
+    if window < 2:
+        raise ValueError("The rolling hash needs a window of at least two lines.")
     # Inside an array, the row is not pruned differently for its two readers, so they share one shuffle.
     boxed = wrap(docs, document=_document("xxhash64(text)")).withColumn("row", F.array("row"))
-    joined = boxed.join(suspects, "document", "left").withColumn("row", F.element_at("row", 1))
-    text = wrapped_column(docs, "text")
-    firsts = _first_occurrences(joined.where("suspects IS NOT NULL"), line_chunks(text, window))
+    joined = boxed.join(_suspects(docs, window), "document", "left").withColumn("row", F.element_at("row", 1))
+    text, spans = wrapped_column(docs, "text"), F.col("spans")
+    firsts = _first_occurrences(joined.where(spans.isNotNull()), split_lines(text))
 
-    none = F.array().cast("array<int>")
-    removed = F.array_except(F.coalesce("suspects", none), F.coalesce("firsts", none))
+    removed = F.array_except(_places(spans), F.coalesce("firsts", F.array().cast("array<int>")))
+    removed_lines = F.flatten(F.transform(removed, lambda place: _lines_in(spans[place])))
+    uncut_breaks = F.aggregate(spans, F.lit(0), lambda count, span: count + span.end - span.start - 1)
     return unwrap(
         joined.join(firsts, "document", "left"),
         docs,
-        text=F.when(F.size(removed) == 0, text).otherwise(_without(line_chunks(text, window), removed)),
-        n_chunks=F.zeroifnull(F.array_size(line_chunks(text, window))),
-        n_removed=F.size(removed),
+        text=F.when(F.array_size(removed) > 0, _without(split_lines(text), removed_lines)).otherwise(text),
+        n_chunks=F.zeroifnull(F.array_size(split_lines(text))) - F.zeroifnull(uncut_breaks),
+        n_removed=F.zeroifnull(F.array_size(removed)),
     )
 
 
-def line_chunks(text: Column, window: int = 2) -> Column:
-    """A text's content-defined chunks; joined by line breaks, they give the text back."""
-    if window < 1:
-        raise ValueError("The rolling hash needs a window of at least one line.")
-
-    def cut(lines: Column) -> Column:
-        def chunk(first: Column, end: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(first, end - 1), lambda line: lines[line]), "\n")
-
-        def between(cuts: Column) -> Column:
-            return F.zip_with(F.concat(F.array(F.lit(0)), cuts), F.concat(cuts, F.array(F.size(lines))), chunk)
-
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: _rolling(hashes, window))
-        return let(let(rolling, _cuts), between)
-
-    return F.when(text.isNotNull(), let(F.split(text, _LINE_BREAK), cut))
+def split_lines(text: Column) -> Column:
+    """A text's lines, each with the blank ones below it; joined by line breaks, they give the text back."""
+    return F.split(text, _LINE_BREAK)
 
 
-def fingerprint(chunk: Column) -> Column:
-    """What equal chunks share. A collision costs a comparison and changes no result."""
-    return F.xxhash64(chunk)
+def fingerprint(line: Column) -> Column:
+    """What equal lines share. A collision can move a cut, but never removes a chunk that is no repeat."""
+    return F.xxhash64(line)
 
 
-def _document(text_hash: str) -> Column:
-    """A document's key. No field can be null, so that no join casts it and loses the documents' partitioning."""
-    return F.struct(*named(no_id="doc_id IS NULL", doc_id="coalesce(doc_id, 0)", text_hash=f"coalesce({text_hash}, 0)"))
-
-
-def _rolling(hashes: Column, window: int) -> Column:
-    """For each line, the cyclic polynomial hash of the ``window`` line hashes that end with its own."""
+def rolling_hashes(lines: Column, window: int = 2) -> Column:
+    """For each line, the cyclic polynomial hash of ``window`` line hashes from its own on; null if some lack."""
 
     def roll(state: Column, entering: Column) -> Column:
         return F.shiftleft(state, 1).bitwiseOR(F.shiftrightunsigned(state, 63)).bitwiseXOR(entering)
 
-    def ending_at(_: Column, line: Column) -> Column:
-        return reduce(roll, [F.coalesce(F.get(hashes, line - back), F.lit(0)) for back in reversed(range(window))])
+    def roll_over(hashes: Column) -> Column:
+        return F.transform(hashes, lambda _, no: reduce(roll, [F.get(hashes, no + ahead) for ahead in range(window)]))
 
-    return F.transform(hashes, ending_at)
+    # Only the first line can be blank, and it then has no hash.
+    return let(F.transform(lines, lambda line, no: F.when((no > 0) | line.rlike(r"\S"), fingerprint(line))), roll_over)
 
 
-def _cuts(rolling: Column) -> Column:
-    """The lines, from 0, that follow a local minimum and leave two lines or more on either side.
+def chunk_spans(recurring: Column, window: int = 2) -> Column:
+    """The multi-line chunks of a text, as ``start`` and exclusive ``end`` among its lines.
 
+    ``recurring`` holds, in order, the ``place`` and the ``mark`` of those of its rolling hashes that recur.
     One line written over and over has no minimum, and is cut into pairs.
     """
 
-    def starts_chunk(line: Column) -> Column:
-        before, low, after = (F.get(rolling, line - back) for back in (2, 1, 0))
-        is_level = (low == before) & (low == after) & (line % 2 == 0)
-        return ((low < before) & (low < after) | is_level) & (line + 2 <= F.size(rolling))
+    def spans(windows: Column) -> Column:
+        def edges(own: Column, no: Column) -> Column:
+            before, after = F.get(windows, no - 1), F.get(windows, no + 1)
+            opens = before.isNull() | (before.place + window <= own.place)
+            closes = after.isNull() | (own.place + window <= after.place)
+            is_lowest = (own.mark < before.mark) & (own.mark < after.mark)
+            is_level = (own.mark == before.mark) & (own.mark == after.mark) & (own.place % 2 == 1)
+            cut = F.when(~opens & ~closes & (is_lowest | is_level), own.place + window - 1)
+            start, end = F.when(opens, own.place).otherwise(cut), F.when(closes, own.place + window).otherwise(cut)
+            return F.struct(*named(start=start, end=end))
 
-    return F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), starts_chunk)
+        def paired(found: Column) -> Column:
+            starts, ends = F.array_compact(found.start), F.array_compact(found.end)
+            return F.zip_with(starts, ends, lambda start, end: F.struct(*named(start=start, end=end)))
 
+        return let(F.transform(windows, edges), paired)
 
-def _has_lines(chunk: Column) -> Column:
-    return F.btrim(chunk, F.lit(_WHITE_SPACE)).contains("\n")
+    return let(recurring, spans)
 
 
-def _first_occurrences(suspected: DataFrame, chunks: Column) -> DataFrame:
-    """Per document, the suspect places whose bytes stand nowhere earlier."""
+def _suspects(docs: DataFrame, window: int) -> DataFrame:
+    """Per document that has any, the ``spans`` of its chunks that may recur."""
+    marks = rolling_hashes(split_lines(F.col("text")), window)
+    keyed = docs.select("doc_id", *named(text_hash="xxhash64(text)", marks=marks))
+    places = keyed.select("doc_id", "text_hash", F.posexplode_outer("marks").alias("place", "mark"))
+    marked = stage(places.dropna(subset="mark"))
+    recurring = marked.groupBy("mark").count().where("count > 1").select("mark")
+    return (
+        join_hot(marked, recurring, ["mark"])
+        .select(_document("text_hash").alias("document"), "place", "mark")
+        .groupBy("document")
+        .agg(*named(spans=chunk_spans(F.sort_array(F.collect_set(F.struct("place", "mark"))), window)))
+    )
+
+
+def _document(text_hash: str) -> Column:
+    """A document's key. No field can be null, so that no join casts it and loses the documents' partitioning."""
+    return F.struct(*named(no_id="doc_id IS NULL", doc_id="coalesce(doc_id, 0)", text_hash=f"coalesce({text_hash}, 0)"))
 
-    def with_bytes(all_chunks: Column) -> Column:
-        return F.transform("suspects", lambda place: F.struct(*named(place=place, chunk=all_chunks[place])))
+
+def _first_occurrences(suspected: DataFrame, lines: Column) -> DataFrame:
+    """Per document, the places among its ``spans`` of the chunks whose bytes stand nowhere earlier."""
+
+    def chunks(all_lines: Column) -> Column:
+        return F.transform("spans", lambda span: _joined(all_lines, _lines_in(span)))
 
     return (
-        suspected.select("document", F.inline(let(chunks, with_bytes)))
+        suspected.select("document", F.posexplode(let(lines, chunks)).alias("place", "chunk"))
         .groupBy(F.col("chunk").cast("binary"))
         .agg(*named(first="min(struct(document, place))"))
         .select("first.*")
@@ -128,9 +136,17 @@ def _first_occurrences(suspected: DataFrame, chunks: Column) -> DataFrame:
     )
 
 
-def _without(chunks: Column, removed: Column) -> Column:
-    def rest(all_chunks: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_chunks) - 1), removed)
-        return F.array_join(F.transform(kept, lambda place: all_chunks[place]), "\n")
+def _without(lines: Column, removed: Column) -> Column:
+    return let(lines, lambda all_lines: _joined(all_lines, F.array_except(_places(all_lines), removed)))
+
+
+def _joined(lines: Column, places: Column) -> Column:
+    return F.array_join(F.transform(places, lambda place: lines[place]), "\n")
+
+
+def _lines_in(span: Column) -> Column:
+    return F.sequence(span.start, span.end - 1)
+
 
-    return let(chunks, rest)
+def _places(values: Column) -> Column:
+    return F.transform(values, lambda _, place: place)

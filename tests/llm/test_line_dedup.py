@@ -1,12 +1,14 @@
 """Content-defined line chunks, and the removal of those that recur."""
 
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from floorwave.llm import line_dedup, queries
-from floorwave.llm.line_dedup import line_chunks, remove_repeated_chunks
+from floorwave.llm.line_dedup import chunk_spans, remove_repeated_chunks, rolling_hashes, split_lines
 from floorwave.llm.tables import read_corpus
 from tests.llm.support import assert_native, documents, prose, with_clashes
 from tests.support import assert_rows, measured, rows_of
@@ -16,9 +18,33 @@ def lines(random: Random, count: int) -> list[str]:
     return [prose(random, 6) for _ in range(count)]
 
 
+def hashed(spark, texts: list[str]):
+    split = documents(spark, enumerate(texts)).select("doc_id", split_lines(F.col("text")).alias("lines"))
+    return split.withColumn("marks", rolling_hashes(F.col("lines")))
+
+
+def cut_at(parts: list[str], cuts: set[int]) -> list[str]:
+    return ["\n".join(parts[start:end]) for start, end in pairwise(sorted({0, *cuts, len(parts)}))]
+
+
 def chunks_of(spark, texts: list[str]) -> list[list[str]]:
-    chunked = documents(spark, enumerate(texts)).select("doc_id", line_chunks(F.col("text")).alias("chunks"))
-    return [chunks for _, chunks in rows_of(chunked)]
+    """How each text is cut if all of it recurs."""
+    windows = F.expr("filter(transform(marks, (mark, place) -> struct(place, mark)), one -> one.mark IS NOT NULL)")
+    found = hashed(spark, texts).select("doc_id", "lines", chunk_spans(windows)).orderBy("doc_id").collect()
+    return [cut_at(parts, {edge for span in spans for edge in span}) for _, parts, spans in found]
+
+
+def chunks_by_brute_force(spark, texts: list[str]) -> list[list[str]]:
+    rows, chunked = hashed(spark, texts).orderBy("doc_id").collect(), []
+    counts = Counter(mark for row in rows for mark in row.marks if mark is not None)
+    for _, parts, marks in rows:
+        cuts = set()
+        for line, (before, own, after) in enumerate(zip([None, *marks], marks, marks[1:]), 1):
+            is_inside = min(counts[before], counts[own], counts[after]) > 1
+            if counts[own] < 2 or is_inside and (before > own < after or before == own == after and line % 2 == 0):
+                cuts.add(line)
+        chunked.append(cut_at(parts, cuts))
+    return chunked
 
 
 def test_chunks_give_the_text_back_and_have_two_lines_or_more(spark):
@@ -48,7 +74,7 @@ def test_removal_equals_one_pass_in_id_order_even_if_fingerprints_collide(spark,
         for _ in range(60)
     ]
     seen, expected = set(), []
-    for doc_id, chunks in enumerate(chunks_of(spark, texts)):
+    for doc_id, chunks in enumerate(chunks_by_brute_force(spark, texts)):
         kept = []
         for chunk in chunks:
             if chunk not in seen or "\n" not in chunk.strip():
@@ -59,9 +85,22 @@ def test_removal_equals_one_pass_in_id_order_even_if_fingerprints_collide(spark,
     assert_rows(remove_repeated_chunks(documents(spark, enumerate(texts))), expected)
 
 
+@pytest.mark.parametrize("window", [2, 3])
+def test_a_passage_amid_unrelated_lines_goes_from_end_to_end_however_short(spark, window):
+    random, texts, expected = Random(3), [], []
+    for count in range(1, 20):
+        passage = lines(random, count)
+        for occurrence in range(4):
+            above, below = lines(random, random.randint(0, 3)), lines(random, random.randint(1, 3))
+            texts.append("\n".join(above + passage + below))
+            expected.append("\n".join(above + below) if occurrence and count >= window else texts[-1])
+    result = remove_repeated_chunks(documents(spark, enumerate(texts)), window=window)
+    assert rows_of(result, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows(spark, many_partitions):
     rows = [(1, None), (2, ""), (3, "lone"), (4, "lone"), (5, "a\nb"), (5, "a\nb"), (6, "a\nb"), (None, "a\nb")]
-    rows += [(7, "A\nb"), (8, "\n\n"), (9, "\n\n")]
+    rows += [(7, "A\nb"), (8, "\n\n"), (9, "\n\n"), (10, " \nlone"), (11, " \nlone")]
     result = remove_repeated_chunks(with_clashes(documents(spark, rows), "N_Removed", "document", "suspects"))
     emptied = [(doc_id, "" if doc_id in (6, None) else text, int(doc_id in (6, None))) for doc_id, text in rows]
     assert_rows(result.select("doc_id", "text", "n_removed"), emptied)
