@@ -7,8 +7,10 @@ if their weighted Jaccard similarity reaches the threshold, and a class is a con
 2. Nodes that share a band of their signatures are suspects. Each bucket names its best-connected member
    as its hub, and all buckets of one hub are one group, so a family of copies is not handled once per band.
 3. Every member is compared with its hubs. That is linear work, and settles most groups.
-4. In the other groups, each member outside the largest class is compared with all members, unless it has
-   too many shingles of its own to resemble any of them.
+4. In the other groups, members with too many shingles of their own to resemble any other are left out.
+5. Members outside a group's largest class are compared with ever more scouts, drawn from the group at
+   random. One link lets a member join, so few are left of a huge family that lies around the threshold.
+6. Each member that is still outside is compared with all members.
 
 Comparisons run in tiles of a bounded size that return only spanning links. No bucket is capped, no pair
 that shares a band is lost, and no link rests on an estimate.
@@ -24,14 +26,17 @@ from pyspark.sql import functions as F
 
 from floorwave.algorithms.components import connected_components
 from floorwave.llm.dart_minhash import band_keys
-from floorwave.llm.frames import key_runs, unwrap, wrap
+from floorwave.llm.frames import key_runs, uniform, unwrap, wrap
 from floorwave.llm.texts import Bags, Characters, Words, map_texts, text_blocks
-from floorwave.runtime import join_hot, named, partition_count, release, spread, stage
+from floorwave.runtime import Stage, join_hot, named, partition_count, scratch, spread, stage
 
 # A tile is two blocks of texts. A text longer than this counts for several.
 _TEXT_BYTES = 4096
 _COLUMNS_AT_ONCE = 2048
 
+# Each pass draws so many times more scouts than the one before, until that would be the whole group.
+_SCOUT_GROWTH = 8
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -89,25 +94,34 @@ def _digest() -> Column:
 
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each distinct text's ``digest``, ``class_id`` and ``class_size``, and whether it ``leads`` its class."""
-    texts = stage(_distinct_texts(docs, likeness))
-    suspects = stage(_with_text(_suspects(texts), docs))
+    with scratch() as keep:
+        texts = keep(_distinct_texts(docs, likeness))
+        labelled = _labelled(texts, _components(keep(_with_text(_suspects(texts), docs)), likeness, keep))
+        classes = labelled.groupBy("component").agg(
+            *named(leader="min(struct(first_id IS NULL, first_id, digest))", class_size="sum(copies)")
+        )
+        columns = named(class_id="leader.first_id", leads="digest = leader.digest")
+        return stage(join_hot(labelled, classes, ["component"]).select("digest", "class_size", *columns))
+
+
+def _components(suspects: DataFrame, likeness: Likeness, keep: Stage) -> DataFrame:
+    """Each linked suspect's ``component``, just as if all pairs within each group had been compared."""
     members = suspects.select(F.explode("hubs").alias("hub"), "node", "size", "bytes")
+    near_hubs = keep(_links(members.withColumn("active", F.col("node") == F.col("hub")), suspects, likeness))
+    components = keep(connected_components(near_hubs))
+    unsettled = keep(_unsettled(members.where("node != hub"), components))
+    hopeful = keep(_without_loners(unsettled, suspects, likeness))
 
-    near_hubs = stage(_links(members.withColumn("active", F.col("node") == F.col("hub")), suspects, likeness))
-    first = stage(connected_components(near_hubs))
-    unsettled = stage(_unsettled(_labelled(members.where("node != hub"), first)))
-    hopeful = stage(_without_loners(unsettled, suspects, likeness))
-    others = stage(_links(hopeful, suspects, likeness))
-    components = first if others.isEmpty() else connected_components(others.union(first))
+    def merged(known: DataFrame, compared: DataFrame) -> DataFrame:
+        links = keep(_links(compared, suspects, likeness))
+        return known if links.isEmpty() else keep(connected_components(links.union(known)))
 
-    labelled = _labelled(texts, components)
-    classes = labelled.groupBy("component").agg(
-        *named(leader="min(struct(first_id IS NULL, first_id, digest))", class_size="sum(copies)")
-    )
-    columns = named(class_id="leader.first_id", leads="digest = leader.digest")
-    classified = stage(join_hot(labelled, classes, ["component"]).select("digest", "class_size", *columns))
-    release(texts, suspects, near_hubs, first, unsettled, hopeful, others)
-    return classified
+    scouts = likeness.block_texts
+    while not (large := hopeful.where(F.col("group_size") > _SCOUT_GROWTH * scouts)).isEmpty():
+        is_scout = uniform("node", F.lit(scouts)) * F.col("group_size") < scouts
+        components = merged(components, large.where(F.col("active") | is_scout).withColumn("active", is_scout))
+        hopeful, scouts = keep(_unsettled(hopeful, components)), _SCOUT_GROWTH * scouts
+    return merged(components, hopeful)
 
 
 def _distinct_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -148,14 +162,14 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """The members of groups that span several classes; those outside the group's largest class are ``active``."""
-    parts = members.groupBy("hub", "component").agg(*named(count="count(*)", smallest="min(size)"))
-    groups = parts.groupBy("hub").agg(
-        *named(main="max(struct(count, component)).component", smallest="min(smallest)", parts="count(*)")
-    )
-    joined = join_hot(members, groups.where("parts > 1"), ["hub"])
-    return joined.select("hub", "node", "size", "bytes", "smallest", *named(active="component != main"))
+    labelled = _labelled(members.select("hub", "node", "size", "bytes"), components)
+    parts = labelled.groupBy("hub", "component").agg(*named(count="count(*)", smallest="min(size)"))
+    sizes = named(smallest="min(smallest)", group_size="sum(count)", parts="count(*)")
+    groups = parts.groupBy("hub").agg(*named(main="max(struct(count, component)).component"), *sizes)
+    joined = join_hot(labelled, groups.where("parts > 1"), ["hub"])
+    return joined.withColumn("active", F.col("component") != F.col("main")).drop("component", "main", "parts")
 
 
 def _without_loners(members: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:

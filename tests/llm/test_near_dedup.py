@@ -63,20 +63,38 @@ def test_classes_equal_those_of_all_pairs(spark, many_partitions, block_texts):
     assert dict(rows_of(found, "doc_id", "class_id")) == expected and 100 < len(set(expected.values())) < 280
 
 
-def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark, monkeypatch):
-    random, tiles, shipped = Random(12), near_dedup._tiles, []
-    boilerplate = prose(random, 80)
-    docs = documents(spark, ((doc_id, f"{boilerplate} {prose(random, 15)}") for doc_id in range(1500)))
+@pytest.fixture
+def shipped(monkeypatch) -> list[int]:
+    """How many texts each pass of comparisons sends to its tiles."""
+    tiles, counts = near_dedup._tiles, []
 
     def counted_tiles(*arguments):
-        shipped.append(tiles(*arguments).count())
+        counts.append(tiles(*arguments).count())
         return tiles(*arguments)
 
     monkeypatch.setattr(near_dedup, "_tiles", counted_tiles)
+    return counts
+
+
+def test_texts_that_only_share_boilerplate_are_not_compared_pair_by_pair(spark, shipped):
+    random = Random(12)
+    boilerplate = prose(random, 80)
+    docs = documents(spark, ((doc_id, f"{boilerplate} {prose(random, 15)}") for doc_id in range(1500)))
     assert near_duplicate_classes(docs).where("class_size > 1").isEmpty()
     assert 1400 < shipped[0] < 6 * 1500 and shipped[1] == 0
 
 
+def test_scouts_spare_a_family_around_the_threshold_most_comparisons_and_change_no_class(spark, shipped, monkeypatch):
+    random, likeness = Random(14), Likeness(block_texts=48)
+    # With fixed ends every edit costs five shingles, so no hub resembles all members.
+    head, body, tail = prose(random, 4), prose(random, 112), prose(random, 4)
+    docs = documents(spark, ((no, f"{head} {edited(random, body, 1 + no % 2)} {tail}") for no in range(3000)))
+    with_scouts, work = rows_of(near_duplicate_classes(docs, likeness), "doc_id", "class_id"), sum(shipped[1:])
+    monkeypatch.setattr(near_dedup, "_SCOUT_GROWTH", 3000)
+    assert rows_of(near_duplicate_classes(docs, likeness), "doc_id", "class_id") == with_scouts
+    assert work < shipped[-1] / 4
+
+
 def test_the_job_equals_all_pairs_on_the_sample_corpus(spark, data_dir):
     texts = dict(rows_of(read_corpus(spark, data_dir, "documents"), "doc_id", "text"))
     assert dict(rows_of(queries.near_duplicates(spark, data_dir), "doc_id", "class_id")) == all_pairs_classes(texts)
