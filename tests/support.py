@@ -2,9 +2,12 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -132,6 +135,32 @@ def measured(collected: DataFrame, operator: str, metric: str) -> int:
     return below(collected._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession, pause: float = 0.2) -> Iterator[None]:
+    """Within the block, make Spark forget all shuffle output now and then, as the loss of its executors would.
+
+    The pauses grow, and no job meets two losses, since Spark gives up on a stage after four.
+    """
+    environment, jobs, done = spark._jsc.sc().env(), spark.sparkContext.statusTracker(), Event()
+
+    def lose() -> int:
+        losses, hit = 0, set()
+        while not done.wait(0.02):
+            if (running := set(jobs.getActiveJobsIds())) and not running & hit:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+                losses, hit = losses + 1, running
+                done.wait(pause * losses)
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losing.result() > 0
+
+
 def _signature(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 
