@@ -22,6 +22,12 @@ def plan_batches(docs: DataFrame, *, vocabulary: str | None = None, max_length:
     return bucket_batches(token_sequences(docs, load_encoding(vocabulary), max_length, with_tokens=False))
 
 
+def token_batches(docs: DataFrame, *, vocabulary: str | None = None, max_length: int = 4096) -> DataFrame:
+    """The batches that :func:`plan_batches` plans, as :func:`padded_batches` filled up with the end-of-text token."""
+    encoding = load_encoding(vocabulary)
+    return padded_batches(bucket_batches(token_sequences(docs, encoding, max_length)), encoding.eot_token)
+
+
 def bucket_batches(sequences: DataFrame, *, buckets: int = 16, token_budget: int = 65_536, seed: int = 0) -> DataFrame:
     """Every sequence with its ``bucket``, ``padded_length``, ``batch_id`` and ``slot``, all gapless from 0.
 
