@@ -5,6 +5,10 @@ return the columns of ``documents``; any others are ignored. No stage fails on n
 empty table.
 """
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +17,12 @@ from floorwave.llm.decontamination import find_contamination, remove_contaminati
 from floorwave.llm.language_id import identify_languages, train_language_model
 from floorwave.llm.line_dedup import remove_repeated_chunks
 from floorwave.llm.near_dedup import drop_near_duplicates
-from floorwave.llm.packing import plan_batches
+from floorwave.llm.packing import plan_batches, token_batches
 from floorwave.llm.tables import columns_of, held_out, read_corpus
-from floorwave.runtime import release, stage
+from floorwave.runtime import output_folder, release, stage
+from floorwave.sources.files import Files
 
+_LOG = logging.getLogger(__name__)
 _COLUMNS = columns_of("documents")
 
 
@@ -66,10 +72,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def export(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Like :func:`run`, but keep every stage's table, and return the padded token batches for a trainer.
+
+    The tables are ``<output>/<stage>/attempt-N`` and ``<output>/batches/attempt-N``. A rerun carries on after
+    the last one that was finished, so a changed corpus needs a new output.
+    """
+    folder, docs, tables = output_folder(spark, output), read_corpus(spark, sf_dir, "documents"), {}
+    for name, function in STAGES:
+        docs = tables[name] = _written_once(spark, f"{folder}/{name}", partial(function, spark, docs, sf_dir))
+    return _written_once(spark, f"{folder}/batches", partial(token_batches, tables["decontamination"]))
+
+
+def _written_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table of the finished attempt in a folder. What a broken attempt left is neither read nor removed."""
+    attempts = Files(spark, folder)
+    if not attempts.find("attempt-*/_FINISHED"):
+        attempt = f"attempt-{len(attempts.find('attempt-*'))}"
+        build().write.parquet(f"{folder}/{attempt}")
+        attempts.mark(f"{attempt}/_FINISHED")
+    path = f"{folder}/{attempts.find('attempt-*/_FINISHED')[0].removesuffix('/_FINISHED')}"
+    table = spark.read.parquet(path)
+    _LOG.info("%s holds %d rows.", path, table.count())
+    return table
+
+
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(_COLUMNS)
 
 
 if __name__ == "__main__":
-    main(jobs={"run": run})
+    main(jobs={"run": run, "export": export})
