@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from floorwave.llm.tables import SCHEMAS, columns_of, read_corpus
+from floorwave.llm.tokens import load_encoding
 from floorwave.runtime import stage
 from tests.llm.support import SYLLABLES, prose, with_clashes
 from tests.support import rows_of
@@ -53,6 +54,32 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest_alone(spark, tmp_path)
     assert {doc_id for (doc_id,) in rows_of(batches, "doc_id")} == texts.keys()
 
 
+def test_a_stopped_export_carries_on_and_its_batches_decode_to_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    random, output, stages = Random(22), tmp_path / "out", corpus_pipeline.STAGES
+    question = prose(random, 30)
+    clean = {doc_id: prose(random, words) for doc_id, words in enumerate([90, 20, 2500] * 10)}
+    raw = clean | {0: f"{clean[0]} {question}", 30: clean[2]}
+    rows = [(doc_id, text, "aa", None, len(text)) for doc_id, text in raw.items()]
+    data_dir = corpus_folder(spark, tmp_path, documents=rows, benchmark=[(1, question)])
+
+    def broken(spark, docs, data_dir):
+        return docs.selectExpr("CAST(raise_error('stopped') AS string) AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], ("decontamination", broken)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.export(spark, data_dir, output=str(output))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, broken) for name, _ in stages[:3]), *stages[3:]])
+    batches = {batch.batch_id: batch for batch in corpus_pipeline.export(spark, data_dir, output=str(output)).collect()}
+
+    tokens, encoding = {doc_id: [] for doc_id in clean}, load_encoding()
+    for planned in spark.read.parquet(f"{output}/packing/attempt-0").orderBy("piece").collect():
+        batch = batches[planned.batch_id]
+        assert batch.doc_ids[planned.slot] == planned.doc_id
+        tokens[planned.doc_id] += batch.input_ids[planned.slot][: planned.n_tokens]
+    decoded = {doc_id: encoding.decode(ids[:-1]) for doc_id, ids in tokens.items()}
+    assert decoded == clean | {0: raw[0].replace(question, " … ")}
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5] * 2])
 def test_an_empty_corpus_and_one_of_nulls(spark, tmp_path, rows):
     batches = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, documents=rows, benchmark=[]))
