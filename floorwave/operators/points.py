@@ -29,9 +29,9 @@ def point_mean(samples: DataFrame, by: Keys = NETWORK) -> DataFrame:
     return samples.groupBy(*by, "x", "y").agg(*named(mean_signal="avg(signal_avg)"))
 
 
-def point_rollup(samples: DataFrame, by: Keys = NETWORK) -> DataFrame:
+def point_rollup(samples: DataFrame, by: Keys = NETWORK, **extra: Column | str) -> DataFrame:
     """:func:`point_signals` with the numbers of distinct access points and of samples."""
-    return point_signals(samples, by, ap_count="count(DISTINCT bssid)", sample_count="count(*)")
+    return point_signals(samples, by, ap_count="count(DISTINCT bssid)", sample_count="count(*)", **extra)
 
 
 def coverage_figures(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> list[Column]:

@@ -1,25 +1,26 @@
 """The whole analysis of a network, and the main job that surveys and then analyses."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorwave.operators import charts
-from floorwave.operators.access_points import ap_comparison
+from floorwave.operators.access_points import ap_comparison, ap_figures
 from floorwave.operators.cleaning import of_network, usable_samples
-from floorwave.operators.points import point_signals
+from floorwave.operators.points import point_rollup, point_signals
 from floorwave.operators.reports import coverage_report, coverage_stats
 from floorwave.operators.scans import record_samples
-from floorwave.plans.ingest import unify_uploads
+from floorwave.plans.ingest import pooled_log, unify_uploads
 from floorwave.plans.inputs import default_name, has_samples, load_samples
 from floorwave.plans.reporting import finding_writers, shared_rollups, write_text_reports
-from floorwave.runtime import named, output_folder, run_together, stage
+from floorwave.runtime import materialize, named, output_folder, run_together, stage
 from floorwave.settings import DEFAULT_THRESHOLDS, NETWORK, SAMPLE, SITE, SPOT, Thresholds
 from floorwave.sources.files import Files
 from floorwave.sources.results import SampleTable, write_table
 from floorwave.sources.sample_logs import read_logs
-from floorwave.sources.tables import SCHEMAS, VISIT_SAMPLE_SCHEMA, read_table
+from floorwave.sources.tables import SCHEMAS, VISIT_SAMPLE_SCHEMA, read_table, read_uploads
 from floorwave.surfaces.layers import COMBINE_MODES, PER_AP, heatmap_layers
 from floorwave.surfaces.store import write_heatmaps
 
@@ -28,6 +29,9 @@ _INVENTORY_SCHEMA = (
     "point_rows long, blind_spot_rows long, unstable_rows long, average_signal double"
 )
 
+# The column that counts the samples of each upload form.
+_SOURCES = {"dumps": "dump_samples", "records": "record_samples", "files": "file_samples", "samples": "logged_samples"}
+
 
 def run_analysis(
     spark: SparkSession,
@@ -54,6 +58,36 @@ def analyse_uploads(
     return analyse(unify_uploads(spark, data_dir, output=output), output, default_name(network), thresholds)
 
 
+def report_from_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    network: str | None = None,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Pool uploads of every form in the table ``pooled_samples``, and report on each site's networks from it.
+
+    The returned ``coverage_figures``, the text reports and the findings cover all networks; heatmaps and chart
+    tables are those of ``network``. Every table is made anew from all uploads, and replaced even by an empty one,
+    so late scans correct their visit's samples and a rerun always equals a fresh run.
+    """
+    output = output_folder(spark, output)
+    samples = write_table(pooled_log(read_uploads(spark, data_dir), output), output, "pooled_samples")
+    chosen = of_network(samples, default_name(network))
+
+    def write_charts() -> None:
+        run_together(spark, *_chart_writers(chosen, materialize(point_rollup(chosen, SITE)), thresholds, output))
+
+    figures, *_ = run_together(
+        spark,
+        partial(_write_network_figures, samples, thresholds, output),
+        partial(_write_all_heatmaps, chosen, output),
+        write_charts,
+    )
+    return figures
+
+
 def analyse_logs(
     spark: SparkSession,
     data_dir: str,
@@ -157,12 +191,35 @@ def _write_tables_and_reports(
         write_text_reports(report, samples, network, thresholds, output)
         return report
 
-    chart_tables = {
+    results = [write_reports, *finding_writers(aps, points, SITE, thresholds, output)]
+    chart_writers = _chart_writers(samples, points, thresholds, output)
+    return run_together(samples.sparkSession, *results, *chart_writers)[: len(results)]
+
+
+def _write_network_figures(samples: DataFrame, thresholds: Thresholds, output: str) -> DataFrame:
+    """Write the figures and findings of every network and each site's text report; return the figures as stored."""
+    spark = samples.sparkSession
+    counts = {name: F.count_if(F.col("upload_form") == form) for form, name in _SOURCES.items()}
+    rollups = ap_figures(samples), point_rollup(samples, NETWORK, **counts)
+    aps, points = run_together(spark, *(partial(materialize, rollup) for rollup in rollups))
+    figures = coverage_stats(points, NETWORK, thresholds, **{name: F.sum(name) for name in counts})
+    site_report = coverage_report(aps, point_signals(samples, SITE), SITE, thresholds)
+    stored, *_ = run_together(
+        spark,
+        partial(write_table, figures, output, "coverage_figures"),
+        partial(write_text_reports, site_report, samples, None, thresholds, output),
+        *finding_writers(aps, points, NETWORK, thresholds, output),
+    )
+    return stored
+
+
+def _chart_writers(
+    samples: DataFrame, points: DataFrame, thresholds: Thresholds, output: str
+) -> list[Callable[[], DataFrame]]:
+    tables = {
         "sampling_points": charts.sampling_points(points, SITE),
         "signal_distribution": charts.signal_histogram(points, SITE),
         "blind_spot_map": charts.blind_spot_map(points, SITE, thresholds),
         "ap_comparison": ap_comparison(samples),
     }
-    results = [write_reports, *finding_writers(aps, points, SITE, thresholds, output)]
-    chart_writers = (partial(write_table, rows, f"{output}/charts", name) for name, rows in chart_tables.items())
-    return run_together(samples.sparkSession, *results, *chart_writers)[: len(results)]
+    return [partial(write_table, rows, f"{output}/charts", name) for name, rows in tables.items()]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwave.operators import routes, scans
+from floorwave.operators import routes, scans, sufficiency
 from floorwave.plans.inputs import load_samples
 from floorwave.settings import DEFAULT_THRESHOLDS, VISIT_GAP_SECONDS, Thresholds
 from floorwave.sources.tables import read_table
@@ -23,6 +23,13 @@ def visit_sessions(spark: SparkSession, data_dir: str, *, gap_seconds: int = VIS
     return scans.visit_sessions(read_table(spark, data_dir, "scan_records"), gap_seconds)
 
 
+def repeat_scan_sufficiency(
+    spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Show how often each site's findings would change if the scanner stopped after fewer repeated scans."""
+    return sufficiency.scan_sufficiency(read_table(spark, data_dir, "scan_records"), thresholds)
+
+
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run that uploads samples with its plan, and name the step from which to resume it."""
     runs = read_table(spark, data_dir, "survey_runs").where("upload_form = 'samples'")

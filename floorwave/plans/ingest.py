@@ -22,13 +22,11 @@ from floorwave.sources.sample_logs import (
     unpack_uploads,
     warn_unreadable,
 )
-from floorwave.sources.tables import LOG_COLUMNS, VISIT_SAMPLE_SCHEMA, read_table
+from floorwave.sources.tables import LOG_COLUMNS, VISIT_SAMPLE_SCHEMA, Uploads, read_table, read_uploads
 from floorwave.streaming.feeds import id_ranges
 
 log = logging.getLogger(__name__)
 
-_RAW_UPLOADS = ("sample_files", "scan_dumps", "scan_records")
-
 
 def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn scan dumps into one sample per visit and access point, and append those to ``ingested_samples``.
@@ -45,15 +43,11 @@ def survey_ingest(spark: SparkSession, data_dir: str, *, output: str | None = No
         table = SampleTable(spark, f"{output}/ingested_samples", VISIT_SAMPLE_SCHEMA, SAMPLE)
         return table.append(dumps.dump_samples(readings))
 
-    def log_scans() -> None:
-        if failed := write_table(dumps.scan_log(readings).where("record_count = 0"), output, "empty_scans").count():
-            log.warning("%d scans failed or heard nothing; see %s/empty_scans", failed, output)
-
     def log_visits() -> None:
         if silent := write_table(visits, output, "visit_log").where("logged_rows = 0").count():
             log.warning("%d visits gave no samples; see %s/visit_log", silent, output)
 
-    samples, *_ = run_together(spark, append_samples, log_scans, log_visits)
+    samples, *_ = run_together(spark, append_samples, partial(_log_empty_scans, readings, output), log_visits)
     return samples
 
 
@@ -132,27 +126,54 @@ def append_sample_log(spark: SparkSession, data_dir: str, *, output: str | None
 def unify_uploads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Bring what runs upload in any form into one sample log, in ``unified``: a data folder for the sample jobs.
 
+    The rows are those of :func:`pooled_log`. Since the sample jobs expect a visit id, the samples of a CSV
+    file get the file's id with a minus sign.
+    """
+    output = output_folder(spark, output)
+    pooled = pooled_log(read_uploads(spark, data_dir), output)
+    log_rows = pooled.withColumn("visit_id", F.expr("coalesce(visit_id, -file_id)")).drop("file_id", "line_no")
+    return write_table(log_rows, f"{output}/unified", "survey_samples.parquet")
+
+
+def pooled_log(uploads: Uploads, output: str) -> DataFrame:
+    """The usable samples behind all uploads, each with its ``upload_form``, run, time and place in the log.
+
     A run sends dumps, records, samples or files, so each of those tables shows only part of the estate.
-    Only usable samples are kept. Logged ones come first, in their order, and the others follow by time,
-    which is the end of the visit or the arrival of the file. Of a log that was uploaded several times only
-    the newest readable file counts; having no visit ids, its samples get its id with a minus sign.
+    Logged samples come first, in their order, and the others follow by time, which is the end of the visit
+    or the arrival of the file. Of a log that was uploaded several times only the newest readable file
+    counts; its samples have ``file_id`` and ``line_no`` instead of a visit. What gave nothing is listed
+    under ``output``, in ``empty_scans`` and ``unreadable_files``.
     """
-    uploads, scan_dumps, records = (read_table(spark, data_dir, name) for name in _RAW_UPLOADS)
-    logs = parse_logs(uploads.drop("csv_text"), upload_lines(uploads))
-    newest = logs.files.join(uploads_per_path(logs.files), "file_id", "left_semi")
-    origins = newest.select("file_id", "site_id", "run_id", *named(visit_id="-file_id", logged_at="received_at"))
-    forms = {
-        "samples": read_table(spark, data_dir, "survey_samples").withColumnRenamed("sample_id", "logged_as"),
-        "dumps": _with_run_and_time(dumps.dump_samples(dumps.dump_readings(scan_dumps)), scan_dumps),
-        "records": _with_run_and_time(scans.record_samples(records), records),
-        "files": join_hot(logs.samples, origins, ["file_id"]),
-    }
+
+    def from_dumps() -> DataFrame:
+        readings = materialize(dumps.dump_readings(uploads.scan_dumps))
+        _log_empty_scans(readings, output)
+        return _with_run_and_time(dumps.dump_samples(readings), uploads.scan_dumps)
+
+    def from_records() -> DataFrame:
+        return _with_run_and_time(scans.record_samples(uploads.scan_records), uploads.scan_records)
+
+    def from_files() -> DataFrame:
+        logs = parse_logs(uploads.sample_files.drop("csv_text"), upload_lines(uploads.sample_files))
+        unreadable = logs.unreadable().select("file_id", "layout", "width", "site_id", "file_path")
+        warn_unreadable(write_table(unreadable, output, "unreadable_files"), "file_path")
+        newest = logs.files.join(uploads_per_path(logs.files), "file_id", "left_semi")
+        return join_hot(logs.samples, newest.select("file_id", *RUN, *named(logged_at="received_at")), ["file_id"])
+
+    dumped, recorded, filed = run_together(uploads.scan_dumps.sparkSession, from_dumps, from_records, from_files)
+    logged = uploads.survey_samples.withColumnRenamed("sample_id", "logged_as")
+    forms = {"samples": logged, "dumps": dumped, "records": recorded, "files": filed}
     parts = (rows.withColumn("upload_form", F.lit(form)) for form, rows in forms.items())
-    unified = usable_samples(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
-    order = [F.isnull("logged_as"), "logged_as", "logged_at", "upload_form", "visit_id", "line_no", *SPOT]
-    numbered = with_rank(unified, [], order, "sample_id")
-    log_rows = numbered.select("sample_id", *RUN, "visit_id", "logged_at", *LOG_COLUMNS, "upload_form")
-    return write_table(log_rows, f"{output_folder(spark, output)}/unified", "survey_samples.parquet")
+    pooled = usable_samples(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+    order = [F.isnull("logged_as"), "logged_as", "logged_at", "upload_form", "visit_id", -F.col("file_id"), "line_no"]
+    numbered = with_rank(pooled, [], [*order, *SPOT], "sample_id")
+    origin = ["upload_form", "file_id", "line_no"]
+    return numbered.select("sample_id", *RUN, "visit_id", "logged_at", *LOG_COLUMNS, *origin)
+
+
+def _log_empty_scans(readings: DataFrame, output: str) -> None:
+    if failed := write_table(dumps.scan_log(readings).where("record_count = 0"), output, "empty_scans").count():
+        log.warning("%d scans failed or heard nothing; see %s/empty_scans", failed, output)
 
 
 def _with_run_and_time(samples: DataFrame, scanned: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorwave.operators import channels, redundancy, scans, zones
+from floorwave.operators import buildings, channels, redundancy, scans, zones
 from floorwave.plans.inputs import load_one_network, load_samples
 from floorwave.settings import DEFAULT_THRESHOLDS, Thresholds
 from floorwave.sources.tables import read_table
@@ -35,6 +35,11 @@ def roaming_handovers(spark: SparkSession, data_dir: str, *, thresholds: Thresho
     return redundancy.handovers(load_samples(spark, data_dir), thresholds)
 
 
+def cross_floor_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each access point its home floor, and show where it reaches and serves other floors of the building."""
+    return buildings.cross_floor_leakage(load_samples(spark, data_dir), read_table(spark, data_dir, "sites"))
+
+
 def essential_ap_set(spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Pick few access points that together keep all of a network's good coverage at a site."""
     return redundancy.essential_aps(load_samples(spark, data_dir), thresholds)

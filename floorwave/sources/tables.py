@@ -3,6 +3,8 @@
 A data folder holds each table as ``<name>.parquet``: one file, or a folder of files.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from floorwave.sources.files import Files
@@ -45,11 +47,25 @@ SCHEMAS = {
 }
 
 
+class Uploads(NamedTuple):
+    """The four tables in which runs send what they measured."""
+
+    scan_dumps: DataFrame
+    scan_records: DataFrame
+    sample_files: DataFrame
+    survey_samples: DataFrame
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    """All that runs have sent, in every form."""
+    return Uploads(*(read_table(spark, data_dir, name) for name in Uploads._fields))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of the files that arrive in its folder, oldest first."""
     # By default Spark ignores a new file whose modification time is a week behind that of the newest.

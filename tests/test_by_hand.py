@@ -1,9 +1,11 @@
 """Jobs on inputs small enough to work out by hand. All dumps and logs here are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from floorwave.plans import analysis, auditing, coverage, ingest, radio, reporting, trends
-from tests.support import after, assert_rows, deliver, file_texts, rows_of
+from floorwave.plans import analysis, auditing, coverage, fieldwork, ingest, radio, reporting, trends
+from floorwave.settings import Thresholds
+from tests.support import after, assert_rows, deliver, file_texts, measured, rows_of
 
 
 def dump(dump_id: int, visit_id: int, x: int, y: int, **signals: int) -> dict:
@@ -57,6 +59,77 @@ def test_all_upload_forms_become_one_log(spark, tmp_path):
     ]
 
 
+def test_further_uploads_correct_the_pooled_log_and_all_that_is_made_of_it(spark, tmp_path):
+    def report():
+        options = {"output": str(tmp_path / "out"), "network": "net", "thresholds": Thresholds(weak=75)}
+        return analysis.report_from_uploads(spark, str(tmp_path / "in"), **options)
+
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return rows_of(pq.read_table(tmp_path / "out" / name), *columns)
+
+    uploads(
+        tmp_path / "in",
+        scan_dumps=[dump(2, 7, 1, 1, ap=80), {"dump_id": 3, "dump_text": None}],
+        scan_records=[{"record_id": 2, "visit_id": 8, "x": 2, "signal_text": "90%"}],
+        sample_files=[{"file_id": 9, "csv_text": "1,1,retired,ap,10,,,5,,"}],
+        survey_samples=[{"y": 2}, {"ssid": "guest"}],
+    )
+    others = [(1, "guest", 0, 0, 0, 1, 1, 70, 1, 0, 0), (1, "retired", 0, 0, 1, 0, 1, 10, 1, 1, 0)]
+    assert_rows(report(), [(1, "net", 1, 1, 0, 1, 3, 80, 1, 0, 0), *others])
+
+    texts = ["2,2,net,ap,30,,,5,,", "torn"]
+    uploads(
+        tmp_path / "in",
+        scan_dumps=[dump(1, 7, 1, 1, ap=20), dump(2, 7, 1, 1, ap=80)],
+        scan_records=[{"record_id": 1, "visit_id": 8, "x": 2, "signal_text": "94%"}],
+        sample_files=[{"received_at": after(seconds), "csv_text": text} for seconds, text in enumerate(texts, 5)],
+    )
+    assert_rows(report(), [(1, "net", 1, 1, 1, 1, 4, 60.5, 3, 1, 1), others[0]])
+    assert stored("pooled_samples", "sample_id", "upload_form", "visit_id", "file_id", "signal_avg") == [
+        (1, "samples", 1, None, 70),
+        (2, "samples", 1, None, 70),
+        (3, "records", 8, None, 92),
+        (4, "dumps", 7, None, 50),
+        (5, "files", None, 1, 30),
+    ]
+    assert stored("empty_scans", "dump_id") == [(3,)]
+    assert stored("unreadable_files", "file_id", "layout") == [(2, "bad_width")]
+    assert stored("heatmaps/all/layers", "ssid", "layer_kind") == [("net", "ap"), ("net", "max"), ("net", "mean")]
+    assert len(stored("charts/blind_spot_map")) == 4
+    assert "Average Signal: 65.5" in file_texts(tmp_path / "out/reports")[0]
+    for name, count in {"ap_summary": 2, "blind_spots": 4, "unstable_areas": 1}.items():
+        assert sum(len(text.splitlines()) - 1 for text in file_texts(tmp_path / "out" / name)) == count
+
+
+def test_an_access_point_is_at_home_where_it_peaks_and_serves_where_none_is_stronger(spark, tmp_path):
+    floors = [("north", 2), ("north", 3), ("north", -1), ("south", 7), ("north", None), ("", 1)]
+    deliver(tmp_path, "sites", [{"campus": "main", "building": name, "floor_no": floor} for name, floor in floors])
+    heard = [(1, 1, "net", "a", 90), (1, 1, "net", "a", 90), (1, 1, "net", "b", 90), (4, 1, "net", "a", 10)]
+    heard += [(2, 1, "net", "a", 90), (2, 2, "net", "a", 40), (2, 2, "net", "b", 50), (5, 1, "net", "a", 99)]
+    heard += [(3, 1, "net", "a", 30), (3, 1, "guest", "a", 20), (3, 1, "net", "b", 90), (6, 1, "net", "a", 99)]
+    rows = [dict(zip(("site_id", "x", "ssid", "bssid", "signal_avg"), sample)) for sample in heard]
+    of_a = [(1, "a", 2, -1, 90, 1, 1), (2, "a", 2, 0, 90, 2, 1), (3, "a", 2, -4, 30, 1, 1), (4, "a", 4, 0, 10, 1, 1)]
+    of_b = [(1, "b", 1, 0, 90, 1, 1), (2, "b", 1, 1, 50, 1, 1), (3, "b", 1, -3, 90, 1, 1)]
+    assert_rows(radio.cross_floor_leakage(spark, deliver(tmp_path, "survey_samples", rows)), of_a + of_b)
+
+
+def test_stopping_early_is_compared_with_all_scans_of_a_visit(spark, tmp_path):
+    # Scan by scan, visit 1 reads 70, 70, 70 and at last an unstable 55. Visit 2 reads nothing, 38, 38 and 41.
+    heard = [(1, 1, "a", "70"), (1, 2, "b", "55"), (1, 9, "a", "30"), (2, 2, "a", "38"), (2, 9, "a", "44")]
+    heard += [(3, 4, "a", "80"), (3, 7, "a", "n/a")]
+    rows = [dict(zip(("visit_id", "scan_no", "bssid", "signal_text"), record)) for record in heard]
+    data_dir = deliver(tmp_path, "scan_records", [*rows, rows[0] | {"record_id": 1}])
+    expected = [(1, 1, 3, 2, 1, 1, 15), (1, 2, 3, 1, 2, 1, 9), (1, 4, 3, 0, 2, 1, 6), (1, 9, 3, 0, 0, 0, 0)]
+    assert_rows(fieldwork.repeat_scan_sufficiency(spark, data_dir), expected)
+
+
+def test_one_long_visit_does_not_multiply_the_short_ones(spark, tmp_path):
+    rows = [{"scan_no": number} for number in range(1, 2001)] + [{"visit_id": number} for number in range(2, 2002)]
+    result = fieldwork.repeat_scan_sufficiency(spark, deliver(tmp_path, "scan_records", rows))
+    assert_rows(result, [(1, limit, 2001, 0, 0, 0, 0) for limit in range(1, 2001)])
+    assert 0 < measured(result, "GenerateExec", "numOutputRows") < 2 * len(rows)
+
+
 def test_handovers_follow_the_strongest_access_point_along_each_run(spark, tmp_path):
     walks = {1: [(80, 50), (59, 55), (40, 70), (60, 60)], 2: [(30, 90), (61, 20), (10, 65)]}
     rows = [
