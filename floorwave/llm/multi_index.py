@@ -5,8 +5,8 @@ the cells in order of their summed distance, with a heap, until it has passed a
 those entries are reranked by their exact Euclidean distance. The budget is calibrated against brute force.
 
 Entries lie in pages of a bounded size, in cell order; a crowded cell spans many pages. A search sends
-each query to the pages of its cells, where a task holds one page and streams its queries past it. Only
-the codebooks and one count per cell are broadcast, and ``MAX_CENTROIDS`` bounds both.
+each query to the pages of its cells, where a task holds one page and streams its queries past it in
+blocks. Only the codebooks and one count per cell are broadcast, and ``MAX_CENTROIDS`` bounds both.
 """
 
 import heapq
@@ -29,6 +29,7 @@ MAX_CENTROIDS = 1024
 _CELL_ROWS = 8
 _PAGE_ROWS = (128, 32_768)
 _BLOCK_ROWS = 2048
+_BLOCK_PAIRS = 2**20
 
 
 @dataclass(frozen=True)
@@ -183,6 +184,30 @@ def calibrate_budget(
     return budget, float(np.mean(np.array(needed) <= budget))
 
 
+def nearest_rows(
+    queries: np.ndarray, entries: np.ndarray, ids: np.ndarray, allowed: np.ndarray, count: int
+) -> list[np.ndarray]:
+    """Query numbers, rows and distances of the ``count`` nearest entries that are ``allowed`` for each query.
+
+    One matrix product rules out the entries that are too far whatever its rounding errors. Distances are
+    then taken directly from the few others, so they are exact, and ties go to the smaller id.
+    """
+    limits = np.finfo(np.float64)
+    rounding = 8 * (entries.shape[1] + 2) * limits.eps
+    with np.errstate(over="ignore", invalid="ignore"):
+        if len(entries) > count:
+            norms, own = (np.einsum("ij,ij->i", vectors, vectors) for vectors in (entries, queries))
+            at_most = np.where(allowed, (-2 * queries) @ entries.T + (1 + rounding) * norms, np.inf)
+            reach = np.partition(at_most, count - 1, axis=1)[:, count - 1] + 2 * rounding * own + limits.tiny
+            allowed = allowed & ~(at_most - 2 * rounding * norms > reach[:, None])
+        found = []
+        for query_no, rows in enumerate(map(np.flatnonzero, allowed)):
+            scores = np.sqrt(((entries[rows] - queries[query_no]) ** 2).sum(axis=1))
+            best = np.lexsort((ids[rows], scores))[:count]
+            found.append((np.full(len(best), query_no), rows[best], scores[best]))
+    return list(map(np.concatenate, zip(*found)))
+
+
 def _distinct_queries(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(*named(vector="min(vector)"))
 
@@ -193,17 +218,16 @@ def _brute_force(index: MultiIndex, ids: np.ndarray, vectors: np.ndarray, count:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = shared.value
-        for batch in batches:
-            entries = _matrix(batch["vector"], queries.shape[1])
-            gaps = (entries**2).sum(axis=1) - 2 * queries @ entries.T
-            gaps[ids[:, None] == batch["vec_id"].to_numpy()] = np.inf
-            best = np.argpartition(gaps, min(count, len(entries)) - 1, axis=1)[:, :count]
-            query_no = np.repeat(np.arange(len(ids)), best.shape[1])
-            columns = [query_no, batch["cell"].take(best.ravel()), gaps[query_no, best.ravel()]]
-            yield pa.record_batch(columns, names=["query_no", "cell", "gap"])
+        for batch in filter(len, batches):
+            entry_ids, entries = batch["vec_id"].to_numpy(), _matrix(batch["vector"], queries.shape[1])
+            for block in _query_blocks(len(ids), len(entries)):
+                allowed = ids[block, None] != entry_ids
+                query_no, rows, scores = nearest_rows(queries[block], entries, entry_ids, allowed, count)
+                columns = [block.start + query_no, entry_ids[rows], batch["cell"].take(rows), scores]
+                yield pa.record_batch(columns, names=["query_no", "vec_id", "cell", "score"])
 
-    near = index.entries.drop("page").mapInArrow(compare, "query_no bigint, cell int, gap double")
-    return top_rows(near.where(F.col("gap") < math.inf), ["query_no"], ["gap", "cell"], count)
+    near = index.entries.drop("page").mapInArrow(compare, "query_no bigint, vec_id bigint, cell int, score double")
+    return top_rows(near, ["query_no"], ["score", "vec_id"], count)
 
 
 def _rerank(batches: Iterator[pa.RecordBatch], dimensions: int, count: int) -> Iterator[pa.RecordBatch]:
@@ -212,19 +236,31 @@ def _rerank(batches: Iterator[pa.RecordBatch], dimensions: int, count: int) -> I
     for (page, is_query), pieces in key_runs(batches, "page", "is_query"):
         if not is_query:
             entries, held = pa.Table.from_batches(list(pieces)), page
-            ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-            vectors = _matrix(entries["vector"], dimensions)
+            ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"], dimensions)
+            cells, cell_no = np.unique(entries["cell"].to_numpy(), return_inverse=True)
             continue
-        for probes in pieces if held == page else ():
-            found = []
-            for query_id, query, wanted in zip(
-                probes["vec_id"].to_numpy(), _matrix(probes["vector"], dimensions), probes["cells"]
-            ):
-                rows = np.flatnonzero(np.isin(cells, wanted.values.to_numpy()) & (ids != query_id))
-                scores = np.sqrt(((vectors[rows] - query) ** 2).sum(axis=1))
-                best = np.lexsort((ids[rows], scores))[:count]
-                found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
+        blocks = (piece[block] for piece in pieces for block in _query_blocks(len(piece), len(ids)))
+        for probes in blocks if held == page else ():
+            query_ids, queries = probes["vec_id"].to_numpy(), _matrix(probes["vector"], dimensions)
+            wanted = _wanted(probes["cells"], cells)
+            used = np.flatnonzero(wanted.any(axis=0)[cell_no])
+            allowed = wanted.take(cell_no[used], axis=1) & (query_ids[:, None] != ids[used])
+            query_no, rows, scores = nearest_rows(queries, vectors[used], ids[used], allowed, count)
+            yield pa.record_batch([query_ids[query_no], ids[used[rows]], scores], names=["query_id", "vec_id", "score"])
+
+
+def _query_blocks(queries: int, entries: int) -> list[slice]:
+    step = _BLOCK_PAIRS // entries + 1
+    return [slice(start, start + step) for start in range(0, queries, step)]
+
+
+def _wanted(asked: pa.ListArray, cells: np.ndarray) -> np.ndarray:
+    """Whether each list of ``asked`` holds each of the ascending ``cells``."""
+    listed, owners = asked.flatten().to_numpy(), np.repeat(np.arange(len(asked)), asked.value_lengths())
+    present = np.isin(listed, cells)
+    wanted = np.zeros((len(asked), len(cells)), bool)
+    wanted[owners[present], np.searchsorted(cells, listed[present])] = True
+    return wanted
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:

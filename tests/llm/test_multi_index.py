@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from floorwave.llm import queries
-from floorwave.llm.multi_index import CellGrid, build_index, calibrate_budget, search
+from floorwave.llm.multi_index import CellGrid, build_index, calibrate_budget, nearest_rows, search
 from floorwave.llm.tables import read_corpus
 from tests.llm.support import with_clashes
 from tests.support import assert_rows, rows_of
@@ -50,6 +50,27 @@ def test_a_budget_calibrated_on_some_queries_holds_for_others_and_prunes(spark):
     assert recall_of(search(index, table(spark, rows[-100:]), 10, budget), brute_force(rows, rows[-100:], 10)) > 0.9
 
 
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1, 1e7), (1, 1e9), (1e-162, 0), (1e150, 1e160)])
+def test_ruling_out_by_a_matrix_product_loses_no_neighbour_to_rounding(scale, offset):
+    random = np.random.default_rng(18)
+    asked, entries = (offset + scale * random.integers(4, size=(rows, 6)).astype(float) for rows in (40, 500))
+    ids, allowed = random.permutation(500), random.random((40, 500)) < np.linspace(0, 1, 40)[:, None] ** 3
+    distances = np.sqrt(((entries - asked[:, None]) ** 2).sum(axis=2))
+    expected = [
+        (query_no, row, score)
+        for query_no, rows in enumerate(map(np.flatnonzero, allowed))
+        for score, _, row in sorted(zip(distances[query_no, rows], ids[rows], rows))[:10]
+    ]
+    assert list(zip(*nearest_rows(asked, entries, ids, allowed, 10))) == expected
+
+
+def test_the_measured_recall_is_true_for_vectors_far_from_the_origin(spark):
+    rows = list(enumerate((1e7 + np.random.default_rng(19).random((600, 4))).tolist()))
+    index, asked = build_index(table(spark, rows)), table(spark, rows[:30])
+    budget, measured = calibrate_budget(index, asked, 10)
+    assert recall_of(search(index, asked, 10, budget), brute_force(rows, rows[:30], 10)) == pytest.approx(measured)
+
+
 def test_a_crowded_cell_spans_pages_and_its_ties_go_to_the_smaller_id(spark):
     vectors = np.random.default_rng(17).random((3000, 3)).tolist()
     rows = [(vec_id, vectors[vec_id if vec_id % 2 else 0]) for vec_id in range(3000)]
