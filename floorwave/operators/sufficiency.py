@@ -93,11 +93,11 @@ def _readings_so_far(samples: DataFrame) -> DataFrame:
 
 
 def _differences(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Per site and step: the readings ``begun`` there, and how far all so far are from their final verdicts."""
+    """Per site and step: the readings ``begun`` there, and how far all so far are from their final findings."""
     in_order = Window.partitionBy(*READING).orderBy("step")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     classes = named(area=area_type(F.col("signal"), thresholds), unstable=is_unstable("mean_std", thresholds))
-    verdict = F.struct("signal", *classes)
+    finding = F.struct("signal", *classes)
     places = named(until=F.lead("step").over(in_order), begins=F.lag("step").over(in_order).isNull())
     differences = {
         "type_changes": "count_if(now.area != final.area)",
@@ -105,7 +105,7 @@ def _differences(readings: DataFrame, thresholds: Thresholds) -> DataFrame:
         "error": "sum(abs(now.signal - final.signal))",
     }
     return (
-        readings.select(*SITE, "step", *places, *named(now=verdict, final=F.last(verdict).over(whole)))
+        readings.select(*SITE, "step", *places, *named(now=finding, final=F.last(finding).over(whole)))
         .groupBy(*SITE, "step", "until")
         .agg(*named(begun="count_if(begins)", **differences))
         .select(*SITE, "begun", *differences, *named(since="step", step=_each_step()))
