@@ -235,7 +235,7 @@ def _rerank(batches: Iterator[pa.RecordBatch], dimensions: int, count: int) -> I
     held = None
     for (page, is_query), pieces in key_runs(batches, "page", "is_query"):
         if not is_query:
-            entries, held = pa.Table.from_batches(list(pieces)), page
+            entries, held = _contenders(pa.Table.from_batches(list(pieces)), dimensions, count), page
             ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"], dimensions)
             cells, cell_no = np.unique(entries["cell"].to_numpy(), return_inverse=True)
             continue
@@ -249,6 +249,20 @@ def _rerank(batches: Iterator[pa.RecordBatch], dimensions: int, count: int) -> I
             yield pa.record_batch([query_ids[query_no], ids[used[rows]], scores], names=["query_id", "vec_id", "score"])
 
 
+def _contenders(entries: pa.Table, dimensions: int, count: int) -> pa.Table:
+    """The entries that can be among the ``count`` nearest of any query.
+
+    Copies of a vector tie, so all but those of the least ``count`` ids lose; one more stands in for a query's own.
+    """
+    keys = np.column_stack([entries["cell"].to_numpy(), _matrix(entries["vector"], dimensions)])
+    _, copies = np.unique(keys.view(f"V{keys[0].nbytes}").ravel(), return_inverse=True)
+    ids = entries["vec_id"].to_numpy()
+    order = np.lexsort((ids, copies))
+    ids, copies = ids[order], copies[order]
+    id_no = np.cumsum(ids != np.roll(ids, 1))
+    return entries.take(np.sort(order[id_no - id_no[np.searchsorted(copies, copies)] <= count]))
+
+
 def _query_blocks(queries: int, entries: int) -> list[slice]:
     step = _BLOCK_PAIRS // entries + 1
     return [slice(start, start + step) for start in range(0, queries, step)]

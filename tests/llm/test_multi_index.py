@@ -79,6 +79,12 @@ def test_a_crowded_cell_spans_pages_and_its_ties_go_to_the_smaller_id(spark):
     assert_rows(search(index, table(spark, rows[:6]), 10, 3000), brute_force(rows, rows[:6], 10), 1e-12)
 
 
+def test_copies_and_repeated_rows_leave_every_query_its_full_count(spark):
+    rows = [(vec_id, [1.0 + vec_id % 3, 2.0]) for vec_id in [*range(90), *[0, 31] * 15]]
+    found = search(build_index(table(spark, rows)), table(spark, rows), 10, len(rows))
+    assert_rows(found, brute_force(rows, rows[:90], 10))
+
+
 @pytest.mark.parametrize("dimensions", [1, 3])
 def test_odd_rows(spark, dimensions):
     usable = [(vec_id, [value] * dimensions) for vec_id, value in [(1, 1.0), (2, 2.0), (2, 2.0), (3, 3.0)]]
