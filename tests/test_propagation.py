@@ -5,7 +5,7 @@ import math
 from floorwave.models.propagation import locate_access_points, with_residuals
 from floorwave.operators.points import point_mean
 from floorwave.settings import ACCESS_POINT
-from tests.support import assert_rows, samples_of
+from tests.support import assert_rows, measured, samples_of
 
 
 def noisy_points(spark, *floors: tuple[int, int]):
@@ -24,3 +24,17 @@ def test_residuals_need_no_stored_positions_whose_trials_could_be_broadcast(spar
     residuals = with_residuals(points, locate_access_points(points))
     assert_rows(residuals.groupBy("site_id").sum("residual"), [(0, 0), (1, 0)])
     assert not list(tmp_path.iterdir())
+
+
+def test_the_search_ends_alike_within_a_task_and_across_tasks(spark):
+    points = noisy_points(spark, (5, 5), (12, 1), (3, 3), (2, 3), (70, 60))
+    within = locate_access_points(points).toArrow()
+    assert sorted(within["point_count"].to_pylist()) == [9, 12, 25, 4200]
+    assert_rows(locate_access_points(points, task_points=10), within, tolerance=1e-7)
+
+
+def test_more_passes_shuffle_no_more_rows(spark):
+    for passes in 1, 7:
+        located = locate_access_points(noisy_points(spark, (5, 5), (4, 3)), passes)
+        assert len(located.collect()) == 2
+        assert measured(located, "ShuffleExchangeExec", "shuffleRecordsWritten") == 2 * 37
