@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from floorwave.operators.dumps import count_records, parse_dumps
 from floorwave.plans import ingest
 from floorwave.plans.sql import definitions
-from floorwave.runtime import default_settings
-from floorwave.sources.sample_logs import append_to_logs, read_logs
+from floorwave.runtime import default_settings, partition_count
+from floorwave.sources.sample_logs import append_to_logs, read_logs, unpack_uploads
 from floorwave.sources.tables import LOG_COLUMNS
 from tests.odd_tables import HEADER
 from tests.support import assert_rows, deliver, file_texts, frame, query, rows_of
@@ -211,3 +211,12 @@ def test_appending_keeps_earlier_rows_and_gives_each_file_one_header(spark, tmp_
         f'{HEADER}\n1.0,1.0,"咖,""x""",ap,{n}.0,,,0.0,5,,\n' for n in (50, 60)
     ]
     assert rows_of(read_logs(spark, str(folder)).samples, "ssid", "signal_avg") == [('咖,"x"', 50), ('咖,"x"', 60)]
+
+
+def test_many_small_uploads_take_one_file_each_and_few_tasks(spark, tmp_path):
+    uploads = frame(spark, "sample_files", [{"csv_text": f"{x},2,net,ap,53,,,,,"} for x in range(60)])
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        samples = unpack_uploads(uploads, str(tmp_path)).samples
+        assert rows_of(samples, "x") == [(x,) for x in range(60)]
+        assert samples.rdd.getNumPartitions() <= partition_count(spark)
+    assert len([path for path in tmp_path.iterdir() if "part-" in path.name]) == 60
